@@ -1,0 +1,67 @@
+"""Counting what becomes of landed rows on their way through bronze and silver."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cupel.functions.columns import is_missing
+from cupel.functions.money import money_sum
+from cupel.quality.verdicts import BRONZE, SILVER, Checked, describe_checks
+
+FATE = "fate"
+NULL_ID, DUPLICATE, ACCEPTED = "null_id", "duplicate", "accepted"
+
+
+def silver_fates(checked: Checked) -> DataFrame:
+    """The checked bronze rows with their ``fate``: the check that rejected them, or accepted."""
+    return checked.marked.withColumn(FATE, F.coalesce(checked.failed_check, F.lit(ACCEPTED)))
+
+
+def fate_totals(
+    landed: DataFrame,
+    id_column: str,
+    bronze: DataFrame,
+    by: Sequence[str] = (),
+    amount: str | None = None,
+) -> DataFrame:
+    """``row_count`` and ``amount`` of the landed rows per ``fate`` and the columns in ``by``.
+
+    ``bronze`` holds the kept row of every id with its fate. The duplicates are never looked up:
+    every row with an id is booked as one, and each kept row is then moved to its own fate.
+    """
+    value = (F.col(amount) if amount else F.lit(None).cast("decimal(18,2)")).alias("value")
+    landed_as = F.when(is_missing(landed, id_column), NULL_ID).otherwise(DUPLICATE)
+    booked = landed.select(*by, value, landed_as.alias(FATE), F.lit(1).alias("sign"))
+    move = F.stack(F.lit(2), F.lit(DUPLICATE), F.lit(-1), F.col(FATE), F.lit(1))
+    entries = booked.unionByName(bronze.select(*by, value, move.alias(FATE, "sign")))
+    has_amount = F.sum(F.when(F.col("value").isNotNull(), F.col("sign"))) > 0
+    totals = entries.groupBy(*by, FATE).agg(
+        F.sum("sign").alias("row_count"),
+        F.when(has_amount, money_sum(F.col("value") * F.col("sign"))).alias("amount"),
+    )
+    return totals.filter("row_count > 0")
+
+
+def check_funnel(landed: DataFrame, id_column: str, checked: Checked) -> DataFrame:
+    """Metrics of both bronze checks and of the silver checks in ``checked``, in their order."""
+    layers = {NULL_ID: BRONZE, DUPLICATE: BRONZE} | {rule.name: SILVER for rule in checked.rules}
+    fates = [*layers, ACCEPTED]
+
+    def rows_with(some: list[str]) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(FATE).isin(some), F.col("row_count"))), F.lit(0))
+
+    checks = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(layer).alias("layer"),
+            rows_with(fates[number:]).alias("rows_in"),
+            rows_with([name]).alias("rows_rejected"),
+        )
+        for number, (name, layer) in enumerate(layers.items())
+    ]
+    totals = fate_totals(landed, id_column, silver_fates(checked))
+    counts = totals.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    return describe_checks(counts, checked.source_table, F.col("layer"))
