@@ -11,6 +11,7 @@ from cupel.quality.checks import (
     check_null_ids,
     check_positive_values,
     check_referential_integrity,
+    run_all_checks,
     run_bronze_checks,
     run_silver_checks,
 )
@@ -39,6 +40,7 @@ __all__ = [
     "load_changes",
     "load_whole",
     "refresh",
+    "run_all_checks",
     "run_bronze_checks",
     "run_silver_checks",
 ]

@@ -1,9 +1,19 @@
-"""PageRank on the network of products bought together, without building that network."""
+"""PageRank on the network of products bought together, without building that network.
+
+Two products are linked once per basket that they share, and a product's *weight* is its number of
+links. Writing each score as ``weight * share``, the PageRank equations become::
+
+    weight * share - damping * (sum of the shares of all linked products) = (1 - damping) / products
+
+This system is symmetric and positive definite, so conjugate gradients solve it in a fraction of
+the steps that repeating the equations would take. The sum over linked products is the sum over a
+product's baskets less its own part, so a step is linear in the basket entries, however large a
+basket is.
+"""
 
 from __future__ import annotations
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,44 +24,67 @@ from cupel.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+MAX_STEPS = 200
 
-def copurchase_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The ``score`` of every product that shares a basket, each within a relative ``tolerance``.
 
-    Two products are linked once per shared basket, and the scores add up to 1. A step sums what
-    the products of a basket pass on and gives each of them that sum less its own part, so it is
-    linear in the basket entries however large a basket is.
+def copurchase_scores(
+    baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """The ``score`` of every product that shares a basket, each within a relative ``tolerance``.
 
-    The iteration stops on a proven bound: measured per unit of weight, a step shrinks the largest
-    error by ``damping``, so the error left is at most ``damping / (1 - damping)`` times the
-    step's largest change.
+    The scores add up to 1. The iteration stops on a proven bound rather than on a small change:
+    the system's inverse has no negative entry, so residuals of at most ``c * restart`` leave
+    errors of at most ``c * score``, and residuals of at most ``c * (1 - damping) * weight`` leave
+    errors of at most ``c * weight``.
     """
     products = baskets.products.filter("weight > 0").select("product_id", "weight")
     size, total_weight = products.agg(F.count("*"), F.sum("weight")).first()
     if not size:
         return products.select("product_id", F.lit(0.0).alias("score"))
     entries = baskets.entries.filter("size > 1").select("order_id", "product_id")
-    restart, weight, score = (1 - damping) / size, F.col("weight"), F.col("score")
-    scores = products.withColumn("score", restart + damping * weight / total_weight)
-    for step in count(1):
-        updated = restart + damping * (F.col("received") - F.col("baskets") * score / weight)
-        stepped = scores.join(_received(entries, scores), "product_id").select(
-            "product_id", "weight", updated.alias("score"), (updated - score).alias("change")
+    restart = (1 - damping) / size
+    weight, share, residual = F.col("weight"), F.col("share"), F.col("residual")
+    direction, effect = F.col("direction"), F.col("effect")
+
+    guess = products.withColumn("direction", restart / weight + damping / total_weight)
+    state = _with_effect(entries, guess, damping).withColumns(
+        {"share": direction, "residual": restart - effect}
+    )
+    least_share, earlier_norm = damping / total_weight, float("inf")
+    for step in range(MAX_STEPS):
+        allowance = restart + (1 - damping) * least_share * weight
+        norm, excess, lowest = state.agg(
+            F.sum(residual * residual / weight), F.max(F.abs(residual) / allowance), F.min(share)
+        ).first()
+        if lowest > 0:
+            bound = excess * (1 + least_share / lowest)
+            log.debug("step %d: relative error at most %.3g", step, bound)
+            if bound <= tolerance / (1 + tolerance):
+                return state.select("product_id", (weight * share).alias("score"))
+            least_share = lowest
+        turned = state.withColumn("direction", residual / weight + norm / earlier_norm * direction)
+        state = _with_effect(entries, turned, damping)
+        length = norm / state.agg(F.sum(direction * effect)).first()[0]
+        state = state.withColumns(
+            {"share": share + length * direction, "residual": residual - length * effect}
         )
-        scores = materialize(stepped)
-        change, leverage = scores.agg(F.max(F.abs("change") / weight), F.max(weight / score)).first()
-        bound = damping / (1 - damping) * change * leverage
-        log.debug("step %d: relative error at most %.3g", step, bound)
-        if bound <= tolerance / (1 + tolerance):
-            return scores.select("product_id", "score")
-
-
-def _received(entries: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per product: its shared ``baskets`` and all that is passed on in them, its own included."""
-    shares = scores.select("product_id", (F.col("score") / F.col("weight")).alias("share"))
-    pools = lookup(entries, shares, "product_id").groupBy("order_id").agg(F.sum("share").alias("pool"))
-    return (
+        earlier_norm = norm
+    raise ArithmeticError(f"the scores did not reach a tolerance of {tolerance}")
+
+
+def _with_effect(entries: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Store the state with ``effect``: the equations' left side for ``direction`` as the shares."""
+    pools = (
+        lookup(entries, state.select("product_id", "direction"), "product_id")
+        .groupBy("order_id")
+        .agg(F.sum("direction").alias("pool"))
+    )
+    received = (
         lookup(entries, pools, "order_id")
         .groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.sum("pool").alias("received"))
+        .agg(F.count("*").alias("baskets"), F.sum("pool").alias("pooled"))
     )
+    from_others = F.col("pooled") - F.col("baskets") * F.col("direction")
+    effect = F.col("weight") * F.col("direction") - damping * from_others
+    joined = state.join(received, "product_id").withColumn("effect", effect)
+    return materialize(joined.drop("baskets", "pooled"))

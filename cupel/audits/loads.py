@@ -7,36 +7,33 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.money import ratio
 from cupel.functions.times import seconds_between
 from cupel.operators.joins import lookup
-from cupel.quality.fates import ACCEPTED, DUPLICATE, FATE, NULL_ID
+from cupel.quality.rules import DUPLICATE, NULL_ID
+from cupel.quality.verdicts import FAILED_CHECK
 from cupel.sources.scratch import materialize
 
 LOAD = ("source_table", "landed_at")
 
 
 def reject_rate_trend(
-    fates: DataFrame, prior_loads: int = 4, alert_factor: Fraction = Fraction(3, 2)
+    verdicts: DataFrame, prior_loads: int = 4, alert_factor: Fraction = Fraction(3, 2)
 ) -> DataFrame:
     """Each load's reject rate, with an alert if it exceeds the prior loads' by ``alert_factor``.
 
-    ``fates`` holds a ``row_count`` per table, load and fate.
+    ``verdicts`` has ``source_table``, ``landed_at`` and ``failed_check`` for every landed row.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
-
-    fate = F.col(FATE)
-    loads = fates.groupBy(*LOAD).agg(
-        F.sum("row_count").alias("landed_rows"),
-        rows_where(fate == NULL_ID).alias("null_id_rows"),
-        rows_where(fate == DUPLICATE).alias("duplicate_rows"),
-        rows_where(~fate.isin(NULL_ID, DUPLICATE, ACCEPTED)).alias("silver_rejected"),
-        rows_where(fate == ACCEPTED).alias("accepted"),
+    failed = F.col(FAILED_CHECK)
+    loads = verdicts.groupBy(*LOAD).agg(
+        F.count("*").alias("landed_rows"),
+        F.count_if(failed == NULL_ID).alias("null_id_rows"),
+        F.count_if(failed == DUPLICATE).alias("duplicate_rows"),
+        F.count_if(~failed.isin(NULL_ID, DUPLICATE)).alias("silver_rejected"),
+        F.count_if(failed.isNull()).alias("accepted"),
     )
     prior = Window.partitionBy("source_table").orderBy("landed_at").rowsBetween(-prior_loads, -1)
     landed, rejected = F.col("landed_rows"), F.col("landed_rows") - F.col("accepted")

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from cupel.audits.loads import late_arrivals, reject_rate_trend
 from cupel.audits.prices import against_list_price, far_from_median
 from cupel.audits.profile import profile_columns
-from cupel.audits.reconciliation import item_outcomes, order_outcomes, totals_against_lines
+from cupel.audits.reconciliation import totals_against_lines, trace_items, trace_orders
 from cupel.audits.rejects import broken_rule_sets, repeated_ids, review_sample
 from cupel.audits.resubmissions import resubmitted_orders
 from cupel.functions.money import MONEY_TOTAL
-from cupel.plans.layers import all_rejects
-from cupel.quality.checks import run_bronze_checks
-from cupel.quality.fates import FATE, fate_totals, silver_fates
-from cupel.quality.verdicts import REASON
+from cupel.quality.verdicts import FAILED_CHECK, REASON
 from cupel.shop import AMOUNTS, PERIOD_END, RULES, Shop, per_table, source_columns
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import run_name
@@ -27,7 +24,7 @@ from cupel.sources.warehouse import Warehouse
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, cardinality, skew and length of every source column."""
     shop = Shop(spark, data_dir)
-    return per_table(lambda table: profile_columns(shop.raw(table), source_columns(table)))
+    return per_table(spark, lambda table: profile_columns(shop.raw(table), source_columns(table)))
 
 
 def lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +50,7 @@ def rule_overlap(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_E
         bronze, parents = shop.bronze(table), shop.parents(table)
         return broken_rule_sets(bronze, RULES[table], parents, AMOUNTS[table], run_at)
 
-    return per_table(overlap, AMOUNTS)
+    return per_table(spark, overlap, AMOUNTS)
 
 
 def revenue_reconciliation(
@@ -61,18 +58,14 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """All landed revenue by where it ended up, which explains why the marts' totals differ."""
     shop = Shop(spark, data_dir, run_at)
-    kept = {
-        "orders": order_outcomes(shop.checked("orders").verdicts, shop.silver("customers")),
-        "order_items": item_outcomes(
-            shop.checked("order_items").verdicts, shop.silver("products"), shop.silver("categories")
-        ),
-    }
 
-    def totals(table: str) -> DataFrame:
-        id_column = RULES[table].id_column
-        return fate_totals(shop.raw(table), id_column, kept[table], amount=AMOUNTS[table])
+    def trace(table: str) -> DataFrame:
+        verdicts = shop.checked(table).verdicts
+        if table == "orders":
+            return trace_orders(verdicts, shop.silver("customers"))
+        return trace_items(verdicts, shop.silver("products"), shop.silver("categories"))
 
-    return per_table(totals, kept).withColumnRenamed(FATE, "outcome")
+    return per_table(spark, trace, AMOUNTS)
 
 
 def order_total_reconciliation(
@@ -89,17 +82,16 @@ def load_quality_trend(
     """Every table's reject rate per load, with an alert where it is well above the loads before."""
     shop = Shop(spark, data_dir, run_at)
 
-    def fates(table: str) -> DataFrame:
-        kept = silver_fates(shop.checked(table))
-        return fate_totals(shop.raw(table), RULES[table].id_column, kept, by=["landed_at"])
+    def verdicts(table: str) -> DataFrame:
+        return shop.checked(table).verdicts.select("landed_at", FAILED_CHECK)
 
-    return reject_rate_trend(per_table(fates))
+    return reject_rate_trend(per_table(spark, verdicts))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and load: how stale its rows are, and how many a watermark would get wrong."""
     shop = Shop(spark, data_dir)
-    return late_arrivals(per_table(lambda table: shop.raw(table).select("landed_at", "updated_at")))
+    return late_arrivals(per_table(spark, lambda table: shop.raw(table).select("landed_at", "updated_at")))
 
 
 def price_at_order_time(
@@ -126,11 +118,8 @@ def quarantine_review_sample(
     spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Store a repeatable random sample of whole rejects per table and reason, and list it."""
-    shop, rejects = Shop(spark, data_dir, run_at), []
-    for table, rules in RULES.items():
-        keyed = run_bronze_checks(shop.raw(table), rules.id_column, rules.keys, table, run_at=run_at)
-        rejects += [keyed.rejected, shop.checked(table).rejected]
+    shop = Shop(spark, data_dir, run_at)
+    population = materialize(per_table(spark, lambda table: shop.checked(table).rejected))
     sample = Warehouse.temporary(spark).layer("review").table("quarantine_sample")
-    population = materialize(all_rejects(spark, rejects))
     sample.replace(run_name(run_at), review_sample(population, size, seed))
     return sample.read().select("source_table", REASON, "sample_no", "group_rows", "arrival_no")

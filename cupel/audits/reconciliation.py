@@ -2,44 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.money import MONEY_TOTAL, money_sum
 from cupel.operators.joins import lookup, mark_found
-from cupel.quality.fates import FATE
-from cupel.quality.verdicts import REASON
+from cupel.quality.rules import DUPLICATE, NULL_ID
+from cupel.quality.verdicts import FAILED_CHECK
 
 
-def order_outcomes(verdicts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Checked bronze orders with their ``fate``, given the silver customers.
+def trace_orders(verdicts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows and revenue of the landed orders per ``outcome``, given the silver customers.
 
     ``reported`` orders are in every order mart; ``no_customer`` ones miss the customer mart.
     """
     orders = mark_found(verdicts, customers.select("customer_id"), "has_customer")
-    fate = (
-        F.when(F.col(REASON).isNotNull(), "silver_rejected")
-        .when(~F.col("has_customer"), "no_customer")
-        .otherwise("reported")
-    )
-    return orders.withColumn(FATE, fate)
+    in_marts = F.when(F.col("has_customer"), "reported").otherwise("no_customer")
+    return _per_outcome(orders, in_marts, "total_amount")
 
 
-def item_outcomes(verdicts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Checked bronze items with their ``fate``, given the silver products and categories.
+def trace_items(verdicts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows and revenue of the landed items per ``outcome``, given silver products and categories.
 
     ``reported`` items are in both item marts, ``no_category`` ones only in the product mart, and
     ``no_product`` ones in neither.
     """
     placed = mark_found(products, categories.select("category_id"), "has_category")
     items = lookup(verdicts, placed.select("product_id", "has_category"), "product_id")
-    fate = (
-        F.when(F.col(REASON).isNotNull(), "silver_rejected")
-        .when(F.col("has_category").isNull(), "no_product")
+    in_marts = (
+        F.when(F.col("has_category"), "reported")
         .when(~F.col("has_category"), "no_category")
-        .otherwise("reported")
+        .otherwise("no_product")
     )
-    return items.withColumn(FATE, fate)
+    return _per_outcome(items, in_marts, "line_total")
 
 
 def totals_against_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -60,3 +55,15 @@ def totals_against_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     counted = compared.fillna(0, ["line_count", "miscalculated_lines"])
     return counted.withColumns({"difference": difference, "verdict": verdict})
+
+
+def _per_outcome(verdicts: DataFrame, in_marts: Column, amount: str) -> DataFrame:
+    failed = F.col(FAILED_CHECK)
+    outcome = (
+        F.when(failed.isNull(), in_marts)
+        .when(failed.isin(NULL_ID, DUPLICATE), failed)
+        .otherwise("silver_rejected")
+    )
+    return verdicts.groupBy(outcome.alias("outcome")).agg(
+        F.count("*").alias("row_count"), money_sum(amount).alias("amount")
+    )

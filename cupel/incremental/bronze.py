@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import named
 from cupel.operators.joins import lookup, mark_found
-from cupel.quality.rules import Rule, key_rules, passing_key_rules
+from cupel.quality.rules import BRONZE, Rule, key_rules, passing_key_rules
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import BRONZE, Checked
+from cupel.quality.verdicts import Checked
 from cupel.session import cached, run_together
 from cupel.sources.landing import ARRIVAL_NO
 from cupel.sources.tables import Table
@@ -33,8 +33,8 @@ def merge_into_bronze(
     marked, checks = key_rules(delivery, rules, [ARRIVAL_NO])
     stored = _stored_keys(target, rules, name, delivery)
     marked = mark_found(marked, stored, "_is_stored", match_nulls=True)
-    checks.insert(-1, Rule("already_stored", checks[-1].reason, F.col("_is_stored")))
-    checked = Checked.judge(marked, checks, delivery.columns, table, BRONZE, run_at)
+    checks.insert(-1, Rule("already_stored", BRONZE, checks[-1].reason, F.col("_is_stored")))
+    checked = Checked.judge(marked, checks, delivery.columns, table, run_at)
     with cached(checked.marked):
         entry = checked.metrics().withColumn("delivery", F.lit(name))
         writes = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.incremental.totals import DailyRevenue
 from cupel.quality.checks import check_null_ids, run_silver_checks
-from cupel.quality.verdicts import REASON
+from cupel.quality.verdicts import FAILED_CHECK, REASON
 from cupel.session import run_together
 from cupel.shop import RULES, VERSION
 from cupel.sources.keyed import KeyedTable
@@ -51,6 +51,6 @@ def correct_daily_revenue(
     """
     parents = {"customers": customers}
     judged = run_silver_checks(delivery, "orders", RULES["orders"], parents, run_at=run_at).verdicts
-    judged = judged.withColumn("counted", F.col(REASON).isNull()).drop(REASON)
+    judged = judged.withColumn("counted", F.col(REASON).isNull()).drop(FAILED_CHECK, REASON)
     orders = upsert_latest(current, "judged_orders", "order_id", name, judged, run_at)
     mart.add(name, orders.changes(name).filter("counted"))

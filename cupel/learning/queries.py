@@ -105,7 +105,7 @@ def quality_rule_suggestions(
 def load_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each load's volume, null rates and values are from its table's usual ones."""
     shop = Shop(spark, data_dir)
-    return score_loads(per_table(lambda table: load_metrics(shop.raw(table), source_columns(table))))
+    return score_loads(per_table(spark, lambda table: load_metrics(shop.raw(table), source_columns(table))))
 
 
 def _report(model: str, figures: Mapping[str, float | None]) -> None:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
+from cupel.operators.skew import has_large_group
 
 Columns = Sequence[Column | str]
 
@@ -18,8 +19,8 @@ def top_rows(rows: DataFrame, keys: Columns, order: Columns, count: int, rank: s
     Spark applies a limit on a row number before the shuffle too, so a hot key sends at most
     ``count`` rows from each input partition. Null keys equal each other.
     """
-    window = Window.partitionBy(*map(as_column, keys)).orderBy(*map(as_column, order))
-    return rows.withColumn(rank, F.row_number().over(window)).filter(F.col(rank) <= count)
+    ranked = rows.withColumn(rank, F.row_number().over(_window(keys, order)))
+    return ranked.filter(F.col(rank) <= count)
 
 
 def keep_first(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
@@ -46,16 +47,25 @@ def mark_first(
     ``arrival`` names columns that tell the rows of a key apart; ``prefer`` is an order that
     goes before them. Only rows that satisfy ``among`` can be first.
 
-    Ranking every row would put all copies of a key into one task. Instead the winners are
-    found from the key columns alone and joined back on their arrival position as well as
-    their key, which spreads the copies evenly.
+    One window ranks the rows, unless that would put too many copies of a key into one task.
+    Then the winners are found from the key columns alone and joined back on their arrival
+    position as well as their key, which spreads the copies evenly.
     """
-    identity = [as_column(part) for part in (*arrival, *keys)]
+    among = F.lit(True) if among is None else among
+    contenders, order = rows.filter(among), [*prefer, *arrival]
+    if not has_large_group(contenders, keys):
+        apart = F.when(~among, F.xxhash64(*map(as_column, arrival)))
+        is_first = among & (F.row_number().over(_window([*keys, apart], order)) == 1)
+        return rows.withColumn(flag, is_first)
+    identity = [as_column(part) for part in (*reversed(arrival), *keys)]
     aliases = [f"_winner_{number}" for number in range(len(identity))]
-    contenders = rows if among is None else rows.filter(among)
-    winners = keep_first(contenders, keys, [*prefer, *arrival]).select(
+    winners = keep_first(contenders, keys, order).select(
         *(part.alias(alias) for part, alias in zip(identity, aliases)), F.lit(True).alias(flag)
     )
     same_row = [part.eqNullSafe(F.col(alias)) for part, alias in zip(identity, aliases)]
     joined = rows.join(winners, same_row, "left").drop(*aliases)
     return joined.withColumn(flag, F.col(flag).isNotNull())
+
+
+def _window(keys: Columns, order: Columns) -> WindowSpec:
+    return Window.partitionBy(*map(as_column, keys)).orderBy(*map(as_column, order))

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
 from cupel.operators.joins import lookup
+from cupel.operators.skew import has_large_group
 from cupel.sources.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.cupel.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
 
@@ -112,10 +110,7 @@ class OrderedGroups:
         """
         if not keys:
             rows, keys = materialize(rows.withColumn(_WHOLE_TABLE, F.lit(0))), [_WHOLE_TABLE]
-        limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
-        measured = rows if sized_like is None else sized_like
-        largest = measured.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= int(limit):
+        if not has_large_group(rows if sized_like is None else sized_like, keys):
             return cls(rows, tuple(keys), tuple(order))
         # Range bounds come from a sample, so the slices are written once for all later reads.
         sliced = materialize(

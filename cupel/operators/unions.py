@@ -12,12 +12,13 @@ from pyspark.sql.types import (
     DateType,
     NullType,
     NumericType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
 )
 
-from cupel.functions.columns import named
+from cupel.functions.columns import named, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,25 +44,30 @@ def union_widening(frames: Iterable[DataFrame]) -> DataFrame:
             if not isinstance(field.dataType, NullType):
                 families[field.name].add(_family(field.dataType))
     as_text = {name: named(name).cast("string") for name in families if len(families[name]) > 1}
-    return union_all(
-        frame.withColumns({name: as_text[name] for name in frame.columns if name in as_text})
-        for frame in frames
-    )
+
+    def compatible(frame: DataFrame) -> DataFrame:
+        casts = {name: as_text[name] for name in frame.columns if name in as_text}
+        return frame.withColumns(casts) if casts else frame
+
+    return union_all(map(compatible, frames))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns and no rows."""
-    return conform(spark.range(1).select().limit(0), schema)
+    return conform(spark.sql("SELECT 1 LIMIT 0").select(), schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns and types; absent columns are null."""
-    present = set(rows.columns)
+    present = {field.name: field.dataType for field in rows.schema}
 
-    def value(name: str) -> Column:
-        return named(name) if name in present else F.lit(None)
+    def column(field: StructField) -> Column | str:
+        if present.get(field.name) == field.dataType:
+            return quoted(field.name)
+        value = named(field.name) if field.name in present else F.lit(None)
+        return value.cast(field.dataType.simpleString()).alias(field.name)
 
-    return rows.select([value(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return rows.select([column(field) for field in schema])
 
 
 def _family(kind: DataType) -> str:

@@ -11,14 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cupel.functions.columns import named
-from cupel.operators.unions import empty_table, union_widening
 from cupel.plans.marts import MARTS, Mart
 from cupel.quality.checks import run_bronze_checks, run_silver_checks
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import TAG_SCHEMA, Checked
+from cupel.quality.verdicts import Checked, all_rejects
 from cupel.session import cached, run_together
 from cupel.sources.landing import LandingZone
 from cupel.sources.tables import run_name
@@ -28,17 +26,23 @@ log = logging.getLogger(__name__)
 
 
 def build_bronze(
-    landing: LandingZone, bronze: Layer, rules: Mapping[str, TableRules], run_at: datetime
+    landing: LandingZone,
+    bronze: Layer,
+    rules: Mapping[str, TableRules],
+    run_at: datetime,
+    *,
+    skip_empty: bool = True,
 ) -> DataFrame:
     """Replace each bronze table by the first landed row of every key, and report row counts.
 
     Rows without an id and duplicates are added to the quarantine, which keeps those of earlier
     runs. A table with no landed rows is skipped and, if it is absent, reported without a count.
+    With ``skip_empty`` off, landed files without rows make an empty table instead.
     """
 
     def check(table: str) -> Checked | None:
         landed = landing.scan_in_order(table)
-        if landed is None or landed.rows.isEmpty():
+        if landed is None or (skip_empty and landed.rows.isEmpty()):
             log.info("nothing has landed for %s", table)
             return None
         id_column, keys = rules[table].id_column, rules[table].keys
@@ -104,10 +108,3 @@ def store_checked(
         rejects = all_rejects(layer.spark, [table.rejected for table in checked])
         run_together(layer.spark, [*writes, partial(quarantine, name, rejects.hint("rebalance"))])
     log.info("%s run %s stored %s", layer.name, name, [table.source_table for table in checked])
-
-
-def all_rejects(spark: SparkSession, rejects: Sequence[DataFrame]) -> DataFrame:
-    """Tagged rejects of differently shaped tables as one table, with the tags last."""
-    united = union_widening([*rejects, empty_table(spark, TAG_SCHEMA)])
-    columns = [name for name in united.columns if name not in TAG_SCHEMA.names]
-    return united.select(*map(named, columns), *TAG_SCHEMA.names)

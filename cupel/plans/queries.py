@@ -43,7 +43,7 @@ def full_load(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END)
             time_literal(stored[table]).alias("watermark"),
         )
 
-    return per_table(landed)
+    return per_table(spark, landed)
 
 
 def incremental_load(

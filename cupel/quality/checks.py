@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import is_missing, require_columns
 from cupel.functions.times import as_utc
 from cupel.operators.first_rows import Columns
-from cupel.quality.rules import Rule, content_rules, key_rules
+from cupel.quality.rules import NULL_ID, Rule, content_rules, key_rules
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import BRONZE, SILVER, Checked
+from cupel.quality.verdicts import Checked
 from cupel.sources.landing import ARRIVAL_NO
 from cupel.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def run_bronze_checks(
     if not arrival:
         rows, arrival = _in_arrival_order(rows)
     marked, rules = key_rules(rows, TableRules(id_column, key_columns), arrival, prefer)
-    return Checked.judge(marked, rules, columns, source_table, BRONZE, as_utc(run_at))
+    return Checked.judge(marked, rules, columns, source_table, as_utc(run_at))
 
 
 def check_null_ids(
@@ -55,8 +55,8 @@ def check_null_ids(
 ) -> Checked:
     """Reject rows whose id is null or NaN."""
     require_columns(rows, [id_column])
-    rule = Rule.of("null_id", is_missing(rows, id_column), id_column)
-    return Checked.judge(rows, [rule], rows.columns, source_table, BRONZE, as_utc(run_at))
+    rule = Rule.of(NULL_ID, is_missing(rows, id_column), id_column)
+    return Checked.judge(rows, [rule], rows.columns, source_table, as_utc(run_at))
 
 
 def check_duplicates(
@@ -88,7 +88,23 @@ def run_silver_checks(
     """
     run_at = as_utc(run_at)
     marked, rules = content_rules(rows, TableRules.of(settings), parents or {}, run_at)
-    return Checked.judge(marked, rules, rows.columns, source_table, SILVER, run_at)
+    return Checked.judge(marked, rules, rows.columns, source_table, run_at)
+
+
+def run_all_checks(
+    rows: DataFrame,
+    source_table: str,
+    settings: TableRules | Mapping[str, Any],
+    parents: Mapping[str, DataFrame] | None = None,
+    *,
+    run_at: datetime | None = None,
+) -> Checked:
+    """The bronze and then the silver checks in one pass, which gives every landed row its fate."""
+    columns, settings, run_at = rows.columns, TableRules.of(settings), as_utc(run_at)
+    rows, arrival = _in_arrival_order(rows)
+    marked, on_keys = key_rules(rows, settings, arrival)
+    marked, on_content = content_rules(marked, settings, parents or {}, run_at)
+    return Checked.judge(marked, [*on_keys, *on_content], columns, source_table, run_at)
 
 
 def check_null_fields(

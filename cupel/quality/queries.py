@@ -6,12 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators.unions import union_all
 from cupel.quality import checks
-from cupel.quality.fates import check_funnel
 from cupel.quality.settings import TableRules
 from cupel.quality.verdicts import REASON, Checked
-from cupel.shop import PERIOD_END, RULES, Shop
+from cupel.shop import PERIOD_END, Shop, per_table
 
 STRICT_PRODUCT_RULES = TableRules(
     required_fields=["product_id", "product_name", "category_id"],
@@ -94,17 +92,14 @@ def silver_checks(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_
 
 
 def quarantine_tag(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
-    """The orders that silver rejects, whole and tagged as the quarantine would hold them."""
+    """The landed orders that either layer rejects, whole and tagged for their quarantine."""
     return Shop(spark, data_dir, run_at).checked("orders").rejected
 
 
 def check_metrics(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """Per table and check: how many rows it saw, rejected and passed on."""
     shop = Shop(spark, data_dir, run_at)
-    return union_all(
-        check_funnel(shop.raw(table), rules.id_column, shop.checked(table))
-        for table, rules in RULES.items()
-    )
+    return per_table(spark, lambda table: shop.checked(table).metrics())
 
 
 def _report(checked: Checked, *columns: str) -> DataFrame:

@@ -28,6 +28,8 @@ REASONS = {
     "parent": "{} not found in {}",
 }
 
+BRONZE, SILVER = "BRONZE", "SILVER"
+NULL_ID, DUPLICATE = "null_id", "duplicate"
 EMAIL_COLUMN = "email"
 
 
@@ -36,13 +38,15 @@ class Rule:
     """A named check. ``broken`` is true for the rows it rejects and is never null."""
 
     name: str
+    layer: str
     reason: str
     broken: Column
 
     @classmethod
     def of(cls, name: str, broken: Column, *subjects: object) -> Rule:
         """One of the standard checks, with its reason filled in."""
-        return cls(name, REASONS[name].format(*subjects), broken)
+        layer = BRONZE if name in (NULL_ID, DUPLICATE) else SILVER
+        return cls(name, layer, REASONS[name].format(*subjects), broken)
 
 
 def key_rules(
@@ -56,11 +60,11 @@ def key_rules(
     if settings.id_column:
         require_columns(rows, [settings.id_column])
         has_id = ~is_missing(rows, settings.id_column)
-        rules.append(Rule.of("null_id", ~has_id, settings.id_column))
+        rules.append(Rule.of(NULL_ID, ~has_id, settings.id_column))
     if settings.keys:
         keys = key_values(rows, settings)
         rows = mark_first(rows, keys, arrival, "_is_first", prefer=prefer, among=has_id)
-        rules.append(Rule.of("duplicate", ~F.col("_is_first"), list(settings.keys)))
+        rules.append(Rule.of(DUPLICATE, ~F.col("_is_first"), list(settings.keys)))
     return rows, rules
 
 

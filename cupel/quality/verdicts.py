@@ -6,15 +6,17 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
+from cupel.functions.columns import quoted
 from cupel.functions.times import time_literal
+from cupel.operators.unions import empty_table, union_widening
 from cupel.quality.rules import Rule
 
-BRONZE, SILVER = "BRONZE", "SILVER"
 REASON = "quarantine_reason"
+FAILED_CHECK = "failed_check"
 
 TAG_SCHEMA = (
     StructType()
@@ -24,30 +26,36 @@ TAG_SCHEMA = (
     .add("pipeline_layer", StringType())
 )
 
-_BROKEN_RULE = "_broken_rule"
-_METRIC = "struct<check_name: string, rows_in: bigint, rows_rejected: bigint>"
+# The position of the row's first broken rule, or the number of rules if it breaks none.
+_PASSED = "_rules_passed"
 
 
 def tag_rejects(
-    rows: DataFrame, source_table: str, reason: Column | str, layer: str, run_at: datetime
+    rows: DataFrame, source_table: str, reason: Column | str, layer: Column | str, run_at: datetime
 ) -> DataFrame:
-    """The rows with the four columns that say where, why, when and by which layer they fell."""
+    """The rows with the four columns that say where, why, when and in which layer they fell."""
     values = F.lit(source_table), F.lit(reason), time_literal(run_at), F.lit(layer)
     return rows.withColumns(dict(zip(TAG_SCHEMA.names, values)))
 
 
+def all_rejects(spark: SparkSession, rejects: Sequence[DataFrame]) -> DataFrame:
+    """Tagged rejects of differently shaped tables as one table, with the tags last."""
+    united = union_widening(rejects) if rejects else empty_table(spark, TAG_SCHEMA)
+    columns = [name for name in united.columns if name not in TAG_SCHEMA.names]
+    return united.select(*map(quoted, columns), *TAG_SCHEMA.names)
+
+
 @dataclass(frozen=True)
 class Checked:
     """A table in which every row is marked with the first rule that it breaks, if any.
 
-    It unpacks as ``good, rejected``; together the two hold every input row exactly once. Nothing
-    is computed until one of them is used. Cache ``marked`` before using both.
+    It unpacks as ``good, rejected``; together the two hold every input row exactly once. They are
+    lazy views of ``marked``, so cache that before using both.
     """
 
     marked: DataFrame
     rules: tuple[Rule, ...]
     source_table: str
-    layer: str
     run_at: datetime
 
     @classmethod
@@ -57,14 +65,12 @@ class Checked:
         rules: Sequence[Rule],
         columns: Sequence[str],
         source_table: str,
-        layer: str,
         run_at: datetime,
     ) -> Checked:
         """Apply the rules in order, keeping ``columns`` and dropping the rules' own marks."""
-        numbers = [F.when(rule.broken, number) for number, rule in enumerate(rules)]
-        first = F.coalesce(*numbers, F.lit(None).cast("int"))
-        marked = rows.withColumn(_BROKEN_RULE, first).drop(*set(rows.columns) - set(columns))
-        return cls(marked, tuple(rules), source_table, layer, run_at)
+        failures = (F.when(rule.broken, number) for number, rule in enumerate(rules))
+        marked = rows.select(*map(quoted, columns), F.coalesce(*failures, F.lit(len(rules))).alias(_PASSED))
+        return cls(marked, tuple(rules), source_table, run_at)
 
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.good, self.rejected))
@@ -72,29 +78,20 @@ class Checked:
     @property
     def good(self) -> DataFrame:
         """The rows that break no rule, unchanged."""
-        return self.marked.filter(F.col(_BROKEN_RULE).isNull()).drop(_BROKEN_RULE)
+        return self.marked.filter(f"{_PASSED} = {len(self.rules)}").drop(_PASSED)
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows, whole, followed by the quarantine tags."""
-        rows = self.marked.filter(F.col(_BROKEN_RULE).isNotNull())
-        tagged = tag_rejects(rows, self.source_table, self.reason, self.layer, self.run_at)
-        return tagged.drop(_BROKEN_RULE)
+        rows = self.marked.filter(f"{_PASSED} < {len(self.rules)}")
+        reason, layer = self._of_broken_rule("reason"), self._of_broken_rule("layer")
+        return tag_rejects(rows, self.source_table, reason, layer, self.run_at).drop(_PASSED)
 
     @property
     def verdicts(self) -> DataFrame:
-        """All rows, followed by a ``quarantine_reason`` that is null for the good ones."""
-        return self.marked.withColumn(REASON, self.reason).drop(_BROKEN_RULE)
-
-    @property
-    def reason(self) -> Column:
-        """Over ``marked``: the reason of the row's first broken rule, or null."""
-        return _pick([rule.reason for rule in self.rules])
-
-    @property
-    def failed_check(self) -> Column:
-        """Over ``marked``: the name of the row's first broken rule, or null."""
-        return _pick([rule.name for rule in self.rules])
+        """All rows, followed by ``failed_check`` and ``quarantine_reason``; null for good rows."""
+        name, reason = self._of_broken_rule("name"), self._of_broken_rule("reason")
+        return self.marked.withColumns({FAILED_CHECK: name, REASON: reason}).drop(_PASSED)
 
     def without(self, *columns: str) -> Checked:
         """The same verdicts on fewer columns."""
@@ -102,27 +99,22 @@ class Checked:
 
     def metrics(self) -> DataFrame:
         """One row per rule, also one that found nothing: rows seen, rejected and passed on."""
-        broken = F.coalesce(_BROKEN_RULE, F.lit(len(self.rules)))
         counts = [
-            F.struct(F.lit(rule.name), F.count_if(broken >= number), F.count_if(broken == number))
-            for number, rule in enumerate(self.rules)
+            F.expr(f"array(count_if({_PASSED} = {number}), count_if({_PASSED} > {number}))")
+            for number in range(len(self.rules))
         ]
-        totals = self.marked.agg(F.array(*counts).cast(f"array<{_METRIC}>").alias("checks"))
-        return describe_checks(totals.select(F.inline("checks")), self.source_table, self.layer)
-
-
-def describe_checks(counts: DataFrame, source_table: str, layer: Column | str) -> DataFrame:
-    """Complete rows of ``check_name``, ``rows_in`` and ``rows_rejected`` to check metrics."""
-    return counts.select(
-        F.lit(source_table).alias("source_table"),
-        "check_name",
-        F.lit(layer).alias("layer"),
-        "rows_in",
-        "rows_rejected",
-        (F.col("rows_in") - F.col("rows_rejected")).alias("rows_out"),
-        (F.col("rows_rejected") == 0).alias("passed"),
-    )
-
-
-def _pick(texts: Sequence[str]) -> Column:
-    return F.get(F.lit(list(texts)).cast("array<string>"), _BROKEN_RULE)
+        totals = self.marked.agg(F.array(*counts).cast("array<array<bigint>>").alias("counts"))
+        rejected, passed_on = F.col("counts")[0], F.col("counts")[1]
+        return totals.select(F.posexplode("counts").alias(_PASSED, "counts")).select(
+            F.lit(self.source_table).alias("source_table"),
+            self._of_broken_rule("name").alias("check_name"),
+            self._of_broken_rule("layer").alias("layer"),
+            (rejected + passed_on).alias("rows_in"),
+            rejected.alias("rows_rejected"),
+            passed_on.alias("rows_out"),
+            (rejected == 0).alias("passed"),
+        )
+
+    def _of_broken_rule(self, attribute: str) -> Column:
+        texts = [getattr(rule, attribute) for rule in self.rules]
+        return F.get(F.lit(texts).cast("array<string>"), _PASSED)

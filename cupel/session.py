@@ -14,11 +14,12 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these settings. Splitting hot join keys needs the two adaptive ones,
-# which are also Spark's defaults.
+# No result depends on these settings. The first three let Spark split a hot join key: two are
+# its defaults, and without the third it averages skew away beyond 2,000 shuffle partitions.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from pyspark.sql.types import (
 from cupel.functions.times import time_literal
 from cupel.operators.joins import lookup
 from cupel.operators.unions import union_all
-from cupel.quality.checks import run_silver_checks
+from cupel.quality.checks import run_all_checks
 from cupel.quality.rules import passing_content_rules, passing_key_rules
 from cupel.quality.settings import TableRules
 from cupel.quality.verdicts import Checked
+from cupel.session import run_together
 from cupel.sources import files
 from cupel.sources.landing import ARRIVAL_NO, LandingZone
 
@@ -102,11 +104,15 @@ def source_columns(table: str) -> list[str]:
     return [name for name in SCHEMAS[table].names if name not in (ARRIVAL_NO, "landed_at")]
 
 
-def per_table(report: Callable[[str], DataFrame], tables: Iterable[str] = TABLES) -> DataFrame:
+def per_table(
+    spark: SparkSession, report: Callable[[str], DataFrame], tables: Iterable[str] = TABLES
+) -> DataFrame:
     """One report for several tables, each row led by its ``source_table``."""
-    return union_all(
-        report(table).select(F.lit(table).alias("source_table"), "*") for table in tables
-    )
+
+    def labelled(table: str) -> DataFrame:
+        return report(table).drop("source_table").select(F.lit(table).alias("source_table"), "*")
+
+    return union_all(run_together(spark, (partial(labelled, table) for table in tables)))
 
 
 @dataclass(frozen=True)
@@ -158,10 +164,9 @@ class Shop:
         return passing_content_rules(bronze, RULES[table], self.parents(table), self.run_at)
 
     def checked(self, table: str) -> Checked:
-        """The bronze rows with their silver verdicts."""
-        return run_silver_checks(
-            self.bronze(table), table, RULES[table], self.parents(table), run_at=self.run_at
-        )
+        """Every landed row with the verdict of both layers."""
+        parents = self.parents(table)
+        return run_all_checks(self.raw(table), table, RULES[table], parents, run_at=self.run_at)
 
     def dated_orders(self) -> DataFrame:
         """The silver orders that have an order date."""

@@ -6,24 +6,42 @@ Used to backfill an incremental table or a stream from rows that have already la
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 
 from cupel.functions.times import period_start
-from cupel.operators.unions import union_all
+from cupel.operators.unions import empty_table
+from cupel.session import run_together
+from cupel.sources import files
+from cupel.sources.scratch import scratch_folder
 
 
 def quarterly_deliveries(*tables: DataFrame) -> Iterator[tuple]:
     """Per quarter of ``landed_at``, oldest first: its first day as text, then each table's rows.
 
-    Tables without any rows make one empty delivery, so that the job's tables come to exist.
+    The history is split up in scratch space once, so a delivery is read without scanning the
+    others. Tables without any rows make one empty delivery, so that a job's tables come to exist.
     """
-    quarter = period_start("landed_at", "quarter")
-    found = union_all(rows.select(quarter.alias("start")) for rows in tables).distinct().collect()
-    for start in sorted(row.start for row in found) or [date(1970, 1, 1)]:
-        yield start.isoformat(), *(rows.filter(quarter == start) for rows in tables)
+    spark = tables[0].sparkSession
+    root = scratch_folder(spark)
+
+    def split(number: int, rows: DataFrame) -> None:
+        dated = rows.withColumn("_quarter", period_start("landed_at", "quarter"))
+        dated.write.partitionBy("_quarter").parquet(f"{root}/{number}")
+
+    run_together(spark, (partial(split, *table) for table in enumerate(tables)))
+    folders = files.find(spark, root, "*/_quarter=*")
+
+    def delivered(number: int, quarter: str) -> DataFrame:
+        folder, schema = f"{number}/_quarter={quarter}", tables[number].schema
+        if folder not in folders:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(files.literal_path(f"{root}/{folder}"))
+
+    for quarter in sorted({folder.split("=")[1] for folder in folders}) or ["1970-01-01"]:
+        yield quarter, *(delivered(number, quarter) for number in range(len(tables)))
 
 
 def rising_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
