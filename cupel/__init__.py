@@ -1,7 +1,7 @@
 """Cupel refines a shop's raw tables into checked layers, revenue marts and reports on Spark."""
 
 from cupel.plans.layers import build_bronze, build_gold, build_silver
-from cupel.plans.loads import load_changes, load_whole
+from cupel.plans.loads import load_changes, load_missed, load_whole
 from cupel.plans.refresh import refresh
 from cupel.quality.checks import (
     check_duplicates,
@@ -38,6 +38,7 @@ __all__ = [
     "check_positive_values",
     "check_referential_integrity",
     "load_changes",
+    "load_missed",
     "load_whole",
     "refresh",
     "run_all_checks",

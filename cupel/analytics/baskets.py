@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.money import ratio
-from cupel.operators.joins import lookup, mark_found, tiled_join
+from cupel.operators.joins import TILE_ROWS, lookup, mark_found, tiled_join
 from cupel.sources.scratch import materialize
 
 
@@ -53,10 +53,10 @@ class Baskets:
         pair with two shared baskets meets away from home at least once, and its count is short by
         at most one: the smaller of the two homes, if that holds the other product too.
         """
-        away = self._away_from_home().select("order_id", "size", "product_id")
+        away = self._visited(self._away_from_home()).select("order_id", "visitors", "product_id")
         first, second = (away.withColumnRenamed("product_id", f"product_{end}") for end in "ab")
         pairs = (
-            tiled_join(first, second, "order_id", "size", "size")
+            tiled_join(first, second, "order_id", "visitors", "visitors")
             .filter("product_a < product_b")
             .groupBy("product_a", "product_b")
             .agg(F.count("*").alias("met_away"))
@@ -90,7 +90,7 @@ class Baskets:
             "order_id", "size", "product_id", F.col("home.order_id").alias("home_id")
         )
         others = self.entries.withColumnRenamed("product_id", "other")
-        met = tiled_join(away, others, "order_id", "size", "size")
+        met = tiled_join(self._visited(away), self._visited(others), "order_id", "visitors", "size")
         met = met.select("product_id", "home_id", "other").distinct()
         residents = others.select(F.col("order_id").alias("home_id"), "other")
         elsewhere = met.join(residents, residents.columns, "anti").groupBy("product_id").count()
@@ -102,3 +102,18 @@ class Baskets:
         homes = self.products.select("product_id", "home")
         placed = lookup(self.entries.filter("size > 1"), homes, "product_id")
         return placed.filter(F.col("order_id") != F.col("home.order_id"))
+
+    def _visited(self, entries: DataFrame) -> DataFrame:
+        """Add ``visitors``, a bound on the basket's products that have their home elsewhere.
+
+        They are only counted for large baskets, which are left out if they have none.
+        """
+        size = F.col("size")
+        bound = F.when(size <= TILE_ROWS, size).otherwise(F.col("visitors"))
+        counted = lookup(entries, self._visitors_of_large_baskets, "order_id")
+        return counted.withColumn("visitors", bound).dropna(subset="visitors")
+
+    @cached_property
+    def _visitors_of_large_baskets(self) -> DataFrame:
+        large = self._away_from_home().filter(F.col("size") > TILE_ROWS)
+        return materialize(large.groupBy("order_id").agg(F.count("*").alias("visitors")))

@@ -32,8 +32,10 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     accounts = materialize(_comparable(customers, ["email", *NAME_AND_ADDRESS]))
 
     def links(sharing: DataFrame, columns: list[str]) -> DataFrame:
-        groups = sharing.groupBy(*columns).agg(F.min("customer_id").alias("b"), F.count("*").alias("n"))
-        linked = lookup(sharing, groups.filter("n > 1"), columns, "inner")
+        groups = sharing.groupBy(*columns).agg(
+            F.min("customer_id").alias("b"), F.count("*").alias("accounts")
+        )
+        linked = lookup(sharing, groups.filter("accounts > 1"), columns, "inner")
         return linked.select(F.col("customer_id").alias("a"), "b")
 
     edges = links(accounts.filter(F.col("email").contains("@")), ["email"]).unionByName(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.money import ratio
@@ -21,19 +21,8 @@ def status_transitions(versions: DataFrame) -> DataFrame:
     ``versions`` are all landed rows of the orders. A move lasts from the first row with the old
     status to the first row with the new one.
     """
-    complete = versions.dropna(subset=["order_id", "status", "updated_at"])
-    states = keep_last(complete, ["order_id", "updated_at"], [ARRIVAL_NO]).select(
-        "order_id", "updated_at", folded("status").alias("to_status")
-    )
-    stays = (
-        OrderedGroups.of(states, ["order_id"], ["updated_at"], sized_like=complete)
-        .measure(from_status=previous("to_status"))
-        .filter(~F.col("to_status").eqNullSafe(F.col("from_status")))
-        .measure(since=previous("updated_at"))
-    )
-    moves = stays.rows.dropna(subset="since").withColumn(
-        "seconds", seconds_between("since", "updated_at")
-    )
+    stays = _stays(versions).measure(since=previous("updated_at")).rows.dropna(subset="since")
+    moves = stays.withColumn("seconds", seconds_between("since", "updated_at"))
     middle = F.col("lower_middle") + F.col("upper_middle")
     return middle_values(moves, ["from_status", "to_status"], "seconds").select(
         "from_status",
@@ -42,3 +31,38 @@ def status_transitions(versions: DataFrame) -> DataFrame:
         (ratio("value_sum", "value_count") / SECONDS_PER_HOUR).alias("mean_hours"),
         ratio(middle, F.lit(2 * SECONDS_PER_HOUR)).alias("median_hours"),
     )
+
+
+def daily_backlog(versions: DataFrame) -> DataFrame:
+    """Per status and day with any move: the orders that came, that went, and that are left.
+
+    Each move adds one to a status and takes one from another, so no order is spread over the days
+    that it waits. The running total goes over one row per calendar day.
+    """
+    ends = F.explode(F.create_map(F.lit(1), "to_status", F.lit(-1), "from_status"))
+    days = (
+        _stays(versions)
+        .rows.select(F.to_date("updated_at").alias("status_day"), ends.alias("step", "status"))
+        .dropna(subset="status")
+        .groupBy("status", "status_day")
+        .agg(
+            F.count_if(F.col("step") > 0).alias("entered"),
+            F.count_if(F.col("step") < 0).alias("moved_on"),
+        )
+    )
+    so_far = Window.partitionBy("status").orderBy("status_day")
+    balance = F.sum(F.col("entered") - F.col("moved_on")).over(so_far)
+    return days.withColumn("orders_at_close", balance)
+
+
+def _stays(versions: DataFrame) -> OrderedGroups:
+    """The rows at which an order takes on ``to_status``, with the ``from_status`` it had."""
+    complete = versions.dropna(subset=["order_id", "status", "updated_at"])
+    states = keep_last(complete, ["order_id", "updated_at"], [ARRIVAL_NO]).select(
+        "order_id", "updated_at", folded("status").alias("to_status")
+    )
+    return (
+        OrderedGroups.of(states, ["order_id"], ["updated_at"], sized_like=complete)
+        .measure(from_status=previous("to_status"))
+        .filter(~F.col("to_status").eqNullSafe(F.col("from_status")))
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.money import money_sum, ratio
-from cupel.functions.times import time_literal
+from cupel.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
+from cupel.incremental.history import version_periods
 from cupel.operators.first_rows import keep_last, top_rows
 from cupel.operators.ordered import OrderedGroups, group_sum, running_sum
 from cupel.shop import VERSION
@@ -46,7 +47,9 @@ def abc_classes(
         "product_id", "revenue", (-F.col("revenue")).alias("highest_first")
     )
     running = OrderedGroups.of(ranked, [], ["highest_first", "product_id"]).measure(
-        revenue_rank=running_sum(F.lit(1)), so_far=running_sum("revenue"), total=group_sum("revenue")
+        revenue_rank=running_sum(F.lit(1)),
+        so_far=running_sum("revenue"),
+        total=group_sum("revenue"),
     )
     before, total = F.col("so_far") - F.col("revenue"), F.col("total")
     grade = F.when(before < total * a_share, "A").when(before < total * b_share, "B").otherwise("C")
@@ -78,3 +81,21 @@ def days_of_cover(
         .fillna(0, units)
         .withColumn("days_of_cover", ratio(on_hand * days, units))
     )
+
+
+def out_of_stock(versions: DataFrame, until: datetime) -> DataFrame:
+    """Every period in which a product had no stock, from its landed versions up to ``until``.
+
+    A period that has not ended has no ``restocked_at``, and its days are counted up to ``until``.
+    """
+    end = time_literal(until)
+    counted = versions.dropna(subset=["product_id", "stock_qty"]).filter(F.col("updated_at") <= end)
+    states = counted.withColumn("is_out", F.col("stock_qty") <= 0)
+    outages = version_periods(states, "product_id", ["is_out"]).filter("is_out")
+    seconds = seconds_between("valid_from", F.coalesce("valid_to", end))
+    return outages.select(
+        "product_id",
+        F.col("valid_from").alias("sold_out_at"),
+        F.col("valid_to").alias("restocked_at"),
+        ratio(seconds, F.lit(SECONDS_PER_DAY)).alias("days_out"),
+    )

@@ -11,9 +11,15 @@ from cupel.analytics.bundles import frequent_sets
 from cupel.analytics.centrality import copurchase_scores
 from cupel.analytics.customers import buying_measures, cohorts, rfm_scores
 from cupel.analytics.identity import identity_clusters, similar_names
-from cupel.analytics.orders import status_transitions
-from cupel.analytics.products import abc_classes, best_per_category, days_of_cover, product_revenue
-from cupel.analytics.revenue import by_region, weekly_trend
+from cupel.analytics.orders import daily_backlog, status_transitions
+from cupel.analytics.products import (
+    abc_classes,
+    best_per_category,
+    days_of_cover,
+    out_of_stock,
+    product_revenue,
+)
+from cupel.analytics.revenue import by_country_at_the_time, by_region, monthly_bridge, weekly_trend
 from cupel.plans.marts import MARTS
 from cupel.shop import PERIOD_END, Shop
 
@@ -23,6 +29,19 @@ def revenue_trend(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_
     return weekly_trend(Shop(spark, data_dir, run_at).dated_orders())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
+    """Each month's change in revenue, split by new, returning, steady and lapsed customers."""
+    return monthly_bridge(Shop(spark, data_dir, run_at).dated_orders(), run_at.date())
+
+
+def country_revenue_at_order_time(
+    spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
+) -> DataFrame:
+    """Monthly orders and revenue by the country in which the customer lived when ordering."""
+    shop = Shop(spark, data_dir, run_at)
+    return by_country_at_the_time(shop.dated_orders(), shop.raw("customers"))
+
+
 def regional_revenue_rollup(
     spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
 ) -> DataFrame:
@@ -49,6 +68,13 @@ def stock_cover(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_EN
     return days_of_cover(shop.silver("products"), shop.raw("products"), shop.purchases(), run_at)
 
 
+def stockout_periods(
+    spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
+) -> DataFrame:
+    """Every period in which a product was out of stock, and how many days it lasted."""
+    return out_of_stock(Shop(spark, data_dir).raw("products"), run_at)
+
+
 def customer_rfm(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """Every clean buyer scored from 1 to 5 on recency, frequency and spending."""
     shop = Shop(spark, data_dir, run_at)
@@ -68,6 +94,11 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_transitions(Shop(spark, data_dir).raw("orders"))
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders entered, left and remained in each status, day by day."""
+    return daily_backlog(Shop(spark, data_dir).raw("orders"))
+
+
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts in the same city whose names are equal or one typing error apart."""
     return similar_names(Shop(spark, data_dir).bronze("customers"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.money import MONEY_TOTAL, money_sum, money_sum_or_zero, ratio
-from cupel.functions.times import utc_day
+from cupel.functions.times import period_start, utc_day
+from cupel.operators.first_rows import keep_last
+from cupel.operators.ordered import as_of_join
+from cupel.sources.landing import ARRIVAL_NO
 
 WEEK = 7
 
@@ -41,6 +46,59 @@ def weekly_trend(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_bridge(orders: DataFrame, today: date) -> DataFrame:
+    """Per month up to ``today``: how the month before's revenue turned into this month's.
+
+    The five parts add up to the change. They come from customers who are new, return after a
+    pause, spend more, spend less, or order nothing this month. A customer has one row per month.
+    """
+    month = period_start("order_date", "month").alias("month")
+    spending = orders.groupBy("customer_id", month).agg(
+        money_sum_or_zero("total_amount").alias("amount")
+    )
+    seen = spending.withColumn("age", F.explode(F.lit([0, 1])))
+    age, amount, order_month = F.col("age"), F.col("amount"), F.col("order_month")
+    compared = (
+        seen.groupBy("customer_id", F.add_months("month", age).alias("order_month"))
+        .agg(
+            F.max(F.when(age == 0, amount)).alias("spent"),
+            F.max(F.when(age == 1, amount)).alias("earlier"),
+        )
+        .withColumn("joined_in", F.min(order_month).over(Window.partitionBy("customer_id")))
+    )
+    spent, earlier, is_new = F.col("spent"), F.col("earlier"), order_month == F.col("joined_in")
+    parts = {
+        "prior_revenue": earlier,
+        "from_new": F.when(is_new, spent),
+        "from_returning": F.when(earlier.isNull() & ~is_new, spent),
+        "from_growing": F.when(spent > earlier, spent - earlier),
+        "from_shrinking": F.when(spent < earlier, spent - earlier),
+        "from_lapsed": F.when(spent.isNull(), -earlier),
+        "revenue": spent,
+    }
+    months = compared.filter(order_month <= F.lit(today)).groupBy(order_month)
+    return months.agg(*(money_sum_or_zero(part).alias(name) for name, part in parts.items()))
+
+
+def by_country_at_the_time(orders: DataFrame, customer_versions: DataFrame) -> DataFrame:
+    """Dated orders and their revenue per month and the country that the buyer lived in then.
+
+    The marts credit all of a customer's orders to the first known address. Here the country is
+    null if no version of the customer is as old as the order.
+    """
+    addresses = keep_last(customer_versions, ["customer_id", "updated_at"], [ARRIVAL_NO])
+    placed = as_of_join(
+        orders.select("order_id", "customer_id", "order_date", "total_amount"),
+        addresses.select("customer_id", "updated_at", "country"),
+        "customer_id",
+        "order_date",
+        "updated_at",
+    )
+    return placed.groupBy(period_start("order_date", "month").alias("order_month"), "country").agg(
+        F.count("*").alias("total_orders"), money_sum("total_amount").alias("total_revenue")
+    )
+
+
 def by_region(customer_mart: DataFrame) -> DataFrame:
     """The customer mart summed per city, per country and overall, as ``geo_level`` says."""
     cities = customer_mart.groupBy("country", "city").agg(

@@ -57,8 +57,10 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
     before the previous load; a row that is ahead is stamped after its own.
     """
     in_turn = Window.partitionBy("source_table").orderBy("landed_at")
-    loads = rows.select(*LOAD).distinct().withColumn("previous_load", F.lag("landed_at").over(in_turn))
+    previous_load = F.lag("landed_at").over(in_turn)
+    loads = rows.select(*LOAD).distinct().withColumn("previous_load", previous_load)
     stamp = F.col("updated_at")
+    worst_lag = F.floor(seconds_between(F.min(stamp), "landed_at")).cast("long")
     return (
         lookup(rows, materialize(loads), LOAD)
         .groupBy(*LOAD, "previous_load")
@@ -67,6 +69,6 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
             F.count_if(stamp.isNull()).alias("unstamped_rows"),
             F.count_if(stamp <= F.col("previous_load")).alias("late_rows"),
             F.count_if(stamp > F.col("landed_at")).alias("ahead_rows"),
-            F.floor(seconds_between(F.min(stamp), "landed_at")).cast("long").alias("max_lag_seconds"),
+            worst_lag.alias("max_lag_seconds"),
         )
     )

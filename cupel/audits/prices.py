@@ -28,7 +28,8 @@ def far_from_median(items: DataFrame, factor: int = 10) -> DataFrame:
 
     Of two middle prices the lower is the median, so it is always a price that was charged.
     """
-    priced = materialize(items.select("order_item_id", "product_id", "price").dropna(subset="price"))
+    lines = items.select("order_item_id", "product_id", "price")
+    priced = materialize(lines.dropna(subset="price"))
     medians = middle_values(priced, ["product_id"], "price").select(
         "product_id", F.col("lower_middle").alias("median_price")
     )

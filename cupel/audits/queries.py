@@ -2,24 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.audits.gaps import missing_id_ranges
 from cupel.audits.loads import late_arrivals, reject_rate_trend
 from cupel.audits.prices import against_list_price, far_from_median
 from cupel.audits.profile import profile_columns
 from cupel.audits.reconciliation import totals_against_lines, trace_items, trace_orders
-from cupel.audits.rejects import broken_rule_sets, repeated_ids, review_sample
+from cupel.audits.rejects import (
+    broken_rule_sets,
+    changed_verdicts,
+    corrected_since,
+    repeated_ids,
+    review_sample,
+)
 from cupel.audits.resubmissions import resubmitted_orders
 from cupel.functions.money import MONEY_TOTAL
+from cupel.quality.checks import run_silver_checks
+from cupel.quality.settings import TableRules
 from cupel.quality.verdicts import FAILED_CHECK, REASON
 from cupel.shop import AMOUNTS, PERIOD_END, RULES, Shop, per_table, source_columns
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import run_name
 from cupel.sources.warehouse import Warehouse
 
+# The shop's rules, tightened so that every row in the marts has a date and a positive amount.
+REVENUE_RULES = {
+    "orders": replace(
+        RULES["orders"],
+        required_fields=["order_id", "customer_id", "order_date", "total_amount"],
+        positive_fields=["total_amount"],
+    ),
+    "order_items": replace(
+        RULES["order_items"],
+        required_fields=["order_item_id", "order_id", "product_id", "line_total"],
+        positive_fields=["quantity", "price", "line_total"],
+    ),
+}
+
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, cardinality, skew and length of every source column."""
@@ -53,6 +78,47 @@ def rule_overlap(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_E
     return per_table(spark, overlap, AMOUNTS)
 
 
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = PERIOD_END,
+    proposed: Mapping[str, TableRules] = REVENUE_RULES,
+) -> DataFrame:
+    """The orders, items and revenue that proposed rules would judge differently from today's."""
+    shop = Shop(spark, data_dir)
+
+    def impact(table: str) -> DataFrame:
+        settings = RULES[table], proposed[table]
+        parents = shop.parents(table) | proposed[table].parent_in(shop.raw)
+        return changed_verdicts(shop.bronze(table), *settings, parents, AMOUNTS[table], run_at)
+
+    return per_table(spark, impact, proposed)
+
+
+def recoverable_rejects(
+    spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
+) -> DataFrame:
+    """Records that silver rejects although a corrected version of them has landed since."""
+    shop = Shop(spark, data_dir)
+
+    def recoverable(table: str) -> DataFrame:
+        rules, parents = RULES[table], shop.parents(table)
+        checked = run_silver_checks(shop.bronze(table), table, rules, parents, run_at=run_at)
+        return corrected_since(checked.rejected, shop.raw(table), rules, parents, run_at)
+
+    return per_table(spark, recoverable)
+
+
+def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the ranges of ids that never landed, which may be rows lost on the way."""
+    shop = Shop(spark, data_dir)
+
+    def ids(table: str) -> DataFrame:
+        return shop.raw(table).select(F.col(RULES[table].id_column).alias("record_id"))
+
+    return missing_id_ranges(per_table(spark, ids))
+
+
 def revenue_reconciliation(
     spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
 ) -> DataFrame:
@@ -91,7 +157,8 @@ def load_quality_trend(
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and load: how stale its rows are, and how many a watermark would get wrong."""
     shop = Shop(spark, data_dir)
-    return late_arrivals(per_table(spark, lambda table: shop.raw(table).select("landed_at", "updated_at")))
+    times = per_table(spark, lambda table: shop.raw(table).select("landed_at", "updated_at"))
+    return late_arrivals(times)
 
 
 def price_at_order_time(

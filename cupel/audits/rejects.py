@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.money import money_sum
-from cupel.operators.first_rows import top_rows
-from cupel.quality.rules import content_rules
+from cupel.operators.first_rows import keep_last, top_rows
+from cupel.quality.checks import run_silver_checks
+from cupel.quality.rules import content_rules, passing_content_rules
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import REASON
+from cupel.quality.verdicts import FAILED_CHECK, REASON
+from cupel.shop import VERSION
 from cupel.sources.landing import ARRIVAL_NO
 
 
@@ -57,6 +59,48 @@ def broken_rule_sets(
     )
 
 
+def changed_verdicts(
+    bronze: DataFrame,
+    current: TableRules,
+    proposed: TableRules,
+    parents: Mapping[str, DataFrame],
+    amount: str,
+    run_at: datetime,
+) -> DataFrame:
+    """Rows and amount by the first check that fails now and under proposed settings.
+
+    A null ``current_check`` or ``proposed_check`` means that the rows pass. Nothing is stored, so
+    the cost of a stricter rule can be seen before it is switched on.
+    """
+    rows = bronze
+    for column, settings in ("current_check", current), ("proposed_check", proposed):
+        verdicts = run_silver_checks(rows, column, settings, parents, run_at=run_at).verdicts
+        rows = verdicts.drop(REASON).withColumnRenamed(FAILED_CHECK, column)
+    return rows.groupBy("current_check", "proposed_check").agg(
+        F.count("*").alias("row_count"), money_sum(amount).alias("amount")
+    )
+
+
+def corrected_since(
+    rejects: DataFrame,
+    versions: DataFrame,
+    settings: TableRules,
+    parents: Mapping[str, DataFrame],
+    run_at: datetime,
+) -> DataFrame:
+    """The silver rejects whose newest landed version passes all the content rules.
+
+    Bronze keeps first versions, so such a correction is quarantined as a duplicate and the record
+    stays out of the marts although the source has put it right.
+    """
+    record_id = F.col(settings.id_column).alias("record_id")
+    newest = keep_last(versions, [settings.id_column], VERSION)
+    corrections = passing_content_rules(newest, settings, parents, run_at).select(
+        record_id, F.col(ARRIVAL_NO).alias("corrected_arrival_no")
+    )
+    return rejects.select(record_id, REASON, ARRIVAL_NO).join(corrections, "record_id")
+
+
 def review_sample(quarantine: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` whole rows per table and reason, with ``sample_no`` and the group's ``group_rows``.
 

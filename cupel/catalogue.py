@@ -15,6 +15,8 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
+Query = Callable[..., DataFrame]
+
 PACKAGES = (
     "quality",
     "plans",
@@ -27,7 +29,7 @@ PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """Every named query by its name."""
     modules = [import_module(f"cupel.{package}.queries") for package in PACKAGES]
     return {
@@ -38,18 +40,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def has_reference_sql(package: str, name: str) -> bool:
-    """Whether SQL states the result of the package's query with this name."""
-    return _sql_file(package, name).is_file()
-
-
-def reference_sql(package: str, name: str) -> str:
-    """The complete statement for a query of a package such as ``cupel.plans``."""
-    layers, query = (
-        _sql_file(*place).read_text(encoding="utf-8")
-        for place in (("cupel.plans", "layers"), (package, name))
-    )
-    return f"WITH\n{layers}SELECT * FROM (\n{query})"
+def expected_sql(query: Query) -> str | None:
+    """The complete statement for what a query returns; ``None`` if its result is not exact."""
+    statement = _sql_file(query.__module__.rpartition(".")[0], query.__name__)
+    if not statement.is_file():
+        return None
+    layers = _sql_file("cupel.plans", "layers").read_text(encoding="utf-8")
+    return f"WITH\n{layers}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
 
 
 def _sql_file(package: str, name: str) -> Traversable:

@@ -54,3 +54,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def total_of(terms: Iterable[Column]) -> Column:
     """The sum of several expressions within a row."""
     return reduce(operator.add, terms)
+
+
+def fingerprint(names: Iterable[str]) -> Column:
+    """128 bits that stand for the values of these columns, and for which of them are null."""
+    parts = [part for name in names for part in (named(name).isNull(), named(name))]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))

@@ -3,22 +3,44 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import named
-from cupel.operators.joins import lookup, mark_found
-from cupel.quality.rules import BRONZE, Rule, key_rules, passing_key_rules
+from cupel.functions.columns import is_missing
+from cupel.operators.first_rows import keep_first
+from cupel.operators.joins import lookup
+from cupel.operators.unions import union_all
+from cupel.quality.rules import BRONZE, key_values, marked_key_rules
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import Checked
-from cupel.session import cached, run_together
+from cupel.quality.verdicts import tag_rejects
 from cupel.sources.landing import ARRIVAL_NO
 from cupel.sources.tables import Table
 from cupel.sources.warehouse import Layer
 
-MERGE_LOG = "merge_log"
+OUTCOMES = ("null_ids", "already_stored", "repeated", "inserted")
+
+_IS_NEW = "_is_new"
+
+
+def insert_new(target: Table, rules: TableRules, name: str, delivery: DataFrame) -> DataFrame:
+    """Append the first row of every key that the table does not have yet, and return those rows.
+
+    Of the stored table only the key columns are read, and only keys that were delivered again
+    go on to the shuffle, where they outrank the delivered rows.
+    """
+    if not rules.keys:
+        raise ValueError("merging needs an id column or key columns")
+    if rules.id_column:
+        delivery = delivery.filter(~is_missing(delivery, rules.id_column))
+    rivals = [delivery.withColumn(_IS_NEW, F.lit(True))]
+    if target.exists(before=name):
+        stored, delivered = _keys(target.read(before=name), rules), _keys(delivery, rules)
+        known = lookup(stored, delivered.distinct(), rules.keys, "semi", match_nulls=True)
+        rivals.append(known.withColumn(_IS_NEW, F.lit(False)))
+    firsts = keep_first(union_all(rivals), key_values(delivery, rules), [_IS_NEW, ARRIVAL_NO])
+    target.append(name, firsts.filter(_IS_NEW).drop(_IS_NEW))
+    return target.read_batch(name)
 
 
 def merge_into_bronze(
@@ -26,36 +48,36 @@ def merge_into_bronze(
 ) -> DataFrame:
     """Add the delivery's new keys to a bronze table, quarantine the rest, return what was added.
 
-    Old files are not read again; of the stored table only the key columns are. The layer's
-    ``merge_log`` gets the metrics of the checks ``null_id``, ``already_stored`` and ``duplicate``.
+    The rejects are found by their arrival number, which is unique, so the copies of a hot key
+    never meet in one task.
     """
-    target = bronze.table(table)
-    marked, checks = key_rules(delivery, rules, [ARRIVAL_NO])
-    stored = _stored_keys(target, rules, name, delivery)
-    marked = mark_found(marked, stored, "_is_stored", match_nulls=True)
-    checks.insert(-1, Rule("already_stored", BRONZE, checks[-1].reason, F.col("_is_stored")))
-    checked = Checked.judge(marked, checks, delivery.columns, table, run_at)
-    with cached(checked.marked):
-        entry = checked.metrics().withColumn("delivery", F.lit(name))
-        writes = [
-            partial(target.append, name, checked.good),
-            partial(bronze.quarantine.append, f"{name}.{table}", checked.rejected),
-            partial(bronze.table(MERGE_LOG).append, f"{name}.{table}", entry),
-        ]
-        run_together(bronze.spark, writes)
-    return target.read_batch(name)
+    added = insert_new(bronze.table(table), rules, name, delivery)
+    refused = delivery.join(added, ARRIVAL_NO, "anti")
+    checks = marked_key_rules(refused, rules, is_first=F.lit(False))
+    reason = F.coalesce(*(F.when(rule.broken, rule.reason) for rule in checks))
+    bronze.quarantine.append(f"{name}.{table}", tag_rejects(refused, table, reason, BRONZE, run_at))
+    return added
 
 
-def insert_new(target: Table, rules: TableRules, name: str, delivery: DataFrame) -> DataFrame:
-    """Like :func:`merge_into_bronze` for a job's own record of keys, which needs no quarantine."""
-    firsts = passing_key_rules(delivery, rules, [ARRIVAL_NO])
-    stored = _stored_keys(target, rules, name, delivery)
-    target.append(name, lookup(firsts, stored, rules.keys, "anti", match_nulls=True))
-    return target.read_batch(name)
+def merge_outcomes(bronze: Layer, table: str, id_column: str) -> DataFrame:
+    """Every row ever merged into a table keyed by its id, with its ``delivery`` and ``outcome``.
+
+    A duplicate was ``repeated`` if its own delivery inserted the id, else ``already_stored``.
+    """
+    kept = bronze.table(table).read_by_run("delivery")
+    rejects = bronze.quarantine.read_by_run("_run").filter(F.col("source_table") == table)
+    delivery = F.left("_run", F.length("_run") - len(f".{table}"))
+    origins = kept.select(id_column, F.col("delivery").alias("_inserted_in"))
+    null_ids, already_stored, repeated, inserted = OUTCOMES
+    outcome = (
+        F.when(is_missing(rejects, id_column), null_ids)
+        .when(F.col("_inserted_in") == delivery, repeated)
+        .otherwise(already_stored)
+    )
+    traced = lookup(rejects, origins, id_column).withColumn("delivery", delivery)
+    refused = traced.select(*kept.columns, outcome.alias("outcome"))
+    return kept.withColumn("outcome", F.lit(inserted)).unionByName(refused)
 
 
-def _stored_keys(target: Table, rules: TableRules, name: str, delivery: DataFrame) -> DataFrame:
-    """The delivery's keys that were stored before it: few, so the table need not be shuffled."""
-    delivered = delivery.select(*map(named, rules.keys)).distinct()
-    stored = target.read(delivered.schema, before=name)
-    return lookup(stored, delivered, rules.keys, "semi", match_nulls=True)
+def _keys(rows: DataFrame, rules: TableRules) -> DataFrame:
+    return rows.select(key_values(rows, rules)).toDF(*rules.keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -18,17 +19,24 @@ from cupel.sources.warehouse import Layer
 
 
 def upsert_latest(
-    current: Layer, table: str, id_column: str, name: str, delivery: DataFrame, run_at: datetime
+    current: Layer,
+    table: str,
+    id_column: str,
+    name: str,
+    delivery: DataFrame,
+    run_at: datetime,
+    annotate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> KeyedTable:
     """Keep the newest row of every id in the table, and quarantine rows without an id.
 
     The newest row replaces the whole stored row, nulls included. A late older version changes
-    nothing, so the order of the deliveries does not matter.
+    nothing, so the order of the deliveries does not matter. ``annotate`` may add columns to the
+    rows before they are stored.
     """
     target = current.keyed_table(table, [id_column])
     identified, rejected = check_null_ids(delivery, id_column, table, run_at=run_at)
     writes = [
-        partial(target.upsert, name, identified, VERSION),
+        partial(target.upsert, name, annotate(identified) if annotate else identified, VERSION),
         partial(current.quarantine.append, f"{name}.{table}", rejected),
     ]
     run_together(current.spark, writes)
@@ -49,8 +57,11 @@ def correct_daily_revenue(
     update can move an order or withdraw it. Each version is judged by the silver rules once, when
     it arrives, and the verdict is stored with it: what is taken out is exactly what was put in.
     """
-    parents = {"customers": customers}
-    judged = run_silver_checks(delivery, "orders", RULES["orders"], parents, run_at=run_at).verdicts
-    judged = judged.withColumn("counted", F.col(REASON).isNull()).drop(FAILED_CHECK, REASON)
-    orders = upsert_latest(current, "judged_orders", "order_id", name, judged, run_at)
-    mart.add(name, orders.changes(name).filter("counted"))
+
+    def judged(orders: DataFrame) -> DataFrame:
+        parents = {"customers": customers}
+        checked = run_silver_checks(orders, "orders", RULES["orders"], parents, run_at=run_at)
+        return checked.verdicts.drop(REASON)
+
+    stored = upsert_latest(current, "judged_orders", "order_id", name, delivery, run_at, judged)
+    mart.add(name, stored.changes(name).filter(F.col(FAILED_CHECK).isNull()))

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from cupel.incremental.bronze import insert_new
 from cupel.operators.joins import lookup
-from cupel.quality.checks import check_referential_integrity, run_silver_checks
-from cupel.session import cached, run_together
+from cupel.quality.checks import run_silver_checks
+from cupel.quality.rules import REASONS, SILVER
+from cupel.quality.verdicts import tag_rejects
+from cupel.session import run_together
 from cupel.shop import RULES
 from cupel.sources.tables import Table
 from cupel.sources.warehouse import Warehouse
 
 _ITEMS = "order_items"
 _DELIVERED_IN, _RELEASED_IN = "delivered_in", "released_in"
+_NO_ORDER = REASONS["parent"].format("order_id", "order_id")
 
 
 @dataclass(frozen=True)
@@ -53,21 +56,18 @@ class HeldItems:
         arrived = sound.withColumn(_DELIVERED_IN, F.lit(name))
         waiting = arrived.unionByName(self.held.read(arrived.schema, before=name))
         wanted = waiting.select("order_id").distinct()
-        landed = lookup(bronze.table("orders").read().select("order_id"), wanted, "order_id", "semi")
-        checked = check_referential_integrity(
-            waiting, "order_id", landed, "order_id", _ITEMS, run_at=run_at
-        )
-        with cached(checked.marked):
-            writes = [
-                partial(self.released.append, name, checked.good),
-                partial(self.held.replace, name, checked.rejected),
-                partial(silver.quarantine.append, f"{name}.{_ITEMS}", broken),
-            ]
-            run_together(spark, writes)
+        landed = lookup(bronze.table("orders").read(wanted.schema), wanted, "order_id", "semi")
+
+        def release() -> None:
+            self.released.append(name, lookup(waiting, landed, "order_id", "semi"))
+            remaining = waiting.join(self.released.read_batch(name), "order_item_id", "anti")
+            self.held.replace(name, tag_rejects(remaining, _ITEMS, _NO_ORDER, SILVER, run_at))
+
+        quarantine = partial(silver.quarantine.append, f"{name}.{_ITEMS}", broken)
+        run_together(spark, [release, quarantine])
 
     def ever_held(self) -> DataFrame:
-        """Every item that had to wait, with ``delivered_in`` and, unless it still does,
-        ``released_in``."""
+        """Every item that had to wait. ``released_in`` is null for those that still do."""
         released = self.released.read_by_run(_RELEASED_IN)
         late = released.filter(F.col(_RELEASED_IN) != F.col(_DELIVERED_IN))
         return late.unionByName(self.held.read(late.schema))

@@ -77,4 +77,5 @@ class History:
             self.versions.replace_where(name, ids, periods)
 
         quarantine = partial(self.layer.quarantine.append, f"{name}.{self.table}", rejected)
-        run_together(self.layer.spark, [rebuild, partial(states.append, name, delivered), quarantine])
+        remember = partial(states.append, name, delivered)
+        run_together(self.layer.spark, [rebuild, remember, quarantine])

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.money import MONEY_TOTAL
-from cupel.incremental.bronze import MERGE_LOG, merge_into_bronze
+from cupel.incremental.bronze import OUTCOMES, merge_into_bronze, merge_outcomes
 from cupel.incremental.changes import apply_change_set, change_set
 from cupel.incremental.current import correct_daily_revenue, upsert_latest
 from cupel.incremental.held_items import HeldItems
 from cupel.incremental.history import History
 from cupel.incremental.totals import DailyRevenue
+from cupel.operators.ordered import OrderedGroups, running_sum
 from cupel.plans.marts import MARTS
 from cupel.shop import MID_YEAR, PERIOD_END, RULES, Shop
 from cupel.sources.replay import quarterly_deliveries
@@ -30,35 +31,19 @@ def bronze_incremental_merge(
     bronze, table = Warehouse.temporary(spark).bronze, "order_items"
     for name, items in quarterly_deliveries(Shop(spark, data_dir).raw(table)):
         merge_into_bronze(bronze, table, RULES[table], name, items, run_at)
-
-    def logged(check: str, metric: str) -> Column:
-        return F.sum(F.when(F.col("check_name") == check, F.col(metric)))
-
-    outcomes = (
-        bronze.table(MERGE_LOG)
-        .read()
-        .groupBy("source_table", "delivery")
+    outcome = F.col("outcome")
+    deliveries = (
+        merge_outcomes(bronze, table, RULES[table].id_column)
+        .groupBy(F.to_date("delivery").alias("quarter_start"))
         .agg(
-            logged("null_id", "rows_in").alias("delivered"),
-            logged("null_id", "rows_rejected").alias("null_ids"),
-            logged("already_stored", "rows_rejected").alias("already_stored"),
-            logged("duplicate", "rows_rejected").alias("repeated"),
-            logged("duplicate", "rows_out").alias("inserted"),
+            F.count("*").alias("delivered"),
+            *(F.count_if(outcome == name).alias(name) for name in OUTCOMES),
+            F.sum(F.when(outcome == "inserted", F.col("line_total"))).alias("added"),
         )
     )
-    added = (
-        bronze.table(table)
-        .read_by_run("delivery")
-        .groupBy("delivery")
-        .agg(F.count("*").alias("rows"), F.sum("line_total").alias("line_total"))
-    )
-    so_far = Window.partitionBy("source_table").orderBy("delivery")
-    return outcomes.filter("delivered > 0").join(added, "delivery", "left").select(
-        F.to_date("delivery").alias("quarter_start"),
-        *outcomes.columns[2:],
-        F.sum(F.zeroifnull("rows")).over(so_far).alias("table_rows"),
-        F.sum("line_total").over(so_far).cast(MONEY_TOTAL).alias("table_line_total"),
-    )
+    in_turn = OrderedGroups.of(deliveries, [], ["quarter_start"])
+    grown = in_turn.measure(table_rows=running_sum("inserted"), added=running_sum("added")).rows
+    return grown.withColumn("table_line_total", F.col("added").cast(MONEY_TOTAL)).drop("added")
 
 
 def orders_latest_upsert(
@@ -88,9 +73,10 @@ def daily_revenue_refresh(
 ) -> DataFrame:
     """Correct daily revenue after each delivery; the mart over every order's newest version."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
-    current, mart = warehouse.layer("current"), DailyRevenue(warehouse.gold, "current_daily_revenue")
+    current, customers = warehouse.layer("current"), shop.raw("customers")
+    mart = DailyRevenue(warehouse.gold, "current_daily_revenue")
     for name, orders in quarterly_deliveries(shop.raw("orders")):
-        correct_daily_revenue(current, mart, shop.raw("customers"), name, orders, run_at)
+        correct_daily_revenue(current, mart, customers, name, orders, run_at)
     return mart.read()
 
 

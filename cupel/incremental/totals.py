@@ -5,66 +5,83 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_of
 from cupel.functions.money import ratio
 from cupel.functions.times import utc_day
-from cupel.sources.keyed import SIGN, KeyedTable
+from cupel.sources.keyed import SIGN, KeyedTable, signed
 from cupel.sources.warehouse import Layer
 
+_IS_STORED = "_is_stored"
+
 
 @dataclass(frozen=True)
 class RunningTotals:
     """A stored row count and sums per key of ``table``. ``sums`` maps each total to its column.
 
     Beside each total the table keeps ``<total>_values``, the number of non-null values in it, so
-    that a total turns null again when its last value is taken out.
+    that a total turns null again when its last value is taken out. Set ``few_keys`` if the groups
+    do not grow with the data, like days or statuses: reading them all is then cheaper than
+    looking up the delivered ones.
     """
 
     table: KeyedTable
     count: str
     sums: Mapping[str, str]
+    few_keys: bool = False
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Count the rows in; signed rows with -1 are taken out instead.
 
         Only groups whose totals change are written, and a group left without rows is removed.
+        The stored changes of a group add up to its totals, so a single aggregation over them and
+        the delivery gives both the old and the new row.
         """
-        sign = F.col(SIGN) if SIGN in rows.columns else F.lit(1)
-        measures = {self.count: F.sum(sign)}
+        keys = self.table.keys
+        terms = self._as_terms(rows if SIGN in rows.columns else signed(rows, 1))
+        kinds = dict(terms.agg(*(F.sum(total).alias(total) for total in self.sums)).dtypes)
+        if self.table.exists(before=name):
+            delivered = None if self.few_keys else rows.select(*keys).distinct()
+            stored = self.table.signed_rows(before=name, only=delivered)
+            terms = terms.unionByName(stored.withColumn(_IS_STORED, F.lit(True)), True)
+        groups = terms.groupBy(*keys).agg(
+            self._totals(F.col(_IS_STORED), kinds).alias("_old"),
+            self._totals(F.lit(True), kinds).alias("_new"),
+        )
+        sides = F.explode(F.create_map(F.lit(-1), "_old", F.lit(1), "_new")).alias(SIGN, "_row")
+        changes = groups.filter("_old != _new").select(*keys, sides).select(*keys, "_row.*", SIGN)
+        self.table.apply(name, changes.filter(F.col(self.count) > 0))
+
+    def _as_terms(self, rows: DataFrame) -> DataFrame:
+        """Every signed row as the totals of a group of one."""
+        terms = [F.lit(1).alias(self.count), F.lit(False).alias(_IS_STORED)]
         for total, column in self.sums.items():
             value = F.col(column)
-            measures[total] = F.sum(F.when(sign > 0, value).otherwise(-value))
-            measures[f"{total}_values"] = F.sum(F.when(value.isNotNull(), sign).otherwise(0))
-        keys = self.table.keys
-        deltas = rows.groupBy(*keys).agg(*(value.alias(alias) for alias, value in measures.items()))
-        deltas = deltas.filter(any_of(F.col(alias) != 0 for alias in measures))
-        stored = self.table.read(deltas.schema, before=name, only=rows.select(*keys).distinct())
-        self.table.apply(name, self._corrections(deltas, stored))
+            terms += [value.alias(total), value.isNotNull().cast("int").alias(f"{total}_values")]
+        return rows.select(*self.table.keys, *terms, SIGN)
 
-    def _corrections(self, deltas: DataFrame, stored: DataFrame) -> DataFrame:
-        keys = self.table.keys
-        same_key = [F.col(f"delta.{key}").eqNullSafe(F.col(f"old.{key}")) for key in keys]
-        joined = deltas.alias("delta").join(stored.alias("old"), same_key, "left")
-        new = {key: F.col(f"delta.{key}") for key in keys}
-        for field in deltas.schema[len(keys) :]:
-            total = F.zeroifnull(f"old.{field.name}") + F.zeroifnull(f"delta.{field.name}")
-            new[field.name] = total.cast(field.dataType)
-        for total in self.sums:
-            new[total] = F.when(new[f"{total}_values"] > 0, new[total])
-        before = F.struct("old.*", F.lit(-1).alias(SIGN))
-        after = F.struct(*(value.alias(name) for name, value in new.items()), F.lit(1).alias(SIGN))
-        return joined.select(F.inline(F.array(before, after))).filter(F.col(self.count) > 0)
+    def _totals(self, counted: Column, kinds: Mapping[str, str]) -> Column:
+        """The net totals of the counted terms, as a struct."""
+        added, removed = counted & (F.col(SIGN) > 0), counted & (F.col(SIGN) < 0)
+
+        def net(name: str) -> Column:
+            return F.sum(F.when(added, F.col(name)).when(removed, F.negative(name)))
+
+        fields = [net(self.count).alias(self.count)]
+        for total, kind in kinds.items():
+            values = net(f"{total}_values")
+            fields.append(F.when(values > 0, net(total)).cast(kind).alias(total))
+            fields.append(values.alias(f"{total}_values"))
+        return F.struct(*fields)
 
 
 class DailyRevenue:
     """The daily revenue mart as running totals."""
 
     def __init__(self, gold: Layer, name: str):
-        table = gold.keyed_table(name, ["order_day"])
-        self.totals = RunningTotals(table, "total_orders", {"total_revenue": "total_amount"})
+        table, sums = gold.keyed_table(name, ["order_day"]), {"total_revenue": "total_amount"}
+        self.totals = RunningTotals(table, "total_orders", sums, few_keys=True)
 
     def add(self, name: str, orders: DataFrame) -> None:
         """Count clean orders in, or out if they are signed with -1."""

@@ -65,7 +65,8 @@ def score_loads(metrics: DataFrame) -> DataFrame:
         F.try_divide(F.greatest("variance", usual("variance")), "values")
     )
     spread = F.sqrt(F.pow(_DEVIATION_TO_SIGMA * usual(deviation), 2) + sampling + 1e-6)
-    judged = (F.count(observed).over(alike) >= MIN_LOADS) & (is_volume | (F.col("values") >= MIN_ROWS))
+    enough_rows = is_volume | (F.col("values") >= MIN_ROWS)
+    judged = enough_rows & (F.count(observed).over(alike) >= MIN_LOADS)
     scored = compared.withColumn("anomaly_score", F.when(judged, deviation / spread))
     finding = F.struct("anomaly_score", "metric", "observed", "expected")
     worst = scored.groupBy("source_table", "landed_at", "landed_rows").agg(

@@ -17,7 +17,7 @@ from cupel.learning.forecast import backtest_errors, forecast_with_backtest
 from cupel.learning.load_anomalies import load_metrics, score_loads
 from cupel.learning.propensity import cancellation_risk, ranking_quality, repeat_purchase
 from cupel.learning.recommendations import Recommender, hit_rate
-from cupel.learning.rule_suggestions import PROPOSAL_SCHEMA, propose_rules
+from cupel.learning.rule_suggestions import propose_rules
 from cupel.learning.segments import segment
 from cupel.plans.marts import daily_revenue
 from cupel.session import run_together
@@ -43,10 +43,13 @@ def product_recommendations(
 ) -> DataFrame:
     """The best new products to offer each customer, learned from purchases before the cutoff."""
     earlier = (F.col("order_date") < time_literal(cutoff)).alias("earlier")
-    purchases = materialize(Shop(spark, data_dir).purchases().select("customer_id", "product_id", earlier))
-    model = Recommender(purchases.filter("earlier"))
-    later = purchases.filter("NOT earlier")
-    steps = partial(materialize, model.offers(count)), partial(hit_rate, model.popular_offers(count), later)
+    purchases = Shop(spark, data_dir).purchases().select("customer_id", "product_id", earlier)
+    purchases = materialize(purchases)
+    model, later = Recommender(purchases.filter("earlier")), purchases.filter("NOT earlier")
+    steps = [
+        partial(materialize, model.offers(count)),
+        partial(hit_rate, model.popular_offers(count), later),
+    ]
     offers, baseline = run_together(spark, steps)
     _report("offers", {"hit_rate": hit_rate(offers, later), "baseline_hit_rate": baseline})
     return offers
@@ -88,7 +91,8 @@ def order_cancellation_risk(
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean product's likeliest category, judged without its own label."""
     shop = Shop(spark, data_dir)
-    suggestions = materialize(suggest_categories(shop.silver("products"), shop.silver("categories")))
+    products, categories = shop.silver("products"), shop.silver("categories")
+    suggestions = materialize(suggest_categories(products, categories))
     _report("categories", suggestion_accuracy(suggestions))
     return suggestions
 
@@ -99,13 +103,14 @@ def quality_rule_suggestions(
     """The id, required, email, positive, date and parent rules that each table's rows support."""
     shop = Shop(spark, data_dir)
     tables = {table: shop.raw(table).select(source_columns(table)) for table in TABLES}
-    return spark.createDataFrame(propose_rules(spark, tables, run_at), PROPOSAL_SCHEMA)
+    return propose_rules(spark, tables, run_at)
 
 
 def load_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each load's volume, null rates and values are from its table's usual ones."""
     shop = Shop(spark, data_dir)
-    return score_loads(per_table(spark, lambda table: load_metrics(shop.raw(table), source_columns(table))))
+    metrics = per_table(spark, lambda table: load_metrics(shop.raw(table), source_columns(table)))
+    return score_loads(metrics)
 
 
 def _report(model: str, figures: Mapping[str, float | None]) -> None:

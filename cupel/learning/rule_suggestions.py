@@ -6,7 +6,7 @@ Every proposal says how many rows it would reject, for a person to weigh.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -23,55 +23,54 @@ from pyspark.sql.types import (
 )
 
 from cupel.functions.columns import is_missing, named
+from cupel.functions.money import ratio
 from cupel.functions.text import is_email
 from cupel.functions.times import is_after
 from cupel.operators.joins import mark_found
 from cupel.quality.rules import EMAIL_COLUMN
 from cupel.quality.settings import TableRules
 from cupel.session import run_together
+from cupel.shop import per_table
 
 # The largest share of rows that a proposed rule of each kind may reject. Chance alone hardly
 # makes a column look like addresses or like another table's ids, so those need less proof.
-TOLERANCE = {"id": 0.1, "required": 0.05, "email": 0.3, "positive": 0.05, "date": 0.05, "parent": 0.3}
+TOLERANCE = {
+    "id": 0.1,
+    "required": 0.05,
+    "email": 0.3,
+    "positive": 0.05,
+    "date": 0.05,
+    "parent": 0.3,
+}
 # An id may repeat, since changed rows land again, but not more often than this on average.
 MAX_ROWS_PER_ID = 4
 
-PROPOSAL_SCHEMA = (
-    "source_table string, rule string, column_name string, parent_table string,"
-    " parent_column string, row_count bigint, rejected_rows bigint"
-)
-
 
-class Proposal(NamedTuple):
-    """One rule on one column, with the rows that it was tried on and those it would reject."""
+class _Trial(NamedTuple):
+    """One rule on one column."""
 
-    source_table: str
     rule: str
     column_name: str
     parent_table: str | None = None
     parent_column: str | None = None
-    row_count: int = 0
-    rejected_rows: int = 0
 
 
 def propose_rules(
     spark: SparkSession, tables: Mapping[str, DataFrame], run_at: datetime
-) -> list[Proposal]:
-    """The rules that the tables' rows support, from two aggregating passes over each table."""
+) -> DataFrame:
+    """The rules that the tables' rows support, from two aggregating passes over each table.
+
+    One row per ``source_table``, ``rule`` and ``column_name``, with the parent if there is one,
+    the table's ``row_count`` and the ``rejected_rows`` that the rule would cost.
+    """
     found = run_together(spark, (partial(_likely_id, rows) for rows in tables.values()))
     ids = {table: id_column for table, id_column in zip(tables, found) if id_column}
-    trials = run_together(spark, (partial(_try_rules, t, tables, ids, run_at) for t in tables))
-    return [
-        trial
-        for of_table in trials
-        for trial in of_table
-        if trial.row_count and trial.rejected_rows <= TOLERANCE[trial.rule] * trial.row_count
-    ]
+    return per_table(spark, lambda table: _supported_rules(table, tables, ids, run_at), tables)
 
 
-def as_settings(proposals: Iterable[Proposal], table: str) -> TableRules:
+def as_settings(proposals: DataFrame, table: str) -> TableRules:
     """A table's proposals as settings. Of several parents, the one with fewest orphans is used."""
-    own = [proposal for proposal in proposals if proposal.source_table == table]
+    own = proposals.filter(F.col("source_table") == table).collect()
 
     def columns(rule: str) -> list[str]:
         return [proposal.column_name for proposal in own if proposal.rule == rule]
@@ -103,17 +102,17 @@ def _likely_id(rows: DataFrame) -> str | None:
     return max(plausible)[-1] if plausible else None
 
 
-def _try_rules(
+def _supported_rules(
     table: str, tables: Mapping[str, DataFrame], ids: Mapping[str, str], run_at: datetime
-) -> list[Proposal]:
+) -> DataFrame:
     """Count the rows that break each rule that the columns' types and names allow."""
     rows = tables[table]
-    trials: dict[Proposal, Column] = {}
+    trials: dict[_Trial, Column] = {}
     for field in tables[table].schema:
         name, kind = field.name, field.dataType
-        trials[Proposal(table, "required", name)] = is_missing(rows, name)
+        trials[_Trial("required", name)] = is_missing(rows, name)
         if name == ids.get(table):
-            trials[Proposal(table, "id", name)] = is_missing(rows, name)
+            trials[_Trial("id", name)] = is_missing(rows, name)
             continue
         # Small numbers are among any table's ids, so the name has to point to the parent too.
         parents = [parent for parent in ids if _refers_to(name, parent, ids[parent])]
@@ -121,15 +120,24 @@ def _try_rules(
             keys = tables[parent].select(named(ids[parent]).try_cast(kind).alias(name)).distinct()
             flag = f"_found_{len(trials)}"
             rows = mark_found(rows, keys, flag)
-            trials[Proposal(table, "parent", name, parent, ids[parent])] = ~F.col(flag)
+            trials[_Trial("parent", name, parent, ids[parent])] = ~F.col(flag)
         if isinstance(kind, StringType):
-            trials[Proposal(table, "email", name)] = ~is_email(named(name))
+            trials[_Trial("email", name)] = ~is_email(named(name))
         elif isinstance(kind, NumericType) and not parents:
-            trials[Proposal(table, "positive", name)] = named(name) <= 0
+            trials[_Trial("positive", name)] = named(name) <= 0
         elif isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
-            trials[Proposal(table, "date", name)] = is_after(rows, name, run_at)
-    row_count, *rejected = rows.agg(F.count("*"), *map(F.count_if, trials.values())).first()
-    return [t._replace(row_count=row_count, rejected_rows=n) for t, n in zip(trials, rejected)]
+            trials[_Trial("date", name)] = is_after(rows, name, run_at)
+    results = (
+        F.struct(
+            *(F.lit(text).cast("string").alias(name) for name, text in trial._asdict().items()),
+            F.count("*").alias("row_count"),
+            F.count_if(broken).alias("rejected_rows"),
+            F.lit(TOLERANCE[trial.rule]).alias("tolerance"),
+        )
+        for trial, broken in trials.items()
+    )
+    tried = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return tried.filter(ratio("rejected_rows", "row_count") <= F.col("tolerance")).drop("tolerance")
 
 
 def _refers_to(column: str, parent: str, parent_id: str) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
-from cupel.operators.skew import has_large_group
+from cupel.operators.skew import hot_key_filter
 
 Columns = Sequence[Column | str]
 
@@ -47,24 +47,18 @@ def mark_first(
     ``arrival`` names columns that tell the rows of a key apart; ``prefer`` is an order that
     goes before them. Only rows that satisfy ``among`` can be first.
 
-    One window ranks the rows, unless that would put too many copies of a key into one task.
-    Then the winners are found from the key columns alone and joined back on their arrival
-    position as well as their key, which spreads the copies evenly.
+    The table is shuffled once. Rows that cannot be first are dealt evenly over the tasks instead
+    of following their key. The first row of a hot key is looked up beforehand, from the key
+    columns alone, so all its other copies are among them. A hash collision merely leaves one
+    more contender for the window to turn down.
     """
     among = F.lit(True) if among is None else among
-    contenders, order = rows.filter(among), [*prefer, *arrival]
-    if not has_large_group(contenders, keys):
-        apart = F.when(~among, F.xxhash64(*map(as_column, arrival)))
-        is_first = among & (F.row_number().over(_window([*keys, apart], order)) == 1)
-        return rows.withColumn(flag, is_first)
-    identity = [as_column(part) for part in (*reversed(arrival), *keys)]
-    aliases = [f"_winner_{number}" for number in range(len(identity))]
-    winners = keep_first(contenders, keys, order).select(
-        *(part.alias(alias) for part, alias in zip(identity, aliases)), F.lit(True).alias(flag)
-    )
-    same_row = [part.eqNullSafe(F.col(alias)) for part, alias in zip(identity, aliases)]
-    joined = rows.join(winners, same_row, "left").drop(*aliases)
-    return joined.withColumn(flag, F.col(flag).isNotNull())
+    order, row_hash = [*prefer, *arrival], F.xxhash64(*map(as_column, [*keys, *arrival]))
+    if (is_hot := hot_key_filter(rows.filter(among), keys)) is not None:
+        winners = keep_first(rows.filter(among & is_hot), keys, order).select(row_hash).collect()
+        among &= ~is_hot | row_hash.isin([winner[0] for winner in winners])
+    rank = F.row_number().over(_window([*keys, F.when(~among, row_hash)], order))
+    return rows.withColumn(flag, among & (rank == 1))
 
 
 def _window(keys: Columns, order: Columns) -> WindowSpec:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
 from cupel.operators.joins import lookup
-from cupel.operators.skew import has_large_group
+from cupel.operators.skew import hot_key_filter
 from cupel.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -37,12 +37,12 @@ class Measure:
 
 
 def running_sum(value: Column | str) -> Measure:
-    """The sum of a value that is never null, from the group's first row through this one."""
+    """The sum of the non-null values from the group's first row through this one."""
     return Measure(
         within=lambda rows: F.sum(value).over(_through(rows, 0)),
         summary=lambda position: F.sum(value),
         across=lambda summary, slices: F.sum(summary).over(_through(slices, -1)),
-        combine=lambda within, across: within + F.coalesce(across, F.lit(0)),
+        combine=lambda within, across: F.coalesce(within + across, within, across),
     )
 
 
@@ -110,7 +110,7 @@ class OrderedGroups:
         """
         if not keys:
             rows, keys = materialize(rows.withColumn(_WHOLE_TABLE, F.lit(0))), [_WHOLE_TABLE]
-        if not has_large_group(rows if sized_like is None else sized_like, keys):
+        if hot_key_filter(rows if sized_like is None else sized_like, keys) is None:
             return cls(rows, tuple(keys), tuple(order))
         # Range bounds come from a sample, so the slices are written once for all later reads.
         sliced = materialize(

@@ -70,7 +70,7 @@ def _neighbouring_spellings(spellings: DataFrame, block: Sequence[str], text: st
     )
     details = spellings.select("spelling", "bearers", F.struct(*block), text)
     for end in "ab":
-        named = details.toDF(*(f"{part}_{end}" for part in ("spelling", "bearers", "block", "text")))
+        named = details.toDF(f"spelling_{end}", f"bearers_{end}", f"block_{end}", f"text_{end}")
         pairs = lookup(pairs, named, f"spelling_{end}", "inner")
     confirmed = (F.col("block_a") == F.col("block_b")) & (F.levenshtein("text_a", "text_b", 1) == 1)
     return pairs.filter(confirmed).select("spelling_a", "spelling_b", "bearers_a", "bearers_b")

@@ -1,4 +1,4 @@
-"""Deciding whether a window may give every group to a single task."""
+"""Finding the keys that have too many rows for a window to give them to a single task."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
 
-# Groups with more rows than this setting are split over several tasks. Unless it is set, the
+# Keys with more rows than this setting are split over several tasks. Unless it is set, the
 # limit is what an even shuffle gives each task anyway, but at least SMALL_GROUP_ROWS.
 MAX_GROUP_ROWS_SETTING = "spark.cupel.maxGroupRows"
 SMALL_GROUP_ROWS = 50_000
@@ -17,18 +17,22 @@ SMALL_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_GROUP = 200
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
-    """Whether some key has too many rows for one task.
+def hot_key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
+    """A condition for the rows of overfull keys, or ``None`` if there is no such key.
 
-    This scans the key columns and counts a thin sample of them, so it shuffles next to nothing.
-    The answer only chooses between two exact methods; it never changes a result.
+    This scans the key columns and counts a thin sample of them. At most one hash per shuffle
+    partition is fetched, as no more keys than that can exceed a task's even share. The answer
+    only decides how rows are spread; it never changes a result.
     """
     settings = rows.sparkSession.conf
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     fixed_limit = settings.get(MAX_GROUP_ROWS_SETTING, None)
     limit = int(fixed_limit or SMALL_GROUP_ROWS)
     share = min(1.0, _SAMPLED_ROWS_PER_GROUP / max(limit, 1))
-    sizes = rows.sample(share, seed=0).groupBy(*map(as_column, keys)).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
-    if not largest or largest <= limit * share:
-        return False
-    return bool(fixed_limit) or largest * int(settings.get("spark.sql.shuffle.partitions")) > total
+    key_hash = F.xxhash64(*map(as_column, keys))
+    counted = rows.sample(share, seed=0).select(key_hash.alias("key")).rollup("key").count()
+    sizes = dict(counted.orderBy(F.desc("count")).take(tasks + 1))
+    even_share = sizes.pop(None, 0) / tasks
+    allowed = limit * share if fixed_limit else max(limit * share, even_share)
+    hot = [key for key, size in sizes.items() if size > allowed]
+    return key_hash.isin(hot) if hot else None

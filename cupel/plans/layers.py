@@ -83,8 +83,8 @@ def build_gold(
 
     If a silver table is absent the job fails before any mart is touched.
     """
-    built = {name: mart.of(lambda table: silver.table(table).read()) for name, mart in marts.items()}
-    replace_tables(gold, built, run_at)
+    stored = {table: silver.read(table) for mart in marts.values() for table in mart.inputs}
+    replace_tables(gold, {name: mart.of(stored.get) for name, mart in marts.items()}, run_at)
     return gold.row_counts(marts)
 
 

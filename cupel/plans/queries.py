@@ -15,7 +15,7 @@ from cupel.functions.times import time_literal
 from cupel.operators.unions import union_all
 from cupel.plans.cascade import LINKS, build_strict_silver
 from cupel.plans.layers import build_bronze, build_gold, build_silver, replace_tables
-from cupel.plans.loads import load_changes, load_whole
+from cupel.plans.loads import load_changes, load_missed, load_whole
 from cupel.plans.marts import MARTS
 from cupel.plans.order_lines import rebuild_order_lines
 from cupel.plans.refresh import loaded_rows, refresh
@@ -78,6 +78,26 @@ def watermark_advance(
     return before.join(after, "table_name", "right").join(landed, "table_name", "left")
 
 
+def missed_rows_repair(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = PERIOD_END,
+    first_run_at: datetime = MID_YEAR,
+) -> DataFrame:
+    """After a full and an incremental load, land the rows that the watermark missed; those rows."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
+    landing, watermarks, source = warehouse.landing, warehouse.watermarks, shop.raw_tables()
+    load_whole(shop.as_landed_by(first_run_at).raw_tables(), landing, watermarks, first_run_at)
+    load_changes(source, landing, watermarks, run_at)
+    missed = load_missed(source, landing, run_at)
+
+    def found(table: str) -> DataFrame:
+        record_id = F.col(RULES[table].id_column).alias("record_id")
+        return missed[table].select("arrival_no", record_id, "updated_at")
+
+    return per_table(spark, found)
+
+
 def bronze_layer(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """Build bronze; every landed row with the reason it was quarantined for, if it was."""
     bronze = Warehouse.temporary(spark, in_catalog=True).bronze
@@ -229,7 +249,7 @@ def _run_silver(shop: Shop, warehouse: Warehouse) -> None:
 
 
 def _stored_mart(shop: Shop, name: str) -> DataFrame:
-    table = Warehouse.temporary(shop.spark).gold.table(name)
+    table = Warehouse.temporary(shop.spark, in_catalog=True).gold.table(name)
     table.replace(run_name(shop.run_at), MARTS[name].of(shop.silver))
     return table.read()
 

@@ -56,16 +56,24 @@ def key_rules(
 
     A row without an id never takes first place for its key.
     """
-    rules, has_id = [], None
+    has_id = None
     if settings.id_column:
         require_columns(rows, [settings.id_column])
         has_id = ~is_missing(rows, settings.id_column)
-        rules.append(Rule.of(NULL_ID, ~has_id, settings.id_column))
     if settings.keys:
         keys = key_values(rows, settings)
         rows = mark_first(rows, keys, arrival, "_is_first", prefer=prefer, among=has_id)
-        rules.append(Rule.of(DUPLICATE, ~F.col("_is_first"), list(settings.keys)))
-    return rows, rules
+    return rows, marked_key_rules(rows, settings, F.col("_is_first"))
+
+
+def marked_key_rules(rows: DataFrame, settings: TableRules, is_first: Column) -> list[Rule]:
+    """The null-id and duplicate rules, for rows of which it is known whether they come first."""
+    rules = []
+    if id_column := settings.id_column:
+        rules.append(Rule.of(NULL_ID, is_missing(rows, id_column), id_column))
+    if settings.keys:
+        rules.append(Rule.of(DUPLICATE, ~is_first, list(settings.keys)))
+    return rules
 
 
 def content_rules(

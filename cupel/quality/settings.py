@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -51,6 +53,10 @@ class TableRules:
         """The columns on which two rows count as duplicates."""
         return tuple(self.key_columns or filter(None, [self.id_column]))
 
+    def parent_in(self, tables: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """The parent table, if the rules name one, in the form that the checks take."""
+        return {self.ref_table: tables(self.ref_table)} if self.ref_table else {}
+
 
 def load_rules(path: str | Path) -> dict[str, TableRules]:
     """Read the rules of several tables from a JSON object of settings by table name."""

@@ -69,8 +69,8 @@ class Checked:
     ) -> Checked:
         """Apply the rules in order, keeping ``columns`` and dropping the rules' own marks."""
         failures = (F.when(rule.broken, number) for number, rule in enumerate(rules))
-        marked = rows.select(*map(quoted, columns), F.coalesce(*failures, F.lit(len(rules))).alias(_PASSED))
-        return cls(marked, tuple(rules), source_table, run_at)
+        passed = F.coalesce(*failures, F.lit(len(rules))).alias(_PASSED)
+        return cls(rows.select(*map(quoted, columns), passed), tuple(rules), source_table, run_at)
 
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.good, self.rejected))

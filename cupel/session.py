@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,7 +23,6 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +30,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,11 +55,31 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     return [step.result() for step in running]
 
 
+@contextmanager
+def briefly_set(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting around a call that takes a copy of the session and returns at once."""
+    with _SETTING_LOCK:
+        earlier = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep frames that feed several writes. Blocks lost with an executor are recomputed."""
+    """Keep frames that feed several writes. Blocks lost with an executor are recomputed.
+
+    Unless it is allowed to, Spark neither splits the skewed partitions of a cached join nor
+    merges small ones.
+    """
     for frame in frames:
-        frame.persist()
+        with briefly_set(frame.sparkSession, _ADAPT_CACHED_PLANS, True):
+            frame.persist()
     try:
         yield
     finally:

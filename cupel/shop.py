@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +22,17 @@ from pyspark.sql.types import (
 
 from cupel.functions.times import time_literal
 from cupel.operators.joins import lookup
-from cupel.operators.unions import union_all
+from cupel.operators.unions import conform, union_all
 from cupel.quality.checks import run_all_checks
 from cupel.quality.rules import passing_content_rules, passing_key_rules
 from cupel.quality.settings import TableRules
 from cupel.quality.verdicts import Checked
 from cupel.session import run_together
 from cupel.sources import files
-from cupel.sources.landing import ARRIVAL_NO, LandingZone
+from cupel.sources.landing import ARRIVAL_NO, LANDED_AT, LandingZone
+from cupel.sources.tables import Table
+from cupel.sources.warehouse import Warehouse
+from cupel.sources.watermarks import WATERMARK_SCHEMA
 
 # The close of the reporting period: the run time of the named queries unless another is given.
 PERIOD_END = datetime(2025, 1, 1)
@@ -73,7 +76,7 @@ _ID, _TEXT, _MONEY, _TIME = LongType(), StringType(), DecimalType(18, 2), Timest
 
 
 def _landed(**columns: DataType) -> StructType:
-    columns = {ARRIVAL_NO: LongType(), "landed_at": _TIME, **columns, "updated_at": _TIME}
+    columns = {ARRIVAL_NO: LongType(), LANDED_AT: _TIME, **columns, "updated_at": _TIME}
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
@@ -101,7 +104,7 @@ SCHEMAS = {
 
 def source_columns(table: str) -> list[str]:
     """The table's own columns, without the two that record its landing."""
-    return [name for name in SCHEMAS[table].names if name not in (ARRIVAL_NO, "landed_at")]
+    return [name for name in SCHEMAS[table].names if name not in (ARRIVAL_NO, LANDED_AT)]
 
 
 def per_table(
@@ -117,10 +120,12 @@ def per_table(
 
 @dataclass(frozen=True)
 class Shop:
-    """The landed tables ``raw_<table>.parquet`` in ``data_dir``, as of the time ``run_at``.
+    """The shop's tables in ``data_dir``, as of the time ``run_at``.
 
-    :meth:`bronze` and :meth:`silver` give the rows that the layer jobs would store, without
-    storing anything, so a report reads only the columns it needs straight from the raw files.
+    The folder is either the root of a warehouse, or holds each table's landed rows as
+    ``raw_<table>.parquet``. :meth:`bronze` and :meth:`silver` read a warehouse's stored tables.
+    Where there are none, they derive the same rows without storing anything, so a report reads
+    only the columns it needs straight from the landed files.
     """
 
     spark: SparkSession
@@ -130,7 +135,9 @@ class Shop:
 
     @property
     def landing(self) -> LandingZone:
-        """The same files as a landing zone."""
+        """The landed files."""
+        if self._warehouse:
+            return self._warehouse.landing
         return LandingZone(self.spark, self.data_dir, "raw_{table}.parquet")
 
     def as_landed_by(self, moment: datetime) -> Shop:
@@ -139,11 +146,17 @@ class Shop:
 
     def raw(self, table: str) -> DataFrame:
         """Every landed row of the table."""
-        path = files.literal_path(self.landing.folder(table))
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        if self._warehouse:
+            rows = self.landing.scan(table)
+            if rows.columns and not {ARRIVAL_NO, LANDED_AT} <= set(rows.columns):
+                raise ValueError(f"{table} lacks {ARRIVAL_NO} or {LANDED_AT}; stamp its loads")
+            rows = conform(rows, SCHEMAS[table])
+        else:
+            path = files.literal_path(self.landing.folder(table))
+            rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
         if self.landed_by is None:
             return rows
-        return rows.filter(F.col("landed_at") <= time_literal(self.landed_by))
+        return rows.filter(F.col(LANDED_AT) <= time_literal(self.landed_by))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """All five raw tables by name."""
@@ -151,15 +164,18 @@ class Shop:
 
     def parents(self, table: str) -> dict[str, DataFrame]:
         """The parent that the table's rules name. Bronze keeps every id, so raw rows will do."""
-        parent = RULES[table].ref_table
-        return {parent: self.raw(parent)} if parent else {}
+        return RULES[table].parent_in(self.raw)
 
     def bronze(self, table: str) -> DataFrame:
         """The first landed row of every id."""
+        if stored := self._stored("bronze", table):
+            return stored.read(SCHEMAS[table])
         return passing_key_rules(self.raw(table), RULES[table], [ARRIVAL_NO])
 
     def silver(self, table: str) -> DataFrame:
         """The bronze rows that pass the table's content rules."""
+        if stored := self._stored("silver", table):
+            return stored.read(SCHEMAS[table])
         bronze = self.bronze(table)
         return passing_content_rules(bronze, RULES[table], self.parents(table), self.run_at)
 
@@ -174,6 +190,8 @@ class Shop:
 
     def sound_items(self) -> DataFrame:
         """Silver items before the parent rule, which a join with the orders makes redundant."""
+        if self._stored("silver", "order_items"):
+            return self.silver("order_items")
         bronze = self.bronze("order_items")
         return passing_content_rules(bronze, RULES["order_items"], {}, self.run_at)
 
@@ -183,6 +201,19 @@ class Shop:
         return lookup(self.sound_items(), orders, "order_id", "inner")
 
     def saved_watermarks(self) -> DataFrame:
-        """The loads' control table as it was saved beside the raw tables."""
+        """The loads' control table: the warehouse's own, or ``load_watermarks.parquet``."""
+        if self._warehouse:
+            return self._warehouse.watermarks.read()
         path = files.literal_path(f"{self.data_dir}/load_watermarks.parquet")
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(WATERMARK_SCHEMA).parquet(path)
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.data_dir, catalog_prefix=None)
+        return warehouse if files.exists(self.spark, warehouse.landing.root) else None
+
+    def _stored(self, layer: str, table: str) -> Table | None:
+        if self._warehouse is None or self.landed_by is not None:
+            return None
+        stored = self._warehouse.layer(layer).table(table)
+        return stored if stored.exists() else None

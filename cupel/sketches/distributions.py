@@ -36,11 +36,14 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
         "all": F.lit(None).cast("date"),
     }
     periods = F.explode(F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values())))
+    # Gives the overall row its place even when there are no orders.
+    overall = sketches.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     return (
         sketches.select(periods.alias("grain", "period_start"), "total_orders", "buyers")
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("grain", "period_start")
         .agg(
-            F.sum("total_orders").alias("total_orders"),
+            F.zeroifnull(F.sum("total_orders")).alias("total_orders"),
             F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"),
         )
     )

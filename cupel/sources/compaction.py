@@ -79,7 +79,8 @@ def read_compacted(landing: LandingZone, table: str, schema: StructType) -> Data
     listing = FileListing(landing.spark, landing.folder(table))
     folder = F.substring_index(F.substring_index(listing.path_column(), "=", -1), "/", 1)
     month = F.nullif(folder, F.lit(_UNDATED))
-    return union_all(conform(scan.withColumn(MONTH, month), schema) for scan in listing.scans(paths))
+    scans = listing.scans(paths)
+    return union_all(conform(scan.withColumn(MONTH, month), schema) for scan in scans)
 
 
 def _with_month(landed: Landed, time_column: str) -> Landed:

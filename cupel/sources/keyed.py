@@ -59,21 +59,24 @@ class KeyedTable(Table):
         """
         if not self.exists(before):
             return super().read(schema, before=before)
-        rows = super().read(before=before)
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "semi", match_nulls=True)
+        rows = self._stored(before, only)
         if SIGN in rows.columns:
             latest = keep_last(rows, self.keys, [_STEP, SIGN])
             rows = latest.filter(~F.col(SIGN).eqNullSafe(-1)).drop(_STEP, SIGN)
         return rows if schema is None else conform(rows, schema)
 
+    def signed_rows(self, *, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The base, with the sign +1, and every change since."""
+        rows = self._stored(before, only)
+        return rows.drop(_STEP).fillna(1, SIGN) if SIGN in rows.columns else signed(rows, 1)
+
     def changes(self, name: str) -> DataFrame:
         """The signed rows that one step stored, for updating what is derived from the table."""
         return self.read_batch(name).drop(_STEP)
 
     def apply(self, name: str, changes: DataFrame) -> None:
         """Store signed rows as one step: per key at most one removal and one new row."""
-        self.append(name, changes.withColumn(_STEP, F.lit(self._next_number())))
+        self.append(name, changes.withColumn(_STEP, F.lit(self.next_number())))
         if len(self._current()) > self.fold_after:
             self.fold()
 
@@ -106,6 +109,10 @@ class KeyedTable(Table):
         """Write the current rows as a new base, so that reads start from there."""
         self.replace(f"folded-{self.batches()[-1].number}", self.read())
 
+    def _stored(self, before: str | None, only: DataFrame | None) -> DataFrame:
+        rows = super().read(before=before)
+        return rows if only is None else lookup(rows, only, only.columns, "semi", match_nulls=True)
+
     def _view_text(self) -> str:
         stored = super()._view_text()
         if SIGN not in super().read().columns:

@@ -20,7 +20,7 @@ from cupel.sources import files
 from cupel.sources.listing import FileListing, is_hidden, top_folder
 from cupel.sources.tables import ADD, Batch, Table
 
-ARRIVAL_NO = "arrival_no"
+ARRIVAL_NO, LANDED_AT = "arrival_no", "landed_at"
 LOAD_NO, FILE, ROW = "_load_no", "_file", "_row"
 
 COMPACTED_PREFIX = "compacted-"
@@ -51,7 +51,7 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, root: str, folder_name: str = "{table}"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.folder_name = folder_name
 
     def folder(self, table: str) -> str:
@@ -139,8 +139,8 @@ class LandingZone:
             found = listing.as_table()
             if count_rows and (paths := list(self._data_files(name, listing))):
                 found = found.join(listing.row_counts(paths), "path", "left")
-            folder = F.regexp_extract("path", "(?s)^(.*)/", 1)
-            return conform(found.withColumns({"source_table": F.lit(name), "folder": folder}), schema)
+            found = found.withColumn("folder", F.regexp_extract("path", "(?s)^(.*)/", 1))
+            return conform(found.withColumn("source_table", F.lit(name)), schema)
 
         tables = [table] if table else self.tables()
         listed = run_together(self.spark, (partial(entries, name) for name in tables))

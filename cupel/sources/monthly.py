@@ -37,11 +37,13 @@ class MonthlyTable(Table):
         # A split write without rows leaves no file, and so no schema for the next reader.
         if not files.find(self.spark, self._folder(self._current()[0]), "*=*"):
             self._write(f"{name}.empty", BASE, rows.limit(0))
+        self.publish()
 
     def replace_month(self, name: str, rows: DataFrame, month: date | None) -> None:
         """Replace one month, or the rows without a month, by that month's share of ``rows``."""
         label = month.replace(day=1).isoformat() if month else _NO_MONTH
         self._write(f"{name}.{label}", ADD, rows.filter(self._is_month(label)).hint("rebalance"))
+        self.publish()
 
     def _current(self, before: str | None = None) -> list[Batch]:
         batches = super()._current(before)
@@ -65,7 +67,8 @@ class MonthlyTable(Table):
     def _still_valid(self, batch: Batch, batches: Sequence[Batch]) -> str:
         """SQL for the rows of a batch that no rebuilt month has replaced."""
         rebuilt = [other for other in batches if other.kind == ADD] if batch.kind == BASE else []
-        return " AND ".join(f"NOT {self._is_month(_month_of(other))}" for other in rebuilt) or "true"
+        other_months = (f"NOT {self._is_month(_month_of(other))}" for other in rebuilt)
+        return " AND ".join(other_months) or "true"
 
     def _is_month(self, label: str) -> str:
         value = "NULL" if label == _NO_MONTH else f"DATE '{label}'"

@@ -15,6 +15,7 @@ has one writer at a time. Nothing is deleted here; see :meth:`Table.superseded`.
 from __future__ import annotations
 
 import hashlib
+import posixpath
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from cupel.sources import files
 
 BASE, ADD = "base", "add"
 
-_BATCH_FOLDER = re.compile(rf"(\d{{6,}})-({BASE}|{ADD})-([0-9a-f]{{10}})-([\w.-]+)")
+_BATCH_FOLDER = re.compile(rf"(\d{{6,}})-({BASE}|{ADD})-([0-9a-f]{{10}})-([\w.-]+)", re.ASCII)
 
 # Schemas by fingerprint, so that reading a batch does not need a job to look at its files.
 _SCHEMAS: dict[str, StructType] = {}
@@ -79,10 +80,15 @@ class Table:
         self.path = path
         self.view = view
 
-    def batches(self) -> list[Batch]:
-        """The finished batches, oldest first."""
-        markers = files.find(self.spark, self.path, "*/_SUCCESS")
-        return sorted(filter(None, (Batch.parse(path.split("/")[0]) for path in markers)))
+    def batches(self, name: str = "*") -> list[Batch]:
+        """The finished batches, or those of one run, oldest first."""
+        markers = files.find(self.spark, self.path, f"*-{name}/_SUCCESS")
+        found = filter(None, (Batch.parse(path.split("/")[0]) for path in markers))
+        return sorted(batch for batch in found if name in ("*", batch.name))
+
+    def next_number(self) -> int:
+        """The number that the next batch will get. Abandoned attempts keep theirs."""
+        return max((batch.number for batch in self._attempts()), default=0) + 1
 
     def exists(self, before: str | None = None) -> bool:
         """Whether the table has been written, or had been before the run named ``before``."""
@@ -90,15 +96,17 @@ class Table:
 
     def has(self, name: str) -> bool:
         """Whether the run with this name has finished its write."""
-        return any(batch.name == name for batch in self.batches())
+        return bool(self.batches(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows, with their schema, the whole table."""
         self._write(name, BASE, rows)
+        self.publish()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add these rows. The table's schema widens to take new columns and types."""
         self._write(name, ADD, rows)
+        self.publish()
 
     def read(self, schema: StructType | None = None, *, before: str | None = None) -> DataFrame:
         """The table's rows, or the rows that the run named ``before`` found when it started.
@@ -116,13 +124,21 @@ class Table:
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan([batch for batch in self.batches() if batch.name == name])
+        return self._scan(self.batches(name))
 
     def read_by_run(self, column: str) -> DataFrame:
         """The table's rows, each with the name of the run that wrote it in ``column``."""
-        return union_widening(
-            self._scan([batch]).withColumn(column, F.lit(batch.name)) for batch in self._current()
-        )
+        run = F.regexp_extract("_metadata.file_path", f"/{_BATCH_FOLDER.pattern}/[^/]*$", 4)
+        scans = map(self._scan_alike, _by_layout(self._current()))
+        return union_widening(scan.withColumn(column, run) for scan in scans)
+
+    def publish(self) -> None:
+        """Point the table's catalog view, if it has one, at the current batches."""
+        if self.view:
+            namespace, view = map(quoted, self.view)
+            home = files.qualified(self.spark, posixpath.dirname(self.path))
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", [home])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {self._view_text()}")
 
     def superseded(self) -> list[str]:
         """Folders that no read needs any more: replaced batches and abandoned attempts.
@@ -141,9 +157,6 @@ class Table:
     def _attempts(self) -> list[Batch]:
         return sorted(filter(None, map(Batch.parse, files.find(self.spark, self.path, "*"))))
 
-    def _next_number(self) -> int:
-        return max((batch.number for batch in self._attempts()), default=0) + 1
-
     def _current(self, before: str | None = None) -> list[Batch]:
         current: list[Batch] = []
         for batch in self.batches():
@@ -158,18 +171,14 @@ class Table:
         return f"{self.path}/{batch.folder}"
 
     def _write(self, name: str, kind: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+        layout = hashlib.sha256(rows.schema.simpleString().encode()).hexdigest()[:10]
+        batch = Batch(self.next_number(), kind, layout, name)
+        if Batch.parse(batch.folder) is None:
+            raise ValueError(f"a run name takes A-Z, a-z, digits, '_', '.' and '-': {name!r}")
         if not self.has(name):
-            layout = hashlib.sha256(rows.schema.simpleString().encode()).hexdigest()[:10]
-            batch = Batch(self._next_number(), kind, layout, name)
-            if Batch.parse(batch.folder) is None:
-                raise ValueError(f"a run name takes letters, digits, '_', '.' and '-': {name!r}")
             writer = rows.write.option(files.MARK_SUCCESS, True).partitionBy(list(split_by))
             writer.parquet(self._folder(batch))
             _SCHEMAS[layout] = rows.schema
-        if self.view:
-            namespace, view = map(quoted, self.view)
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {self._view_text()}")
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         return union_widening(self._scan_alike(alike) for alike in _by_layout(batches))

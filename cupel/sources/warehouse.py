@@ -12,7 +12,6 @@ from cupel.operators.unions import empty_table, union_all
 from cupel.sources import files
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.landing import LandingZone
-from cupel.sources.listing import is_hidden
 from cupel.sources.monthly import MonthlyTable
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import Table
@@ -54,10 +53,9 @@ class Layer:
         """A table that is split by month."""
         return MonthlyTable(self.spark, f"{self.path}/{name}", month_column, self._view(name))
 
-    def table_names(self) -> list[str]:
-        """The tables that have been written, the quarantine included."""
-        folders = (name for name in files.find(self.spark, self.path, "*") if not is_hidden(name))
-        return [name for name in folders if self.table(name).exists()]
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table that must exist."""
+        return self.table(name).read()
 
     def read_existing(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The rows of those of the tables that exist. Absent ones are skipped."""
@@ -96,7 +94,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.catalog_prefix = catalog_prefix
         self.landing = LandingZone(spark, f"{self.root}/landing")
         self.watermarks = Watermarks(spark, f"{self.root}/watermarks")
@@ -118,3 +116,12 @@ class Warehouse:
     def checkpoint_folder(self, stream: str) -> str:
         """Where the named stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def leftovers(self) -> list[str]:
+        """Replaced batches, abandoned attempts and compacted files, for a retention policy."""
+        tables = (f"{self.root}/{table}" for table in files.find(self.spark, self.root, "*/*"))
+        paths = [path for table in tables for path in Table(self.spark, table).superseded()]
+        for table in self.landing.tables():
+            folder = self.landing.folder(table)
+            paths += [f"{folder}/{path}" for path in sorted(self.landing.retired_files(table))]
+        return paths

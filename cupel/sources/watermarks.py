@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StringType, StructType, TimestampNTZType
 
 from cupel.functions.times import time_literal
 from cupel.operators.unions import conform
@@ -14,17 +14,22 @@ from cupel.sources.tables import Table, run_name
 
 WATERMARK_SCHEMA = StructType().add("table_name", StringType()).add("watermark", TimestampNTZType())
 
+_ENTRY_SCHEMA = StructType([*WATERMARK_SCHEMA]).add("entry_no", IntegerType())
+
 
 class Watermarks:
-    """Rows are only ever added. A table's watermark is its greatest one, so it never moves back."""
+    """Entries are only ever added, and a table's watermark is that of its latest one.
+
+    So a watermark that was set too far ahead by mistake is put right by the next load.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path)
 
     def read(self) -> DataFrame:
         """One row per known table: ``table_name`` and its ``watermark``, null if it has none."""
-        entries = self._table.read(WATERMARK_SCHEMA)
-        return entries.groupBy("table_name").agg(F.max("watermark").alias("watermark"))
+        latest = F.max(F.struct("entry_no", "watermark"))["watermark"].alias("watermark")
+        return self._table.read(_ENTRY_SCHEMA).groupBy("table_name").agg(latest)
 
     def current(self) -> dict[str, datetime]:
         """The watermark of every table that has one."""
@@ -32,11 +37,13 @@ class Watermarks:
 
     def advance(self, table: str, run_at: datetime) -> None:
         """Record that the table's load at this time succeeded."""
-        entry = self._table.spark.range(1, numPartitions=1).select(
-            F.lit(table).alias("table_name"), time_literal(run_at).alias("watermark")
-        )
-        self._table.append(f"{run_name(run_at)}.{table}", entry)
+        values = F.lit(table), time_literal(run_at), F.lit(self._table.next_number())
+        entry = self._table.spark.range(1, numPartitions=1).select(*values)
+        self._table.append(f"{run_name(run_at)}.{table}", entry.toDF(*_ENTRY_SCHEMA.names))
 
     def adopt(self, entries: DataFrame) -> None:
-        """Take over, once, the control table of whatever did the loading before."""
-        self._table.append("adopted", conform(entries, WATERMARK_SCHEMA))
+        """Take over, once, the control table of whatever did the loading before.
+
+        Of several rows for one table the greatest watermark counts.
+        """
+        self._table.append("adopted", conform(entries, _ENTRY_SCHEMA))

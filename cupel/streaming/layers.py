@@ -7,7 +7,6 @@ therefore serves as the record of the keys seen so far.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -21,7 +20,7 @@ from cupel.quality.checks import run_silver_checks
 from cupel.quality.settings import TableRules
 from cupel.session import cached, run_together
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import landed_stream, start
+from cupel.streaming.runner import Parents, landed_stream, start
 
 
 def feed_bronze(
@@ -47,7 +46,7 @@ def feed_silver(
     table: str,
     schema: StructType,
     rules: TableRules,
-    parents: Mapping[str, DataFrame],
+    parents: Parents,
     *,
     run_at: datetime | None = None,
     every: str | None = None,
@@ -61,7 +60,7 @@ def feed_silver(
     def apply(name: str, rows: DataFrame) -> None:
         now = as_utc(run_at)
         firsts = merge_into_bronze(warehouse.bronze, table, rules, name, rows, now)
-        checked = run_silver_checks(firsts, table, rules, parents, run_at=now)
+        checked = run_silver_checks(firsts, table, rules, rules.parent_in(parents), run_at=now)
         with cached(checked.marked):
             writes = [
                 partial(silver.table(table).append, name, checked.good),

@@ -16,7 +16,7 @@ from cupel.incremental.totals import DailyRevenue, RunningTotals
 from cupel.quality.rules import passing_content_rules
 from cupel.shop import RULES, SCHEMAS, VERSION
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import STATE_LAYER, landed_stream, start
+from cupel.streaming.runner import STATE_LAYER, Parents, landed_stream, start
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,11 @@ class LiveDailyRevenue:
     warehouse: Warehouse
 
     def start(
-        self, customers: DataFrame, run_at: datetime | None = None, every: str | None = None
+        self, parents: Parents, run_at: datetime | None = None, every: str | None = None
     ) -> StreamingQuery:
-        """Follow the landed orders, checking their buyers against ``customers``."""
+        """Follow the landed orders, checking their buyers against the customers in ``parents``."""
         job, add = "live_daily_revenue", self._mart().add
-        return _follow_silver(self.warehouse, job, "orders", customers, add, run_at, every)
+        return _follow_silver(self.warehouse, job, "orders", parents, add, run_at, every)
 
     def read(self) -> DataFrame:
         """The mart as of the last finished batch."""
@@ -46,10 +46,10 @@ class LiveProductSales:
 
     warehouse: Warehouse
 
-    def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the landed items, checking their order ids against ``orders``."""
+    def start(self, parents: Parents, every: str | None = None) -> StreamingQuery:
+        """Follow the landed items, checking their order ids against the orders in ``parents``."""
         job, add = "live_product_sales", self._totals().add
-        return _follow_silver(self.warehouse, job, "order_items", orders, add, None, every)
+        return _follow_silver(self.warehouse, job, "order_items", parents, add, None, every)
 
     def read(self, products: DataFrame) -> DataFrame:
         """The totals of the given clean products; an unsold one has 0 lines and null sums."""
@@ -92,14 +92,15 @@ class LiveOrderStatus:
 
     def _totals(self) -> RunningTotals:
         table = self.warehouse.gold.keyed_table("live_order_status", ["status"])
-        return RunningTotals(table, "total_orders", {"total_revenue": "total_amount"})
+        sums = {"total_revenue": "total_amount"}
+        return RunningTotals(table, "total_orders", sums, few_keys=True)
 
 
 def _follow_silver(
     warehouse: Warehouse,
     job: str,
     table: str,
-    parent: DataFrame,
+    parents: Parents,
     add: Callable[[str, DataFrame], None],
     run_at: datetime | None,
     every: str | None,
@@ -109,7 +110,7 @@ def _follow_silver(
 
     def apply(name: str, rows: DataFrame) -> None:
         firsts = insert_new(seen, rules, name, rows)
-        add(name, passing_content_rules(firsts, rules, {rules.ref_table: parent}, as_utc(run_at)))
+        add(name, passing_content_rules(firsts, rules, rules.parent_in(parents), as_utc(run_at)))
 
     stream = landed_stream(warehouse.landing, table, SCHEMAS[table]).drop("landed_at", "updated_at")
     return start(warehouse, job, stream, apply, every)

@@ -64,7 +64,8 @@ class ItemMatcher:
     def close(self, name: str = "closing") -> None:
         """Decide the items that are still waiting. Call this once both streams have ended."""
         waiting = self.waiting.read(before=name)
-        self.matches.append(name, self._outcomes(self._with_orders(waiting)))
+        orders = self._orders_of(waiting)
+        self.matches.append(name, self._outcomes(lookup(waiting, orders, "order_id")))
         self.waiting.replace(name, waiting.limit(0))
 
     def _apply(self, name: str, rows: DataFrame) -> None:
@@ -78,7 +79,8 @@ class ItemMatcher:
         repeats = lookup(decided, delivered, "order_item_id", "semi")
         items = items.unionByName(self.waiting.read(items.schema, before=name))
         firsts = keep_first(items, ["order_item_id"], _LANDING_ORDER)
-        open_items = self._with_orders(firsts.join(repeats, "order_item_id", "anti"))
+        undecided = firsts.join(repeats, "order_item_id", "anti")
+        open_items = lookup(undecided, self._orders_of(items), "order_id")
 
         settled = self._settled(items)
         with cached(open_items):
@@ -88,11 +90,12 @@ class ItemMatcher:
             ]
             run_together(self.warehouse.spark, writes)
 
-    def _with_orders(self, items: DataFrame) -> DataFrame:
-        wanted = lookup(self._orders.read(), items.select("order_id").distinct(), "order_id", "semi")
-        firsts = keep_first(wanted, ["order_id"], _LANDING_ORDER)
+    def _orders_of(self, items: DataFrame) -> DataFrame:
+        """The first row so far of every order that the items name, as the struct ``order``."""
+        ids = items.select("order_id").distinct()
+        wanted = lookup(self._orders.read(), ids, "order_id", "semi")
         order = F.struct("landed_at", "customer_id", "order_date").alias("order")
-        return lookup(items, firsts.select("order_id", order), "order_id")
+        return keep_first(wanted, ["order_id"], _LANDING_ORDER).select("order_id", order)
 
     def _settled(self, items: DataFrame) -> Column:
         """True once no row still to come can be the item's first, nor its order's in time.

@@ -10,11 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.columns import any_of
 from cupel.functions.money import ratio
+from cupel.session import briefly_set
 from cupel.shop import RULES, SCHEMAS
 from cupel.sources.keyed import KeyedTable, signed
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.runner import landed_stream, start
 
+# Every state partition commits files with every batch, and a row per day does not need many.
+STATE_PARTITIONS = 4
+
 
 def defects_per_window(items: DataFrame, days: int = 7) -> DataFrame:
     """Rows and defects in windows of ``days`` that start at every midnight; batch or stream.
@@ -57,4 +61,5 @@ class DefectMonitor:
 
         items = landed_stream(self.warehouse.landing, "order_items", SCHEMAS["order_items"])
         counts = defects_per_window(items)
-        return start(self.warehouse, "item_defects", counts, apply, every, output_mode="update")
+        with briefly_set(self.warehouse.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return start(self.warehouse, "item_defects", counts, apply, every, "update")

@@ -42,7 +42,7 @@ def stream_silver_orders(
 ) -> DataFrame:
     """Stream orders through both layers; every order with the layer and reason that stopped it."""
     shop, warehouse, table = Shop(spark, data_dir), Warehouse.temporary(spark), "orders"
-    settings = SCHEMAS[table], RULES[table], shop.parents(table)
+    settings = SCHEMAS[table], RULES[table], shop.raw
     job = partial(feed_silver, warehouse, table, *settings, run_at=run_at)
     _backfill_in_arrival_order(shop, table, batches, warehouse, job)
     ends = warehouse.silver.table(table), warehouse.bronze.quarantine, warehouse.silver.quarantine
@@ -56,7 +56,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Stream orders into the daily revenue mart; the mart at the end."""
     shop, mart = Shop(spark, data_dir), LiveDailyRevenue(Warehouse.temporary(spark))
-    job = partial(mart.start, shop.raw("customers"), run_at)
+    job = partial(mart.start, shop.raw, run_at)
     _backfill_in_arrival_order(shop, "orders", batches, mart.warehouse, job)
     return mart.read()
 
@@ -64,7 +64,7 @@ def stream_daily_revenue(
 def stream_product_sales(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream order items into running totals; lines, units and revenue of every clean product."""
     shop, mart = Shop(spark, data_dir), LiveProductSales(Warehouse.temporary(spark))
-    job = partial(mart.start, shop.raw("orders"))
+    job = partial(mart.start, shop.raw)
     _backfill_in_arrival_order(shop, "order_items", batches, mart.warehouse, job)
     return mart.read(shop.silver("products"))
 

@@ -17,6 +17,10 @@ from cupel.sources.warehouse import Warehouse
 # The layer in which the streams keep what they remember between batches.
 STATE_LAYER = "stream_state"
 
+# Gives a table's present rows by its name, like ``LandingZone.scan``. Streams call it for every
+# batch, so they see the parents that have landed since they started.
+Parents = Callable[[str], DataFrame]
+
 # Bounds one batch, so that a long backlog is worked off in steps that each reach the checkpoint.
 MAX_FILES_SETTING = "spark.cupel.maxFilesPerBatch"
 DEFAULT_MAX_FILES = 10_000
@@ -65,7 +69,7 @@ def backfill(
     batches: Mapping[str, Sequence[DataFrame]],
     start_job: Callable[[], StreamingQuery],
 ) -> None:
-    """Land each table's batches in turn and let the job catch up, from its checkpoint, each time."""
+    """Land each table's batches in turn, letting the job catch up from its checkpoint each time."""
     for number, delivery in enumerate(zip(*batches.values(), strict=True)):
         land = partial(landing.land, name=f"backfill-{number}")
         run_together(landing.spark, (partial(land, t, rows=r) for t, r in zip(batches, delivery)))

@@ -67,7 +67,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def rows(count: int, **choices: Sequence) -> list[dict]:
         choices = {"landed_at": LOADS, "updated_at": TIMES, **choices}
         return [
-            {"arrival_no": number, **{name: chance.choice(among) for name, among in choices.items()}}
+            {"arrival_no": number, **{name: chance.choice(pool) for name, pool in choices.items()}}
             for number in chance.sample(range(-(2**61), 2**61), count)
         ]
 
@@ -116,6 +116,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 ("Customers", MIDSUMMER),
                 ("categories", None),
                 ("products", NEW_YEAR),
+                ("order_items", NEW_YEAR + timedelta(days=1)),
                 ("coupons", MIDSUMMER),
             ]
         ],

@@ -16,13 +16,19 @@ from tests.awkward_shop import awkward_tables, write_shop
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests run thousands of tiny jobs, so a quick start matters more than peak speed.
+SMALL_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": SMALL_JVM,
+            "spark.buffer.pageSize": "1m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
