@@ -46,7 +46,7 @@ def regional_revenue_rollup(
     spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
 ) -> DataFrame:
     """Customers, buyers, orders and revenue per city, per country and overall."""
-    return by_region(MARTS["customer_revenue"].of(Shop(spark, data_dir, run_at).silver))
+    return by_region(MARTS["customer_revenue"].of(Shop(spark, data_dir, run_at).sound))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -78,7 +78,7 @@ def stockout_periods(
 def customer_rfm(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """Every clean buyer scored from 1 to 5 on recency, frequency and spending."""
     shop = Shop(spark, data_dir, run_at)
-    measures = buying_measures(shop.dated_orders(), run_at.date())
+    measures = buying_measures(shop.sound("orders").dropna(subset="order_date"), run_at.date())
     return rfm_scores(measures.join(shop.silver("customers"), "customer_id", "semi"))
 
 

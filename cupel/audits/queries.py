@@ -139,7 +139,7 @@ def order_total_reconciliation(
 ) -> DataFrame:
     """Every clean order's total against its clean lines, and those against quantity times price."""
     shop = Shop(spark, data_dir, run_at)
-    return totals_against_lines(shop.silver("orders"), shop.sound_items())
+    return totals_against_lines(shop.silver("orders"), shop.sound("order_items"))
 
 
 def load_quality_trend(

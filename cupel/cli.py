@@ -19,12 +19,14 @@ from cupel.functions.times import as_utc
 from cupel.incremental.bronze import merge_into_bronze
 from cupel.incremental.current import upsert_latest
 from cupel.incremental.history import History
+from cupel.operators.unions import union_all
 from cupel.plans.layers import build_bronze, build_gold, build_silver
 from cupel.plans.loads import CHANGE_TIME, Source, load_changes, load_missed, load_whole
 from cupel.plans.marts import MARTS, Mart
 from cupel.plans.order_lines import rebuild_order_lines, rebuild_order_month
 from cupel.plans.refresh import inventory, refresh
 from cupel.quality.settings import TableRules, load_rules
+from cupel.quality.verdicts import TAG_SCHEMA
 from cupel.session import build_session
 from cupel.shop import RULES, SCHEMAS
 from cupel.sources.compaction import DEFAULT_FILE_BYTES, compact
@@ -138,6 +140,12 @@ class Commands:
         """Count the rows and revenue of every table in every layer."""
         return inventory(self._warehouse, self._rules, self._marts)
 
+    def rejects(self) -> DataFrame:
+        """Count the quarantined rows by run, table and reason, newest run first."""
+        layers = self._warehouse.bronze, self._warehouse.silver
+        tags = union_all(layer.quarantine.read(TAG_SCHEMA) for layer in layers)
+        return tags.groupBy(tags.columns).count().orderBy(tags.quarantined_at.desc(), *tags.columns)
+
     def leftovers(self) -> None:
         """Print the files and folders that no job reads any more. Nothing is deleted."""
         for path in self._warehouse.leftovers():
@@ -246,8 +254,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
     command(Commands.manifest, stored)("--table")
-    command(Commands.inventory, stored)
-    command(Commands.leftovers, stored)
+    for run in (Commands.inventory, Commands.rejects, Commands.leftovers):
+        command(run, stored)
     command(Commands.queries)
     option = command(Commands.query)
     option("name")

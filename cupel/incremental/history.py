@@ -17,6 +17,7 @@ from cupel.quality.checks import check_null_fields
 from cupel.session import run_together
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.landing import ARRIVAL_NO
+from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Layer
 
 
@@ -73,7 +74,8 @@ class History:
         known = lookup(states.read(delivered.schema, before=name), ids, self.id_column, "semi")
 
         def rebuild() -> None:
-            periods = version_periods(known.unionByName(delivered), self.id_column, self.tracked)
+            affected = materialize(known.unionByName(delivered))
+            periods = version_periods(affected, self.id_column, self.tracked)
             self.versions.replace_where(name, ids, periods)
 
         quarantine = partial(self.layer.quarantine.append, f"{name}.{self.table}", rejected)

@@ -90,9 +90,9 @@ def customer_revenue_changes(
     shop, gold = Shop(spark, data_dir, run_at), Warehouse.temporary(spark).gold
     build, name = MARTS["customer_revenue"].of, run_name(run_at)
     mart = gold.keyed_table("customer_revenue", ["customer_id"])
-    mart.replace(run_name(first_run_at), build(shop.as_landed_by(first_run_at).silver))
+    mart.replace(run_name(first_run_at), build(shop.as_landed_by(first_run_at).sound))
     feed = gold.table("customer_revenue_changes")
-    feed.append(name, change_set(mart.read(before=name), build(shop.silver), mart.keys))
+    feed.append(name, change_set(mart.read(before=name), build(shop.sound), mart.keys))
     changes = feed.read_batch(name)
     apply_change_set(mart, name, changes)
     return changes.select(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import named
+from cupel.functions.columns import named, quoted
 
 TILE_ROWS = 1_000
 
@@ -25,14 +25,20 @@ def lookup(
     Nothing is forced into a broadcast: Spark broadcasts the table if it measures small, and
     otherwise splits the partition of a hot key over many tasks. It only splits a join whose
     inputs both come straight from a shuffle and whose partitioning nobody reuses, which rules
-    out a table that was just grouped by the key. Joining on ``greatest(key, key)``, the same
-    value under another expression, gives the join shuffles of its own and keeps it splittable.
+    out a neighbouring join or grouping on the same key. So the key goes in as ``greatest(key,
+    key)`` and comes out as ``least(key, key)``: the same value, but with shuffles of its own.
     """
     keys = [keys] if isinstance(keys, str) else keys
+    if how in ("inner", "semi") and not match_nulls:
+        rows = rows.filter(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     aliases = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
-    sides = [(_detached(key), _detached(alias)) for key, alias in aliases.items()]
-    equal = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in sides]
-    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    equals = " <=> " if match_nulls else " = "
+    condition = " AND ".join(
+        equals.join(_of_itself("greatest", name) for name in pair) for pair in aliases.items()
+    )
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
+    detached = {key: F.expr(_of_itself("least", key)) for key in keys}
+    return joined.drop(*aliases.values()).withColumns(detached)
 
 
 def mark_found(
@@ -69,6 +75,5 @@ def tiled_join(
     return joined.drop("_tile_row", "_tile_column")
 
 
-def _detached(key: str) -> Column:
-    value = named(key)
-    return F.greatest(value, value)
+def _of_itself(function: str, column: str) -> str:
+    return f"{function}({quoted(column)}, {quoted(column)})"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
 from cupel.operators.joins import lookup
-from cupel.operators.skew import hot_key_filter
+from cupel.operators.skew import hot_key_filter, shuffle_tasks
 from cupel.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -140,8 +140,10 @@ class OrderedGroups:
             for name, measure in measures.items()
         }
         joined = lookup(self._rows, self._carried(measures), [*self.keys, _SLICE], match_nulls=True)
-        measured = joined.withColumns(columns).drop(*(f"_across_{name}" for name in measures))
-        return replace(self, _rows=measured)
+        # Left to the window's own hashing, some tasks would get several slices and others none.
+        tasks = shuffle_tasks(joined.sparkSession)
+        measured = joined.repartitionById(tasks, F.col(_SLICE)).withColumns(columns)
+        return replace(self, _rows=measured.drop(*(f"_across_{name}" for name in measures)))
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """What other slices contribute to each piece of a cut group.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup, tiled_join
@@ -54,23 +54,45 @@ def _neighbouring_spellings(spellings: DataFrame, block: Sequence[str], text: st
     and by an insertion if deleting some position from the longer gives the shorter. The shortened
     texts are joined by their hashes; the final comparison only guards against a collision.
     """
-    position, whole = F.col("position"), F.col(text)
-    shortened = F.concat(F.left(whole, position - 1), F.substr(whole, position + 1))
-    variants = spellings.select(
-        "*", F.explode(F.sequence(F.lit(0), F.length(whole))).alias("position")
-    ).select(F.xxhash64(*block, shortened).alias("variant"), "position", "spelling")
-    replaced = "a.position = b.position AND a.spelling < b.spelling"
-    inserted = "a.position = 0 AND b.position > 0"
-    pairs = (
-        variants.alias("a")
-        .join(variants.alias("b"), "variant")
-        .filter(f"({replaced}) OR ({inserted})")
-        .selectExpr("a.spelling AS spelling_a", "b.spelling AS spelling_b")
-        .distinct()
-    )
+    variants = materialize(_deletion_hashes(spellings, block, text))
+    shortened = variants.dropna(subset="position")
+    first, second = (shortened.withColumnRenamed("spelling", f"spelling_{end}") for end in "ab")
+    whole = variants.filter("position IS NULL").selectExpr("variant", "spelling AS spelling_b")
+    replaced = first.join(second, ["variant", "position"]).filter("spelling_a < spelling_b")
+    inserted = first.join(whole, "variant")
+    matches = replaced.unionByName(inserted)
+    pairs = matches.groupBy("spelling_a", "spelling_b").agg((F.min("position") + 1).alias("edit"))
     details = spellings.select("spelling", "bearers", F.struct(*block), text)
     for end in "ab":
         named = details.toDF(f"spelling_{end}", f"bearers_{end}", f"block_{end}", f"text_{end}")
         pairs = lookup(pairs, named, f"spelling_{end}", "inner")
-    confirmed = (F.col("block_a") == F.col("block_b")) & (F.levenshtein("text_a", "text_b", 1) == 1)
+    rest_a, rest_b = (F.overlay(f"text_{end}", F.lit(""), "edit", 1) for end in "ab")
+    confirmed = (F.col("block_a") == F.col("block_b")) & rest_a.isin(rest_b, F.col("text_b"))
     return pairs.filter(confirmed).select("spelling_a", "spelling_b", "bearers_a", "bearers_b")
+
+
+def _deletion_hashes(spellings: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """The hash of every text without the letter at ``position``, or whole where that is null.
+
+    A text's hash is the XOR of one hash per letter and place. Deleting a letter moves the later
+    ones up a place, so a running XOR gives all variants in time linear in the text's length.
+    """
+    letters = F.posexplode(F.array_append(F.split(text, ""), "")).alias("position", "letter")
+    position, is_letter = F.col("position"), F.col("letter") != ""
+    in_place, moved_up = (
+        F.when(is_letter, F.xxhash64(position - shift, "letter")).otherwise(0) for shift in (0, 1)
+    )
+    so_far = Window.partitionBy("spelling").orderBy(position)
+    whole_text = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole_text).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    return (
+        spellings.select("spelling", text, F.xxhash64(*block).alias("_block"))
+        .repartition("spelling")
+        .select("spelling", "_block", letters)
+        .select(
+            "spelling",
+            F.xxhash64("_block", before.bitwiseXOR(after)).alias("variant"),
+            F.when(is_letter, position).alias("position"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import as_column
@@ -17,6 +17,11 @@ SMALL_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_GROUP = 200
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A condition for the rows of overfull keys, or ``None`` if there is no such key.
 
@@ -24,9 +29,8 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> Column | No
     partition is fetched, as no more keys than that can exceed a task's even share. The answer
     only decides how rows are spread; it never changes a result.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    fixed_limit = settings.get(MAX_GROUP_ROWS_SETTING, None)
+    tasks = shuffle_tasks(rows.sparkSession)
+    fixed_limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
     limit = int(fixed_limit or SMALL_GROUP_ROWS)
     share = min(1.0, _SAMPLED_ROWS_PER_GROUP / max(limit, 1))
     key_hash = F.xxhash64(*map(as_column, keys))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -194,7 +194,7 @@ def customer_revenue(
     spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END
 ) -> DataFrame:
     """Order count, revenue, mean order value and latest order of every clean customer."""
-    return _stored_mart(Shop(spark, data_dir, run_at), "customer_revenue")
+    return _stored_mart(Shop(spark, data_dir, run_at), "customer_revenue", Shop.sound)
 
 
 def product_sales(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
@@ -248,9 +248,11 @@ def _run_silver(shop: Shop, warehouse: Warehouse) -> None:
     build_silver(warehouse.bronze, warehouse.silver, RULES, shop.run_at)
 
 
-def _stored_mart(shop: Shop, name: str) -> DataFrame:
+def _stored_mart(
+    shop: Shop, name: str, read: Callable[[Shop, str], DataFrame] = Shop.silver
+) -> DataFrame:
     table = Warehouse.temporary(shop.spark, in_catalog=True).gold.table(name)
-    table.replace(run_name(shop.run_at), MARTS[name].of(shop.silver))
+    table.replace(run_name(shop.run_at), MARTS[name].of(partial(read, shop)))
     return table.read()
 
 

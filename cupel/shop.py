@@ -188,17 +188,16 @@ class Shop:
         """The silver orders that have an order date."""
         return self.silver("orders").filter(F.col("order_date").isNotNull())
 
-    def sound_items(self) -> DataFrame:
-        """Silver items before the parent rule, which a join with the orders makes redundant."""
-        if self._stored("silver", "order_items"):
-            return self.silver("order_items")
-        bronze = self.bronze("order_items")
-        return passing_content_rules(bronze, RULES["order_items"], {}, self.run_at)
+    def sound(self, table: str) -> DataFrame:
+        """Silver rows for a join with their parent. That drops orphans, so they may be left in."""
+        if self._stored("silver", table):
+            return self.silver(table)
+        return passing_content_rules(self.bronze(table), RULES[table], {}, self.run_at)
 
     def purchases(self) -> DataFrame:
         """The silver items of dated silver orders, with ``customer_id`` and ``order_date``."""
         orders = self.dated_orders().select("order_id", "customer_id", "order_date")
-        return lookup(self.sound_items(), orders, "order_id", "inner")
+        return lookup(self.sound("order_items"), orders, "order_id", "inner")
 
     def saved_watermarks(self) -> DataFrame:
         """The loads' control table: the warehouse's own, or ``load_watermarks.parquet``."""

@@ -105,10 +105,6 @@ class KeyedTable(Table):
         )
         self.apply(name, net.filter(F.col(SIGN) != 0))
 
-    def fold(self) -> None:
-        """Write the current rows as a new base, so that reads start from there."""
-        self.replace(f"folded-{self.batches()[-1].number}", self.read())
-
     def _stored(self, before: str | None, only: DataFrame | None) -> DataFrame:
         rows = super().read(before=before)
         return rows if only is None else lookup(rows, only, only.columns, "semi", match_nulls=True)

@@ -23,7 +23,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from cupel.functions.columns import quoted
 from cupel.functions.times import as_utc
@@ -108,6 +108,10 @@ class Table:
         self._write(name, ADD, rows)
         self.publish()
 
+    def fold(self) -> None:
+        """Rewrite the current rows as a single batch, so that reads start from there."""
+        self.replace(f"folded-{self.next_number()}", self.read())
+
     def read(self, schema: StructType | None = None, *, before: str | None = None) -> DataFrame:
         """The table's rows, or the rows that the run named ``before`` found when it started.
 
@@ -196,12 +200,7 @@ class Table:
         schema = self._scan(batches).schema
         selects = []
         for alike in _by_layout(batches):
-            present = _SCHEMAS[alike[0].layout].names
-            columns = ", ".join(
-                f"CAST({quoted(field.name) if field.name in present else 'NULL'}"
-                f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-                for field in schema
-            )
+            columns = ", ".join(_in_sql(field, _SCHEMAS[alike[0].layout]) for field in schema)
             selects.append(f"SELECT {columns} FROM {self._files_in_sql(alike)}")
         return " UNION ALL ".join(selects)
 
@@ -216,3 +215,15 @@ def _by_layout(batches: Sequence[Batch]) -> list[list[Batch]]:
     for batch in batches:
         layouts.setdefault(batch.layout, []).append(batch)
     return list(layouts.values())
+
+
+def _in_sql(field: StructField, stored: StructType) -> str:
+    """SQL that reads a column of the widened table from a batch with the schema ``stored``."""
+    name, kind = quoted(field.name), field.dataType.simpleString()
+    if field.name not in stored.names:
+        return f"NULL AS {name}"
+    if stored[field.name].dataType.simpleString() == kind:
+        return name
+    # A plain cast would match nested fields by position; by way of a variant it goes by name.
+    value = name if isinstance(field.dataType, AtomicType) else f"to_variant_object({name})"
+    return f"CAST({value} AS {kind}) AS {name}"

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from cupel.shop import TABLES
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the folder's tables as views."""
-    database = duckdb.connect()
-    for name in [*(f"raw_{table}" for table in TABLES), "load_watermarks"]:
-        database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-    return database
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB gives, with the folder's tables as views."""
+    with duckdb.connect(config={"threads": 2}) as database:
+        for name in [*(f"raw_{table}" for table in TABLES), "load_watermarks"]:
+            database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        result = database.sql(sql)
+        return result.columns, result.fetchall()
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -45,10 +46,9 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns and rows."""
-    with connect(data_dir) as database:
-        expected = database.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+    columns, rows = run_sql(sql, data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, rows)
 
 
 def plan_of(rows: DataFrame) -> str:

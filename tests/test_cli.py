@@ -47,7 +47,8 @@ def test_any_table_goes_through_the_layers_by_its_own_rules(
     for command in "bronze", "silver", "silver", "inventory", "manifest":
         run(f"{command} {own_rules}")
     assert_same_rows(warehouse.silver.read("t"), [(1, 5)])
-    capsys.readouterr()
+    run("rejects")
+    assert "Non-positive value in ['price']" in capsys.readouterr().out
     run("leftovers")
     leftovers = capsys.readouterr().out.split()
     assert [path.split("/")[-2] for path in leftovers] == ["quarantine", "t"]

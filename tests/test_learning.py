@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -14,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel import Shop, run_all_checks
-from cupel.catalogue import named_queries
 from cupel.functions.times import time_literal
 from cupel.learning import queries
 from cupel.learning.categories import suggest_categories
@@ -26,24 +24,15 @@ from cupel.plans.marts import daily_revenue
 from cupel.shop import RULES
 from tests.comparing import assert_same_rows
 
-MODELS = [name for name, query in named_queries().items() if query.__module__ == queries.__name__]
-
 
 def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
     ranks, positives = scores.rank(na_option="top"), outcomes.sum()
     return (ranks[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
-@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
-@pytest.mark.parametrize("name", MODELS)
-def test_odd_rows_give_finite_answers(spark, request, name, shop):
-    rows = getattr(queries, name)(spark, request.getfixturevalue(shop)).collect()
-    assert rows or shop == "empty_shop"
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
-
-
-def test_segments_are_tight_and_hold_their_nearest_customers(spark, medium_shop):
-    found = queries.customer_segments(spark, medium_shop).toPandas()
+@pytest.mark.parametrize("shop", ["small_shop", "medium_shop"])
+def test_segments_are_tight_and_hold_their_nearest_customers(spark, request, shop):
+    found = queries.customer_segments(spark, request.getfixturevalue(shop)).toPandas()
     points = np.log1p(found[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(found.segment).mean()

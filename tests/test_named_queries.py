@@ -1,55 +1,83 @@
-"""Every named query with an exact result against the plain SQL that states it."""
+"""Every named query on usual, odd and empty tables, against its plain SQL where it has any."""
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cupel.catalogue import expected_sql, named_queries
 from cupel.operators.skew import MAX_GROUP_ROWS_SETTING
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_rows, run_sql
 
-EXACT = {name: query for name, query in named_queries().items() if expected_sql(query)}
+QUERIES = named_queries()
+EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 # Makes a tiny shop take the paths of a huge one, in a time zone with summer time.
 HARSH_SETTINGS = {
     MAX_GROUP_ROWS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/New_York",
 }
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_shop, awkward_shop, empty_shop):
-    """Starts the selected comparisons side by side, as each leaves most cores idle."""
+def results(request, spark, small_shop, awkward_shop, empty_shop):
+    """Starts the selected queries side by side, as each leaves most cores idle."""
     harsh = spark.newSession()
     for setting in HARSH_SETTINGS.items():
         harsh.conf.set(*setting)
     shops = {
-        "small": (spark, small_shop),
-        "awkward": (harsh, awkward_shop),
-        "empty": (spark, empty_shop),
+        "small_shop": (spark, small_shop),
+        "awkward_shop": (harsh, awkward_shop),
+        "empty_shop": (spark, empty_shop),
     }
 
-    def compare(name: str, shop: str) -> None:
-        session, folder = shops[shop]
-        assert_matches_sql(EXACT[name](session, folder), expected_sql(EXACT[name]), folder)
+    def run(name: str, shop: str) -> tuple[list[str], list]:
+        result = QUERIES[name](*shops[shop])
+        return result.columns, result.collect()
 
-    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["shop"]) for item in selected]
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(compare, *case) for case in cases}
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("shop", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(comparisons, name, shop):
-    comparisons[name, shop].result()
+def test_an_exact_query_matches_its_sql(request, results, name, shop):
+    columns, rows = results[name, shop].result()
+    expected_columns, expected = run_sql(expected_sql(QUERIES[name]), request.getfixturevalue(shop))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+def test_any_other_query_gives_finite_answers_on_odd_rows(results, name, shop):
+    _, rows = results[name, shop].result()
+    assert rows or shop == "empty_shop"
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop"])
+@pytest.mark.parametrize(
+    "name, column, descending",
+    [
+        ("daily_revenue", "order_day", False),
+        ("orders_by_status", "total_orders", True),
+        ("category_performance", "total_revenue", True),
+    ],
+)
+def test_a_mart_comes_in_order_with_null_as_least(results, name, shop, column, descending):
+    values = [(row[column] is not None, row[column]) for row in results[name, shop].result()[1]]
+    assert values == sorted(values, reverse=descending)
 
 
 def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in named_queries().values())
+    assert all(query.__doc__ for query in QUERIES.values())

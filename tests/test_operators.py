@@ -139,6 +139,14 @@ def test_texts_within_one_edit_equal_a_comparison_of_all_with_all(table, monkeyp
     assert_same_rows(pairs_within_one_edit(people, "n", ["city"], "name"), expected)
 
 
+def test_very_long_texts_are_compared_whole(table):
+    half = "x" * 100_000
+    texts = [half + middle + half for middle in ("", "a", "b", "cc")]
+    people = table("n long, city int, name string", *((n, 1, t) for n, t in enumerate(texts)))
+    found = pairs_within_one_edit(people, "n", ["city"], "name")
+    assert_same_rows(found, [(0, 1, 1), (0, 2, 1), (1, 2, 1)])
+
+
 def test_a_union_widens_numbers_and_dates_and_turns_other_clashes_into_text(table):
     first = table("amount long, at date, code long", (1, date(2024, 1, 1), 7))
     noon = datetime(2024, 1, 1, 12)

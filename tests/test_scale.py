@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 import cupel
 from cupel.catalogue import named_queries
 from cupel.operators.first_rows import keep_first
+from cupel.operators.joins import mark_found
 from cupel.operators.ordered import OrderedGroups, running_sum
+from cupel.session import cached
 from tests.comparing import plan_of
 
 ROWS = 240_000
@@ -48,6 +50,17 @@ def test_the_children_of_one_parent_are_spread(skewed):
     assert largest_task_share(checked.verdicts) < 0.1
 
 
+def test_consecutive_lookups_on_one_key_are_spread(skewed):
+    keys = skewed.select("key").distinct()
+    assert largest_task_share(mark_found(mark_found(skewed, keys, "once"), keys, "twice")) < 0.1
+
+
+def test_a_cached_join_is_spread_too(skewed):
+    marked = mark_found(skewed, skewed.select("key").distinct(), "found")
+    with cached(marked):
+        assert largest_task_share(marked) < 0.1
+
+
 def test_a_running_total_over_the_whole_table_is_spread(skewed):
     groups = OrderedGroups.of(skewed, [], ["arrival_no"])
     assert largest_task_share(groups.measure(place=running_sum(F.lit(1))).rows) < 0.1

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cupel import Warehouse
@@ -62,6 +63,17 @@ def test_appending_widens_the_schema_and_takes_each_run_once(gold, table):
     assert_same_rows(stored.read(before="two"), [(1, 1)])
 
 
+def test_nested_columns_widen_by_name_and_survive_a_fold(gold, table):
+    stored = gold.table("t")
+    stored.append("one", table("a struct<x: int>, b struct<`odd name`: int>", ((1,), (5,))))
+    stored.append("two", table("a struct<y: string, x: int>", (("new", 2),)))
+    expected = [(Row(x=1, y=None), (5,)), (Row(x=2, y="new"), None)]
+    assert_holds(stored, expected)
+    stored.fold()
+    assert_holds(stored, expected)
+    assert len(stored.superseded()) == 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(gold, table):
     stored = gold.table("t")
     stored.replace("one", table("a int", 1))
