@@ -11,11 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.money import ratio
 from cupel.operators.joins import TILE_ROWS, lookup, mark_found, tiled_join
+from cupel.operators.ordered import OrderedGroups, group_sum, running_sum
 from cupel.sources.scratch import materialize
 
 
@@ -27,13 +28,18 @@ class Baskets:
     """One row per ``order_id`` and ``product_id``, with the basket's ``size``."""
     count: int
     """The number of baskets."""
+    largest: int
+    """The size of the largest basket."""
 
     @classmethod
     def of(cls, items: DataFrame) -> Baskets:
         """The baskets of these order items. Quantities and repeated lines do not matter."""
         contents = materialize(items.select("order_id", "product_id").distinct())
-        sizes = materialize(contents.groupBy("order_id").agg(F.count("*").alias("size")))
-        return cls(materialize(lookup(contents, sizes, "order_id")), sizes.count())
+        baskets = OrderedGroups.of(contents, ["order_id"], ["product_id"])
+        one = F.lit(1)
+        entries = materialize(baskets.measure(size=group_sum(one), place=running_sum(one)).rows)
+        count, largest = entries.agg(F.count_if(F.col("place") == 1), F.max("size")).first()
+        return cls(entries.drop("place"), count, largest or 0)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -98,6 +104,22 @@ class Baskets:
         counted = self.products.join(elsewhere, "product_id", "left")
         return counted.select("product_id", neighbours.alias("neighbours"))
 
+    def partner_sums(self, values: DataFrame) -> DataFrame:
+        """Per product: ``partner_sum``, the ``value`` of the other products in all its baskets.
+
+        This is a basket's total less the product's own part, so no pair is formed. Ordinary baskets
+        are summed by a window, in one shuffle, and large ones by a join that can be split.
+        """
+        size, value = F.col("size"), F.col("value")
+        valued = lookup(self.entries.filter(size > 1), values, "product_id")
+        total = F.sum(value).over(Window.partitionBy("order_id"))
+        pooled = valued.filter(size <= TILE_ROWS).withColumn("total", total)
+        if self.largest > TILE_ROWS:
+            large = valued.filter(size > TILE_ROWS)
+            totals = large.groupBy("order_id").agg(F.sum(value).alias("total"))
+            pooled = pooled.unionByName(lookup(large, totals, "order_id"))
+        return pooled.groupBy("product_id").agg(F.sum(F.col("total") - value).alias("partner_sum"))
+
     def _away_from_home(self) -> DataFrame:
         homes = self.products.select("product_id", "home")
         placed = lookup(self.entries.filter("size > 1"), homes, "product_id")
@@ -109,6 +131,8 @@ class Baskets:
         They are only counted for large baskets, which are left out if they have none.
         """
         size = F.col("size")
+        if self.largest <= TILE_ROWS:
+            return entries.withColumn("visitors", size)
         bound = F.when(size <= TILE_ROWS, size).otherwise(F.col("visitors"))
         counted = lookup(entries, self._visitors_of_large_baskets, "order_id")
         return counted.withColumn("visitors", bound).dropna(subset="visitors")

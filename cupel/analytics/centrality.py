@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.analytics.baskets import Baskets
-from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -41,13 +40,12 @@ def copurchase_scores(
     size, total_weight = products.agg(F.count("*"), F.sum("weight")).first()
     if not size:
         return products.select("product_id", F.lit(0.0).alias("score"))
-    entries = baskets.entries.filter("size > 1").select("order_id", "product_id")
     restart = (1 - damping) / size
     weight, share, residual = F.col("weight"), F.col("share"), F.col("residual")
     direction, effect = F.col("direction"), F.col("effect")
 
     guess = products.withColumn("direction", restart / weight + damping / total_weight)
-    state = _with_effect(entries, guess, damping).withColumns(
+    state = _with_effect(baskets, guess, damping).withColumns(
         {"share": direction, "residual": restart - effect}
     )
     least_share, earlier_norm = damping / total_weight, float("inf")
@@ -63,7 +61,7 @@ def copurchase_scores(
                 return state.select("product_id", (weight * share).alias("score"))
             least_share = lowest
         turned = state.withColumn("direction", residual / weight + norm / earlier_norm * direction)
-        state = _with_effect(entries, turned, damping)
+        state = _with_effect(baskets, turned, damping)
         length = norm / state.agg(F.sum(direction * effect)).first()[0]
         state = state.withColumns(
             {"share": share + length * direction, "residual": residual - length * effect}
@@ -72,19 +70,9 @@ def copurchase_scores(
     raise ArithmeticError(f"the scores did not reach a tolerance of {tolerance}")
 
 
-def _with_effect(entries: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+def _with_effect(baskets: Baskets, state: DataFrame, damping: float) -> DataFrame:
     """Store the state with ``effect``: the equations' left side for ``direction`` as the shares."""
-    pools = (
-        lookup(entries, state.select("product_id", "direction"), "product_id")
-        .groupBy("order_id")
-        .agg(F.sum("direction").alias("pool"))
-    )
-    received = (
-        lookup(entries, pools, "order_id")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.sum("pool").alias("pooled"))
-    )
-    from_others = F.col("pooled") - F.col("baskets") * F.col("direction")
-    effect = F.col("weight") * F.col("direction") - damping * from_others
+    received = baskets.partner_sums(state.select("product_id", F.col("direction").alias("value")))
+    effect = F.col("weight") * F.col("direction") - damping * F.col("partner_sum")
     joined = state.join(received, "product_id").withColumn("effect", effect)
-    return materialize(joined.drop("baskets", "pooled"))
+    return materialize(joined.drop("partner_sum"))

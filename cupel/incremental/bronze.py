@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import is_missing
 from cupel.operators.first_rows import keep_first
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys, lookup
 from cupel.operators.unions import union_all
 from cupel.quality.rules import BRONZE, key_values, marked_key_rules
 from cupel.quality.settings import TableRules
@@ -35,8 +35,7 @@ def insert_new(target: Table, rules: TableRules, name: str, delivery: DataFrame)
         delivery = delivery.filter(~is_missing(delivery, rules.id_column))
     rivals = [delivery.withColumn(_IS_NEW, F.lit(True))]
     if target.exists(before=name):
-        stored, delivered = _keys(target.read(before=name), rules), _keys(delivery, rules)
-        known = lookup(stored, delivered.distinct(), rules.keys, "semi", match_nulls=True)
+        known = having_keys(_keys(target.read(before=name), rules), _keys(delivery, rules))
         rivals.append(known.withColumn(_IS_NEW, F.lit(False)))
     firsts = keep_first(union_all(rivals), key_values(delivery, rules), [_IS_NEW, ARRIVAL_NO])
     target.append(name, firsts.filter(_IS_NEW).drop(_IS_NEW))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.incremental.bronze import insert_new
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys, lookup
 from cupel.quality.checks import run_silver_checks
 from cupel.quality.rules import REASONS, SILVER
 from cupel.quality.verdicts import tag_rejects
@@ -51,12 +51,14 @@ class HeldItems:
             partial(insert_new, bronze.table(table), RULES[table], name, rows)
             for table, rows in ((_ITEMS, items), ("orders", orders))
         ]
-        new_items, _ = run_together(spark, inserts)
+        new_items, new_orders = run_together(spark, inserts)
         sound, broken = run_silver_checks(new_items, _ITEMS, RULES[_ITEMS], run_at=run_at)
         arrived = sound.withColumn(_DELIVERED_IN, F.lit(name))
         waiting = arrived.unionByName(self.held.read(arrived.schema, before=name))
-        wanted = waiting.select("order_id").distinct()
-        landed = lookup(bronze.table("orders").read(wanted.schema), wanted, "order_id", "semi")
+        # Items that are held already can only be released by this delivery's orders.
+        order_ids = bronze.read("orders").select("order_id")
+        landed = having_keys(order_ids, arrived.select("order_id"))
+        landed = landed.union(new_orders.select("order_id"))
 
         def release() -> None:
             self.released.append(name, lookup(waiting, landed, "order_id", "semi"))

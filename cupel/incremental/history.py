@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.first_rows import keep_last
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys
 from cupel.operators.ordered import OrderedGroups, following, previous, running_sum
 from cupel.quality.checks import check_null_fields
 from cupel.session import run_together
@@ -69,11 +69,11 @@ class History:
         placed_by = [self.id_column, "updated_at"]
         usable, rejected = check_null_fields(delivery, placed_by, self.table, run_at=run_at)
         delivered = usable.select(*placed_by, ARRIVAL_NO, *self.tracked)
-        ids = delivered.select(self.id_column).distinct()
+        ids = delivered.select(self.id_column)
         states = self.layer.table(f"{self.table}_states")
-        known = lookup(states.read(delivered.schema, before=name), ids, self.id_column, "semi")
 
         def rebuild() -> None:
+            known = having_keys(states.read(delivered.schema, before=name), ids)
             affected = materialize(known.unionByName(delivered))
             periods = version_periods(affected, self.id_column, self.tracked)
             self.versions.replace_where(name, ids, periods)

@@ -42,7 +42,7 @@ class RunningTotals:
         terms = self._as_terms(rows if SIGN in rows.columns else signed(rows, 1))
         kinds = dict(terms.agg(*(F.sum(total).alias(total) for total in self.sums)).dtypes)
         if self.table.exists(before=name):
-            delivered = None if self.few_keys else rows.select(*keys).distinct()
+            delivered = None if self.few_keys else rows.select(*keys)
             stored = self.table.signed_rows(before=name, only=delivered)
             terms = terms.unionByName(stored.withColumn(_IS_STORED, F.lit(True)), True)
         groups = terms.groupBy(*keys).agg(

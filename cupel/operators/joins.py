@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cupel.functions.columns import named, quoted
 
+# A tile joins at most about a million pairs.
 TILE_ROWS = 1_000
+# Some tens of megabytes as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def lookup(
@@ -50,6 +54,22 @@ def mark_found(
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
+def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose key occurs in a delivery's ``keys``. Null equals null.
+
+    Ids mostly rise with time, so a delivery names a narrow range of them. That range is pushed
+    into the scan, where Parquet's statistics then skip the files of older history. The ids are
+    counted on the way and broadcast if they are few, which spares the table a shuffle.
+    """
+    if len(keys.columns) > 1 or not isinstance(keys.schema[0].dataType, IntegralType):
+        return lookup(stored, keys.distinct(), keys.columns, "semi", match_nulls=True)
+    key = named(keys.columns[0])
+    low, high, ids, rows = keys.agg(F.min(key), F.max(key), F.count(key), F.count("*")).first()
+    in_range = stored.filter(key.between(low, high) | key.isNull())
+    wanted = F.broadcast(keys) if rows <= MAX_BROADCAST_IDS else keys.distinct()
+    return lookup(in_range, wanted, keys.columns, "semi", match_nulls=ids < rows)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, left_rows: str, right_rows: str
 ) -> DataFrame:

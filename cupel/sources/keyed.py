@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.columns import named, quoted
 from cupel.operators.first_rows import keep_last
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys
 from cupel.operators.unions import conform
 from cupel.sources.tables import Table
 
@@ -53,7 +53,7 @@ class KeyedTable(Table):
         before: str | None = None,
         only: DataFrame | None = None,
     ) -> DataFrame:
-        """The current rows. ``only`` holds distinct values of some key columns to read them for.
+        """The current rows. ``only`` holds values of some key columns to read them for.
 
         The restriction comes before the shuffle, so a small delivery moves little stored data.
         """
@@ -86,8 +86,7 @@ class KeyedTable(Table):
         if not self.exists(before=name):
             self.apply(name, signed(newest, 1))
             return
-        delivered = rows.select(*map(named, self.keys)).distinct()
-        stored = self.read(before=name, only=delivered)
+        stored = self.read(before=name, only=rows.select(*map(named, self.keys)))
         rivals = signed(stored, -1).unionByName(signed(newest, 1), allowMissingColumns=True)
         # A key has at most two rows here. On equal versions the stored one stays.
         precedence = F.struct(*map(named, version), -F.col(SIGN))
@@ -107,7 +106,7 @@ class KeyedTable(Table):
 
     def _stored(self, before: str | None, only: DataFrame | None) -> DataFrame:
         rows = super().read(before=before)
-        return rows if only is None else lookup(rows, only, only.columns, "semi", match_nulls=True)
+        return rows if only is None else having_keys(rows, only)
 
     def _view_text(self) -> str:
         stored = super()._view_text()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.columns import any_of
 from cupel.functions.times import time_literal
 from cupel.operators.first_rows import keep_first
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys, lookup
 from cupel.session import cached, run_together
 from cupel.shop import SCHEMAS
 from cupel.sources.tables import Table
@@ -74,9 +74,8 @@ class ItemMatcher:
         self._orders.append(name, keep_first(orders, ["order_id"], _LANDING_ORDER))
 
         items = rows.filter(is_item).select(*_ITEM_COLUMNS)
-        delivered = items.select("order_item_id").distinct()
-        decided = self.matches.read(delivered.schema, before=name)
-        repeats = lookup(decided, delivered, "order_item_id", "semi")
+        delivered = items.select("order_item_id")
+        repeats = having_keys(self.matches.read(delivered.schema, before=name), delivered)
         items = items.unionByName(self.waiting.read(items.schema, before=name))
         firsts = keep_first(items, ["order_item_id"], _LANDING_ORDER)
         undecided = firsts.join(repeats, "order_item_id", "anti")
@@ -92,8 +91,7 @@ class ItemMatcher:
 
     def _orders_of(self, items: DataFrame) -> DataFrame:
         """The first row so far of every order that the items name, as the struct ``order``."""
-        ids = items.select("order_id").distinct()
-        wanted = lookup(self._orders.read(), ids, "order_id", "semi")
+        wanted = having_keys(self._orders.read(), items.select("order_id"))
         order = F.struct("landed_at", "customer_id", "order_date").alias("order")
         return keep_first(wanted, ["order_id"], _LANDING_ORDER).select("order_id", order)
 

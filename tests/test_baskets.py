@@ -29,9 +29,14 @@ def as_items(baskets: list[list[int]]) -> list[tuple[int, int]]:
     return [(order, product) for order, basket in enumerate(baskets) for product in basket] * 2
 
 
-def test_repeated_pairs_are_counted_exactly_when_baskets_are_tiled(table, monkeypatch):
+@pytest.fixture
+def small_tiles(monkeypatch):
+    """Makes baskets of five products take the paths of huge ones."""
     for module in "cupel.operators.joins", "cupel.analytics.baskets":
         monkeypatch.setattr(f"{module}.TILE_ROWS", 4)
+
+
+def test_repeated_pairs_are_counted_exactly_when_baskets_are_tiled(table, small_tiles):
     baskets = random_baskets(0)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     found = Baskets.of(table(ITEMS, *as_items(baskets))).repeated_pairs()
@@ -58,6 +63,8 @@ def test_frequent_sets_of_every_size_are_found(table):
 @pytest.mark.parametrize("shop", ["small_shop", "awkward_shop"])
 def test_copurchase_scores_solve_their_equations(spark, request, shop):
     folder = request.getfixturevalue(shop)
+    if shop == "awkward_shop":
+        request.getfixturevalue("small_tiles")
     entries = Shop(spark, folder).silver("order_items").select("order_id", "product_id").collect()
     (orders, rows), (products, columns) = (np.unique(v, return_inverse=True) for v in zip(*entries))
     holds = np.zeros((len(orders), len(products)))

@@ -50,6 +50,19 @@ def test_a_lookup_matches_nulls_only_on_request(table):
     assert_same_rows(matched, [(1, "a"), (None, "b")])
 
 
+@pytest.mark.parametrize("kind, broadcast_ids", [("long", 10), ("long", 0), ("string", 10)])
+def test_stored_rows_are_found_by_the_delivered_keys(table, monkeypatch, kind, broadcast_ids):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_ids)
+
+    def keys(*values: int | None):
+        return table("key int", *values).select(F.col("key").cast(kind))
+
+    stored = keys(None, 1, 2, 3, 4, 4, 5)
+    assert_same_rows(joins.having_keys(stored, keys(2, 2, 4)), [(2,), (4,), (4,)])
+    assert_same_rows(joins.having_keys(stored, keys(None, 9)), [(None,)])
+    assert joins.having_keys(stored, keys()).isEmpty()
+
+
 def test_a_tiled_join_equals_a_plain_one(table, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 3)
     sizes = {1: (10, 7), 2: (1, 4), 3: (2, 2)}

@@ -78,6 +78,14 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, smal
     assert "status" not in plan and "email" not in plan
 
 
+def test_a_merge_pushes_the_deliverys_id_range_into_the_stored_files(spark, warehouse):
+    stored = warehouse.bronze.keyed_table("t", ["id"])
+    stored.replace("one", spark.range(100))
+    delivered = stored.read(only=spark.range(90, 120, 5))
+    assert "GreaterThanOrEqual(id,90),LessThanOrEqual(id,115)" in plan_of(delivered)
+    assert sorted(delivered.collect()) == [(90,), (95,)]
+
+
 def test_value_checks_need_no_shuffle(spark, small_shop):
     for name in "required_fields", "email_format", "positive_values", "future_dates":
         assert "Exchange" not in plan_of(named_queries()[f"{name}_check"](spark, small_shop))

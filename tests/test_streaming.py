@@ -45,7 +45,8 @@ def land(warehouse):
         folder.mkdir(parents=True)
         whole = [{"arrival_no": next(numbers), "landed_at": day(0), **row} for row in rows]
         content = pa.Table.from_pylist(whole, to_arrow_schema(SCHEMAS[table]))
-        pq.write_table(content, folder / "rows.parquet")
+        pq.write_table(content, folder / "_upload")
+        (folder / "_upload").rename(folder / "rows.parquet")
         (folder / "empty.parquet").touch()
 
     return write
@@ -91,6 +92,19 @@ def test_a_status_disappears_with_its_last_order(warehouse, land):
     assert_same_rows(mart.read(), [("delivered", 1, None)])
 
 
+def test_a_running_stream_sees_parents_that_land_after_its_start(warehouse, land, landed):
+    mart = LiveDailyRevenue(warehouse)
+    stream = mart.start(landed, NOW, every="100 milliseconds")
+    try:
+        for number in 1, 2:
+            land("customers", {"customer_id": number})
+            land("orders", {"order_id": number, "customer_id": number})
+            stream.processAllAvailable()
+            assert_same_rows(mart.read(), [(None, number, None, None)])
+    finally:
+        stream.stop()
+
+
 def test_a_late_item_still_reaches_its_windows(warehouse, land):
     monitor, sound = DefectMonitor(warehouse), {"order_item_id": 1, "order_id": 1, "product_id": 1}
     land("order_items", sound, {**sound, "updated_at": day(5000)})
