@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import cached_property
 from pathlib import Path
@@ -19,6 +19,7 @@ from cupel.functions.times import as_utc
 from cupel.incremental.bronze import merge_into_bronze
 from cupel.incremental.current import upsert_latest
 from cupel.incremental.history import History
+from cupel.learning.rule_suggestions import as_settings, propose_rules
 from cupel.operators.unions import union_all
 from cupel.plans.layers import build_bronze, build_gold, build_silver
 from cupel.plans.loads import CHANGE_TIME, Source, load_changes, load_missed, load_whole
@@ -146,6 +147,15 @@ class Commands:
         tags = union_all(layer.quarantine.read(TAG_SCHEMA) for layer in layers)
         return tags.groupBy(tags.columns).count().orderBy(tags.quarantined_at.desc(), *tags.columns)
 
+    def suggest_rules(self) -> None:
+        """Print the rule settings that the landed tables support, in the form --rules takes."""
+        landing = self._warehouse.landing
+        landed = {t: landing.scan(t).drop(ARRIVAL_NO, LANDED_AT) for t in landing.tables()}
+        if not (tables := {table: rows for table, rows in landed.items() if rows.columns}):
+            raise UsageError(f"nothing has landed in {landing.root}")
+        proposals = propose_rules(self._spark, tables, as_utc(self.options.run_at))
+        print(json.dumps({t: asdict(as_settings(proposals, t)) for t in tables}, indent=2))
+
     def leftovers(self) -> None:
         """Print the files and folders that no job reads any more. Nothing is deleted."""
         for path in self._warehouse.leftovers():
@@ -254,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
     command(Commands.manifest, stored)("--table")
-    for run in (Commands.inventory, Commands.rejects, Commands.leftovers):
+    for run in (Commands.inventory, Commands.rejects, Commands.suggest_rules, Commands.leftovers):
         command(run, stored)
     command(Commands.queries)
     option = command(Commands.query)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.incremental.bronze import insert_new
+from cupel.incremental.bronze import merge_into_bronze
 from cupel.operators.joins import having_keys, lookup
 from cupel.quality.checks import run_silver_checks
 from cupel.quality.rules import REASONS, SILVER
@@ -47,11 +47,11 @@ class HeldItems:
     def merge(self, name: str, orders: DataFrame, items: DataFrame, run_at: datetime) -> None:
         """Take in one delivery of both tables and release every item whose order is now there."""
         spark, bronze, silver = self.warehouse.spark, self.warehouse.bronze, self.warehouse.silver
-        inserts = [
-            partial(insert_new, bronze.table(table), RULES[table], name, rows)
+        merges = [
+            partial(merge_into_bronze, bronze, table, RULES[table], name, rows, run_at)
             for table, rows in ((_ITEMS, items), ("orders", orders))
         ]
-        new_items, new_orders = run_together(spark, inserts)
+        new_items, new_orders = run_together(spark, merges)
         sound, broken = run_silver_checks(new_items, _ITEMS, RULES[_ITEMS], run_at=run_at)
         arrived = sound.withColumn(_DELIVERED_IN, F.lit(name))
         waiting = arrived.unionByName(self.held.read(arrived.schema, before=name))

@@ -35,8 +35,10 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> Column | No
     share = min(1.0, _SAMPLED_ROWS_PER_GROUP / max(limit, 1))
     key_hash = F.xxhash64(*map(as_column, keys))
     counted = rows.sample(share, seed=0).select(key_hash.alias("key")).rollup("key").count()
-    sizes = dict(counted.orderBy(F.desc("count")).take(tasks + 1))
-    even_share = sizes.pop(None, 0) / tasks
-    allowed = limit * share if fixed_limit else max(limit * share, even_share)
-    hot = [key for key, size in sizes.items() if size > allowed]
-    return key_hash.isin(hot) if hot else None
+    # The rollup's total, whose key is null, is followed by the largest key.
+    total, largest = [size for _, size in counted.orderBy(F.desc("count")).take(2)] or (0, 0)
+    allowed = limit * share if fixed_limit else max(limit * share, total / tasks)
+    if largest <= allowed:
+        return None
+    hot = counted.dropna().filter(F.col("count") > allowed).orderBy(F.desc("count")).take(tasks)
+    return key_hash.isin([key for key, _ in hot])

@@ -12,8 +12,9 @@ from cupel.functions.times import period_start
 
 # 2^14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BUCKET_BITS = 14
-# A percentile is off by at most one ten-thousandth of the rows.
-PERCENTILE_ACCURACY = 10_000
+# A percentile is off by at most a thousandth of the rows. More accuracy means larger summaries,
+# and a single task merges all those of a month.
+PERCENTILE_ACCURACY = 1_000
 
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:

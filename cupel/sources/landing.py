@@ -168,7 +168,7 @@ class LandingZone:
 
         return {
             path: size
-            for path, size in listing.sizes().items()
+            for path, size in listing.sizes.items()
             if size and path not in retired and not unfinished(top_folder(path))
         }
 

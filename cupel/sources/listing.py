@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
@@ -40,17 +41,16 @@ class FileListing:
         """All files, sorted, except those whose name starts with an underscore or a dot."""
         return [path for path in self._all_paths if not is_hidden(posixpath.basename(path))]
 
+    @cached_property
     def sizes(self) -> dict[str, int]:
-        """The size in bytes of every file."""
+        """The size in bytes of every file. Spark's own scan omits the zero-byte ones."""
         known = dict(self._entries.select(self.path_column(), "length").collect())
         return {path: known.get(path, 0) for path in self.paths}
 
     def as_table(self) -> DataFrame:
-        """``path`` and ``size`` of every file. Spark's own scan omits the zero-byte ones."""
-        paths = self.spark.createDataFrame(pa.table({"path": pa.array(self.paths, pa.string())}))
-        sizes = self._entries.select(self.path_column().alias("path"), "length")
-        size = F.coalesce("length", F.lit(0)).alias("size")
-        return paths.join(sizes, "path", "left").select("path", size)
+        """``path`` and ``size`` of every file."""
+        paths, sizes = pa.array(self.sizes, pa.string()), pa.array(self.sizes.values(), pa.int64())
+        return self.spark.createDataFrame(pa.table({"path": paths, "size": sizes}))
 
     def row_counts(self, paths: Sequence[str]) -> DataFrame:
         """``path`` and ``rows`` of those of the given files that hold rows. Reads no column."""

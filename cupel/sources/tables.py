@@ -8,8 +8,8 @@ rows when the job is retried. So every write is an ordinary Spark write into a n
 
 The name holds the batch's number, whether it replaces (``base``) or extends (``add``) what came
 before, a fingerprint of its schema and the name of the run that wrote it. A batch counts once
-Spark has put ``_SUCCESS`` into it, and a run that is already there is not written again. A table
-has one writer at a time. Nothing is deleted here; see :meth:`Table.superseded`.
+Spark has put ``_SUCCESS`` into it, and a run that is already there is not written again. Only
+appends may run side by side. Nothing is deleted here; see :meth:`Table.superseded`.
 """
 
 from __future__ import annotations
@@ -132,17 +132,23 @@ class Table:
 
     def read_by_run(self, column: str) -> DataFrame:
         """The table's rows, each with the name of the run that wrote it in ``column``."""
-        run = F.regexp_extract("_metadata.file_path", f"/{_BATCH_FOLDER.pattern}/[^/]*$", 4)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        run = F.substr(folder, F.length(F.substring_index(folder, "-", 3)) + 2)
         scans = map(self._scan_alike, _by_layout(self._current()))
         return union_widening(scan.withColumn(column, run) for scan in scans)
 
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at the current batches."""
-        if self.view:
-            namespace, view = map(quoted, self.view)
-            home = files.qualified(self.spark, posixpath.dirname(self.path))
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", [home])
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {self._view_text()}")
+        if not self.view:
+            return
+        namespace, view = quoted(self.view[0]), ".".join(map(quoted, self.view))
+        # Replacing a view would drop it for a moment; altering it is a single step.
+        if self.spark.catalog.tableExists(view):
+            self.spark.sql(f"ALTER VIEW {view} AS {self._view_text()}")
+            return
+        home = files.qualified(self.spark, posixpath.dirname(self.path))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", [home])
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._view_text()}")
 
     def superseded(self) -> list[str]:
         """Folders that no read needs any more: replaced batches and abandoned attempts.

@@ -104,9 +104,13 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, *, in_catalog: bool = False) -> Warehouse:
-        """An empty warehouse in scratch space, with namespaces of its own if it is to have any."""
+        """An empty warehouse in scratch space, with namespaces of its own if ``in_catalog``.
+
+        It is never entered in a lasting catalog, where its views would outlive its files.
+        """
         root = scratch_folder(spark)
-        return cls(spark, root, f"run_{root[-12:]}_" if in_catalog else None)
+        shown = in_catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, root, f"run_{root[-12:]}_" if shown else None)
 
     def layer(self, name: str) -> Layer:
         """A layer by name; also one beyond bronze, silver and gold."""

@@ -54,6 +54,16 @@ def test_any_table_goes_through_the_layers_by_its_own_rules(
     assert [path.split("/")[-2] for path in leftovers] == ["quarantine", "t"]
 
 
+def test_suggested_rules_can_be_used_as_they_are(run, warehouse, table, tmp_path, capsys):
+    rows = [(number, 5 if number else -5) for number in range(50)]
+    warehouse.landing.land("t", "one", table("id int, price int", *rows))
+    run("suggest-rules")
+    (tmp_path / "rules.json").write_text(capsys.readouterr().out)
+    for layer in "bronze", "silver":
+        run(f"{layer} --rules {tmp_path}/rules.json")
+    assert_same_rows(warehouse.silver.read("t"), rows[1:])
+
+
 def test_a_stream_follows_stamped_loads(run, own_rules, warehouse, table, tmp_path):
     for number, rows in enumerate([[(1, 5)], [(1, 6), (2, 7)]]):
         table("id int, price int", *rows).write.parquet(f"{tmp_path}/{number}/t")

@@ -123,6 +123,8 @@ def test_a_held_item_moves_to_silver_once_when_its_order_lands(warehouse, table)
     )
     assert_same_rows(held.released.read().select("order_item_id"), [(10,), (20,)])
     assert_same_rows(held.held.read().select("order_item_id"), [(30,)])
+    for layer, item in (warehouse.bronze, 30), (warehouse.silver, 40):
+        assert_same_rows(layer.quarantine.read().select("order_item_id"), [(item,)])
     waits = held.ever_held().select("order_item_id", "delivered_in", "released_in")
     assert_same_rows(waits, [(20, "d0", "d1"), (30, "d0", None)])
 

@@ -58,7 +58,7 @@ def test_stored_rows_are_found_by_the_delivered_keys(table, monkeypatch, kind, b
         return table("key int", *values).select(F.col("key").cast(kind))
 
     stored = keys(None, 1, 2, 3, 4, 4, 5)
-    assert_same_rows(joins.having_keys(stored, keys(2, 2, 4)), [(2,), (4,), (4,)])
+    assert_same_rows(joins.having_keys(stored, keys(2, 2, 4)), keys(2, 4, 4))
     assert_same_rows(joins.having_keys(stored, keys(None, 9)), [(None,)])
     assert joins.having_keys(stored, keys()).isEmpty()
 
