@@ -35,7 +35,7 @@ class MonthlyTable(Table):
         """Rebuild every month. Large months are spread over many tasks, small ones share one."""
         self._write(name, BASE, rows.hint("rebalance", self.month_column), [self.month_column])
         # A split write without rows leaves no file, and so no schema for the next reader.
-        if not files.find(self.spark, self._folder(self._current()[0]), "*=*"):
+        if not files.find(self.spark, self._folder(self.batches(name)[0]), "*=*"):
             self._write(f"{name}.empty", BASE, rows.limit(0))
         self.publish()
 

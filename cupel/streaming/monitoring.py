@@ -57,6 +57,9 @@ class DefectMonitor:
         """Follow the landed items and store the windows that each batch changes."""
 
         def apply(name: str, changed: DataFrame) -> None:
+            if self.windows.has(name):
+                # Spark commits a batch's state only if the batch is computed, stored or not.
+                changed.write.format("noop").mode("append").save()
             self.windows.apply(name, signed(changed, 1))
 
         items = landed_stream(self.warehouse.landing, "order_items", SCHEMAS["order_items"])

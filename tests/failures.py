@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Callable
 from typing import TypeVar
 from unittest import mock
@@ -21,29 +22,30 @@ class Stopped(Exception):
 
 
 def despite_stops(job: Callable[[], T]) -> T:
-    """Restart the job until it finishes, while every table write dies on its first attempt.
+    """Restart the job until it finishes, while it dies twice at every table write.
 
-    A dying write leaves all its data files behind, but no marker of success.
+    The first time leaves all the data files behind, but no marker of success. The second time is
+    just after the write has succeeded.
     """
-    attempted, write = set(), DataFrameWriter.parquet
+    attempts, write = Counter(), DataFrameWriter.parquet
 
-    def die_once(writer: DataFrameWriter, path: str) -> None:
+    def write_and_die(writer: DataFrameWriter, path: str) -> None:
         table, folder = posixpath.split(path)
-        batch = Batch.parse(folder)
-        if batch is None or (table, batch.name) in attempted:
+        if (batch := Batch.parse(folder)) is None:
             return write(writer, path)
-        attempted.add((table, batch.name))
-        write(writer.option(files.MARK_SUCCESS, False), path)
+        attempts[table, batch.name] += 1
+        write(writer.option(files.MARK_SUCCESS, attempts[table, batch.name] > 1), path)
         raise Stopped
 
-    with mock.patch.object(DataFrameWriter, "parquet", die_once):
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_die):
         while True:
-            stops = len(attempted)
+            stops = attempts.total()
             try:
                 result = job()
             except (Stopped, StreamingQueryException):
-                if len(attempted) == stops:
+                if attempts.total() == stops:
                     raise
+                assert max(attempts.values()) <= 2, "a finished write was repeated"
             else:
-                assert attempted, "the job wrote no table"
+                assert attempts, "the job wrote no table"
                 return result

@@ -122,6 +122,9 @@ def test_rebuilding_a_month_leaves_the_others_alone(gold, table):
     assert_holds(stored, [(1, JANUARY), (30, None)])
     stored.replace("four", fresh.limit(0))
     assert_holds(stored, [])
+    stored.replace_month("five", fresh, JANUARY)
+    stored.replace("one", fresh)
+    assert_holds(stored, [(10, JANUARY)])
 
 
 def test_the_latest_load_sets_the_watermark(warehouse, table):
