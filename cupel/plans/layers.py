@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,13 @@ from cupel.sources.warehouse import Layer
 
 log = logging.getLogger(__name__)
 
+Rules = Mapping[str, TableRules | Mapping[str, Any]]
+
 
 def build_bronze(
     landing: LandingZone,
     bronze: Layer,
-    rules: Mapping[str, TableRules],
+    rules: Rules,
     run_at: datetime,
     *,
     skip_empty: bool = True,
@@ -45,9 +48,9 @@ def build_bronze(
         if landed is None or (skip_empty and landed.rows.isEmpty()):
             log.info("nothing has landed for %s", table)
             return None
-        id_column, keys = rules[table].id_column, rules[table].keys
+        own = TableRules.of(rules[table])
         checked = run_bronze_checks(
-            landed.rows, id_column, keys, table, arrival=landed.arrival, run_at=run_at
+            landed.rows, own.id_column, own.keys, table, arrival=landed.arrival, run_at=run_at
         )
         return checked.without(*landed.added_columns)
 
@@ -57,16 +60,15 @@ def build_bronze(
     return bronze.row_counts(rules, list_absent=True)
 
 
-def build_silver(
-    bronze: Layer, silver: Layer, rules: Mapping[str, TableRules], run_at: datetime
-) -> DataFrame:
+def build_silver(bronze: Layer, silver: Layer, rules: Rules, run_at: datetime) -> DataFrame:
     """Replace each silver table by the bronze rows that pass its rules, and report row counts.
 
     The quarantine is replaced too, so it holds this run's rejects only. Parents are looked up in
     bronze, so a rejection does not spread to the row's children. An absent bronze table is
     skipped and turns off the rules that refer to it.
     """
-    stored = bronze.read_existing({*rules, *filter(None, (r.ref_table for r in rules.values()))})
+    parents = (TableRules.of(settings).ref_table for settings in rules.values())
+    stored = bronze.read_existing({*rules, *filter(None, parents)})
     checked = [
         run_silver_checks(stored[table], table, rules[table], stored, run_at=run_at)
         for table in rules

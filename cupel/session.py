@@ -15,8 +15,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these settings. The first three let Spark split a hot join key: two are
-# its defaults, and without the third it averages skew away beyond 2,000 shuffle partitions.
+# The first three settings let Spark split a hot join key: two are its defaults, and without the
+# third it averages skew away beyond 2,000 shuffle partitions.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise an all-null column that Arrow wrote without a type is read as integers.
+    "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
@@ -138,17 +139,14 @@ class Table:
         return union_widening(scan.withColumn(column, run) for scan in scans)
 
     def publish(self) -> None:
-        """Point the table's catalog view, if it has one, at the current batches."""
-        if not self.view:
-            return
-        namespace, view = quoted(self.view[0]), ".".join(map(quoted, self.view))
-        # Replacing a view would drop it for a moment; altering it is a single step.
-        if self.spark.catalog.tableExists(view):
-            self.spark.sql(f"ALTER VIEW {view} AS {self._view_text()}")
-            return
-        home = files.qualified(self.spark, posixpath.dirname(self.path))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", [home])
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._view_text()}")
+        """Point the table's catalog view, if it has one, at the current batches.
+
+        This is repeated if another append finished meanwhile, so the last word is never stale.
+        """
+        published = None
+        while self.view and published != (current := self._current()):
+            self._switch_view(self._view_text())
+            published = current
 
     def superseded(self) -> list[str]:
         """Folders that no read needs any more: replaced batches and abandoned attempts.
@@ -200,6 +198,21 @@ class Table:
             _SCHEMAS[layout] = self.spark.read.parquet(paths[0]).schema
         return self.spark.read.schema(_SCHEMAS[layout]).parquet(*paths)
 
+    def _switch_view(self, text: str) -> None:
+        namespace, view = quoted(self.view[0]), ".".join(map(quoted, self.view))
+        # Replacing a view would drop it for a moment; altering it is a single step.
+        if self.spark.catalog.tableExists(view):
+            self.spark.sql(f"ALTER VIEW {view} AS {text}")
+            return
+        home = files.qualified(self.spark, posixpath.dirname(self.path))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", [home])
+        try:
+            self.spark.sql(f"CREATE VIEW {view} AS {text}")
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            self._switch_view(text)
+
     def _view_text(self) -> str:
         """SQL for what :meth:`_scan` gives on the current batches."""
         batches = self._current()

@@ -49,6 +49,12 @@ def test_files_are_united_by_name_at_any_depth(landing):
     assert_same_rows(found, [(1, 2.0, None), (2, 3.0, None), (3, 0.5, "web")])
 
 
+def test_a_column_of_only_nulls_takes_its_type_from_the_other_files(landing):
+    drop(landing, "t/a.parquet", id=[1], at=[None])
+    drop(landing, "t/b.parquet", id=[2], at=[JANUARY])
+    assert_same_rows(landing.scan("t"), [(1, None), (2, JANUARY)])
+
+
 def test_a_missing_or_empty_folder_gives_an_empty_table(landing, table):
     drop(landing, "hollow/empty.parquet")
     schema = table("id long").schema

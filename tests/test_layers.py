@@ -19,7 +19,7 @@ FIRST, SECOND = datetime(2024, 7, 1), datetime(2025, 1, 1)
 
 RULES = {
     "parents": TableRules("id", positive_fields=["price"]),
-    "children": TableRules("n", fk_column="id", ref_table="parents"),
+    "children": {"id_column": "n", "fk_column": "id", "ref_table": "parents"},
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cupel import Warehouse
+from cupel.session import run_together
 from cupel.sources import tables
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
@@ -63,6 +65,12 @@ def test_appending_widens_the_schema_and_takes_each_run_once(gold, table):
     assert_same_rows(stored.read(before="two"), [(1, 1)])
 
 
+def test_appends_side_by_side_all_reach_the_view(spark, gold, table):
+    stored = gold.table("t")
+    run_together(spark, (partial(stored.append, f"run{n}", table("a int", n)) for n in range(8)))
+    assert_holds(stored, [(n,) for n in range(8)])
+
+
 def test_nested_columns_widen_by_name_and_survive_a_fold(gold, table):
     stored = gold.table("t")
     stored.append("one", table("a struct<x: int>, b struct<`odd name`: int>", ((1,), (5,))))
