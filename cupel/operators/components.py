@@ -2,53 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes of the edges ``(a, b)``, leaving out self-loops.
 
-    Two nodes get the same label, which is one of the component's nodes, exactly if a chain of
-    edges joins them.
+    A node's ``component`` is the least node that a chain of edges joins it with.
 
-    Every step merges each node into the least of itself and its neighbours, and drops the edges
-    that this closes. Comparing nodes by a fresh hash in each step removes a constant share of them
-    whatever the graph's shape, so even a long chain takes a logarithmic number of steps
-    (randomised contraction; Bögeholz, Brand and Todor, 2020). The first step compares plain ids,
-    which closes every star around its lowest node at once.
+    Edges point from the greater node to the lesser. Every step lets each node adopt its least
+    neighbour as its parent and moves the ends of all edges up to these parents, until only stars
+    are left (Liu and Tarjan, 2019). The edges never multiply, a star or clique takes one step, and
+    a chain a logarithmic number. Only the latest step is kept in scratch space.
     """
-    merges: list[DataFrame] = []
-    edges = _open_edges(edges)
-    while not edges.isEmpty():
-        merges.append(materialize(_least_neighbours(edges, step=len(merges))))
-        edges = _open_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
-    if not merges:
-        return edges.toDF("node", "component")
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialize(_follow(merge, "component", labels))
-    return labels
+    with Scratch() as scratch:
+        edges = scratch.store(_downward(edges.select("a", "b")))
+        while not _only_stars(edges):
+            edges = scratch.replace(edges, _moved_to_parents(edges))
+        return scratch.keep(edges).toDF("node", "component")
 
 
-def _open_edges(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.filter("a != b").select(*ends).distinct())
+def _downward(edges: DataFrame) -> DataFrame:
+    ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    return edges.filter("a != b").select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def standing(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node) if step else F.col(node)
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = edges.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
+    nodes = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("edges"))
+    return nodes.filter("end = 0 AND edges > 1").count() == 0
 
-    lesser = F.when(standing("a") <= standing("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", standing("offer")).alias("component"))
 
-
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    joined = lookup(rows, labels.toDF(column, "_label"), column)
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _moved_to_parents(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("a").agg(F.min("b"))
+    for end in "ab":
+        edges = lookup(edges, parents.toDF(end, f"{end}_parent"), end)
+    # The edge to a node's own parent stays with the node and skips to the grandparent.
+    a = F.when(F.col("b") == F.col("a_parent"), F.col("a")).otherwise(F.col("a_parent"))
+    return _downward(edges.select(a.alias("a"), F.coalesce("b_parent", "b").alias("b")))

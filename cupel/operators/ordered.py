@@ -112,6 +112,11 @@ class OrderedGroups:
             rows, keys = materialize(rows.withColumn(_WHOLE_TABLE, F.lit(0))), [_WHOLE_TABLE]
         if hot_key_filter(rows if sized_like is None else sized_like, keys) is None:
             return cls(rows, tuple(keys), tuple(order))
+        return cls.sliced(rows, keys, order)
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Group the rows and slice them without measuring, for rows that are cheap to store."""
         # Range bounds come from a sample, so the slices are written once for all later reads.
         sliced = materialize(
             rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())

@@ -6,6 +6,8 @@ They go through Hadoop, so they reach the same storage with the same credentials
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,13 +53,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when this application ends."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the file is there already."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+class TemporaryFolder:
+    """A new folder with a random name under ``parent``, removed when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/cupel-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

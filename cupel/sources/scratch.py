@@ -4,31 +4,80 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.session import briefly_set
 from cupel.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/cupel-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, _shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, survives the loss of executors, lets later reads prune columns and
-    tells the optimizer the table's true size.
+    tells the optimizer the table's true size. The files last as long as the application; for
+    those that are needed only for a while, see :class:`Scratch`.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """The intermediate tables of one calculation, which are removed when its ``with`` block ends.
+
+    Whatever the calculation returns must therefore not read them; :meth:`keep` stores it for good.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The shuffle files that led to the rows are given up at once."""
+        spark = rows.sparkSession
+        folder = files.TemporaryFolder(spark, _shared_folder(spark))
+        with briefly_set(spark, _DROP_SHUFFLE_FILES, True):
+            stored = _written(rows, folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, then release the state that it was made from."""
+        stored = self.store(rows)
+        self.release(earlier)
+        return stored
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows in a table that outlasts the block. A stored table is not written again."""
+        stored = rows if rows in self._folders else self.store(rows)
+        del self._folders[stored]
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +85,11 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="cupel-")
