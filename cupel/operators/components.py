@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch.store(_downward(edges.select("a", "b")))
         while not _only_stars(edges):
             edges = scratch.replace(edges, _moved_to_parents(edges))
-        return scratch.keep(edges).toDF("node", "component")
+        stars = scratch.keep(edges).toDF("node", "component")
+    return stars.union(stars.select("component").distinct().select("component", "component"))
 
 
 def _downward(edges: DataFrame) -> DataFrame:

@@ -6,18 +6,17 @@ import io
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from cupel.shop import TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives, with the folder's tables as views."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for name in [*(f"raw_{table}" for table in TABLES), "load_watermarks"]:
-            database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
