@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cupel.functions.money import ratio
 from cupel.operators.joins import TILE_ROWS, lookup, mark_found, tiled_join
 from cupel.operators.ordered import OrderedGroups, group_sum, running_sum
+from cupel.operators.unions import union_all
 from cupel.sources.scratch import materialize
 
 
@@ -59,7 +60,8 @@ class Baskets:
         pair with two shared baskets meets away from home at least once, and its count is short by
         at most one: the smaller of the two homes, if that holds the other product too.
         """
-        away = self._visited(self._away_from_home()).select("order_id", "visitors", "product_id")
+        visiting = self._visited(self._away_from_home(self.entries))
+        away = visiting.select("order_id", "visitors", "product_id")
         first, second = (away.withColumnRenamed("product_id", f"product_{end}") for end in "ab")
         pairs = (
             tiled_join(first, second, "order_id", "visitors", "visitors")
@@ -91,16 +93,15 @@ class Baskets:
         """Per product: ``neighbours``, the exact number of products it shares any basket with.
 
         These are the others in its home, plus those it meets elsewhere that are not in its home.
+        Products that lie in exactly the same large baskets are *twins*. What they meet in those
+        is counted once for all of them, so overlapping huge orders cost no pairs of products.
         """
-        away = self._away_from_home().select(
-            "order_id", "size", "product_id", F.col("home.order_id").alias("home_id")
-        )
-        others = self.entries.withColumnRenamed("product_id", "other")
-        met = tiled_join(self._visited(away), self._visited(others), "order_id", "visitors", "size")
-        met = met.select("product_id", "home_id", "other").distinct()
-        residents = others.select(F.col("order_id").alias("home_id"), "other")
-        elsewhere = met.join(residents, residents.columns, "anti").groupBy("product_id").count()
-        neighbours = F.col("home.size") - 1 + F.zeroifnull("count")
+        small = self.entries.filter(F.col("size") <= TILE_ROWS)
+        met = self._met_away_from_home(small).withColumn("members", F.lit(1))
+        if self.largest > TILE_ROWS:
+            met = self._with_large_baskets(met)
+        elsewhere = met.groupBy("product_id").agg(F.sum("members").alias("elsewhere"))
+        neighbours = F.col("home.size") - 1 + F.zeroifnull("elsewhere")
         counted = self.products.join(elsewhere, "product_id", "left")
         return counted.select("product_id", neighbours.alias("neighbours"))
 
@@ -120,11 +121,47 @@ class Baskets:
             pooled = pooled.unionByName(lookup(large, totals, "order_id"))
         return pooled.groupBy("product_id").agg(F.sum(F.col("total") - value).alias("partner_sum"))
 
-    def _away_from_home(self) -> DataFrame:
+    def _away_from_home(self, entries: DataFrame) -> DataFrame:
         homes = self.products.select("product_id", "home")
-        placed = lookup(self.entries.filter("size > 1"), homes, "product_id")
+        placed = lookup(entries.filter("size > 1"), homes, "product_id")
         return placed.filter(F.col("order_id") != F.col("home.order_id"))
 
+    def _met_away_from_home(self, entries: DataFrame) -> DataFrame:
+        """Each ``product_id`` and ``other`` that share one of these baskets but not its home."""
+        away = self._away_from_home(entries).select(
+            "order_id", "size", "product_id", F.col("home.order_id").alias("home_id")
+        )
+        others = entries.withColumnRenamed("product_id", "other")
+        met = tiled_join(away, others, "order_id", "size", "size")
+        residents = self.entries.selectExpr("order_id AS home_id", "product_id AS other")
+        pairs = met.select("product_id", *residents.columns).distinct()
+        return lookup(pairs, residents, residents.columns, "anti").drop("home_id")
+
+    def _with_large_baskets(self, met_in_small: DataFrame) -> DataFrame:
+        """Rows of a ``product_id`` and a number of ``members`` that it meets away from home."""
+        large = self.entries.filter(F.col("size") > TILE_ROWS)
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1))
+        signed = large.groupBy("product_id").agg(F.struct(*halves).alias("baskets"))
+        groups = signed.groupBy("baskets").agg(
+            F.min("product_id").alias("twin"), F.count("*").alias("members")
+        )
+        twins = materialize(lookup(signed, groups, "baskets").drop("baskets"))
+        firsts = twins.filter("product_id = twin").select("product_id", "members")
+        placed = materialize(large.join(firsts, "product_id", "semi"))
+
+        weighed = lookup(self._met_away_from_home(placed), firsts.toDF("other", "members"), "other")
+        totals = weighed.groupBy("product_id").sum("members").toDF("twin", "members")
+        twin_of = twins.select("product_id", "twin")
+        in_large = lookup(twin_of, totals, "twin", "inner")
+
+        ends, homes = ["twin", "other_twin"], placed.select("order_id", "product_id")
+        in_small = lookup(met_in_small, twin_of, "product_id")
+        in_small = materialize(lookup(in_small, twin_of.toDF("other", "other_twin"), "other"))
+        visits = in_small.select(ends).distinct().join(homes.toDF("order_id", "twin"), "twin")
+        shared = visits.join(homes.toDF("order_id", "other_twin"), ["order_id", "other_twin"])
+        only_small = lookup(in_small, shared.select(ends).distinct(), ends, "anti")
+        return union_all(rows.select("product_id", "members") for rows in (in_large, only_small))
+
     def _visited(self, entries: DataFrame) -> DataFrame:
         """Add ``visitors``, a bound on the basket's products that have their home elsewhere.
 
@@ -139,5 +176,5 @@ class Baskets:
 
     @cached_property
     def _visitors_of_large_baskets(self) -> DataFrame:
-        large = self._away_from_home().filter(F.col("size") > TILE_ROWS)
+        large = self._away_from_home(self.entries).filter(F.col("size") > TILE_ROWS)
         return materialize(large.groupBy("order_id").agg(F.count("*").alias("visitors")))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.money import ratio
-from cupel.operators.joins import lookup
+from cupel.operators.joins import TILE_ROWS, lookup
+from cupel.operators.skew import shuffle_tasks
 from cupel.operators.unions import union_all
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Scratch, materialize
 
 
 def frequent_sets(
@@ -37,14 +38,15 @@ def frequent_sets(
         "order_id", F.array("product_id").alias("product_ids")
     )
     levels = []
-    while True:
-        candidates = materialize(_extended(growing))
-        level = materialize(frequent(candidates, "product_ids"))
-        levels.append(level)
-        # A frequent set of n products has n frequent subsets on the level below.
-        if level.count() < len(levels) + 2:
-            break
-        growing = lookup(candidates, level.select("product_ids"), "product_ids", "semi")
+    with Scratch() as scratch:
+        candidates = scratch.store(_extended(growing))
+        while True:
+            levels.append(level := materialize(frequent(candidates, "product_ids")))
+            # A frequent set of n products has n frequent subsets on the level below.
+            if level.count() < len(levels) + 2:
+                break
+            growing = lookup(candidates, level.select("product_ids"), "product_ids", "semi")
+            candidates = scratch.replace(candidates, _extended(growing))
     return union_all(levels).select(
         "product_ids",
         F.size("product_ids").alias("set_size"),
@@ -54,13 +56,21 @@ def frequent_sets(
 
 
 def _extended(occurrences: DataFrame) -> DataFrame:
-    """Within each basket, unite frequent sets that differ only in their last product."""
+    """Within each basket, unite frequent sets that differ only in their last product.
+
+    The sets of a large family are dealt to many tasks before they are paired.
+    """
     stem = F.slice("product_ids", 1, F.size("product_ids") - 1).alias("stem")
     families = occurrences.groupBy("order_id", stem).agg(
         F.sort_array(F.collect_list(F.element_at("product_ids", -1))).alias("ends")
     )
-    firsts = families.select("*", F.posexplode("ends").alias("position", "first"))
-    later = F.slice("ends", F.col("position") + 2, F.size("ends"))
+    size = F.size("ends")
+    share = F.greatest(F.floor(TILE_ROWS**2 / size), F.lit(1)).cast("int")
+    shares = families.withColumn("skipped", F.explode(F.sequence(F.lit(0), size - 1, share)))
+    large = shares.filter(size > TILE_ROWS).repartition(shuffle_tasks(families.sparkSession))
+    own_ends = F.posexplode(F.slice("ends", F.col("skipped") + 1, share)).alias("position", "first")
+    firsts = shares.filter(size <= TILE_ROWS).union(large).select("*", own_ends)
+    later = F.slice("ends", F.col("skipped") + F.col("position") + 2, size)
     return firsts.select("order_id", "stem", "first", F.explode(later).alias("second")).select(
         "order_id", F.concat("stem", F.array("first", "second")).alias("product_ids")
     )

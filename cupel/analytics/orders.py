@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.money import ratio
 from cupel.functions.text import folded
-from cupel.functions.times import seconds_between
+from cupel.functions.times import seconds_between, time_literal
 from cupel.operators.first_rows import keep_last
 from cupel.operators.ordered import OrderedGroups, middle_values, previous
-from cupel.sources.landing import ARRIVAL_NO
+from cupel.sources.landing import ARRIVAL_NO, LANDED_AT
 
 SECONDS_PER_HOUR = 3600
 
@@ -33,15 +35,17 @@ def status_transitions(versions: DataFrame) -> DataFrame:
     )
 
 
-def daily_backlog(versions: DataFrame) -> DataFrame:
+def daily_backlog(versions: DataFrame, until: datetime) -> DataFrame:
     """Per status and day with any move: the orders that came, that went, and that are left.
 
     Each move adds one to a status and takes one from another, so no order is spread over the days
-    that it waits. The running total goes over one row per calendar day.
+    that it waits. The running total goes over one row per calendar day. Only rows that had landed
+    by ``until`` count, and a move is dated no later than its landing, whatever its stamp says.
     """
+    known = versions.dropna(subset="updated_at").filter(F.col(LANDED_AT) <= time_literal(until))
     ends = F.explode(F.create_map(F.lit(1), "to_status", F.lit(-1), "from_status"))
     days = (
-        _stays(versions)
+        _stays(known.withColumn("updated_at", F.least("updated_at", LANDED_AT)))
         .rows.select(F.to_date("updated_at").alias("status_day"), ends.alias("step", "status"))
         .dropna(subset="status")
         .groupBy("status", "status_day")

@@ -94,9 +94,9 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_transitions(Shop(spark, data_dir).raw("orders"))
 
 
-def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_backlog(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """How many orders entered, left and remained in each status, day by day."""
-    return daily_backlog(Shop(spark, data_dir).raw("orders"))
+    return daily_backlog(Shop(spark, data_dir).raw("orders"), run_at)
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import any_of
 from cupel.functions.money import MONEY_TOTAL, money_sum, money_sum_or_zero, ratio
 from cupel.functions.times import period_start, utc_day
 from cupel.operators.first_rows import keep_last
@@ -49,8 +50,10 @@ def weekly_trend(orders: DataFrame) -> DataFrame:
 def monthly_bridge(orders: DataFrame, today: date) -> DataFrame:
     """Per month up to ``today``: how the month before's revenue turned into this month's.
 
-    The five parts add up to the change. They come from customers who are new, return after a
-    pause, spend more, spend less, or order nothing this month. A customer has one row per month.
+    The six parts add up to the change. They come from customers who are new, return after a
+    pause, spend more, spend less, or order nothing this month. Today's month ``is_open``: nobody
+    has lapsed or shrunk in it yet, and what customers still lack of last month's spending is
+    ``undecided``. A customer has one row per month.
     """
     month = period_start("order_date", "month").alias("month")
     spending = orders.groupBy("customer_id", month).agg(
@@ -67,16 +70,19 @@ def monthly_bridge(orders: DataFrame, today: date) -> DataFrame:
         .withColumn("joined_in", F.min(order_month).over(Window.partitionBy("customer_id")))
     )
     spent, earlier, is_new = F.col("spent"), F.col("earlier"), order_month == F.col("joined_in")
+    is_open = order_month == F.lit(today.replace(day=1))
     parts = {
         "prior_revenue": earlier,
         "from_new": F.when(is_new, spent),
         "from_returning": F.when(earlier.isNull() & ~is_new, spent),
         "from_growing": F.when(spent > earlier, spent - earlier),
-        "from_shrinking": F.when(spent < earlier, spent - earlier),
-        "from_lapsed": F.when(spent.isNull(), -earlier),
+        "from_shrinking": F.when(~is_open & (spent < earlier), spent - earlier),
+        "from_lapsed": F.when(~is_open & spent.isNull(), -earlier),
+        "undecided": F.when(is_open & ~any_of([spent >= earlier]), F.zeroifnull(spent) - earlier),
         "revenue": spent,
     }
-    months = compared.filter(order_month <= F.lit(today)).groupBy(order_month)
+    begun = compared.filter(order_month <= F.lit(today))
+    months = begun.groupBy(order_month, is_open.alias("is_open"))
     return months.agg(*(money_sum_or_zero(part).alias(name) for name, part in parts.items()))
 
 

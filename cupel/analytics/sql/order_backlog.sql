@@ -1,7 +1,10 @@
-WITH states AS (
+WITH known AS (
+    SELECT * REPLACE (least(updated_at, landed_at) AS updated_at)
+    FROM raw_orders WHERE updated_at IS NOT NULL AND landed_at <= TIMESTAMP '2025-01-01'),
+states AS (
     SELECT order_id, updated_at, translate(trim(status, ' '),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS status
-    FROM raw_orders WHERE order_id IS NOT NULL AND status IS NOT NULL AND updated_at IS NOT NULL
+    FROM known WHERE order_id IS NOT NULL AND status IS NOT NULL
     QUALIFY arrival_no = max(arrival_no) OVER (PARTITION BY order_id, updated_at)),
 changes AS (
     FROM states

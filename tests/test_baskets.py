@@ -32,7 +32,7 @@ def as_items(baskets: list[list[int]]) -> list[tuple[int, int]]:
 @pytest.fixture
 def small_tiles(monkeypatch):
     """Makes baskets of five products take the paths of huge ones."""
-    for module in "cupel.operators.joins", "cupel.analytics.baskets":
+    for module in "cupel.operators.joins", "cupel.analytics.baskets", "cupel.analytics.bundles":
         monkeypatch.setattr(f"{module}.TILE_ROWS", 4)
 
 
@@ -52,7 +52,26 @@ def test_one_huge_order_is_never_expanded_into_its_pairs(spark, table):
     assert_same_rows(unusual, [(5, 100_000), (6, 100_000), (-1, 2)])
 
 
-def test_frequent_sets_of_every_size_are_found(table):
+def test_neighbours_in_two_overlapping_huge_orders_are_counted_exactly(spark, table):
+    first, second = (
+        spark.range(start, start + 100_000).selectExpr(f"{order}L AS order_id", "id AS product_id")
+        for order, start in enumerate([0, 40_000])
+    )
+    small = table(ITEMS, (2, 5), (2, 50_000), (2, 139_999), (2, -1))
+    counts = Baskets.of(first.union(second).union(small)).neighbour_counts()
+    usual = "if(product_id BETWEEN 40000 AND 99999, 139999, 99999)"
+    expected = [(5, 100_001), (139_999, 100_001), (50_000, 140_000), (-1, 3)]
+    assert_same_rows(counts.filter(f"neighbours != {usual}"), expected)
+
+
+def test_neighbours_equal_brute_force_among_many_large_and_small_baskets(table, small_tiles):
+    baskets = random_baskets(2)[2:30]
+    met = {p: {q for b in baskets if p in b for q in b} for basket in baskets for p in basket}
+    found = Baskets.of(table(ITEMS, *as_items(baskets))).neighbour_counts()
+    assert_same_rows(found, [(product, len(others) - 1) for product, others in met.items()])
+
+
+def test_frequent_sets_of_every_size_are_found(table, small_tiles):
     baskets = random_baskets(1)[2:] + [[1, 2, 3, 4, 5, 6]] * 3
     sets = Counter(s for b in baskets for size in range(2, 9) for s in combinations(b, size))
     found = frequent_sets(table(ITEMS, *as_items(baskets)), Fraction(1, 25), min_baskets=2)
