@@ -1,8 +1,11 @@
 """Cupel refines a shop's raw tables into checked layers, revenue marts and reports on Spark."""
 
+from cupel.plans.deletes import sync_deletes
+from cupel.plans.erasure import erase_customers
+from cupel.plans.gate import publish_if_sound
 from cupel.plans.layers import build_bronze, build_gold, build_silver
 from cupel.plans.loads import load_changes, load_missed, load_whole
-from cupel.plans.refresh import refresh
+from cupel.plans.refresh import check_layers, refresh, refresh_catalog
 from cupel.quality.checks import (
     check_duplicates,
     check_email_format,
@@ -18,10 +21,12 @@ from cupel.quality.checks import (
 from cupel.quality.settings import TableRules
 from cupel.session import build_session
 from cupel.shop import Shop
+from cupel.sources.catalog import CatalogLayer
 from cupel.sources.database import DatabaseSource
 from cupel.sources.warehouse import Warehouse
 
 __all__ = [
+    "CatalogLayer",
     "DatabaseSource",
     "Shop",
     "TableRules",
@@ -32,16 +37,21 @@ __all__ = [
     "build_silver",
     "check_duplicates",
     "check_email_format",
+    "check_layers",
     "check_no_future_dates",
     "check_null_fields",
     "check_null_ids",
     "check_positive_values",
     "check_referential_integrity",
+    "erase_customers",
     "load_changes",
     "load_missed",
     "load_whole",
+    "publish_if_sound",
     "refresh",
+    "refresh_catalog",
     "run_all_checks",
     "run_bronze_checks",
     "run_silver_checks",
+    "sync_deletes",
 ]

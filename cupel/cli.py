@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from fractions import Fraction
 from functools import cached_property
 from pathlib import Path
 
@@ -19,13 +20,17 @@ from cupel.functions.times import as_utc
 from cupel.incremental.bronze import merge_into_bronze
 from cupel.incremental.current import upsert_latest
 from cupel.incremental.history import History
+from cupel.learning.figures import held_out_figures
 from cupel.learning.rule_suggestions import as_settings, propose_rules
 from cupel.operators.unions import union_all
+from cupel.plans.deletes import sync_deletes
+from cupel.plans.erasure import PERSONAL_COLUMNS, erase_customers
+from cupel.plans.gate import DECISIONS, publish_if_sound
 from cupel.plans.layers import build_bronze, build_gold, build_silver
 from cupel.plans.loads import CHANGE_TIME, Source, load_changes, load_missed, load_whole
 from cupel.plans.marts import MARTS, Mart
 from cupel.plans.order_lines import rebuild_order_lines, rebuild_order_month
-from cupel.plans.refresh import inventory, refresh
+from cupel.plans.refresh import inventory, log_checks, refresh, refresh_catalog
 from cupel.quality.settings import TableRules, load_rules
 from cupel.quality.verdicts import TAG_SCHEMA
 from cupel.session import build_session
@@ -33,7 +38,8 @@ from cupel.shop import RULES, SCHEMAS
 from cupel.sources.compaction import DEFAULT_FILE_BYTES, compact
 from cupel.sources.database import DatabaseSource
 from cupel.sources.landing import ARRIVAL_NO, LANDED_AT
-from cupel.sources.warehouse import Warehouse
+from cupel.sources.tables import run_name
+from cupel.sources.warehouse import ChangedSettingsError, Warehouse
 from cupel.streaming.layers import feed_bronze, feed_silver
 from cupel.streaming.marts import LiveDailyRevenue, LiveOrderStatus, LiveProductSales
 from cupel.streaming.matching import ItemMatcher
@@ -70,19 +76,43 @@ class Commands:
         return watermarks.read()
 
     def bronze(self) -> DataFrame:
-        """Rebuild bronze from the landing zone."""
+        """Rebuild bronze from the landing zone, and log the counts of its checks."""
         warehouse = self._warehouse
-        return build_bronze(warehouse.landing, warehouse.bronze, self._rules, self._run_at)
+        run = build_bronze(warehouse.landing, warehouse.bronze, self._rules, self._run_at)
+        return log_checks(warehouse, [run])
 
     def silver(self) -> DataFrame:
-        """Rebuild silver from bronze."""
+        """Rebuild silver from bronze, and log the counts of its checks."""
         warehouse = self._warehouse
-        return build_silver(warehouse.bronze, warehouse.silver, self._rules, self._run_at)
+        run = build_silver(warehouse.bronze, warehouse.silver, self._rules, self._run_at)
+        return log_checks(warehouse, [run])
 
     def gold(self) -> DataFrame:
         """Rebuild the marts from silver."""
         return build_gold(self._warehouse.silver, self._warehouse.gold, self._run_at, self._marts)
 
+    def publish(self) -> DataFrame:
+        """Rebuild bronze and silver, and the marts only if few enough rows were rejected."""
+        warehouse, settings = self._warehouse, (self._run_at, self._rules, self._marts)
+        publish_if_sound(warehouse.landing, warehouse, self.options.reject_limit, *settings)
+        return warehouse.runs.table(DECISIONS).read_batch(run_name(self._run_at))
+
+    def sync_deletes(self) -> DataFrame:
+        """Take records that the source has deleted out of bronze, silver and gold."""
+        return sync_deletes(self._source, self._warehouse, self._run_at, self._rules, self._marts)
+
+    def erase(self) -> None:
+        """Erase customers' personal data, and print the old files that you must then delete."""
+        ids = self._spark.read.parquet(self.options.ids)
+        for path in erase_customers(self._warehouse, ids, self._run_at, self.options.columns):
+            print(path)
+
+    def catalog(self) -> DataFrame:
+        """Rebuild bronze, silver and gold from the landing zone as ordinary catalog tables."""
+        tables = self.options.namespaces, self.options.format
+        settings = self._run_at, self._rules, self._marts
+        return refresh_catalog(self._warehouse.landing, *tables, *settings)
+
     def order_lines(self) -> None:
         """Rebuild the wide table of order lines, or one month of it."""
         job = self._warehouse.silver.read, self._warehouse.gold, self._run_at
@@ -174,7 +204,10 @@ class Commands:
         clock = {"run_at": as_utc(options.run_at)} if options.run_at else {}
         if not clock.keys() <= inspect.signature(query).parameters.keys():
             raise UsageError(f"{options.name} takes no run time")
-        return query(self._spark, options.data, **clock)
+        result = query(self._spark, options.data, **clock)
+        if figures := held_out_figures(result):
+            print(json.dumps(figures))
+        return result
 
     @cached_property
     def _spark(self) -> SparkSession:
@@ -244,6 +277,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--mode", choices=["changes", "whole", "missed"], default="changes")
     for run in (Commands.bronze, Commands.silver, Commands.gold):
         command(run, stored)
+    option = command(Commands.publish, stored)
+    option("--reject-limit", type=Fraction, required=True, help="a share, such as 0.05")
+    command(Commands.sync_deletes, stored, sourced)
+    option = command(Commands.erase, stored)
+    option("ids", help="Parquet files with a column customer_id")
+    option("--columns", nargs="+", default=PERSONAL_COLUMNS)
+    option = command(Commands.catalog, stored)
+    option("--namespaces", nargs=3, required=True, metavar=("BRONZE", "SILVER", "GOLD"))
+    option("--format", default="parquet", help="the tables' format, such as orc")
     option = command(Commands.order_lines, stored)
     option("--month", type=lambda text: datetime.strptime(text, "%Y-%m"), metavar="YYYY-MM")
 
@@ -281,7 +323,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cupel").setLevel(logging.INFO)
     try:
         report = options.run(Commands(options))
-    except UsageError as error:
+    except (UsageError, ChangedSettingsError) as error:
         parser.error(str(error))
     if report is None:
         return

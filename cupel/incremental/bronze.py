@@ -3,59 +3,84 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
-from cupel.functions.columns import is_missing
-from cupel.operators.first_rows import keep_first
+from cupel.functions.columns import is_missing, named
+from cupel.functions.times import as_utc
+from cupel.operators.first_rows import keep_first, mark_first
 from cupel.operators.joins import having_keys, lookup
 from cupel.operators.unions import union_all
-from cupel.quality.rules import BRONZE, key_values, marked_key_rules
+from cupel.quality.rules import key_values, marked_key_rules
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import tag_rejects
-from cupel.sources.landing import ARRIVAL_NO
+from cupel.quality.verdicts import Checked
+from cupel.session import cached, run_together
+from cupel.sources.landing import ARRIVAL_NO, Landed
 from cupel.sources.tables import Table
 from cupel.sources.warehouse import Layer
 
 OUTCOMES = ("null_ids", "already_stored", "repeated", "inserted")
 
-_IS_NEW = "_is_new"
+_IS_NEW, _IS_FIRST, _TIE_BREAK = "_is_new", "_is_first", "_tie_break"
 
 
-def insert_new(target: Table, rules: TableRules, name: str, delivery: DataFrame) -> DataFrame:
+def insert_new(target: Table, rules: TableRules, name: str, delivery: Landed) -> DataFrame:
     """Append the first row of every key that the table does not have yet, and return those rows.
 
     Of the stored table only the key columns are read, and only keys that were delivered again
     go on to the shuffle, where they outrank the delivered rows.
     """
-    if not rules.keys:
-        raise ValueError("merging needs an id column or key columns")
+    rows = delivery.rows
     if rules.id_column:
-        delivery = delivery.filter(~is_missing(delivery, rules.id_column))
-    rivals = [delivery.withColumn(_IS_NEW, F.lit(True))]
-    if target.exists(before=name):
-        known = having_keys(_keys(target.read(before=name), rules), _keys(delivery, rules))
-        rivals.append(known.withColumn(_IS_NEW, F.lit(False)))
-    firsts = keep_first(union_all(rivals), key_values(delivery, rules), [_IS_NEW, ARRIVAL_NO])
-    target.append(name, firsts.filter(_IS_NEW).drop(_IS_NEW))
+        rows = rows.filter(~is_missing(rows, rules.id_column))
+    known = _known_keys(target, rules, name, rows).withColumn(_IS_NEW, F.lit(False))
+    rivals = union_all([rows.withColumn(_IS_NEW, F.lit(True)), known])
+    firsts = keep_first(rivals, key_values(rows, rules), [_IS_NEW, *delivery.arrival])
+    target.append(name, firsts.filter(_IS_NEW).drop(_IS_NEW, *delivery.added_columns))
     return target.read_batch(name)
 
 
 def merge_into_bronze(
-    bronze: Layer, table: str, rules: TableRules, name: str, delivery: DataFrame, run_at: datetime
+    bronze: Layer,
+    table: str,
+    rules: TableRules,
+    name: str,
+    delivery: DataFrame | Landed,
+    run_at: datetime,
 ) -> DataFrame:
     """Add the delivery's new keys to a bronze table, quarantine the rest, return what was added.
 
-    The rejects are found by their arrival number, which is unique, so the copies of a hot key
-    never meet in one task.
+    A plain table of rows arrives in the order of its ``arrival_no``. Every row is either added or
+    quarantined, also if it was delivered twice under one number. The stored keys that come again
+    join the contest for first place and win it, so the delivery is shuffled once.
     """
-    added = insert_new(bronze.table(table), rules, name, delivery)
-    refused = delivery.join(added, ARRIVAL_NO, "anti")
-    checks = marked_key_rules(refused, rules, is_first=F.lit(False))
-    reason = F.coalesce(*(F.when(rule.broken, rule.reason) for rule in checks))
-    bronze.quarantine.append(f"{name}.{table}", tag_rejects(refused, table, reason, BRONZE, run_at))
-    return added
+    landed = delivery if isinstance(delivery, Landed) else Landed(delivery, (ARRIVAL_NO,))
+    target, rows = bronze.table(table), landed.rows
+    # Rows that share their place in the arrival order are ranked by content, as a retry must be.
+    marks = {_IS_NEW: F.lit(True), _TIE_BREAK: F.xxhash64(*map(_hashable, rows.schema))}
+    known = _known_keys(target, rules, name, rows).withColumn(_IS_NEW, F.lit(False))
+    has_id = ~is_missing(rows, rules.id_column) if rules.id_column else F.lit(True)
+    ranked = mark_first(
+        union_all([rows.withColumns(marks), known]),
+        key_values(rows, rules),
+        [_IS_NEW, *landed.arrival, _TIE_BREAK],
+        _IS_FIRST,
+        among=has_id | ~F.col(_IS_NEW),
+        sized_like=rows.filter(has_id),
+    )
+    checks = marked_key_rules(rows, rules, F.col(_IS_FIRST))
+    columns = rows.drop(*landed.added_columns).columns
+    checked = Checked.judge(ranked.filter(_IS_NEW), checks, columns, table, as_utc(run_at))
+    with cached(checked.marked):
+        writes = [
+            partial(target.append, name, checked.good),
+            partial(bronze.quarantine.append, f"{name}.{table}", checked.rejected),
+        ]
+        run_together(bronze.spark, writes)
+    return target.read_batch(name)
 
 
 def merge_outcomes(bronze: Layer, table: str, id_column: str) -> DataFrame:
@@ -78,5 +103,20 @@ def merge_outcomes(bronze: Layer, table: str, id_column: str) -> DataFrame:
     return kept.withColumn("outcome", F.lit(inserted)).unionByName(refused)
 
 
-def _keys(rows: DataFrame, rules: TableRules) -> DataFrame:
-    return rows.select(key_values(rows, rules)).toDF(*rules.keys)
+def _known_keys(target: Table, rules: TableRules, name: str, delivery: DataFrame) -> DataFrame:
+    """The delivered keys that the table held before the run ``name``."""
+    if not rules.keys:
+        raise ValueError("merging needs an id column or key columns")
+
+    def keys(rows: DataFrame) -> DataFrame:
+        return rows.select(key_values(rows, rules)).toDF(*rules.keys)
+
+    if not target.exists(before=name):
+        return keys(delivery).limit(0)
+    return having_keys(keys(target.read(before=name)), keys(delivery))
+
+
+def _hashable(field: StructField) -> Column:
+    """Spark hashes no maps, so nested values count by their text."""
+    value = named(field.name)
+    return value if isinstance(field.dataType, AtomicType) else value.cast("string")

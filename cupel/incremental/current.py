@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cupel.incremental.totals import DailyRevenue
 from cupel.quality.checks import check_null_ids, run_silver_checks
+from cupel.quality.rules import parents_of_delivery
 from cupel.quality.verdicts import FAILED_CHECK, REASON
 from cupel.session import run_together
 from cupel.shop import RULES, VERSION
@@ -59,7 +60,7 @@ def correct_daily_revenue(
     """
 
     def judged(orders: DataFrame) -> DataFrame:
-        parents = {"customers": customers}
+        parents = parents_of_delivery(orders, RULES["orders"], lambda _: customers)
         checked = run_silver_checks(orders, "orders", RULES["orders"], parents, run_at=run_at)
         return checked.verdicts.drop(REASON)
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import nan_as_null
 from cupel.functions.money import ratio
 from cupel.functions.times import utc_day
 from cupel.sources.keyed import SIGN, KeyedTable, signed
@@ -44,6 +45,8 @@ class RunningTotals:
         if self.table.exists(before=name):
             delivered = None if self.few_keys else rows.select(*keys)
             stored = self.table.signed_rows(before=name, only=delivered)
+            # A total that an earlier delivery widened to fractions stays that way.
+            kinds |= {total: "double" for total in kinds if (total, "double") in stored.dtypes}
             terms = terms.unionByName(stored.withColumn(_IS_STORED, F.lit(True)), True)
         groups = terms.groupBy(*keys).agg(
             self._totals(F.col(_IS_STORED), kinds).alias("_old"),
@@ -57,7 +60,7 @@ class RunningTotals:
         """Every signed row as the totals of a group of one."""
         terms = [F.lit(1).alias(self.count), F.lit(False).alias(_IS_STORED)]
         for total, column in self.sums.items():
-            value = F.col(column)
+            value = nan_as_null(rows, column)
             terms += [value.alias(total), value.isNotNull().cast("int").alias(f"{total}_values")]
         return rows.select(*self.table.keys, *terms, SIGN)
 

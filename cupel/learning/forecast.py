@@ -9,38 +9,52 @@ from pyspark.sql import functions as F
 
 from cupel.functions.money import MONEY_TOTAL, ratio
 
+HALF_LIFE_DAYS = 28
 
-def forecast_with_backtest(daily: DataFrame, first_day: date, days: int) -> DataFrame:
+# Spark weighs percentiles by whole numbers. This is the newest day's; no day has less than 1.
+_FULL_WEIGHT = 2**40
+
+
+def forecast_with_backtest(
+    daily: DataFrame, first_day: date, days: int, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """A ``forecast`` of ``days`` from ``first_day``, after a ``backtest`` of the days just before.
 
     ``daily`` is the daily revenue mart. Each phase learns only from days before its own start.
     """
     start = first_day - timedelta(days)
-    actual = _calendar(daily, start, days).select("order_day", F.col("revenue").alias("actual"))
-    backtest = forecast(daily, start, days).join(actual, "order_day")
+    actual = _calendar(daily, start, range(days)).selectExpr("order_day", "revenue AS actual")
+    backtest = forecast(daily, start, days, half_life_days).join(actual, "order_day")
     phases = backtest.withColumn("phase", F.lit("backtest")).unionByName(
-        forecast(daily, first_day, days).withColumn("phase", F.lit("forecast")),
+        forecast(daily, first_day, days, half_life_days).withColumn("phase", F.lit("forecast")),
         allowMissingColumns=True,
     )
     return phases.select("order_day", "phase", "actual", "predicted", "baseline")
 
 
-def forecast(daily: DataFrame, first_day: date, days: int, history_weeks: int = 12) -> DataFrame:
+def forecast(
+    daily: DataFrame, first_day: date, days: int, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Per day: the ``predicted`` revenue, and a ``baseline`` that repeats the last known week.
 
     The prediction is the weekday's usual number of orders times the usual order value. Both are
-    medians over the recent weeks, so a sale or an amount with a slipped decimal point does not
-    carry into the future, and stray old dates play no part.
+    medians over all earlier days, in which a day's weight halves every ``half_life_days``. So a
+    sale or an amount with a slipped decimal point does not carry into the future, and stray old
+    dates count for next to nothing.
     """
-    history = _calendar(daily, first_day - timedelta(weeks=history_weeks), 7 * history_weeks)
-    order_value = history.agg(F.median(ratio("revenue", "orders"))).scalar()
+    (oldest,) = daily.agg(F.max(F.datediff(F.lit(first_day), "order_day"))).first()
+    span = max(oldest or 0, 7)
+    history = _calendar(daily, first_day, range(-span, 0))
+    age = F.datediff(F.lit(first_day), "order_day") - 1
+    weight = F.floor(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)) + 1
+    order_value = history.agg(F.percentile(ratio("revenue", "orders"), 0.5, weight)).scalar()
     weekday = F.dayofweek("order_day").alias("weekday")
     profile = history.groupBy(weekday).agg(
-        F.median("orders").alias("orders"),
+        F.percentile("orders", 0.5, weight).alias("orders"),
         F.max_by("revenue", "order_day").cast("double").alias("baseline"),
     )
     predicted = F.greatest(F.col("orders") * order_value, F.lit(0.0)).alias("predicted")
-    ahead = _days(daily, first_day, days).select("order_day", weekday)
+    ahead = _days(daily, first_day, range(days)).select("order_day", weekday)
     return ahead.join(profile, "weekday").select("order_day", predicted, "baseline")
 
 
@@ -53,13 +67,13 @@ def backtest_errors(phases: DataFrame) -> dict[str, float]:
     return errors.first().asDict()
 
 
-def _days(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    numbers = daily.sparkSession.range(days, numPartitions=1)
+def _days(daily: DataFrame, first_day: date, days: range) -> DataFrame:
+    numbers = daily.sparkSession.range(days.start, days.stop, numPartitions=1)
     return numbers.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_day"))
 
 
-def _calendar(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Orders and revenue of consecutive days, with zeros for days that the mart lacks."""
+def _calendar(daily: DataFrame, first_day: date, days: range) -> DataFrame:
+    """Orders and revenue of days counted from ``first_day``; zero if the mart lacks the day."""
     return _days(daily, first_day, days).join(daily, "order_day", "left").select(
         "order_day",
         F.zeroifnull("total_orders").alias("orders"),

@@ -13,8 +13,6 @@ from cupel.functions.times import SECONDS_PER_DAY, seconds_between
 
 # A load is flagged if one of its metrics is this many standard deviations from the usual value.
 ALERT_SCORE = 5.0
-# With fewer loads there is no "usual", and with fewer rows one stray value would raise an alert.
-MIN_LOADS, MIN_ROWS = 8, 30
 
 _VOLUME = "log_rows_per_day"
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -34,6 +32,8 @@ def load_metrics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg(signal).alias("observed"),
             F.var_pop(signal).alias("variance"),
             F.count(signal).alias("values"),
+            F.min(signal).alias("least"),
+            F.max(signal).alias("greatest"),
         )
         for name, signal in {_VOLUME: F.lit(0.0), **signals}.items()
     ]
@@ -48,7 +48,9 @@ def score_loads(metrics: DataFrame) -> DataFrame:
 
     ``metrics`` is :func:`load_metrics` with a ``source_table``. The usual value and spread are the
     median and median deviation over the table's loads, which the anomalies themselves do not
-    distort. A small load is also allowed its sampling error. The windows hold one row per load.
+    distort. Every load is scored, but the spread widens for a small one: by its sampling error,
+    and by as much as one stray value could move it. It also widens while the table has few loads.
+    The windows hold one row per load.
     """
     alike = Window.partitionBy("source_table", "metric")
     days = seconds_between(F.lag("landed_at").over(alike.orderBy("landed_at")), "landed_at")
@@ -64,10 +66,10 @@ def score_loads(metrics: DataFrame) -> DataFrame:
     sampling = F.when(is_volume, 1 / usual("landed_rows")).otherwise(
         F.try_divide(F.greatest("variance", usual("variance")), "values")
     )
-    spread = F.sqrt(F.pow(_DEVIATION_TO_SIGMA * usual(deviation), 2) + sampling + 1e-6)
-    enough_rows = is_volume | (F.col("values") >= MIN_ROWS)
-    judged = enough_rows & (F.count(observed).over(alike) >= MIN_LOADS)
-    scored = compared.withColumn("anomaly_score", F.when(judged, deviation / spread))
+    stray = F.try_divide(F.max("greatest").over(alike) - F.min("least").over(alike), "values")
+    variance = F.pow(_DEVIATION_TO_SIGMA * usual(deviation), 2) + sampling + stray * stray + 1e-6
+    inexperience = 1 + F.try_divide(F.lit(2), F.count(observed).over(alike))
+    scored = compared.withColumn("anomaly_score", deviation / (F.sqrt(variance) * inexperience))
     finding = F.struct("anomaly_score", "metric", "observed", "expected")
     worst = scored.groupBy("source_table", "landed_at", "landed_rows").agg(
         F.max(F.when(F.col("anomaly_score").isNotNull(), finding)).alias("worst")

@@ -1,9 +1,10 @@
-"""Named queries that learn from the shop's rows. Each logs how its model did on held-out data."""
+"""Named queries that learn from the shop's rows.
+
+A result carries its model's quality on held-out data; see :mod:`cupel.learning.figures`.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from cupel.analytics.customers import buying_measures
 from cupel.functions.times import seconds_between, time_literal
 from cupel.learning.categories import suggest_categories, suggestion_accuracy
-from cupel.learning.forecast import backtest_errors, forecast_with_backtest
+from cupel.learning.figures import with_figures
+from cupel.learning.forecast import HALF_LIFE_DAYS, backtest_errors, forecast_with_backtest
 from cupel.learning.load_anomalies import load_metrics, score_loads
 from cupel.learning.propensity import cancellation_risk, ranking_quality, repeat_purchase
-from cupel.learning.recommendations import Recommender, hit_rate
+from cupel.learning.recommendations import LEARNING_PASSES, TASTES, Recommender, hit_rate
 from cupel.learning.rule_suggestions import propose_rules
 from cupel.learning.segments import segment
 from cupel.plans.marts import daily_revenue
@@ -24,8 +26,6 @@ from cupel.session import run_together
 from cupel.shop import MID_YEAR, PERIOD_END, TABLES, Shop, per_table, source_columns
 from cupel.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The start of the reporting period's last quarter, which the customer models hold out.
 LAST_QUARTER = datetime(2024, 10, 1)
 
@@ -39,30 +39,39 @@ def customer_segments(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LAST_QUARTER, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = LAST_QUARTER,
+    count: int = 10,
+    tastes: int = TASTES,
+    passes: int = LEARNING_PASSES,
 ) -> DataFrame:
     """The best new products to offer each customer, learned from purchases before the cutoff."""
     earlier = (F.col("order_date") < time_literal(cutoff)).alias("earlier")
     purchases = Shop(spark, data_dir).purchases().select("customer_id", "product_id", earlier)
     purchases = materialize(purchases)
-    model, later = Recommender(purchases.filter("earlier")), purchases.filter("NOT earlier")
+    model = Recommender(purchases.filter("earlier"), tastes, passes)
+    later = purchases.filter("NOT earlier")
     steps = [
         partial(materialize, model.offers(count)),
         partial(hit_rate, model.popular_offers(count), later),
     ]
     offers, baseline = run_together(spark, steps)
-    _report("offers", {"hit_rate": hit_rate(offers, later), "baseline_hit_rate": baseline})
-    return offers
+    figures = {"hit_rate": hit_rate(offers, later), "baseline_hit_rate": baseline}
+    return with_figures(offers, "score", figures)
 
 
 def daily_revenue_forecast(
-    spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END, days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = PERIOD_END,
+    days: int = 28,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Daily revenue for the weeks ahead, after a backtest on the last known ones."""
     daily = materialize(daily_revenue(Shop(spark, data_dir, run_at).dated_orders()))
-    phases = materialize(forecast_with_backtest(daily, run_at.date(), days))
-    _report("revenue forecast", backtest_errors(phases))
-    return phases.drop("baseline")
+    phases = materialize(forecast_with_backtest(daily, run_at.date(), days, half_life_days))
+    return with_figures(phases.drop("baseline"), "predicted", backtest_errors(phases))
 
 
 def repeat_purchase_scores(
@@ -72,8 +81,8 @@ def repeat_purchase_scores(
     orders = materialize(Shop(spark, data_dir).dated_orders().select("customer_id", "order_date"))
     scores = materialize(repeat_purchase(orders, cutoff))
     recency = seconds_between(time_literal(cutoff), "last_order_date")
-    _report("repeat purchase", ranking_quality(scores, "ordered_again", baseline=recency))
-    return scores
+    figures = ranking_quality(scores, "ordered_again", baseline=recency)
+    return with_figures(scores, "probability", figures)
 
 
 def order_cancellation_risk(
@@ -84,8 +93,8 @@ def order_cancellation_risk(
     risks = materialize(
         cancellation_risk(shop.dated_orders(), shop.raw("orders"), shop.bronze("customers"), cutoff)
     )
-    _report("cancellation", ranking_quality(risks, "cancelled", baseline=F.col("total_amount")))
-    return risks
+    figures = ranking_quality(risks, "cancelled", baseline=F.col("total_amount"))
+    return with_figures(risks, "probability", figures)
 
 
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +102,7 @@ def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFram
     shop = Shop(spark, data_dir)
     products, categories = shop.silver("products"), shop.silver("categories")
     suggestions = materialize(suggest_categories(products, categories))
-    _report("categories", suggestion_accuracy(suggestions))
-    return suggestions
+    return with_figures(suggestions, "confidence", suggestion_accuracy(suggestions))
 
 
 def quality_rule_suggestions(
@@ -111,7 +119,3 @@ def load_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     metrics = per_table(spark, lambda table: load_metrics(shop.raw(table), source_columns(table)))
     return score_loads(metrics)
-
-
-def _report(model: str, figures: Mapping[str, float | None]) -> None:
-    log.info("held-out quality of the %s model: %s", model, dict(figures))

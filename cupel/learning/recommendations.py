@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cupel.operators.first_rows import top_rows
 from cupel.operators.joins import lookup, mark_found
 from cupel.operators.ordered import OrderedGroups, group_sum, running_sum
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Scratch, materialize
 
 TASTES = 64
 LEARNING_PASSES = 3
@@ -27,20 +27,28 @@ _PLACES_PER_PAGE = 16
 
 
 class Recommender:
-    """Learns from ``purchases``, which are rows of ``customer_id`` and ``product_id``."""
+    """Learns from ``purchases``, which are rows of ``customer_id`` and ``product_id``.
 
-    def __init__(self, purchases: DataFrame):
+    Each of the ``passes`` joins a purchase with its buyer's tastes, of which there are at most
+    ``tastes``.
+    """
+
+    def __init__(self, purchases: DataFrame, tastes: int = TASTES, passes: int = LEARNING_PASSES):
         self._bought = materialize(purchases.select("customer_id", "product_id").distinct())
         self._pairs = max(self._bought.count(), 1)
         buyers = materialize(self._bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-        self._products = _seed_tastes(buyers)
-        for _ in range(LEARNING_PASSES):
-            self._products = materialize(self._reassigned_tastes())
+        with Scratch() as scratch:
+            self._products = scratch.store(_seed_tastes(buyers, tastes))
+            for _ in range(passes):
+                labelled = scratch.store(self._labelled())
+                self._products = scratch.replace(self._products, self._reassigned_tastes(labelled))
+                scratch.release(labelled)
+            scratch.keep(self._products)
         self._charts = materialize(_charts(self._products))
 
     def offers(self, count: int) -> DataFrame:
         """Each customer's ``count`` likeliest new products, with ``offer_rank`` and ``score``."""
-        in_tastes = self._owned_per_taste().dropna(subset="taste")
+        in_tastes = _owned_per_taste(self._labelled()).dropna(subset="taste")
         return self._best(in_tastes.unionByName(self._owned_overall()), count)
 
     def popular_offers(self, count: int) -> DataFrame:
@@ -50,22 +58,19 @@ class Recommender:
     def _labelled(self) -> DataFrame:
         return lookup(self._bought, self._products.select("product_id", "taste"), "product_id")
 
-    def _owned_per_taste(self) -> DataFrame:
-        return self._labelled().groupBy("customer_id", "taste").agg(F.count("*").alias("owned"))
-
     def _owned_overall(self) -> DataFrame:
         owned = self._bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
         return owned.withColumn("taste", F.lit(_OVERALL))
 
-    def _reassigned_tastes(self) -> DataFrame:
+    def _reassigned_tastes(self, labelled: DataFrame) -> DataFrame:
         """Give each product the taste that most exceeds chance in its buyers' other purchases.
 
         Every buyer has one vote, split over the tastes of what else they bought, so an account
         that buys everything says little. A customer has at most one row per taste.
         """
         others = F.sum("owned").over(Window.partitionBy("customer_id")) - 1
-        ballots = self._owned_per_taste().withColumn("others", others).dropna(subset="taste")
-        purchases = self._labelled().withColumnRenamed("taste", "own_taste")
+        ballots = _owned_per_taste(labelled).withColumn("others", others).dropna(subset="taste")
+        purchases = labelled.withColumnRenamed("taste", "own_taste")
         besides = F.col("owned") - F.col("taste").eqNullSafe(F.col("own_taste")).cast("long")
         votes = (
             lookup(purchases, ballots, "customer_id", "inner")
@@ -116,9 +121,13 @@ def hit_rate(offers: DataFrame, later_purchases: DataFrame) -> float | None:
     return hits.agg(F.avg("hit")).first()[0]
 
 
-def _seed_tastes(products: DataFrame) -> DataFrame:
+def _owned_per_taste(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("customer_id", "taste").agg(F.count("*").alias("owned"))
+
+
+def _seed_tastes(products: DataFrame, tastes: int) -> DataFrame:
     """Start one taste from each of the best sellers; the other products have none yet."""
-    best = products.orderBy(F.desc("buyers"), "product_id").take(TASTES)
+    best = products.orderBy(F.desc("buyers"), "product_id").take(tastes)
     seeds = F.lit([row.product_id for row in best]).cast("array<bigint>")
     taste = F.nullif(F.array_position(seeds, F.col("product_id")).cast("int"), F.lit(0))
     return products.withColumn("taste", taste)

@@ -41,11 +41,13 @@ def mark_first(
     *,
     prefer: Columns = (),
     among: Column | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """All rows, with ``flag`` true on the first row of every key.
 
     ``arrival`` names columns that tell the rows of a key apart; ``prefer`` is an order that
-    goes before them. Only rows that satisfy ``among`` can be first.
+    goes before them. Only rows that satisfy ``among`` can be first. ``sized_like`` is a cheaper
+    table with the same hot keys.
 
     The table is shuffled once. Rows that cannot be first are dealt evenly over the tasks instead
     of following their key. The first row of a hot key is looked up beforehand, from the key
@@ -54,7 +56,8 @@ def mark_first(
     """
     among = F.lit(True) if among is None else among
     order, row_hash = [*prefer, *arrival], F.xxhash64(*map(as_column, [*keys, *arrival]))
-    if (is_hot := hot_key_filter(rows.filter(among), keys)) is not None:
+    measured = rows.filter(among) if sized_like is None else sized_like
+    if (is_hot := hot_key_filter(measured, keys)) is not None:
         winners = keep_first(rows.filter(among & is_hot), keys, order).select(row_hash).collect()
         among &= ~is_hot | row_hash.isin([winner[0] for winner in winners])
     rank = F.row_number().over(_window([*keys, F.when(~among, row_hash)], order))

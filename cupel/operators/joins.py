@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +16,10 @@ from cupel.functions.columns import named, quoted
 
 # A tile joins at most about a million pairs.
 TILE_ROWS = 1_000
-# Some tens of megabytes as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
+# Each is some tens of megabytes as a hash table. The filter lets through 6% of the unwanted rows
+# for 20 million keys, and most of them beyond 100 million.
+MAX_BROADCAST_IDS, FILTER_WORDS = 1_000_000, 1 << 21
+MAX_ID_RANGES = 8
 
 
 def lookup(
@@ -57,17 +63,20 @@ def mark_found(
 def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table whose key occurs in a delivery's ``keys``. Null equals null.
 
-    Ids mostly rise with time, so a delivery names a narrow range of them. That range is pushed
-    into the scan, where Parquet's statistics then skip the files of older history. The ids are
-    counted on the way and broadcast if they are few, which spares the table a shuffle.
+    The ranges that integer ids fall into are pushed into the scan, where Parquet's statistics skip
+    the files and pages between them. The ids are counted on the way and broadcast if they are
+    few. Otherwise a bit filter of bounded size thins the table out. Either way, what is shuffled
+    follows the size of the delivery and not that of the table.
     """
-    if len(keys.columns) > 1 or not isinstance(keys.schema[0].dataType, IntegralType):
-        return lookup(stored, keys.distinct(), keys.columns, "semi", match_nulls=True)
-    key = named(keys.columns[0])
-    low, high, ids, rows = keys.agg(F.min(key), F.max(key), F.count(key), F.count("*")).first()
-    in_range = stored.filter(key.between(low, high) | key.isNull())
-    wanted = F.broadcast(keys) if rows <= MAX_BROADCAST_IDS else keys.distinct()
-    return lookup(in_range, wanted, keys.columns, "semi", match_nulls=ids < rows)
+    if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+        key = named(keys.columns[0])
+        ranges, rows, has_null = _id_ranges(keys)
+        near = (key.between(low, high) for low, high in ranges)
+        stored = stored.filter(reduce(operator.or_, near, key.isNull() & F.lit(has_null)))
+        if rows <= MAX_BROADCAST_IDS:
+            return lookup(stored, F.broadcast(keys), keys.columns, "semi", match_nulls=has_null)
+    # Spark would move a semi join below the filter's join, and so shuffle the table first.
+    return lookup(_thinned(stored, keys), keys.distinct(), keys.columns, "inner", match_nulls=True)
 
 
 def tiled_join(
@@ -95,5 +104,36 @@ def tiled_join(
     return joined.drop("_tile_row", "_tile_column")
 
 
+def _id_ranges(ids: DataFrame) -> tuple[list[tuple[int, int]], int, bool]:
+    """At most ``MAX_ID_RANGES`` ranges that hold all ids, their number, and whether one is null.
+
+    Ids are grouped by their nine leading bits, so fewer than 30,000 rows are ever fetched.
+    """
+    value = quoted(ids.columns[0])
+    shift = f"greatest(int(log2(abs(double({value})))) - 8, 0)"
+    groups = ids.groupBy(F.expr(shift), F.expr(f"shiftright({value}, {shift})"))
+    found = [row[2:] for row in groups.agg(F.min(value), F.max(value), F.count("*")).collect()]
+    blocks = sorted(block for block in found if block[0] is not None)
+    gaps = [(before[1], after[0]) for before, after in pairwise(blocks)]
+    widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [blocks[0][0], *chain(*sorted(widest)), blocks[-1][1]] if blocks else []
+    return list(zip(ends[::2], ends[1::2])), sum(n for *_, n in found), len(blocks) < len(found)
+
+
+def _thinned(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that pass a Bloom filter of the keys, with three bits of one word per key."""
+    # Equal values hash alike only if they have the same type.
+    common = stored.select(*map(named, keys.columns)).union(keys).schema
+    hashed = F.xxhash64(*(named(field.name).cast(field.dataType) for field in common))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    tested = stored.select("*", word).join(words, "_word")
+    return tested.filter(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def _of_itself(function: str, column: str) -> str:
     return f"{function}({quoted(column)}, {quoted(column)})"

@@ -12,6 +12,7 @@ from cupel.operators.joins import mark_found
 from cupel.plans.layers import store_checked
 from cupel.quality.rules import Rule
 from cupel.quality.verdicts import Checked
+from cupel.sources.tables import run_name
 from cupel.sources.warehouse import Layer
 
 # Each table's parents with the key that they share, in the order in which they are tested.
@@ -43,4 +44,5 @@ def build_strict_silver(
             rows = mark_found(rows, checked[parent].good.select(key), f"_in_{parent}")
             rules.append(Rule.of("parent", ~F.col(f"_in_{parent}"), key, parent))
         checked[table] = Checked.judge(rows, rules, silver[table].columns, table, run_at)
-    store_checked(strict, list(checked.values()), strict.quarantine.replace, run_at)
+    verdicts = list(checked.values())
+    store_checked(strict, verdicts, strict.quarantine.replace, run_name(run_at), silver.values())

@@ -1,112 +1,185 @@
-"""Building the bronze, silver and gold layers.
+"""Building the bronze, silver and gold layers, as folders or as ordinary catalog tables.
 
 The run time names a run. Calling a job again with the same time finishes whatever that run left
-undone and repeats nothing; a new time is a new run, which rebuilds the tables.
+undone and repeats nothing; a new time is a new run, which rebuilds the tables. Resuming a run
+under other rules is an error, since the tables that it has finished would not follow them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cupel.functions.times import time_literal
+from cupel.operators.unions import empty_table, union_all
 from cupel.plans.marts import MARTS, Mart
 from cupel.quality.checks import run_bronze_checks, run_silver_checks
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import Checked, all_rejects
-from cupel.session import cached, run_together
+from cupel.quality.verdicts import METRICS_SCHEMA, Checked, all_rejects
+from cupel.session import cached, estimated_bytes, run_together
 from cupel.sources.landing import LandingZone
+from cupel.sources.scratch import Scratch
 from cupel.sources.tables import run_name
-from cupel.sources.warehouse import Layer
+from cupel.sources.warehouse import TableGroup
 
 log = logging.getLogger(__name__)
 
 Rules = Mapping[str, TableRules | Mapping[str, Any]]
 
+# Beside a bronze table may lie one of this name, with the ids that its source has deleted.
+DELETED_IDS = "{table}_deleted_ids"
+
+# A layer with more input than this checks, caches and releases one table after the other.
+MAX_BYTES_TOGETHER = 1 << 30
+
+
+@dataclass(frozen=True)
+class LayerRun:
+    """What one run of bronze or silver stored. Its reports read the stored tables."""
+
+    layer: TableGroup
+    name: str
+    run_at: datetime
+    tables: Sequence[str]
+    checked: Sequence[Checked]
+    list_absent: bool = False
+
+    def row_counts(self) -> DataFrame:
+        """The rows of every table, and of the quarantine if it has any."""
+        return self.layer.row_counts(self.tables, list_absent=self.list_absent)
+
+    def metrics(self) -> DataFrame:
+        """Per table and check: the rows seen, rejected and passed on. Nothing is checked again."""
+        counts = [empty_table(self.layer.spark, METRICS_SCHEMA)]
+        for table in self.checked:
+            good = self.layer.table(table.source_table).read_batch(self.name)
+            counts.append(table.stored_metrics(good, self.layer.quarantine.read_batch(self.name)))
+        return union_all(counts).select(time_literal(self.run_at).alias("run_at"), "*")
+
 
 def build_bronze(
     landing: LandingZone,
-    bronze: Layer,
+    bronze: TableGroup,
     rules: Rules,
     run_at: datetime,
     *,
     skip_empty: bool = True,
-) -> DataFrame:
-    """Replace each bronze table by the first landed row of every key, and report row counts.
+) -> LayerRun:
+    """Replace each bronze table by the first landed row of every key.
 
     Rows without an id and duplicates are added to the quarantine, which keeps those of earlier
-    runs. A table with no landed rows is skipped and, if it is absent, reported without a count.
-    With ``skip_empty`` off, landed files without rows make an empty table instead.
+    runs. Records that are known to be deleted in the source stay out. A table with no landed rows
+    is left as it is and, if it is absent, reported without a count. With ``skip_empty`` off,
+    landed files without rows make an empty table instead.
     """
 
-    def check(table: str) -> Checked | None:
+    def check(table: str) -> tuple[DataFrame, Checked] | None:
         landed = landing.scan_in_order(table)
         if landed is None or (skip_empty and landed.rows.isEmpty()):
             log.info("nothing has landed for %s", table)
             return None
-        own = TableRules.of(rules[table])
+        own, deleted = TableRules.of(rules[table]), bronze.table(DELETED_IDS.format(table=table))
         checked = run_bronze_checks(
             landed.rows, own.id_column, own.keys, table, arrival=landed.arrival, run_at=run_at
-        )
-        return checked.without(*landed.added_columns)
+        ).without(*landed.added_columns)
+        return landed.rows, checked.withholding(deleted.read()) if deleted.exists() else checked
 
-    results = run_together(bronze.spark, (partial(check, table) for table in rules))
-    if checked := [result for result in results if result is not None]:
-        store_checked(bronze, checked, bronze.quarantine.append, run_at)
-    return bronze.row_counts(rules, list_absent=True)
+    found = list(filter(None, run_together(bronze.spark, (partial(check, t) for t in rules))))
+    run = LayerRun(bronze, run_name(run_at), run_at, list(rules), [c for _, c in found], True)
+    if found:
+        bronze.claim_run(run.name, _settings(rules))
+        inputs = (rows for rows, _ in found)
+        store_checked(bronze, run.checked, bronze.quarantine.append, run.name, inputs)
+    return run
 
 
-def build_silver(bronze: Layer, silver: Layer, rules: Rules, run_at: datetime) -> DataFrame:
-    """Replace each silver table by the bronze rows that pass its rules, and report row counts.
+def build_silver(
+    bronze: TableGroup, silver: TableGroup, rules: Rules, run_at: datetime, name: str | None = None
+) -> LayerRun:
+    """Replace each silver table by the bronze rows that pass its rules.
 
     The quarantine is replaced too, so it holds this run's rejects only. Parents are looked up in
     bronze, so a rejection does not spread to the row's children. An absent bronze table is
-    skipped and turns off the rules that refer to it.
+    skipped and turns off the rules that refer to it. ``name`` tells runs with one time apart.
     """
     parents = (TableRules.of(settings).ref_table for settings in rules.values())
     stored = bronze.read_existing({*rules, *filter(None, parents)})
-    checked = [
-        run_silver_checks(stored[table], table, rules[table], stored, run_at=run_at)
+    checks = (
+        partial(run_silver_checks, stored[table], table, rules[table], stored, run_at=run_at)
         for table in rules
         if table in stored
-    ]
-    store_checked(silver, checked, silver.quarantine.replace, run_at)
-    return silver.row_counts(rules)
+    )
+    checked = run_together(silver.spark, checks)
+    run = LayerRun(silver, name or run_name(run_at), run_at, list(rules), checked)
+    silver.claim_run(run.name, _settings(rules))
+    store_checked(silver, checked, silver.quarantine.replace, run.name, stored.values())
+    return run
 
 
 def build_gold(
-    silver: Layer, gold: Layer, run_at: datetime, marts: Mapping[str, Mart] = MARTS
+    silver: TableGroup,
+    gold: TableGroup,
+    run_at: datetime,
+    marts: Mapping[str, Mart] = MARTS,
+    name: str | None = None,
 ) -> DataFrame:
     """Replace every mart and report row counts.
 
     If a silver table is absent the job fails before any mart is touched.
     """
     stored = {table: silver.read(table) for mart in marts.values() for table in mart.inputs}
-    replace_tables(gold, {name: mart.of(stored.get) for name, mart in marts.items()}, run_at)
+    built = {title: mart.of(stored.get) for title, mart in marts.items()}
+    replace_tables(gold, built, name or run_name(run_at))
     return gold.row_counts(marts)
 
 
-def replace_tables(layer: Layer, tables: Mapping[str, DataFrame], run_at: datetime) -> None:
+def replace_tables(layer: TableGroup, tables: Mapping[str, DataFrame], name: str) -> None:
     """Replace several of a layer's tables side by side."""
-    name = run_name(run_at)
     writes = (partial(layer.table(table).replace, name, rows) for table, rows in tables.items())
     run_together(layer.spark, writes)
 
 
 def store_checked(
-    layer: Layer,
+    layer: TableGroup,
     checked: Sequence[Checked],
     quarantine: Callable[[str, DataFrame], None],
-    run_at: datetime,
+    name: str,
+    inputs: Iterable[DataFrame],
 ) -> None:
-    """Replace each table by its good rows and hand all rejects, as one table, to ``quarantine``."""
-    name = run_name(run_at)
-    with cached(*(table.marked for table in checked)):
-        writes = [partial(layer.table(t.source_table).replace, name, t.good) for t in checked]
-        rejects = all_rejects(layer.spark, [table.rejected for table in checked])
-        run_together(layer.spark, [*writes, partial(quarantine, name, rejects.hint("rebalance"))])
+    """Replace each table by its good rows and hand all rejects, as one table, to ``quarantine``.
+
+    A table's verdicts are cached for its two writes. If the ``inputs`` are large, only one table
+    is cached at a time, and its rejects wait in scratch space for those of the others.
+    """
+
+    def store_good(table: Checked) -> None:
+        layer.table(table.source_table).replace(name, table.good)
+
+    def store_rejects(rejects: Sequence[DataFrame]) -> None:
+        quarantine(name, all_rejects(layer.spark, rejects).hint("rebalance"))
+
+    if sum(map(estimated_bytes, inputs)) <= MAX_BYTES_TOGETHER:
+        with cached(*(table.marked for table in checked)):
+            writes = [partial(store_good, table) for table in checked]
+            writes.append(lambda: store_rejects([table.rejected for table in checked]))
+            run_together(layer.spark, writes)
+    else:
+        with Scratch() as scratch:
+            set_aside = []
+            for table in checked:
+                with cached(table.marked):
+                    store_good(table)
+                    set_aside.append(scratch.store(table.rejected))
+            store_rejects(set_aside)
     log.info("%s run %s stored %s", layer.name, name, [table.source_table for table in checked])
+
+
+def _settings(rules: Rules) -> dict[str, TableRules]:
+    return {table: TableRules.of(settings) for table, settings in rules.items()}

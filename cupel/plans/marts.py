@@ -2,7 +2,7 @@
 
 Facts are summed per key before they meet their dimension, so a guest account or a best seller
 is one row by the time of the join. This relies on silver's unique ids. Every status counts, sums
-and means skip null amounts, and a row without facts has a count of 0 and null measures.
+and means skip null and NaN amounts, and a row without facts has a count of 0 and null measures.
 """
 
 from __future__ import annotations
@@ -13,17 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import nan_as_null
 from cupel.functions.money import ratio
 from cupel.functions.times import utc_day
 
 
-def order_measures() -> list[Column]:
+def order_measures(orders: DataFrame) -> list[Column]:
     """The number of orders, their revenue and their mean value."""
-    revenue = F.sum("total_amount")
+    amount = nan_as_null(orders, "total_amount")
+    revenue = F.sum(amount)
     return [
         F.count("order_id").alias("total_orders"),
         revenue.alias("total_revenue"),
-        ratio(revenue, F.count("total_amount")).alias("avg_order_value"),
+        ratio(revenue, F.count(amount)).alias("avg_order_value"),
     ]
 
 
@@ -31,15 +33,15 @@ def sales_per_product(order_items: DataFrame) -> DataFrame:
     """Lines, units and revenue of every product that has been sold."""
     return order_items.groupBy("product_id").agg(
         F.count("order_item_id").alias("times_ordered"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.sum("line_total").alias("total_revenue"),
+        F.sum(nan_as_null(order_items, "quantity")).alias("total_units_sold"),
+        F.sum(nan_as_null(order_items, "line_total")).alias("total_revenue"),
     )
 
 
 def customer_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Order count, revenue, mean order value and latest order of every customer."""
     latest = F.max("order_date").alias("last_order_date")
-    totals = orders.groupBy("customer_id").agg(*order_measures(), latest)
+    totals = orders.groupBy("customer_id").agg(*order_measures(orders), latest)
     people = customers.select("customer_id", "first_name", "last_name", "email", "country", "city")
     return people.join(totals, "customer_id", "left").fillna(0, "total_orders")
 
@@ -54,12 +56,13 @@ def product_sales(products: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Order measures per calendar day that has orders. Undated orders form a day of their own."""
-    return orders.groupBy(utc_day(orders, "order_date").alias("order_day")).agg(*order_measures())
+    day = utc_day(orders, "order_date").alias("order_day")
+    return orders.groupBy(day).agg(*order_measures(orders))
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Order measures per status, compared exactly."""
-    return orders.groupBy("status").agg(*order_measures())
+    return orders.groupBy("status").agg(*order_measures(orders))
 
 
 def category_performance(

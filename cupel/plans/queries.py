@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,34 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.money import money_sum
 from cupel.functions.times import time_literal
-from cupel.operators.unions import union_all
+from cupel.operators.unions import empty_table, union_all
 from cupel.plans.cascade import LINKS, build_strict_silver
-from cupel.plans.layers import build_bronze, build_gold, build_silver, replace_tables
+from cupel.plans.erasure import erase_customers
+from cupel.plans.gate import publish_if_sound
+from cupel.plans.layers import Rules, build_bronze, build_gold, build_silver, replace_tables
 from cupel.plans.loads import load_changes, load_missed, load_whole
 from cupel.plans.marts import MARTS
 from cupel.plans.order_lines import rebuild_order_lines
-from cupel.plans.refresh import loaded_rows, refresh
+from cupel.plans.refresh import CHECK_LOG, check_layers, loaded_rows, refresh
 from cupel.quality.verdicts import REASON, TAG_SCHEMA
 from cupel.session import run_together
-from cupel.shop import MID_YEAR, PERIOD_END, RULES, SCHEMAS, TABLES, Shop, per_table
+from cupel.shop import MID_YEAR, PERIOD_END, RULES, SCHEMAS, TABLES, Shop, per_table, source_columns
 from cupel.sources.tables import run_name
 from cupel.sources.warehouse import Layer, Warehouse
 
 _RAW_FIELDS = {field.name: field for schema in SCHEMAS.values() for field in schema}
 QUARANTINE_SCHEMA = StructType([*_RAW_FIELDS.values(), *TAG_SCHEMA])
 
+# The shop's rules, except that an order may list a product once and needs a positive total.
+STRICTER_RULES = RULES | {
+    "orders": replace(RULES["orders"], positive_fields=["total_amount"]),
+    "order_items": replace(RULES["order_items"], key_columns=["order_id", "product_id"]),
+}
+
+_GATE_REPORT = """
+    run_no int, mart string, blocked_by string, published_run int, row_count bigint,
+    total_revenue decimal(28,2)"""
+
 
 def full_load(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """Land all five tables whole; per table, what landed and the watermark it starts with."""
@@ -115,7 +128,8 @@ def silver_layer(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_E
 def gold_layer(spark: SparkSession, data_dir: str, run_at: datetime = PERIOD_END) -> DataFrame:
     """Build gold; per mart its rows, the orders or lines it counts and its revenue."""
     shop, warehouse = Shop(spark, data_dir, run_at), Warehouse.temporary(spark, in_catalog=True)
-    replace_tables(warehouse.silver, {table: shop.silver(table) for table in TABLES}, run_at)
+    silver = {table: shop.silver(table) for table in TABLES}
+    replace_tables(warehouse.silver, silver, run_name(run_at))
     build_gold(warehouse.silver, warehouse.gold, run_at)
     return union_all(
         rows.agg(
@@ -187,7 +201,72 @@ def layer_row_counts(
     warehouse = Warehouse.temporary(spark)
     _land(Shop(spark, data_dir), tables, warehouse, run_at)
     bronze = build_bronze(warehouse.landing, warehouse.bronze, RULES, run_at)
-    return bronze.unionByName(build_silver(warehouse.bronze, warehouse.silver, RULES, run_at))
+    silver = build_silver(warehouse.bronze, warehouse.silver, RULES, run_at)
+    return bronze.row_counts().unionByName(silver.row_counts())
+
+
+def layer_run_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = PERIOD_END,
+    next_rules: Rules = STRICTER_RULES,
+) -> DataFrame:
+    """Build both layers, and a day later again under other rules; the log of every check."""
+    landing, warehouse = Shop(spark, data_dir).landing, Warehouse.temporary(spark)
+    check_layers(landing, warehouse, run_at)
+    check_layers(landing, warehouse, run_at + timedelta(days=1), next_rules)
+    return warehouse.runs.read(CHECK_LOG)
+
+
+def gold_publish_gate(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = PERIOD_END,
+    first_run_at: datetime = MID_YEAR,
+    reject_limits: Sequence[float] = (0.25, 0.05),
+) -> DataFrame:
+    """Do two gated runs; per run and mart, what blocked the run and which mart is in service."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
+    _land(shop.as_landed_by(first_run_at), TABLES, warehouse, first_run_at)
+    runs = zip([warehouse.landing, shop.landing], reject_limits, [first_run_at, run_at])
+    numbers, reports = {}, [empty_table(spark, StructType.fromDDL(_GATE_REPORT))]
+    for number, (landing, limit, time) in enumerate(runs, start=1):
+        blocked_by = ",".join(publish_if_sound(landing, warehouse, limit, time))
+        numbers[run_name(time)] = number
+        for name in MARTS:
+            mart, report = warehouse.gold.table(name), spark.range(1).select()
+            if batches := mart.batches():
+                report = mart.read().agg(
+                    F.lit(numbers[batches[-1].name]).alias("published_run"),
+                    F.count("*").alias("row_count"),
+                    money_sum("total_revenue").alias("total_revenue"),
+                )
+            labels = {"run_no": number, "mart": name, "blocked_by": blocked_by}
+            reports.append(report.withColumns({key: F.lit(value) for key, value in labels.items()}))
+    return union_all(reports)
+
+
+def customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = PERIOD_END,
+    dormant_since: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """After a whole run, erase the dormant customers; every stored row of any customer."""
+    source, warehouse = Shop(spark, data_dir).raw_tables(), Warehouse.temporary(spark)
+    refresh(source, warehouse, run_at)
+    seen = union_all(source[t].select("customer_id", "landed_at") for t in ("customers", "orders"))
+    last_seen = seen.groupBy("customer_id").agg(F.max("landed_at").alias("landed_at"))
+    dormant = last_seen.filter(F.col("landed_at") < time_literal(dormant_since))
+    erase_customers(warehouse, dormant, run_at)
+
+    copies = {"landing": warehouse.landing.scan("customers", SCHEMAS["customers"])}
+    for layer in warehouse.bronze, warehouse.silver:
+        rejects = layer.quarantine.read().filter("source_table = 'customers'")
+        copies |= {layer.name: layer.read("customers"), f"{layer.name}_quarantine": rejects}
+    copies["gold"] = warehouse.gold.read("customer_revenue")
+    stored = union_all(rows.withColumn("stored_in", F.lit(name)) for name, rows in copies.items())
+    return stored.select("stored_in", "arrival_no", *source_columns("customers")).drop("updated_at")
 
 
 def customer_revenue(
@@ -244,7 +323,8 @@ def _land(shop: Shop, tables: Iterable[str], warehouse: Warehouse, run_at: datet
 
 
 def _run_silver(shop: Shop, warehouse: Warehouse) -> None:
-    replace_tables(warehouse.bronze, {table: shop.bronze(table) for table in TABLES}, shop.run_at)
+    bronze = {table: shop.bronze(table) for table in TABLES}
+    replace_tables(warehouse.bronze, bronze, run_name(shop.run_at))
     build_silver(warehouse.bronze, warehouse.silver, RULES, shop.run_at)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from cupel.functions.columns import any_of, is_missing, named, nan_as_null, requ
 from cupel.functions.text import is_email
 from cupel.functions.times import is_after
 from cupel.operators.first_rows import Columns, keep_first, mark_first
-from cupel.operators.joins import lookup, mark_found
+from cupel.operators.joins import having_keys, lookup, mark_found
 from cupel.quality.settings import TableRules
 
 # The quarantine reasons by check. They are stored data that reports match on, so they must not
@@ -105,6 +105,22 @@ def passing_content_rules(
     return rows if known is None else lookup(rows, known, settings.fk_column, "semi")
 
 
+def parents_of_delivery(
+    rows: DataFrame, settings: TableRules, tables: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """The parent that the rules name, cut down to the keys that a delivery refers to.
+
+    Checking against this gives the same verdicts as against the whole parent, without shuffling it.
+    """
+    if not (settings.fk_column and settings.ref_table):
+        return {}
+    parent, column = tables(settings.ref_table), settings.ref_column or settings.fk_column
+    require_columns(rows, [settings.fk_column])
+    require_columns(parent, [column])
+    wanted = rows.select(named(settings.fk_column).alias(column))
+    return {settings.ref_table: having_keys(parent.select(named(column)), wanted)}
+
+
 def key_values(rows: DataFrame, settings: TableRules) -> list[Column]:
     """The duplicate key, in which null and NaN equal each other."""
     require_columns(rows, settings.keys)

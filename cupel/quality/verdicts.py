@@ -8,10 +8,18 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from cupel.functions.columns import quoted
 from cupel.functions.times import time_literal
+from cupel.operators.joins import mark_found
 from cupel.operators.unions import empty_table, union_widening
 from cupel.quality.rules import Rule
 
@@ -26,6 +34,14 @@ TAG_SCHEMA = (
     .add("pipeline_layer", StringType())
 )
 
+METRICS_SCHEMA = StructType(
+    [
+        *(StructField(name, StringType()) for name in ("source_table", "check_name", "layer")),
+        *(StructField(name, LongType()) for name in ("rows_in", "rows_rejected", "rows_out")),
+        StructField("passed", BooleanType()),
+    ]
+)
+
 # The position of the row's first broken rule, or the number of rules if it breaks none.
 _PASSED = "_rules_passed"
 
@@ -97,6 +113,12 @@ class Checked:
         """The same verdicts on fewer columns."""
         return replace(self, marked=self.marked.drop(*columns))
 
+    def withholding(self, keys: DataFrame) -> Checked:
+        """The same verdicts without the good rows that have one of these distinct keys."""
+        marked = mark_found(self.marked, keys, "_withheld")
+        kept = marked.filter(f"NOT _withheld OR {_PASSED} < {len(self.rules)}")
+        return replace(self, marked=kept.drop("_withheld"))
+
     def metrics(self) -> DataFrame:
         """One row per rule, also one that found nothing: rows seen, rejected and passed on."""
         counts = [
@@ -115,6 +137,13 @@ class Checked:
             (rejected == 0).alias("passed"),
         )
 
+    def stored_metrics(self, good: DataFrame, rejects: DataFrame) -> DataFrame:
+        """The :meth:`metrics`, counted from the stored good rows and a layer's tagged rejects."""
+        reasons = F.lit([rule.reason for rule in self.rules]).cast("array<string>")
+        own = rejects.filter(F.col("source_table") == self.source_table)
+        stopped = own.select((F.array_position(reasons, F.col(REASON)) - 1).alias(_PASSED))
+        return replace(self, marked=stopped.union(good.select(F.lit(len(self.rules))))).metrics()
+
     def _of_broken_rule(self, attribute: str) -> Column:
         texts = [getattr(rule, attribute) for rule in self.rules]
         return F.get(F.lit(texts).cast("array<string>"), _PASSED)

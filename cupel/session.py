@@ -33,7 +33,8 @@ SESSION_SETTINGS = {
 }
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_SETTING_LOCK = threading.RLock()
+_SETTING_LOCK = threading.Lock()
+_SWITCHED_ON: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 
 
 def build_session(
@@ -57,16 +58,26 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     return [step.result() for step in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which for a scan follows from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
-def briefly_set(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a setting around a call that takes a copy of the session and returns at once."""
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Keep a setting on until the last thread that asked for it has left its block."""
     with _SETTING_LOCK:
-        earlier = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            if earlier is None:
+        holders, earlier = _SWITCHED_ON.get((spark, name)) or (0, spark.conf.get(name, None))
+        _SWITCHED_ON[spark, name] = holders + 1, earlier
+        spark.conf.set(name, True)
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            holders, earlier = _SWITCHED_ON.pop((spark, name))
+            if holders > 1:
+                _SWITCHED_ON[spark, name] = holders - 1, earlier
+            elif earlier is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, earlier)
@@ -80,7 +91,7 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     merges small ones.
     """
     for frame in frames:
-        with briefly_set(frame.sparkSession, _ADAPT_CACHED_PLANS, True):
+        with switched_on(frame.sparkSession, _ADAPT_CACHED_PLANS):
             frame.persist()
     try:
         yield

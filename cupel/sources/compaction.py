@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
@@ -32,29 +33,33 @@ def compact(
     table: str,
     time_column: str = "landed_at",
     file_bytes: int = DEFAULT_FILE_BYTES,
+    change: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Rewrite a table's files into one folder per month, in files of about ``file_bytes``.
 
     Only months that gained files since the last compaction are touched. Every row keeps its
     values and its place in the arrival order. The new files take over in one step, when the
     list of retired files is stored after the row counts were confirmed; until then scans
-    ignore them, so a stop at any point loses and repeats nothing.
+    ignore them, so a stop at any point loses and repeats nothing. Rows remember the file that
+    they landed in, by which a stream recognises those that it has had.
 
-    Do not compact a folder that a stream is reading: the stream would see the rows again.
+    With ``change``, a function that corrects values but keeps every row, all files are rewritten.
     """
     sizes = landing.data_files(table)
-    loose = [path for path in sizes if not path.startswith(COMPACTED_PREFIX)]
+    loose = [path for path in sizes if change or not path.startswith(COMPACTED_PREFIX)]
     if not loose:
         return
-    landed = _with_month(landing.scan_in_order(table, loose), time_column)
+    landed = _with_month(landing.scan_in_order(table, loose, with_origin=True), time_column)
     expected = _rows_per_month(landed.rows)
     reopened = [path for path in sizes.keys() - loose if _month_of(path) in expected]
     old = loose + reopened
     if reopened:
-        landed = _with_month(landing.scan_in_order(table, old), time_column)
+        landed = _with_month(landing.scan_in_order(table, old, with_origin=True), time_column)
         expected = _rows_per_month(landed.rows)
     if not expected:
         return
+    if change:
+        landed = Landed(change(landed.rows), landed.arrival)
 
     rows_per_file = file_bytes * sum(expected.values()) / sum(sizes[path] for path in old)
     file_counts = {month: math.ceil(rows / rows_per_file) for month, rows in expected.items()}
@@ -84,7 +89,8 @@ def read_compacted(landing: LandingZone, table: str, schema: StructType) -> Data
 
 
 def _with_month(landed: Landed, time_column: str) -> Landed:
-    month = F.coalesce(period_start(time_column, "month").cast("string"), F.lit(_UNDATED))
+    time = time_column if time_column in landed.rows.columns else F.lit(None)
+    month = F.coalesce(period_start(time, "month").cast("string"), F.lit(_UNDATED))
     return Landed(landed.rows.withColumn(MONTH, month), landed.arrival)
 
 

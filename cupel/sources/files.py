@@ -9,7 +9,7 @@ import re
 import uuid
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # The writer option that makes a finished write leave a _SUCCESS file, whatever the cluster sets.
@@ -42,8 +42,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to the folder, that match a wildcard pattern."""
     file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    statuses = file_system.globStatus(location)
+    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # Fetching the paths as one text takes one call into the JVM instead of several per path.
+    paths = _java(spark, "scala.Predef").genericWrapArray(found).mkString("\0") if found else ""
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\0") if path)
+
+
+def parquet_logical_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """What a Parquet file's footer declares each top-level column to be, such as ``DATE``."""
+    opener = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = opener.fromPath(_locate(spark, path)[1], _hadoop_settings(spark))
+    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        fields = reader.getFileMetaData().getSchema().getFields()
+    return {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -78,5 +90,13 @@ class TemporaryFolder:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_hadoop_settings(spark)), location
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -18,7 +18,7 @@ from cupel.functions.columns import named, quoted
 from cupel.operators.first_rows import keep_last
 from cupel.operators.joins import having_keys
 from cupel.operators.unions import conform
-from cupel.sources.tables import Table
+from cupel.sources.tables import Batch, Table
 
 SIGN = "_sign"
 _STEP = "_step"
@@ -80,6 +80,12 @@ class KeyedTable(Table):
         if len(self._current()) > self.fold_after:
             self.fold()
 
+    def fold(self) -> None:
+        """Make the current rows the new base, in files that each hold one range of keys."""
+        keys = [named(key) for key in self.keys]
+        clustered = self.read().repartitionByRange(*keys).sortWithinPartitions(*keys)
+        self.replace(f"folded-{self.next_number()}", clustered)
+
     def upsert(self, name: str, rows: DataFrame, version: Sequence[str]) -> None:
         """Insert new keys, and replace stored rows by rows that are greater in ``version``."""
         newest = keep_last(rows, self.keys, version)
@@ -108,9 +114,9 @@ class KeyedTable(Table):
         rows = super().read(before=before)
         return rows if only is None else having_keys(rows, only)
 
-    def _view_text(self) -> str:
-        stored = super()._view_text()
-        if SIGN not in super().read().columns:
+    def _view_text(self, batches: Sequence[Batch]) -> str:
+        stored = super()._view_text(batches)
+        if SIGN not in self._scan(batches).columns:
             return stored
         keys = ", ".join(map(quoted, self.keys))
         return f"""

@@ -42,8 +42,19 @@ class Landed:
 
     @property
     def added_columns(self) -> list[str]:
-        """The arrival columns that are not part of the delivered table."""
-        return [name for name in self.arrival if name != ARRIVAL_NO]
+        """The columns that say where a row lies and are not part of the delivered table."""
+        return [LOAD_NO, FILE, ROW]
+
+
+@dataclass(frozen=True)
+class Contents:
+    """A table's landed files at one moment, by their paths within its folder."""
+
+    listing: FileListing | None
+    sizes: dict[str, int]
+    """The files that a scan reads."""
+    retired: set[str]
+    """The files whose rows are now in compacted files."""
 
 
 class LandingZone:
@@ -72,6 +83,12 @@ class LandingZone:
     def land(self, table: str, name: str, rows: DataFrame) -> None:
         """Write the rows as a new batch, unless a batch of this name has landed already."""
         self.loads(table).append(name, rows)
+        if not files.exists(self.spark, notice := f"{self.notices(table)}/load-{name}"):
+            files.write_bytes(self.spark, notice, b"finished")
+
+    def notices(self, table: str) -> str:
+        """A folder that gains a file whenever a load of the table has finished, to wake streams."""
+        return f"{self.root}/_notices/{table}"
 
     def scan(self, table: str, schema: StructType | None = None) -> DataFrame:
         """All landed rows, united by column name, or with exactly the columns of ``schema``.
@@ -85,32 +102,57 @@ class LandingZone:
         rows = landed.rows.drop(*landed.added_columns)
         return rows if schema is None else conform(rows, schema)
 
-    def scan_in_order(self, table: str, paths: Sequence[str] | None = None) -> Landed | None:
-        """The rows of the table's data files, or of some of them; ``None`` if there are none."""
-        listing = self._listing(table)
-        paths = list(self._data_files(table, listing)) if paths is None else paths
+    def scan_in_order(
+        self, table: str, paths: Sequence[str] | None = None, *, with_origin: bool = False
+    ) -> Landed | None:
+        """The rows of the table's data files, or of some of them; ``None`` if there are none.
+
+        ``with_origin`` ensures a column ``_file`` with the file in which each row first landed.
+        """
+        if paths is None:
+            contents = self.contents(table)
+            listing, paths = contents.listing, list(contents.sizes)
+        else:
+            listing = self._listing(table)
         if not paths:
             return None
         scans = listing.scans(paths)
         numbered = all(ARRIVAL_NO in scan.columns for scan in scans)
         position = {LOAD_NO: _load_number(listing.path_column(), paths)}
+        if with_origin or not numbered:
+            position[FILE] = listing.path_column()
         if not numbered:
-            position |= {FILE: listing.path_column(), ROW: F.col("_metadata.row_index")}
+            position[ROW] = F.col("_metadata.row_index")
         rows = union_widening(_with_position(scan, position) for scan in scans)
         return Landed(rows, (LOAD_NO, ARRIVAL_NO) if numbered else (LOAD_NO, FILE, ROW))
 
+    def contents(self, table: str) -> Contents:
+        """The table's files, without empty ones and what unfinished loads or compactions left.
+
+        What has finished is settled before the files are listed, so no load is seen in part.
+        """
+        compactions = self._compactions(table)
+        finished = {*compactions, *(batch.folder for batch in self.loads(table).batches())}
+        listing, retired = self._listing(table), self._retired_by(table, compactions)
+
+        def unfinished(folder: str) -> bool:
+            ours = Batch.parse(folder) is not None or folder.startswith(COMPACTED_PREFIX)
+            return ours and folder not in finished
+
+        sizes = {
+            path: size
+            for path, size in (listing.sizes if listing else {}).items()
+            if size and path not in retired and not unfinished(top_folder(path))
+        }
+        return Contents(listing, sizes, retired)
+
     def data_files(self, table: str) -> dict[str, int]:
         """The size of every file that a scan reads, by its path within the table's folder."""
-        return self._data_files(table, self._listing(table))
+        return self.contents(table).sizes
 
     def retired_files(self, table: str) -> set[str]:
         """Files whose rows have been compacted. No scan reads them, so they may be removed."""
-        folder = self.folder(table)
-        lists = [f"{folder}/{name}/{RETIRED_LIST}/paths" for name in self._compactions(table)]
-        if not lists:
-            return set()
-        retired = self.spark.read.schema("path string").parquet(*map(files.literal_path, lists))
-        return {row.path for row in retired.collect()}
+        return self._retired_by(table, self._compactions(table))
 
     def manifest(self, table: str | None = None) -> DataFrame:
         """One row per file of one table or of the whole zone, zero-byte files included.
@@ -133,11 +175,11 @@ class LandingZone:
         schema = StructType.fromDDL(_MANIFEST + (", rows bigint" if count_rows else ""))
 
         def entries(name: str) -> DataFrame:
-            listing = self._listing(name)
-            if listing is None:
+            contents = self.contents(name)
+            if (listing := contents.listing) is None:
                 return empty_table(self.spark, schema)
             found = listing.as_table()
-            if count_rows and (paths := list(self._data_files(name, listing))):
+            if count_rows and (paths := list(contents.sizes)):
                 found = found.join(listing.row_counts(paths), "path", "left")
             found = found.withColumn("folder", F.regexp_extract("path", "(?s)^(.*)/", 1))
             return conform(found.withColumn("source_table", F.lit(name)), schema)
@@ -154,23 +196,12 @@ class LandingZone:
         pattern = f"{COMPACTED_PREFIX}*/{RETIRED_LIST}/paths/_SUCCESS"
         return [top_folder(path) for path in files.find(self.spark, self.folder(table), pattern)]
 
-    def _data_files(self, table: str, listing: FileListing | None) -> dict[str, int]:
-        """Leave out empty and retired files, and what unfinished loads or compactions left."""
-        if listing is None:
-            return {}
-        finished = {batch.folder for batch in self.loads(table).batches()}
-        finished.update(self._compactions(table))
-        retired = self.retired_files(table)
-
-        def unfinished(folder: str) -> bool:
-            ours = Batch.parse(folder) is not None or folder.startswith(COMPACTED_PREFIX)
-            return ours and folder not in finished
-
-        return {
-            path: size
-            for path, size in listing.sizes.items()
-            if size and path not in retired and not unfinished(top_folder(path))
-        }
+    def _retired_by(self, table: str, compactions: Sequence[str]) -> set[str]:
+        lists = [f"{self.folder(table)}/{name}/{RETIRED_LIST}/paths" for name in compactions]
+        if not lists:
+            return set()
+        retired = self.spark.read.schema("path string").parquet(*map(files.literal_path, lists))
+        return {row.path for row in retired.collect()}
 
 
 def _load_number(path: Column, paths: Sequence[str]) -> Column:

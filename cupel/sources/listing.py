@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import groupby
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -20,7 +21,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.sources import files
+from cupel.sources import files, nanoseconds
+
+
+class _Piece(NamedTuple):
+    """Files that one schema can read."""
+
+    paths: Sequence[str]
+    schema: StructType
+    nanosecond_times: dict[str, bool]
 
 
 class FileListing:
@@ -67,26 +76,24 @@ class FileListing:
 
     def scans(self, paths: Sequence[str]) -> list[DataFrame]:
         """As few scans as cover the given files: one, unless files disagree about a type."""
-        pieces: dict[str, list[tuple[Sequence[str], DataFrame]]] = {}
-        for piece, scan in self._mergeable_pieces(sorted(paths)):
-            pieces.setdefault(scan.schema.simpleString(), []).append((piece, scan))
+        alike: dict[tuple, list[_Piece]] = {}
+        for piece in self._mergeable_pieces(sorted(paths)):
+            layout = piece.schema.simpleString(), *sorted(piece.nanosecond_times.items())
+            alike.setdefault(layout, []).append(piece)
         scans = []
-        for alike in pieces.values():
-            scan = alike[0][1]
-            if len(alike) > 1:
-                roots = self._roots([path for piece, _ in alike for path in piece])
-                scan = self._reader().schema(scan.schema).parquet(*roots)
-            scans.append(scan)
+        for pieces in alike.values():
+            roots = self._roots([path for piece in pieces for path in piece.paths])
+            scan = self._reader().schema(pieces[0].schema).parquet(*roots)
+            scans.append(nanoseconds.as_microseconds(scan, pieces[0].nanosecond_times))
         return scans
 
-    def _mergeable_pieces(self, paths: Sequence[str]) -> list[tuple[Sequence[str], DataFrame]]:
+    def _mergeable_pieces(self, paths: Sequence[str]) -> list[_Piece]:
         """Halve the files until Spark can merge each piece's schemas.
 
         Types change rarely and usually from one folder to the next, so this takes few steps.
         """
         try:
-            scan = self._reader().option("mergeSchema", True).parquet(*self._roots(paths))
-            return [(paths, scan)]
+            return [self._merged(paths)]
         except (Py4JJavaError, PySparkException) as error:
             if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
                 raise
@@ -94,6 +101,19 @@ class FileListing:
         cut = sum(map(len, folders[: len(folders) // 2])) or len(paths) // 2
         return self._mergeable_pieces(paths[:cut]) + self._mergeable_pieces(paths[cut:])
 
+    def _merged(self, paths: Sequence[str]) -> _Piece:
+        def schema_in(spark: SparkSession) -> StructType:
+            return self._reader(spark).parquet(*self._roots(paths), mergeSchema=True).schema
+
+        try:
+            return _Piece(paths, schema_in(self.spark), {})
+        except (Py4JJavaError, PySparkException) as error:
+            if not nanoseconds.is_nanosecond_error(error):
+                raise
+        schema = schema_in(nanoseconds.lenient_session(self.spark))
+        places = (f"{self.folder}/{path}".rstrip("/") for path in paths)
+        return _Piece(paths, schema, nanoseconds.time_columns(self.spark, places, schema))
+
     def _roots(self, paths: Sequence[str]) -> list[str]:
         """What to hand the reader: a subfolder where all its files are wanted, else the files."""
         wanted, there = (Counter(map(top_folder, group)) for group in (paths, self._all_paths))
@@ -101,8 +121,9 @@ class FileListing:
         roots = sorted(whole | {path for path in paths if top_folder(path) not in whole})
         return [files.literal_path(f"{self.folder}/{root}".rstrip("/")) for root in roots]
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
+    def _reader(self, spark: SparkSession | None = None) -> DataFrameReader:
+        reader = (spark or self.spark).read
+        return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
 
 
 def is_hidden(name: str) -> bool:

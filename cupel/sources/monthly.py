@@ -55,8 +55,7 @@ class MonthlyTable(Table):
             self._scan_alike([batch]).filter(self._still_valid(batch, batches)) for batch in batches
         )
 
-    def _view_text(self) -> str:
-        batches = self._current()
+    def _view_text(self, batches: Sequence[Batch]) -> str:
         columns = ", ".join(map(quoted, self._scan(batches).columns))
         return " UNION ALL ".join(
             f"SELECT {columns} FROM {self._files_in_sql([batch])}"

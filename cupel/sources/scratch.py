@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.session import briefly_set
+from cupel.session import switched_on
 from cupel.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,7 +51,7 @@ class Scratch:
         """Like :func:`materialize`. The shuffle files that led to the rows are given up at once."""
         spark = rows.sparkSession
         folder = files.TemporaryFolder(spark, _shared_folder(spark))
-        with briefly_set(spark, _DROP_SHUFFLE_FILES, True):
+        with switched_on(spark, _DROP_SHUFFLE_FILES):
             stored = _written(rows, folder.path)
         self._folders[stored] = folder
         return stored

@@ -10,6 +10,9 @@ The name holds the batch's number, whether it replaces (``base``) or extends (``
 before, a fingerprint of its schema and the name of the run that wrote it. A batch counts once
 Spark has put ``_SUCCESS`` into it, and a run that is already there is not written again. Only
 appends may run side by side. Nothing is deleted here; see :meth:`Table.superseded`.
+
+A stream would add a folder every minute, so its appends are merged as they come: every 16 into
+one, every 16 of those into one, and so on. A million appends leave at most 76 folders in use.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +39,13 @@ BASE, ADD = "base", "add"
 
 _BATCH_FOLDER = re.compile(rf"(\d{{6,}})-({BASE}|{ADD})-([0-9a-f]{{10}})-([\w.-]+)", re.ASCII)
 
+# The name of one or several batches of a stream: stream, first number, last number and suffix.
+_STREAM_BATCHES = re.compile(r"(.+)\.batch(\d+)(?:to(\d+))?(\..+)?")
+MERGE_EVERY = 16
+
+# In folded and merged batches, the name of the run that first wrote each row.
+_RUN = "_run_name"
+
 # Schemas by fingerprint, so that reading a batch does not need a job to look at its files.
 _SCHEMAS: dict[str, StructType] = {}
 
@@ -48,6 +59,11 @@ def run_name(run_at: datetime) -> str:
     return re.sub("[-:]", "", as_utc(run_at).isoformat())
 
 
+def stream_batch_name(stream: str, number: int) -> str:
+    """The name for a stream's batch. Only that stream may use it, with any ``.suffix``."""
+    return f"{stream}.batch{number}"
+
+
 @dataclass(frozen=True, order=True)
 class Batch:
     """One write to a table, as described by the name of its folder."""
@@ -80,11 +96,13 @@ class Table:
         self.spark = spark
         self.path = path
         self.view = view
+        self._finished: set[Batch] = set()
 
     def batches(self, name: str = "*") -> list[Batch]:
         """The finished batches, or those of one run, oldest first."""
         markers = files.find(self.spark, self.path, f"*-{name}/_SUCCESS")
-        found = filter(None, (Batch.parse(path.split("/")[0]) for path in markers))
+        found = set(filter(None, (Batch.parse(path.split("/")[0]) for path in markers)))
+        self._finished |= found
         return sorted(batch for batch in found if name in ("*", batch.name))
 
     def next_number(self) -> int:
@@ -106,12 +124,17 @@ class Table:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add these rows. The table's schema widens to take new columns and types."""
+        self._merge_earlier_batches(name)
         self._write(name, ADD, rows)
         self.publish()
 
     def fold(self) -> None:
         """Rewrite the current rows as a single batch, so that reads start from there."""
-        self.replace(f"folded-{self.next_number()}", self.read())
+        self.rewrite(f"folded-{self.next_number()}", lambda rows: rows)
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a function of them. Each remembers the run that first wrote it."""
+        self.replace(name, change(self.read_by_run(_RUN)))
 
     def read(self, schema: StructType | None = None, *, before: str | None = None) -> DataFrame:
         """The table's rows, or the rows that the run named ``before`` found when it started.
@@ -133,10 +156,7 @@ class Table:
 
     def read_by_run(self, column: str) -> DataFrame:
         """The table's rows, each with the name of the run that wrote it in ``column``."""
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        run = F.substr(folder, F.length(F.substring_index(folder, "-", 3)) + 2)
-        scans = map(self._scan_alike, _by_layout(self._current()))
-        return union_widening(scan.withColumn(column, run) for scan in scans)
+        return self._scan_with_runs(self._current()).withColumnRenamed(_RUN, column)
 
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at the current batches.
@@ -145,7 +165,7 @@ class Table:
         """
         published = None
         while self.view and published != (current := self._current()):
-            self._switch_view(self._view_text())
+            self._switch_view(self._view_text(current))
             published = current
 
     def superseded(self) -> list[str]:
@@ -165,31 +185,58 @@ class Table:
     def _attempts(self) -> list[Batch]:
         return sorted(filter(None, map(Batch.parse, files.find(self.spark, self.path, "*"))))
 
+    def _is_finished(self, batch: Batch) -> bool:
+        if batch in self._finished or files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+            self._finished.add(batch)
+        return batch in self._finished
+
     def _current(self, before: str | None = None) -> list[Batch]:
+        """The batches in use, from one listing. Superseded folders are not looked into."""
+        attempts = self._attempts()
+        earlier = takewhile(lambda b: b.name != before or not self._is_finished(b), attempts)
         current: list[Batch] = []
-        for batch in self.batches():
-            if batch.name == before:
-                break
-            if batch.kind == BASE:
-                current.clear()
-            current.append(batch)
-        return current
+        for batch in reversed(list(earlier)):
+            merged = any(_contains(later.name, batch.name) for later in reversed(current))
+            if not merged and self._is_finished(batch):
+                current.append(batch)
+                if batch.kind == BASE:
+                    break
+        return current[::-1]
 
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/{batch.folder}"
 
     def _write(self, name: str, kind: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         layout = hashlib.sha256(rows.schema.simpleString().encode()).hexdigest()[:10]
-        batch = Batch(self.next_number(), kind, layout, name)
+        attempts = self._attempts()
+        batch = Batch(attempts[-1].number + 1 if attempts else 1, kind, layout, name)
         if Batch.parse(batch.folder) is None:
             raise ValueError(f"a run name takes A-Z, a-z, digits, '_', '.' and '-': {name!r}")
-        if not self.has(name):
+        if not any(earlier.name == name and self._is_finished(earlier) for earlier in attempts):
             writer = rows.write.option(files.MARK_SUCCESS, True).partitionBy(list(split_by))
             writer.parquet(self._folder(batch))
+            self._finished.add(batch)
             _SCHEMAS[layout] = rows.schema
 
+    def _merge_earlier_batches(self, name: str) -> None:
+        """Before a stream's batch with a round number, merge the run of batches that it ends."""
+        match, length = _STREAM_BATCHES.fullmatch(name), 1
+        number = int(match[2]) if match else 0
+        while number and number % (length * MERGE_EVERY) == 0:
+            length *= MERGE_EVERY
+        if length > 1:
+            merged = f"{match[1]}.batch{number - length}to{number - 1}{match[4] or ''}"
+            if parts := [batch for batch in self._current() if _contains(merged, batch.name)]:
+                self._write(merged, ADD, self._scan_with_runs(parts))
+
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        return union_widening(self._scan_alike(alike) for alike in _by_layout(batches))
+        return union_widening(self._scan_alike(alike) for alike in _by_layout(batches)).drop(_RUN)
+
+    def _scan_with_runs(self, batches: Sequence[Batch]) -> DataFrame:
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        run = F.substr(folder, F.length(F.substring_index(folder, "-", 3)) + 2)
+        scans = map(self._scan_alike, _by_layout(batches))
+        return union_widening(s if _RUN in s.columns else s.withColumn(_RUN, run) for s in scans)
 
     def _scan_alike(self, batches: Sequence[Batch]) -> DataFrame:
         paths = [files.literal_path(self._folder(batch)) for batch in batches]
@@ -213,9 +260,8 @@ class Table:
                 raise
             self._switch_view(text)
 
-    def _view_text(self) -> str:
-        """SQL for what :meth:`_scan` gives on the current batches."""
-        batches = self._current()
+    def _view_text(self, batches: Sequence[Batch]) -> str:
+        """SQL for what :meth:`_scan` gives."""
         schema = self._scan(batches).schema
         selects = []
         for alike in _by_layout(batches):
@@ -229,6 +275,14 @@ class Table:
         return "parquet." + quoted(f"{root}/{{{folders}}}" if batches[1:] else f"{root}/{folders}")
 
 
+def _contains(merged: str, name: str) -> bool:
+    """Whether ``merged`` names a run of a stream's batches that includes those of ``name``."""
+    whole, part = _STREAM_BATCHES.fullmatch(merged), _STREAM_BATCHES.fullmatch(name)
+    if not (whole and whole[3] and part and whole.group(1, 4) == part.group(1, 4)):
+        return False
+    return int(whole[2]) <= int(part[2]) and int(part[3] or part[2]) <= int(whole[3])
+
+
 def _by_layout(batches: Sequence[Batch]) -> list[list[Batch]]:
     layouts: dict[str, list[Batch]] = {}
     for batch in batches:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import hashlib
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +30,42 @@ _ROW_COUNTS = (
 )
 
 
-class Layer:
-    """A folder of tables and their quarantine, shown in the catalog under ``namespace``."""
+class ChangedSettingsError(ValueError):
+    """A run is resumed under other settings than it began with."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, namespace: str | None):
+
+class StoredTable(Protocol):
+    """What the layer jobs need of a table. Writes carry the name of their run."""
+
+    def exists(self) -> bool: ...
+
+    def read(self, schema: StructType | None = None) -> DataFrame: ...
+
+    def read_batch(self, name: str) -> DataFrame: ...
+
+    def replace(self, name: str, rows: DataFrame) -> None: ...
+
+    def append(self, name: str, rows: DataFrame) -> None: ...
+
+
+class TableGroup(ABC):
+    """The tables of one layer and their quarantine, however they are stored."""
+
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.path = path
-        self.namespace = namespace
 
     @property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> StoredTable:
         """The one table that holds the rejected rows of all the layer's tables."""
         return self.table(QUARANTINE)
 
-    def table(self, name: str) -> Table:
+    @abstractmethod
+    def table(self, name: str) -> StoredTable:
         """A table that is replaced or appended to."""
-        return Table(self.spark, f"{self.path}/{name}", self._view(name))
-
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """A table whose rows are inserted, updated and removed by key."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, self._view(name))
 
-    def monthly_table(self, name: str, month_column: str) -> MonthlyTable:
-        """A table that is split by month."""
-        return MonthlyTable(self.spark, f"{self.path}/{name}", month_column, self._view(name))
+    def claim_run(self, name: str, settings: Mapping[str, object]) -> None:
+        """Announce a run's settings by table. Tables that every run rewrites can ignore them."""
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that must exist."""
@@ -81,6 +95,35 @@ class Layer:
         )
         return union_all([empty_table(self.spark, _ROW_COUNTS), *labelled])
 
+
+class Layer(TableGroup):
+    """A folder of tables, shown in the catalog as views under ``namespace``."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str, namespace: str | None):
+        super().__init__(spark, name)
+        self.path = path
+        self.namespace = namespace
+
+    def table(self, name: str) -> Table:
+        """A table that is replaced or appended to."""
+        return Table(self.spark, f"{self.path}/{name}", self._view(name))
+
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table whose rows are inserted, updated and removed by key."""
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, self._view(name))
+
+    def monthly_table(self, name: str, month_column: str) -> MonthlyTable:
+        """A table that is split by month."""
+        return MonthlyTable(self.spark, f"{self.path}/{name}", month_column, self._view(name))
+
+    def claim_run(self, name: str, settings: Mapping[str, object]) -> None:
+        """Note a run's settings, and refuse others for it: its finished writes are not repeated."""
+        folder = f"{self.path}/_settings/{name}"
+        digest = hashlib.sha256(repr(sorted(settings.items())).encode()).hexdigest()[:16]
+        if set(files.find(self.spark, folder, "*")) - {digest}:
+            raise ChangedSettingsError(f"run {name} began with other settings; use a new run time")
+        files.make_folder(self.spark, f"{folder}/{digest}")
+
     def _view(self, name: str) -> tuple[str, str] | None:
         return None if self.namespace is None else (self.namespace, name)
 
@@ -89,7 +132,7 @@ class Warehouse:
     """Everything stored under ``root``, which may be any path that Spark can write to.
 
     Layer tables appear in the catalog as ``<catalog_prefix>bronze.orders`` and so on. With
-    ``catalog_prefix=None`` they are only files.
+    ``catalog_prefix=None`` they are only files. The layer ``runs`` holds the jobs' logs.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = ""):
@@ -101,6 +144,7 @@ class Warehouse:
         self.bronze = self.layer("bronze")
         self.silver = self.layer("silver")
         self.gold = self.layer("gold")
+        self.runs = self.layer("runs")
 
     @classmethod
     def temporary(cls, spark: SparkSession, *, in_catalog: bool = False) -> Warehouse:

@@ -41,6 +41,11 @@ class Watermarks:
         entry = self._table.spark.range(1, numPartitions=1).select(*values)
         self._table.append(f"{run_name(run_at)}.{table}", entry.toDF(*_ENTRY_SCHEMA.names))
 
+    def catch_up(self, table: str, run_at: datetime) -> None:
+        """Record a finished load that was stopped before it could do so itself."""
+        if not self._table.has(f"{run_name(run_at)}.{table}"):
+            self.advance(table, run_at)
+
     def adopt(self, entries: DataFrame) -> None:
         """Take over, once, the control table of whatever did the loading before.
 

@@ -10,17 +10,18 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.functions.times import as_utc
 from cupel.incremental.bronze import merge_into_bronze
 from cupel.quality.checks import run_silver_checks
+from cupel.quality.rules import parents_of_delivery
 from cupel.quality.settings import TableRules
 from cupel.session import cached, run_together
+from cupel.sources.landing import Landed
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import Parents, landed_stream, start
+from cupel.streaming.runner import Parents, follow
 
 
 def feed_bronze(
@@ -34,11 +35,10 @@ def feed_bronze(
 ) -> StreamingQuery:
     """Append first rows to the bronze table and all others to the bronze quarantine."""
 
-    def apply(name: str, rows: DataFrame) -> None:
+    def apply(name: str, rows: Landed) -> None:
         merge_into_bronze(warehouse.bronze, table, rules, name, rows, as_utc(run_at))
 
-    stream = landed_stream(warehouse.landing, table, schema)
-    return start(warehouse, f"bronze_{table}", stream, apply, every)
+    return follow(warehouse, f"bronze_{table}", {table: schema}, apply, every)
 
 
 def feed_silver(
@@ -57,10 +57,11 @@ def feed_silver(
     """
     silver = warehouse.silver
 
-    def apply(name: str, rows: DataFrame) -> None:
+    def apply(name: str, rows: Landed) -> None:
         now = as_utc(run_at)
         firsts = merge_into_bronze(warehouse.bronze, table, rules, name, rows, now)
-        checked = run_silver_checks(firsts, table, rules, rules.parent_in(parents), run_at=now)
+        relevant = parents_of_delivery(firsts, rules, parents)
+        checked = run_silver_checks(firsts, table, rules, relevant, run_at=now)
         with cached(checked.marked):
             writes = [
                 partial(silver.table(table).append, name, checked.good),
@@ -68,5 +69,4 @@ def feed_silver(
             ]
             run_together(warehouse.spark, writes)
 
-    stream = landed_stream(warehouse.landing, table, schema)
-    return start(warehouse, f"silver_{table}", stream, apply, every)
+    return follow(warehouse, f"silver_{table}", {table: schema}, apply, every)

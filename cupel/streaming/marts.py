@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.times import as_utc
 from cupel.incremental.bronze import insert_new
 from cupel.incremental.totals import DailyRevenue, RunningTotals
-from cupel.quality.rules import passing_content_rules
+from cupel.quality.rules import parents_of_delivery, passing_content_rules
 from cupel.shop import RULES, SCHEMAS, VERSION
+from cupel.sources.landing import Landed
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import STATE_LAYER, Parents, landed_stream, start
+from cupel.streaming.runner import STATE_LAYER, Parents, follow
 
 
 @dataclass(frozen=True)
@@ -75,16 +75,12 @@ class LiveOrderStatus:
         job = "live_order_status"
         current = self.warehouse.layer(STATE_LAYER).keyed_table(job, ["order_id"])
 
-        def apply(name: str, orders: DataFrame) -> None:
-            current.upsert(name, orders, VERSION)
+        def apply(name: str, orders: Landed) -> None:
+            versions = orders.rows.select("order_id", "status", "total_amount", *VERSION)
+            current.upsert(name, versions.dropna(subset="order_id"), VERSION)
             self._totals().add(name, current.changes(name))
 
-        stream = (
-            landed_stream(self.warehouse.landing, "orders", SCHEMAS["orders"])
-            .filter(F.col("order_id").isNotNull())
-            .select("order_id", "status", "total_amount", *VERSION)
-        )
-        return start(self.warehouse, job, stream, apply, every)
+        return follow(self.warehouse, job, {"orders": SCHEMAS["orders"]}, apply, every)
 
     def read(self) -> DataFrame:
         """One row per status that some order has now."""
@@ -108,9 +104,10 @@ def _follow_silver(
     """Hand ``add`` the rows of each batch that silver would accept and that are new to the job."""
     rules, seen = RULES[table], warehouse.layer(STATE_LAYER).table(job)
 
-    def apply(name: str, rows: DataFrame) -> None:
-        firsts = insert_new(seen, rules, name, rows)
-        add(name, passing_content_rules(firsts, rules, rules.parent_in(parents), as_utc(run_at)))
+    def apply(name: str, delivery: Landed) -> None:
+        needed = replace(delivery, rows=delivery.rows.drop("landed_at", "updated_at"))
+        firsts = insert_new(seen, rules, name, needed)
+        relevant = parents_of_delivery(firsts, rules, parents)
+        add(name, passing_content_rules(firsts, rules, relevant, as_utc(run_at)))
 
-    stream = landed_stream(warehouse.landing, table, SCHEMAS[table]).drop("landed_at", "updated_at")
-    return start(warehouse, job, stream, apply, every)
+    return follow(warehouse, job, {table: SCHEMAS[table]}, apply, every)

@@ -16,9 +16,10 @@ from cupel.operators.first_rows import keep_first
 from cupel.operators.joins import having_keys, lookup
 from cupel.session import cached, run_together
 from cupel.shop import SCHEMAS
+from cupel.sources.landing import Landed
 from cupel.sources.tables import Table
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import STATE_LAYER, landed_stream, start
+from cupel.streaming.runner import STATE_LAYER, follow
 
 _LANDING_ORDER = ("landed_at", "arrival_no")
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", *_LANDING_ORDER)
@@ -51,15 +52,14 @@ class ItemMatcher:
     def _orders(self) -> Table:
         return self.warehouse.layer(STATE_LAYER).table("item_match_orders")
 
+    @property
+    def _progress(self) -> Table:
+        return self.warehouse.layer(STATE_LAYER).table("item_match_progress")
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow both tables' landed files."""
-        landing = self.warehouse.landing
-        orders = landed_stream(landing, "orders", SCHEMAS["orders"]).select(*_ORDER_COLUMNS)
-        items = landed_stream(landing, "order_items", SCHEMAS["order_items"]).select(*_ITEM_COLUMNS)
-        both = orders.dropna(subset="order_id").unionByName(
-            items.dropna(subset="order_item_id"), allowMissingColumns=True
-        )
-        return start(self.warehouse, "item_match", both, self._apply, every)
+        schemas = {table: SCHEMAS[table] for table in ("orders", "order_items")}
+        return follow(self.warehouse, "item_match", schemas, self._apply, every)
 
     def close(self, name: str = "closing") -> None:
         """Decide the items that are still waiting. Call this once both streams have ended."""
@@ -68,12 +68,18 @@ class ItemMatcher:
         self.matches.append(name, self._outcomes(lookup(waiting, orders, "order_id")))
         self.waiting.replace(name, waiting.limit(0))
 
-    def _apply(self, name: str, rows: DataFrame) -> None:
-        is_item = F.col("order_item_id").isNotNull()
-        orders = rows.filter(~is_item).select(*_ORDER_COLUMNS)
-        self._orders.append(name, keep_first(orders, ["order_id"], _LANDING_ORDER))
-
-        items = rows.filter(is_item).select(*_ITEM_COLUMNS)
+    def _apply(self, name: str, new_orders: Landed, new_items: Landed) -> None:
+        orders = new_orders.rows.dropna(subset="order_id").select(*_ORDER_COLUMNS)
+        times = orders.select("landed_at")
+        reached = times.union(self._progress.read(times.schema, before=name))
+        latest = reached.agg(F.max("landed_at").alias("landed_at"))
+        writes = [
+            partial(self._orders.append, name, keep_first(orders, ["order_id"], _LANDING_ORDER)),
+            partial(self._progress.replace, name, latest),
+        ]
+        run_together(self.warehouse.spark, writes)
+
+        items = new_items.rows.dropna(subset="order_item_id").select(*_ITEM_COLUMNS)
         delivered = items.select("order_item_id")
         repeats = having_keys(self.matches.read(delivered.schema, before=name), delivered)
         items = items.unionByName(self.waiting.read(items.schema, before=name))
@@ -101,7 +107,7 @@ class ItemMatcher:
         More rows may yet share the latest ``landed_at`` of a stream, so only earlier times count
         as complete.
         """
-        latest = (rows.agg(F.max("landed_at")).first for rows in (items, self._orders.read()))
+        latest = (rows.agg(F.max("landed_at")).first for rows in (items, self._progress.read()))
         (items_until,), (orders_until,) = run_together(self.warehouse.spark, latest)
         if items_until is None or orders_until is None:
             return F.lit(False)

@@ -10,59 +10,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.columns import any_of
 from cupel.functions.money import ratio
-from cupel.session import briefly_set
+from cupel.incremental.totals import RunningTotals
 from cupel.shop import RULES, SCHEMAS
-from cupel.sources.keyed import KeyedTable, signed
+from cupel.sources.landing import Landed
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import landed_stream, start
+from cupel.streaming.runner import follow
 
-# Every state partition commits files with every batch, and a row per day does not need many.
-STATE_PARTITIONS = 4
+_COUNTS = ("row_count", "missing_rows", "non_positive_rows", "defective_rows")
 
 
-def defects_per_window(items: DataFrame, days: int = 7) -> DataFrame:
-    """Rows and defects in windows of ``days`` that start at every midnight; batch or stream.
-
-    A row's time is when it was changed or, failing that, when it landed.
-    """
+def defects_per_day(items: DataFrame) -> DataFrame:
+    """Rows and defects by the ``day`` on which a row was changed or, failing that, landed."""
     rules = RULES["order_items"]
     missing = any_of(F.col(name).isNull() for name in rules.required_fields)
     non_positive = any_of(F.col(name) <= 0 for name in rules.positive_fields)
-    window = F.window(F.coalesce("updated_at", "landed_at"), f"{days} days", "1 day")
-    counts = items.groupBy(window).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(missing).alias("missing_rows"),
-        F.count_if(non_positive).alias("non_positive_rows"),
-        ratio(F.count_if(missing | non_positive), F.count("*")).alias("defect_rate"),
-    )
-    return counts.select(F.to_date("window.start").alias("window_start"), *counts.columns[1:])
+    conditions = F.lit(True), missing, non_positive, missing | non_positive
+    days = items.groupBy(F.to_date(F.coalesce("updated_at", "landed_at")).alias("day"))
+    return days.agg(*(F.count_if(holds).alias(name) for name, holds in zip(_COUNTS, conditions)))
 
 
 @dataclass(frozen=True)
 class DefectMonitor:
-    """Keeps :func:`defects_per_window` up to date in a table.
+    """Keeps the rows and defects of sliding windows of ``days`` that start at every midnight.
 
-    The counts live in Spark's state store. It holds one row per calendar day, so it needs no
-    watermark, and a late row still reaches its windows.
+    There is one stored row per calendar day, so no watermark is needed and a late row still
+    reaches its windows.
     """
 
     warehouse: Warehouse
-
-    @property
-    def windows(self) -> KeyedTable:
-        """The stored metrics."""
-        return self.warehouse.gold.keyed_table("item_defect_windows", ["window_start"])
+    days: int = 7
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the landed items and store the windows that each batch changes."""
 
-        def apply(name: str, changed: DataFrame) -> None:
-            if self.windows.has(name):
-                # Spark commits a batch's state only if the batch is computed, stored or not.
-                changed.write.format("noop").mode("append").save()
-            self.windows.apply(name, signed(changed, 1))
+        def apply(name: str, items: Landed) -> None:
+            age = F.explode(F.lit(list(range(self.days))))
+            ages = defects_per_day(items.rows).withColumn("age", age)
+            self._totals().add(name, ages.withColumn("window_start", F.date_sub("day", "age")))
+
+        schemas = {"order_items": SCHEMAS["order_items"]}
+        return follow(self.warehouse, "item_defects", schemas, apply, every)
+
+    def read(self) -> DataFrame:
+        """Every window that has rows, as of the last finished batch."""
+        rate = ratio("defective_rows", "row_count").alias("defect_rate")
+        return self._totals().table.read().select("window_start", *_COUNTS[:-1], rate)
 
-        items = landed_stream(self.warehouse.landing, "order_items", SCHEMAS["order_items"])
-        counts = defects_per_window(items)
-        with briefly_set(self.warehouse.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-            return start(self.warehouse, "item_defects", counts, apply, every, "update")
+    def _totals(self) -> RunningTotals:
+        table = self.warehouse.gold.keyed_table("item_defect_windows", ["window_start"])
+        return RunningTotals(table, "updates", dict(zip(_COUNTS, _COUNTS)), few_keys=True)

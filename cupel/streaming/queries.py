@@ -97,7 +97,7 @@ def stream_quality_windows(
     """Stream order items into sliding seven-day windows; the rows and defects of each."""
     shop, monitor = Shop(spark, data_dir), DefectMonitor(Warehouse.temporary(spark))
     _backfill_in_arrival_order(shop, "order_items", batches, monitor.warehouse, monitor.start)
-    return monitor.windows.read()
+    return monitor.read()
 
 
 def _backfill_in_arrival_order(

@@ -1,17 +1,28 @@
-"""Reading landed files as a stream and handing its batches to an incremental job."""
+"""Following the landing zone as a stream and handing each batch to an incremental job.
+
+Spark's file source notices new files and numbers the batches, but the rows are read by the same
+scan that the batch jobs use. So a stream takes loads only whole and finished, copes with added
+columns, widened types and nanosecond times, and is not fooled by compacted copies. A batch holds
+everything that has landed since the last one, whatever the number or the age of its files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cupel.operators.joins import lookup
+from cupel.operators.unions import empty_table, union_all, union_widening
 from cupel.session import run_together
 from cupel.sources import files
-from cupel.sources.landing import LandingZone
+from cupel.sources.landing import ARRIVAL_NO, COMPACTED_PREFIX, FILE, Landed, LandingZone
+from cupel.sources.tables import Table, stream_batch_name
 from cupel.sources.warehouse import Warehouse
 
 # The layer in which the streams keep what they remember between batches.
@@ -21,43 +32,47 @@ STATE_LAYER = "stream_state"
 # batch, so they see the parents that have landed since they started.
 Parents = Callable[[str], DataFrame]
 
-# Bounds one batch, so that a long backlog is worked off in steps that each reach the checkpoint.
-MAX_FILES_SETTING = "spark.cupel.maxFilesPerBatch"
-DEFAULT_MAX_FILES = 10_000
-
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# By default Spark overlooks files that are a week older than the newest one.
+_ANY_AGE = "365000d"
 
-def landed_stream(landing: LandingZone, table: str, schema: StructType) -> DataFrame:
-    """The rows of every file that lands in the table's folder, at any depth."""
-    spark, folder = landing.spark, landing.folder(table)
-    files.make_folder(spark, folder)
-    max_files = spark.conf.get(MAX_FILES_SETTING, str(DEFAULT_MAX_FILES))
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
-    return reader.schema(schema).parquet(files.literal_path(folder))
 
-
-def start(
+def follow(
     warehouse: Warehouse,
     job: str,
-    stream: DataFrame,
-    apply: Callable[[str, DataFrame], object],
+    schemas: Mapping[str, StructType],
+    apply: Callable[..., object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply(name, rows)`` for every batch of the stream.
+    """Call ``apply(name, *deliveries)`` for every batch, with one :class:`Landed` per table.
 
-    After a stop Spark offers the unfinished batch again, with the same rows and the same name, and
-    the tables ignore a name they already have. The name includes the id of the checkpoint, so
-    batches of a fresh checkpoint are never mistaken for old ones.
+    A delivery has at least the columns of its table's schema. After a stop the unfinished batch
+    is offered again, with the same rows and the same name, and the tables ignore a name they
+    already have. The name includes the id of the checkpoint, so batches of a fresh checkpoint are
+    never mistaken for old ones.
     """
+    spark, landing, state = warehouse.spark, warehouse.landing, warehouse.layer(STATE_LAYER)
+
+    def handle(_: DataFrame, number: int) -> None:
+        checkpoint = spark.sparkContext.getLocalProperty("sql.streaming.queryId")[:8]
+        name = stream_batch_name(f"{job}.{checkpoint}", number)
 
-    def handle(rows: DataFrame, number: int) -> None:
-        checkpoint_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(f"{job}.{checkpoint_id[:8]}.{number}", rows)
+        def delivery(table: str) -> Landed:
+            taken = Table(spark, f"{state.path}/{job}.{checkpoint}.{table}_files")
+            return _delivery(landing, table, schemas[table], taken, name)
 
+        apply(name, *run_together(spark, (partial(delivery, table) for table in schemas)))
+
+    def new_files(folder: str) -> DataFrame:
+        files.make_folder(spark, folder)
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        return reader.load(files.literal_path(folder), "binaryFile", _FILE_SCHEMA).select("path")
+
+    watched = (place(table) for table in schemas for place in (landing.folder, landing.notices))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
+        union_all(map(new_files, watched))
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", warehouse.checkpoint_folder(job))
         .trigger(**trigger)
         .start()
@@ -74,3 +89,25 @@ def backfill(
         land = partial(landing.land, name=f"backfill-{number}")
         run_together(landing.spark, (partial(land, t, rows=r) for t, r in zip(batches, delivery)))
         start_job().awaitTermination()
+
+
+def _delivery(
+    landing: LandingZone, table: str, schema: StructType, taken: Table, name: str
+) -> Landed:
+    """The landed rows that no earlier batch had. ``taken`` records which files each batch took."""
+    nothing = empty_table(landing.spark, schema)
+    earlier = taken.read(StructType.fromDDL("path string"), before=name)
+    if not taken.has(name):
+        contents = landing.contents(table)
+        # The rows of a retired file are taken too, from the compacted file that holds them now.
+        is_read = dict.fromkeys(contents.retired, False) | dict.fromkeys(contents.sizes, True)
+        columns = pa.array(is_read, pa.string()), pa.array(is_read.values(), pa.bool_())
+        present = landing.spark.createDataFrame(pa.table(columns, names=["path", "is_read"]))
+        taken.append(name, present.join(earlier, "path", "anti").hint("rebalance"))
+    paths = [row.path for row in taken.read_batch(name).filter("is_read").collect()]
+    has_copies = any(path.startswith(COMPACTED_PREFIX) for path in paths)
+    if not paths:
+        return Landed(nothing, (ARRIVAL_NO,))
+    landed = landing.scan_in_order(table, paths, with_origin=has_copies)
+    rows = lookup(landed.rows, earlier.toDF(FILE), FILE, "anti") if has_copies else landed.rows
+    return Landed(union_widening([nothing, rows]), landed.arrival)

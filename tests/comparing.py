@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -11,14 +12,33 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Spark's and DuckDB's type names by kind. The engines choose different widths for sums and counts.
+_KINDS = {
+    "integer": r"(TINY|SMALL|BIG|HUGE)?INT(EGER)?|DECIMAL\(\d+,0\)",
+    "decimal": r"DECIMAL.*",
+    "text": "STRING|VARCHAR",
+    "local time": "TIMESTAMP_NTZ|TIMESTAMP WITHOUT TIME ZONE",
+    "list": r"ARRAY<.*|.*\[\]",
+}
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows that DuckDB gives, with the folder's tables as views."""
+
+def typed(columns: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Column names with the kinds of their types."""
+
+    def kind(name: str) -> str:
+        return next((kind for kind, names in _KINDS.items() if re.fullmatch(names, name)), name)
+
+    return [(column, kind(type_name.upper())) for column, type_name in columns]
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and rows that DuckDB gives, with the folder's tables as views."""
     with duckdb.connect(config={"threads": 2}) as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        types = (re.sub("^TIMESTAMP$", r"\g<0> WITHOUT TIME ZONE", str(t)) for t in result.types)
+        return typed(zip(result.columns, types)), result.fetchall()
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -44,9 +64,9 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns and rows."""
+    """The result has the statement's columns, kinds of types and rows."""
     columns, rows = run_sql(sql, data_dir)
-    assert result.columns == columns
+    assert typed(result.dtypes) == columns
     assert_same_rows(result, rows)
 
 

@@ -38,13 +38,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_shop(test_data: str) -> str:
+    return os.path.join(test_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(test_data: str) -> str:
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")

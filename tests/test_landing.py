@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cupel import build_bronze
 from cupel.sources import compaction
 from cupel.sources.compaction import CompactionError, compact
 from cupel.sources.landing import LandingZone
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.failures import despite_stops
 
 JANUARY, FEBRUARY = datetime(2024, 1, 31), datetime(2024, 2, 1)
@@ -55,6 +57,24 @@ def test_a_column_of_only_nulls_takes_its_type_from_the_other_files(landing):
     assert_same_rows(landing.scan("t"), [(1, None), (2, JANUARY)])
 
 
+def test_nanosecond_times_are_cut_to_microseconds_beside_other_files(landing, configure, warehouse):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    times = pd.to_datetime(["2024-03-10 02:30:00.000001999", "1969-12-31 23:59:59.999999999", None])
+    drop(landing, "t/a.parquet", id=[0], at=[JANUARY])
+    frame = pd.DataFrame({"id": [1, 2, 3], "at": times, "instant": times.tz_localize("UTC")})
+    frame.to_parquet(Path(landing.root, "t/b.parquet"))
+    expected = [
+        (0, JANUARY, None),
+        (1, datetime(2024, 3, 10, 2, 30, 0, 1), 1_710_037_800_000_001),
+        (2, datetime(1969, 12, 31, 23, 59, 59, 999_999), -1),
+        (3, None, None),
+    ]
+    build_bronze(landing, warehouse.bronze, {"t": {"id_column": "id"}}, FEBRUARY)
+    for rows in landing.scan("t"), warehouse.bronze.read("t"):
+        assert_same_rows(rows.selectExpr("id", "at", "unix_micros(instant)"), expected)
+        assert "Python" not in plan_of(rows)
+
+
 def test_a_missing_or_empty_folder_gives_an_empty_table(landing, table):
     drop(landing, "hollow/empty.parquet")
     schema = table("id long").schema

@@ -30,7 +30,7 @@ def test_bronze_replaces_its_tables_and_keeps_every_runs_rejects(warehouse, tabl
     build_bronze(landing, bronze, RULES, FIRST)
     landing.land("parents", "two", table("id int, price int, new int", (1, 7, 0), (2, 8, 0)))
     for _ in range(2):
-        counts = build_bronze(landing, bronze, RULES, SECOND)
+        counts = build_bronze(landing, bronze, RULES, SECOND).row_counts()
     assert_same_rows(bronze.read("parents"), [(1, 5, None), (2, 8, 0)])
     rejects = bronze.quarantine.read().select("price", "new", "quarantined_at")
     assert_same_rows(rejects, [(6, None, FIRST), (6, None, SECOND), (7, 0, SECOND)])
@@ -41,17 +41,17 @@ def test_silver_looks_parents_up_in_bronze_and_forgets_earlier_rejects(warehouse
     bronze, silver = warehouse.bronze, warehouse.silver
     bronze.table("parents").replace("one", table("id int, price int", (1, -5)))
     bronze.table("children").replace("one", table("n int, id int", (10, 1), (20, 2)))
-    counts = build_silver(bronze, silver, RULES, FIRST)
+    counts = build_silver(bronze, silver, RULES, FIRST).row_counts()
     assert_same_rows(silver.read("children"), [(10, 1)])
     assert_same_rows(counts.drop("layer"), [("parents", 0), ("children", 1), ("quarantine", 2)])
     bronze.table("parents").replace("two", table("id int, price int", (1, 5), (2, 5)))
-    counts = build_silver(bronze, silver, RULES, SECOND)
+    counts = build_silver(bronze, silver, RULES, SECOND).row_counts()
     assert_same_rows(counts.drop("layer"), [("parents", 2), ("children", 2)])
 
 
 def test_silver_skips_an_absent_table_and_the_rule_that_needs_it(warehouse, table):
     warehouse.bronze.table("children").replace("one", table("n int, id int", (10, 1)))
-    counts = build_silver(warehouse.bronze, warehouse.silver, RULES, FIRST)
+    counts = build_silver(warehouse.bronze, warehouse.silver, RULES, FIRST).row_counts()
     assert_same_rows(counts, [("silver", "children", 1)])
 
 
@@ -69,6 +69,15 @@ def test_the_marts_take_floating_point_amounts_and_text_dates(table):
     assert_same_rows(marts.daily_revenue(orders), expected)
 
 
+def test_a_nan_amount_counts_as_missing(table):
+    nan = float("nan")
+    orders = table("order_id int, status string, total_amount double", (1, "a", 3.0), (2, "a", nan))
+    assert_same_rows(marts.orders_by_status(orders), [("a", 2, 3.0, 3.0)])
+    schema = "order_item_id int, product_id int, quantity double, line_total double"
+    items = table(schema, (1, 1, nan, 4.0), (2, 1, 2.0, nan))
+    assert_same_rows(marts.sales_per_product(items), [(1, 2, 2.0, 4.0)])
+
+
 def test_a_run_that_stops_at_every_write_ends_like_a_clean_one(spark, awkward_shop, tmp_path):
     warehouse = Warehouse(spark, tmp_path, "resumed_")
     source = Shop(spark, awkward_shop).raw_tables()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -16,6 +15,7 @@ from cupel import Shop, run_all_checks
 from cupel.functions.times import time_literal
 from cupel.learning import queries
 from cupel.learning.categories import suggest_categories
+from cupel.learning.figures import held_out_figures
 from cupel.learning.forecast import forecast
 from cupel.learning.load_anomalies import load_metrics, score_loads
 from cupel.learning.propensity import repeat_purchase
@@ -67,18 +67,29 @@ def test_offers_are_new_to_the_customer_and_beat_popularity(spark, request, shop
     assert hits > popular_hits or shop == "awkward_shop"
 
 
-def test_the_backtest_is_no_worse_than_repeating_the_last_week(spark, medium_shop, caplog):
-    caplog.set_level(logging.INFO, "cupel")
+def test_the_backtest_is_no_worse_than_repeating_the_last_week(spark, medium_shop, tmp_path):
     days = daily_revenue(Shop(spark, medium_shop).dated_orders()).collect()
     revenue = {day.order_day: day.total_revenue for day in days}
-    found = sorted(queries.daily_revenue_forecast(spark, medium_shop).collect())
+    queries.daily_revenue_forecast(spark, medium_shop).write.parquet(f"{tmp_path}/forecast")
+    stored = spark.read.parquet(f"{tmp_path}/forecast")
+    found = sorted(stored.collect())
     assert [row.order_day for row in found] == [date(2024, 12, 4) + timedelta(n) for n in range(56)]
     assert all(row[1:3] == ("backtest", revenue[row.order_day]) for row in found[:28])
     assert all(row[1:3] == ("forecast", None) for row in found[28:])
     last_week = [revenue[date(2024, 11, 27) + timedelta(n)] for n in range(7)]
     error = sum(abs(float(row.actual) - row.predicted) for row in found[:28])
-    assert error <= 1.1 * float(sum(abs(r.actual - v) for r, v in zip(found, last_week * 4)))
-    assert "baseline_mean_absolute_error" in caplog.text
+    baseline = float(sum(abs(row.actual - value) for row, value in zip(found, last_week * 4)))
+    assert error <= 1.1 * baseline
+    figures = {"mean_absolute_error": error / 28, "baseline_mean_absolute_error": baseline / 28}
+    assert held_out_figures(stored) == pytest.approx(figures)
+
+
+def test_a_forecast_learns_from_all_earlier_days_by_their_age(table):
+    start = date(2024, 6, 3)
+    days = [(start - timedelta(age), 1, 10 if age <= 100 else 30) for age in range(1, 700)]
+    daily = table("order_day date, total_orders long, total_revenue long", *days)
+    assert forecast(daily, start, 1).first().predicted == 10
+    assert forecast(daily, start, 1, half_life_days=365).first().predicted == 30
 
 
 def test_a_forecast_follows_the_weekdays_and_ignores_spikes_and_the_future(table):
@@ -162,3 +173,18 @@ def test_drifting_loads_are_flagged_with_their_cause(table):
     flagged = score_loads(metrics).filter("flagged").select(F.day("landed_at") - 1, "metric")
     causes = [(5, "price.magnitude"), (10, "status.null_rate"), (15, "log_rows_per_day")]
     assert_same_rows(flagged, causes)
+
+
+def test_a_small_load_is_flagged_for_a_drift_but_not_for_one_stray_value(table):
+    prices = [[5.0] * 29] * 5 + [[None] * 29, [None], [5.0, 5000.0]]
+    rows = [(datetime(2024, 1, day), price) for day, load in enumerate(prices, 1) for price in load]
+    metrics = load_metrics(table("landed_at timestamp_ntz, price double", *rows), ["price"])
+    of_price = metrics.filter("metric LIKE 'price%'").withColumn("source_table", F.lit("t"))
+    flagged = score_loads(of_price).filter("flagged").select(F.day("landed_at"), "metric")
+    assert_same_rows(flagged, [(6, "price.null_rate")])
+
+
+def test_every_load_of_every_table_is_scored_and_few_are_flagged(spark, medium_shop):
+    loads = queries.load_anomaly_scores(spark, medium_shop).toPandas()
+    assert set(loads.source_table) == RULES.keys()
+    assert loads.anomaly_score.notna().all() and loads.flagged.mean() < 0.1

@@ -9,7 +9,7 @@ import pytest
 
 from cupel.catalogue import expected_sql, named_queries
 from cupel.operators.skew import MAX_GROUP_ROWS_SETTING
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, typed
 
 QUERIES = named_queries()
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
@@ -37,9 +37,9 @@ def results(request, spark, small_shop, awkward_shop, empty_shop):
         "empty_shop": (spark, empty_shop),
     }
 
-    def run(name: str, shop: str) -> tuple[list[str], list]:
+    def run(name: str, shop: str) -> tuple[list, list]:
         result = QUERIES[name](*shops[shop])
-        return result.columns, result.collect()
+        return typed(result.dtypes), result.collect()
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["shop"]) for item in selected]

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+from unittest import mock
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import cupel
 from cupel.catalogue import named_queries
+from cupel.incremental.bronze import merge_into_bronze
+from cupel.operators import joins
 from cupel.operators.first_rows import keep_first
 from cupel.operators.joins import mark_found
 from cupel.operators.ordered import OrderedGroups, running_sum
+from cupel.quality.rules import parents_of_delivery
 from cupel.session import cached
 from tests.comparing import plan_of
 
@@ -78,12 +85,46 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, smal
     assert "status" not in plan and "email" not in plan
 
 
-def test_a_merge_pushes_the_deliverys_id_range_into_the_stored_files(spark, warehouse):
+def test_a_merge_pushes_the_deliverys_id_ranges_into_the_stored_files(spark, warehouse, table):
     stored = warehouse.bronze.keyed_table("t", ["id"])
     stored.replace("one", spark.range(100))
-    delivered = stored.read(only=spark.range(90, 120, 5))
-    assert "GreaterThanOrEqual(id,90),LessThanOrEqual(id,115)" in plan_of(delivered)
-    assert sorted(delivered.collect()) == [(90,), (95,)]
+    with mock.patch.object(joins, "MAX_ID_RANGES", 2):
+        delivered = stored.read(only=table("id long", 3, *range(90, 120, 5)))
+    with redirect_stdout(io.StringIO()) as plan:
+        delivered.explain("formatted")
+    assert "GreaterThanOrEqual(id,3),LessThanOrEqual(id,3)" in plan.getvalue()
+    assert "GreaterThanOrEqual(id,90),LessThanOrEqual(id,115)" in plan.getvalue()
+    assert sorted(delivered.collect()) == [(3,), (90,), (95,)]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)"])
+def test_a_delivery_shuffles_as_much_into_ten_times_the_stored_rows(
+    spark, configure, monkeypatch, key
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    rules = cupel.TableRules("key", fk_column="key", ref_table="t")
+
+    def cost(stored_rows: int) -> int:
+        layer, columns = cupel.Warehouse.temporary(spark).bronze, (f"{key} key", "id arrival_no")
+        for name in "t", "current":
+            layer.table(name).replace("old", spark.range(stored_rows).selectExpr(*columns))
+        delivery = spark.range(0, stored_rows, stored_rows // 2_000).selectExpr(*columns)
+        before = shuffled_bytes(spark)
+        merge_into_bronze(layer, "t", rules, "new", delivery, None)
+        layer.keyed_table("current", ["key"]).upsert("new", delivery, ["arrival_no"])
+        parents = parents_of_delivery(delivery, rules, layer.read)
+        assert cupel.run_silver_checks(delivery, "t", rules, parents).good.count() == 2_000
+        return shuffled_bytes(spark) - before
+
+    assert 0 < cost(1_000_000) < 1.5 * cost(100_000)
 
 
 def test_value_checks_need_no_shuffle(spark, small_shop):

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.shop import RULES, SCHEMAS
 from cupel.streaming.layers import feed_silver
-from cupel.streaming.marts import LiveDailyRevenue, LiveOrderStatus
+from cupel.streaming.marts import LiveDailyRevenue, LiveOrderStatus, LiveProductSales
 from cupel.streaming.matching import ItemMatcher
 from cupel.streaming.monitoring import DefectMonitor
 from tests.comparing import assert_same_rows
@@ -84,6 +84,16 @@ def test_daily_revenue_counts_late_orders_and_no_order_twice(warehouse, land, la
     assert_same_rows(mart.read(), expected)
 
 
+def test_product_sales_count_each_clean_item_once(warehouse, land, landed, table):
+    mart, item = LiveProductSales(warehouse), {"product_id": 1, "quantity": 2, "line_total": TEN}
+    land("orders", {"order_id": 1})
+    for batch in [(1, 1), (2, 99)], [(1, 1), (2, 1), (3, 1)]:
+        land("order_items", *({**item, "order_item_id": n, "order_id": of} for n, of in batch))
+        catch_up(partial(mart.start, landed))
+    products = table("product_id long, product_name string", (1, "kiln"), (2, "tongs"))
+    assert_same_rows(mart.read(products), [(1, "kiln", 2, 4, 2 * TEN), (2, "tongs", 0, None, None)])
+
+
 def test_a_status_disappears_with_its_last_order(warehouse, land):
     mart = LiveOrderStatus(warehouse)
     for changed, status in (1, "pending"), (3, "delivered"), (2, "shipped"):
@@ -111,7 +121,7 @@ def test_a_late_item_still_reaches_its_windows(warehouse, land):
     catch_up(monitor.start)
     land("order_items", {"quantity": 0, "updated_at": day(6)})
     catch_up(monitor.start)
-    windows = {row.window_start: row[1:] for row in monitor.windows.read().collect()}
+    windows = {row.window_start: row[1:] for row in monitor.read().collect()}
     assert len(windows) == 20
     assert windows[date(2024, 1, 1)] == (2, 1, 1, 0.5)
 

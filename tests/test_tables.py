@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -14,7 +15,7 @@ from cupel import Warehouse
 from cupel.session import run_together
 from cupel.sources import tables
 from cupel.sources.keyed import KeyedTable
-from cupel.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from cupel.sources.scratch import CHECKPOINT_SETTING, Scratch, materialize, scratch_folder
 from cupel.sources.tables import AbsentTableError
 from tests.comparing import assert_same_rows
 from tests.failures import despite_stops
@@ -65,6 +66,25 @@ def test_appending_widens_the_schema_and_takes_each_run_once(gold, table):
     assert_same_rows(stored.read(before="two"), [(1, 1)])
 
 
+def test_a_streams_batches_are_merged_and_no_fold_loses_their_names(gold, table, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
+    stored, expected = gold.table("t"), []
+    for number in range(11):
+        for stream in ["busy"] if number % 5 else ["busy", "quiet"]:
+            name = f"{tables.stream_batch_name(stream, number)}.t"
+            append = partial(stored.append, name, table("a int", number))
+            if number == 9:
+                despite_stops(append)
+            append()
+            expected.append((number, name))
+    assert len({Path(path).parent for path in stored.read().inputFiles()}) == 6
+    assert stored.read(before="busy.batch10.t").count() == len(expected) - 2
+    for _ in "merged", "folded":
+        assert_holds(stored, [row[:1] for row in expected])
+        assert_same_rows(stored.read_by_run("run"), expected)
+        stored.fold()
+
+
 def test_appends_side_by_side_all_reach_the_view(spark, gold, table):
     stored = gold.table("t")
     run_together(spark, (partial(stored.append, f"run{n}", table("a int", n)) for n in range(8)))
@@ -151,6 +171,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark, table):
     assert_same_rows(stored, [(1,)])
 
 
+def test_a_calculation_leaves_only_the_tables_that_it_keeps(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("cupel.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    with Scratch() as scratch:
+        state = scratch.store(table("a int", 1))
+        for _ in range(3):
+            state = scratch.replace(state, state.selectExpr("a + 1 AS a"))
+            assert len(list(tmp_path.iterdir())) == 1
+        result = scratch.keep(state.selectExpr("-a"))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert_same_rows(result, [(-4,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
