@@ -26,7 +26,7 @@ from cupel.llm.recurrence import Pieces, recurring
 from cupel.llm.words import Words, bounds_of, distinct_within, numbered, sequence_hashes
 from cupel.llm.workers import as_lists, as_struct, text_function, text_of
 from cupel.operators.components import connected_components
-from cupel.operators.joins import lookup, tiled_join
+from cupel.operators.joins import having_keys, lookup, tiled_join
 from cupel.sources.scratch import Scratch
 
 # Open pairs are enumerated once there are at most this many per prefix entry. Until then, more
@@ -227,7 +227,8 @@ def _rare_first_sets(
 ) -> DataFrame:
     """``node``, ``size`` and the sorted ``tokens`` of the shingles that another set has too."""
     shingles_of = text_function(docs.sparkSession, shingler.sets, "array<long>")
-    firsts = docs.join(contents, docs.doc_id.eqNullSafe(contents.first_id))
+    wanted = having_keys(docs, contents.select(F.col("first_id").alias("doc_id")))
+    firsts = wanted.join(contents, F.expr("doc_id <=> first_id"))
     found = firsts.select("node", "size", shingles_of("text", "content").alias("shingles"))
     unordered = scratch.store(found)
 
