@@ -46,7 +46,7 @@ def frequent_sets(
             if level.count() < len(levels) + 2:
                 break
             growing = lookup(candidates, level.select("product_ids"), "product_ids", "semi")
-            candidates = scratch.replace(candidates, _extended(growing))
+            candidates = scratch.advance(_extended(growing))
     return union_all(levels).select(
         "product_ids",
         F.size("product_ids").alias("set_size"),

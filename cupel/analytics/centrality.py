@@ -14,7 +14,6 @@ basket is.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,45 +36,23 @@ def copurchase_scores(
     errors of at most ``c * score``, and residuals of at most ``c * (1 - damping) * weight`` leave
     errors of at most ``c * weight``.
     """
+    with Scratch() as scratch:
+        return scratch.keep(_solve(baskets, damping, tolerance, scratch))
+
+
+def _solve(baskets: Baskets, damping: float, tolerance: float, scratch: Scratch) -> DataFrame:
     products = baskets.products.filter("weight > 0").select("product_id", "weight")
     size, total_weight = products.agg(F.count("*"), F.sum("weight")).first()
     if not size:
         return products.select("product_id", F.lit(0.0).alias("score"))
-    with Scratch() as scratch:
-        steps = _Steps(baskets, damping, scratch)
-        return scratch.keep(_solve(products, size, total_weight, steps, tolerance))
-
-
-@dataclass
-class _Steps:
-    """Stores the iteration's state, of which only the latest is kept."""
-
-    baskets: Baskets
-    damping: float
-    scratch: Scratch
-    stored: tuple[DataFrame, ...] = ()
-
-    def with_effect(self, state: DataFrame) -> DataFrame:
-        """The state with ``effect``: the equations' left side for ``direction`` as the shares."""
-        values = state.select("product_id", F.col("direction").alias("value"))
-        effect = F.col("weight") * F.col("direction") - self.damping * F.col("partner_sum")
-        joined = state.join(self.baskets.partner_sums(values), "product_id")
-        state = self.scratch.store(joined.withColumn("effect", effect).drop("partner_sum"))
-        self.scratch.release(*self.stored)
-        self.stored = (state,)
-        return state
-
-
-def _solve(
-    products: DataFrame, size: int, total_weight: int, steps: _Steps, tolerance: float
-) -> DataFrame:
-    damping = steps.damping
     restart = (1 - damping) / size
     weight, share, residual = F.col("weight"), F.col("share"), F.col("residual")
     direction, effect = F.col("direction"), F.col("effect")
 
     guess = products.withColumn("direction", restart / weight + damping / total_weight)
-    state = steps.with_effect(guess).withColumns({"share": direction, "residual": restart - effect})
+    state = scratch.advance(_with_effect(baskets, guess, damping)).withColumns(
+        {"share": direction, "residual": restart - effect}
+    )
     least_share, earlier_norm = damping / total_weight, float("inf")
     for step in range(MAX_STEPS):
         allowance = restart + (1 - damping) * least_share * weight
@@ -89,10 +66,18 @@ def _solve(
                 return state.select("product_id", (weight * share).alias("score"))
             least_share = lowest
         turned = state.withColumn("direction", residual / weight + norm / earlier_norm * direction)
-        state = steps.with_effect(turned)
+        state = scratch.advance(_with_effect(baskets, turned, damping))
         length = norm / state.agg(F.sum(direction * effect)).first()[0]
         state = state.withColumns(
             {"share": share + length * direction, "residual": residual - length * effect}
         )
         earlier_norm = norm
     raise ArithmeticError(f"the scores did not reach a tolerance of {tolerance}")
+
+
+def _with_effect(baskets: Baskets, state: DataFrame, damping: float) -> DataFrame:
+    """The state with ``effect``: the equations' left side for ``direction`` as the shares."""
+    received = baskets.partner_sums(state.select("product_id", F.col("direction").alias("value")))
+    effect = F.col("weight") * F.col("direction") - damping * F.col("partner_sum")
+    joined = state.join(received, "product_id").withColumn("effect", effect)
+    return joined.drop("partner_sum")

@@ -3,7 +3,7 @@
 A named query is a public function ``(spark, data_dir) -> DataFrame`` in a package's ``queries``
 module. If its result is exact, the package's ``sql`` folder holds a DuckDB statement of the same
 name. Those are written for clarity rather than scale, and the tests compare the Spark jobs with
-them. They expect the raw tables and ``load_watermarks`` as views.
+them. They expect the input tables as views.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def named_queries() -> dict[str, Query]:
 
 def expected_sql(query: Query) -> str | None:
     """The complete statement for what a query returns; ``None`` if its result is not exact."""
-    statement = _sql_file(query.__module__.rpartition(".")[0], query.__name__)
-    if not statement.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not (package and (statement := _sql_file(package, query.__name__)).is_file()):
         return None
     layers = _sql_file("cupel.plans", "layers").read_text(encoding="utf-8")
     return f"WITH\n{layers}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch() as scratch:
         edges = scratch.store(_downward(edges.select("a", "b")))
         while not _only_stars(edges):
-            edges = scratch.replace(edges, _moved_to_parents(edges))
+            edges = scratch.advance(_moved_to_parents(edges))
         stars = scratch.keep(edges).toDF("node", "component")
     return stars.union(stars.select("component").distinct().select("component", "component"))
 

@@ -15,7 +15,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel.functions.times import time_literal
 from cupel.operators.unions import empty_table, union_all

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from functools import cache
 from typing import Self
 
@@ -57,11 +56,17 @@ class Scratch:
         return stored
 
     def replace(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
-        """Store the next state of a loop, then release the state that it was made from."""
+        """Store the rows and release the one table that they were made from."""
         stored = self.store(rows)
         self.release(earlier)
         return stored
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and release everything that was stored before them."""
+        earlier, stored = list(self._folders), self.store(rows)
+        self.release(*earlier)
+        return stored
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows in a table that outlasts the block. A stored table is not written again."""
         stored = rows if rows in self._folders else self.store(rows)

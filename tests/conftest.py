@@ -38,20 +38,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def test_data() -> str:
+def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_shop(test_data: str) -> str:
-    return os.path.join(test_data, "sf0.001")
+def small_shop(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_shop(test_data: str) -> str:
-    return os.path.join(test_data, "sf0.01")
+def medium_shop(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
