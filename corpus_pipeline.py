@@ -88,10 +88,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next
     stage, after which it is removed.
     """
-    docs, stored = read_table(spark, sf_dir, "documents"), []
+    docs = read_table(spark, sf_dir, "documents")
     with Scratch() as scratch:
         for _, stage in STAGES:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-            scratch.release(*stored)
-            stored = [docs]
+            docs = scratch.advance(stage(spark, docs, sf_dir))
         return scratch.keep(docs)
