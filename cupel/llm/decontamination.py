@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,9 +21,6 @@ from cupel.llm.words import Words, bounds_of, covered, runs
 from cupel.llm.workers import as_struct, text_function, text_of
 from cupel.sources.scratch import Scratch
 
-# An automaton takes up to about 600 bytes for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 1 << 20
-
 # Words consist of digits, lower-case ASCII letters and everything beyond ASCII.
 _WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 
@@ -42,6 +39,7 @@ def mark_contamination(
     window: int = 13,
     hit_percent: int = 5,
     keep: Sequence[str] = ("doc_id",),
+    automaton_text_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Find every run of ``window`` words from a benchmark item in each document's ``text``.
 
@@ -59,23 +57,21 @@ def mark_contamination(
     repeated item once, and an item without an id hits words but is not listed. An empty benchmark
     hits nothing, and an empty table gives an empty result.
 
-    The benchmark's size is measured before it is broadcast. Beyond ``AUTOMATON_TEXT_BYTES`` it is
-    dealt to several automata, which scan the documents in turn, with the same result.
+    The benchmark's size is measured before it is broadcast. Beyond ``automaton_text_bytes`` it is
+    dealt to several automata, which scan the documents in turn, with the same result. A worker
+    needs about 250 bytes of memory for each of those bytes.
     """
     spark = docs.sparkSession
     texts = F.explode(F.array(*map(text_of, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts)
     size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = math.ceil(size / AUTOMATON_TEXT_BYTES)
+    shards = math.ceil(size / automaton_text_bytes)
     kept, nothing = F.struct(*keep).alias("kept"), F.lit(None).cast(_FOUND).alias("found")
     scanned = docs.select(kept, text_of().alias("text"), nothing)
     with Scratch() as scratch:
-        stored = []
         for shard in range(shards):
             if shard:
-                scanned = (scratch.keep if shard == shards - 1 else scratch.store)(scanned)
-                scratch.release(*stored)
-                stored = [scanned]
+                scanned = scratch.keep(scanned) if shard == shards - 1 else scratch.advance(scanned)
             share = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
             matcher = spark.sparkContext.broadcast(_Matcher.of(share.collect(), window))
             scan = text_function(spark, partial(_scan, matcher), _FOUND)
@@ -85,84 +81,84 @@ def mark_contamination(
     return scanned.select("kept.*", "found.*", contaminated.alias("contaminated"))
 
 
-@dataclass(frozen=True)
-class _Normalised:
-    """Texts as their words with one space before and after each; a character stands for a byte."""
-
-    words: Words
-    text: str
-    spaces: np.ndarray
-    """Where the space before each word, and the last space, lies in ``text``."""
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Normalised:
-        words = Words.of(pc.ascii_lower(texts), _WORD_BYTES)
-        data, wanted = words.data.copy(), _WORD_BYTES.take(words.data)
-        data[words.ends], wanted[words.ends] = ord(" "), True
-        text = " " + data[wanted].tobytes().decode("latin-1")
-        return cls(words, text, bounds_of(words.ends - words.starts + 1))
-
-    def between(self, first_word: int, end_word: int) -> str:
-        return self.text[self.spaces[first_word] : self.spaces[end_word] + 1]
-
-    def spans(self, row: int, hit: np.ndarray) -> list[tuple[int, ...]]:
-        """The runs of flagged words of one text, mapped back to its code points."""
-        first, origin = self.words.firsts[row], self.words.bounds[row]
-        data = self.words.data[origin : self.words.bounds[row + 1]]
-        code_points = bounds_of(data & 0xC0 != 0x80)
-        first_words, end_words = runs(hit)
-        starts = code_points[self.words.starts[first + first_words] - origin]
-        ends = code_points[self.words.ends[first + end_words - 1] - origin]
-        return list(zip(*(column.tolist() for column in (starts, ends, first_words, end_words))))
-
-
 @dataclass(frozen=True)
 class _Matcher:
+    """An automaton over the windows of benchmark items, in which a word is two symbols."""
+
+    vocabulary: pa.Array
     automaton: ahocorasick.Automaton
     windows: list[tuple[int, set[str]]]
     """By the automaton's value for a window: its length in words and the items that hold it."""
 
     @classmethod
     def of(cls, items: Sequence[tuple[str | None, str]], window: int) -> _Matcher:
-        normalised = _Normalised.of(pa.array([text for _, text in items], pa.string()))
-        holders = defaultdict(set)
-        for (item_id, _), (first, end) in zip(items, pairwise(normalised.words.firsts)):
+        words = _normalised(pa.array([text for _, text in items], pa.string()))
+        vocabulary = words.spellings().unique()
+        symbols, holders = _symbols(words, vocabulary), defaultdict(set)
+        for (item_id, _), (first, end) in zip(items, pairwise(words.firsts)):
             length = min(window, end - first)
             for start in range(first, end - length + 1) if length else ():
-                holders[normalised.between(start, start + length)].add(item_id)
+                holders[symbols[2 * start : 2 * (start + length)]].add(item_id)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, pattern in enumerate(holders):
             automaton.add_word(pattern, number)
         automaton.make_automaton()
-        windows = [(pattern.count(" ") - 1, ids - {None}) for pattern, ids in holders.items()]
-        return cls(automaton, windows)
+        windows = [(len(pattern) // 2, ids - {None}) for pattern, ids in holders.items()]
+        return cls(vocabulary, automaton, windows)
+
+    def scan(self, words: Words) -> Iterator[tuple[int, np.ndarray, set[str]]]:
+        """For each text in which a window occurs: its row, flags for its hit words, its items."""
+        symbols = _symbols(words, self.vocabulary)
+        for row, (first, end) in enumerate(pairwise(words.firsts.tolist() if self.windows else ())):
+            if occurrences := list(self.automaton.iter(symbols[2 * first : 2 * end])):
+                last_symbols, numbers = zip(*occurrences)
+                ends = np.array(last_symbols) // 2 + 1
+                starts = ends - [self.windows[number][0] for number in numbers]
+                items = set().union(*(self.windows[number][1] for number in set(numbers)))
+                yield row, covered(starts, ends, end - first), items
+
+
+def _normalised(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts), _WORD_BYTES)
+
+
+def _symbols(words: Words, vocabulary: pa.Array) -> str:
+    """Each word's number in the vocabulary, or one for all unknown words, as two characters.
+
+    That needs a third of the states that spelling would, and leaves each few transitions. First
+    and second characters come from separate ranges, so a match always ends with a whole word.
+    """
+    numbers = pc.index_in(words.spellings(), vocabulary).fill_null(len(vocabulary)).to_numpy()
+    base = math.isqrt(len(vocabulary)) + 1
+    characters = np.column_stack([numbers // base, numbers % base + base]) + 1
+    return characters.astype("<u4").tobytes().decode("utf-32-le")
+
 
-    def occurrences(self, text: str) -> list[tuple[int, int]]:
-        """The position of each occurring window's closing space, and the window's number."""
-        return list(self.automaton.iter(text)) if self.windows else []
+def _spans(words: Words, row: int, hit: np.ndarray) -> list[tuple[int, ...]]:
+    """The runs of flagged words of one text, mapped back to the code points of the original."""
+    first, origin = words.firsts[row], words.bounds[row]
+    code_points = bounds_of(words.data[origin : words.bounds[row + 1]] & 0xC0 != 0x80)
+    first_words, end_words = runs(hit)
+    starts = code_points[words.starts[first + first_words] - origin]
+    ends = code_points[words.ends[first + end_words - 1] - origin]
+    return list(zip(*(column.tolist() for column in (starts, ends, first_words, end_words))))
 
 
 def _scan(matcher: Broadcast[_Matcher], texts: pa.Array, earlier: pa.Array) -> pa.Array:
     """What the automaton finds in the texts, together with what ``earlier`` automata found."""
-    normalised, windows = _Normalised.of(texts), matcher.value.windows
+    words = _normalised(texts)
     item_ids = [ids or [] for ids in pc.struct_field(earlier, "item_ids").tolist()]
     spans = [
         [tuple(span.values()) for span in known or ()]
         for known in pc.struct_field(earlier, "spans").tolist()
     ]
-    for row, (first, end) in enumerate(pairwise(normalised.words.firsts.tolist())):
-        if occurrences := matcher.value.occurrences(normalised.between(first, end)):
-            closings, numbers = zip(*occurrences)
-            spaces = normalised.spaces[first : end + 1]
-            ends = np.searchsorted(spaces - spaces[0], closings)
-            hit = covered(ends - [windows[number][0] for number in numbers], ends, end - first)
-            for _, _, first_word, end_word in spans[row]:
-                hit[first_word:end_word] = True
-            spans[row] = normalised.spans(row, hit)
-            item_ids[row] = sorted(set(item_ids[row]).union(*(windows[n][1] for n in set(numbers))))
+    for row, hit, items in matcher.value.scan(words):
+        for _, _, first_word, end_word in spans[row]:
+            hit[first_word:end_word] = True
+        spans[row], item_ids[row] = _spans(words, row, hit), sorted(items.union(item_ids[row]))
     hits = [sum(end_word - first_word for _, _, first_word, end_word in own) for own in spans]
     return as_struct(
-        n_words=normalised.words.counts,
+        n_words=words.counts,
         n_hit=pa.array(hits, pa.int64()),
         item_ids=pa.array(item_ids, pa.list_(pa.string())),
         spans=pa.array(spans, _SPANS),

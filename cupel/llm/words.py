@@ -46,6 +46,11 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.firsts)
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        cuts = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return as_binary(self.data, cuts).take(np.arange(0, len(cuts) - 1, 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         width = self.data.itemsize

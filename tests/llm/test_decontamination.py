@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pytest
 
-from cupel.llm import decontamination, queries
+from cupel.llm import queries
 from cupel.llm.decontamination import mark_contamination
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.brute_force import contamination
@@ -28,8 +28,7 @@ def test_the_sample_corpus_equals_brute_force(spark, medium_shop, sample_rows):
 
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 120])
-def test_odd_rows_with_one_automaton_or_several(documents, cluttered, monkeypatch, automaton_bytes):
-    monkeypatch.setattr(decontamination, "AUTOMATON_TEXT_BYTES", automaton_bytes)
+def test_odd_rows_with_one_automaton_or_several(documents, cluttered, automaton_bytes):
     question, exact = prose(20, "question"), prose(13, "exact")
     items = [(9, question), (10, question), (2, exact), (3, "Two texts!"), (3, "Two texts!")]
     items += [(4, None), (5, "?!"), (None, "no id"), (6, "É"), (7, "ha ha")]
@@ -44,7 +43,8 @@ def test_odd_rows_with_one_automaton_or_several(documents, cluttered, monkeypatc
         (7, "ha " * 1000),
         (8, f"{prose(300_000, 'long')} {question}"),
     ]
-    found = mark_contamination(documents(docs), cluttered(ITEMS, *items))
+    tables = documents(docs), cluttered(ITEMS, *items)
+    found = mark_contamination(*tables, automaton_text_bytes=automaton_bytes)
     assert_same_rows(found.drop("spans"), contamination(docs, items))
 
 
