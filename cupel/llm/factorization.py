@@ -1,12 +1,22 @@
-"""A factorisation machine for yes-or-no labels over sparse features (Rendle, 2010)."""
+"""A factorisation machine for yes-or-no labels over sparse features (Rendle, 2010).
+
+It is trained on all examples by iterative parameter mixing (McDonald, Hall and Mann, 2010): tasks
+improve the same model on a shard each, and Spark averages what they arrive at.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.llm.words import bounds_of, numbered
+from cupel.llm.workers import ship_library
 
 
 @dataclass(frozen=True)
@@ -31,11 +41,15 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Training:
-    """The settings of mini-batch AdaGrad on the logistic loss."""
+    """The settings of mini-batch AdaGrad on the logistic loss, and of mixing its results."""
 
     rank: int = 8
-    steps: int = 600
+    mixings: int = 2
+    steps: int = 300
+    """The mini-batches of each shard before every mixing."""
     batch_rows: int = 64
+    shard_entries: int = 1_500_000
+    """About how many non-zero features one task holds."""
     learning_rate: float = 0.3
     weight_decay: float = 1e-3
     seed: int = 0
@@ -52,30 +66,70 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, features: int, training: Training = Training()
+        cls, examples: DataFrame, features: int, training: Training = Training()
     ) -> FactorizationMachine:
-        """Learn labels of 0 and 1. Without any rows, every probability is one half."""
-        chance = np.random.default_rng(training.seed)
-        parameters = np.zeros((1 + training.rank, features))
-        # Features that no row has keep zero factors, so that they never move a score.
-        seen = np.flatnonzero(np.bincount(rows.features))
-        parameters[1:, seen] = chance.normal(0, 0.02, (training.rank, len(seen)))
-        log_odds = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        model = cls(float(log_odds), parameters[0], parameters[1:])
-        squares = np.full(parameters.shape, 0.01)
-        for _ in range(training.steps if len(labels) else 0):
-            chosen = chance.integers(len(labels), size=training.batch_rows)
-            touched, gradient = model.gradient(rows.take(chosen), labels[chosen])
-            gradient += training.weight_decay * parameters[:, touched]
-            squares[:, touched] = squared = squares[:, touched] + gradient**2
-            parameters[:, touched] -= training.learning_rate * gradient / np.sqrt(squared)
+        """Learn from stored rows of a ``label``, 0 or 1, and arrays of ``features`` and ``values``.
+
+        A random but repeatable ``draw`` decides each row's shard and its order there. Only the
+        model passes through the application. Without any rows, every probability is one half.
+        """
+        totals = examples.agg(F.count("*"), F.sum("label"), F.sum(F.size("features"))).first()
+        rows, positives, entries = (total or 0 for total in totals)
+        shards = max(1, math.ceil(entries / training.shard_entries))
+        dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        dealt = dealt.repartitionById(shards, F.col("shard"))
+
+        bias = math.log((positives + 1) / (rows - positives + 1))
+        factors = np.random.default_rng(training.seed).normal(0, 0.02, (training.rank, features))
+        model = cls(bias, np.zeros(features), factors)
+        for mixing in range(training.mixings):
+            model = model._mixed(dealt, training, mixing)
         return model
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The chance of label 1 for each row, in time linear in its entries."""
         return self._forward(rows)[0]
 
-    def gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _mixed(self, dealt: DataFrame, training: Training, mixing: int) -> FactorizationMachine:
+        """Each feature's mean over the shards that have it. The others get zeros."""
+        ship_library(dealt.sparkSession)
+        start = dealt.sparkSession.sparkContext.broadcast(self)
+        names = [f"parameter_{number}" for number in range(1 + training.rank)]
+
+        def improve(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("draw")
+            rows = SparseRows(
+                bounds_of(pc.list_value_length(shard["features"]).to_numpy()),
+                *(pc.list_flatten(shard[name]).to_numpy() for name in ("features", "values")),
+            )
+            chance = np.random.default_rng([training.seed, mixing])
+            parameters = start.value._descend(rows, shard["label"].to_numpy(), training, chance)
+            seen = np.flatnonzero(np.bincount(rows.features))
+            return pa.table([seen, *parameters.take(seen, axis=1)], ["feature", *names])
+
+        schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
+        improved = dealt.groupBy("shard").applyInArrow(improve, schema)
+        seen, *means = improved.groupBy("feature").avg(*names).toArrow().columns
+        parameters = np.zeros((len(names), len(self.weights)))
+        parameters[:, seen.to_numpy()] = [mean.to_numpy() for mean in means]
+        return FactorizationMachine(self.bias, parameters[0], parameters[1:])
+
+    def _descend(
+        self, rows: SparseRows, labels: np.ndarray, training: Training, chance: np.random.Generator
+    ) -> np.ndarray:
+        """The weights, and below them the factors, after the steps of one shard."""
+        parameters = np.vstack([self.weights, self.factors])
+        model = FactorizationMachine(self.bias, parameters[0], parameters[1:])
+        squares = np.full(parameters.shape, 0.01)
+        for _ in range(training.steps):
+            chosen = chance.integers(len(labels), size=training.batch_rows)
+            touched, gradient = model._gradient(rows.take(chosen), labels[chosen])
+            gradient += training.weight_decay * parameters[:, touched]
+            squares[:, touched] = squared = squares[:, touched] + gradient**2
+            parameters[:, touched] -= training.learning_rate * gradient / np.sqrt(squared)
+        return parameters
+
+    def _gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows' features, and the mean loss's gradient by their weights and then factors."""
         probabilities, scaled, sums = self._forward(rows)
         sizes = np.diff(rows.bounds)

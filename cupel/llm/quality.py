@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -21,6 +20,7 @@ from cupel.functions.columns import named
 from cupel.llm.factorization import FactorizationMachine, SparseRows, Training
 from cupel.llm.words import Words, bounds_of, distinct_within, mix, numbered
 from cupel.llm.workers import as_lists, as_struct, text_function, text_of
+from cupel.operators.joins import having_keys
 from cupel.sources.scratch import Scratch
 
 WORD_FEATURES, METADATA_FEATURES = 1 << 16, 1 << 10
@@ -54,45 +54,31 @@ class QualityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         metadata: Sequence[str] = (),
-        *,
-        max_rows: int = 20_000,
-        max_entries: int = 10_000_000,
         training: Training = Training(),
     ) -> QualityClassifier:
         """Learn the ``quality``, 0 or 1, that ``labels`` gives some of the ``doc_id`` values.
 
-        The model is fitted on a repeatable random sample of at most ``max_rows`` whole documents,
-        and fewer if they have more than ``max_entries`` non-zero features, at 8 bytes each. Other
-        labels than 0 and 1, null ids and ids whose labels disagree are left out, and a repeated
-        id counts once. Without any usable label, every score is one half.
+        Every labelled document counts, whole. Other labels than 0 and 1, null ids and ids whose
+        labels disagree are left out, and a repeated id counts once. Without any usable label,
+        every score is one half.
         """
         verdicts = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id")
-        agreed = verdicts.agg(F.avg("quality").alias("quality")).filter("quality IN (0, 1)")
-        present = agreed.join(docs.select("doc_id"), "doc_id", "semi")
-        sample = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
+        agreed = verdicts.agg(F.avg("quality").alias("label")).filter("label IN (0, 1)")
         describe = text_function(
-            docs.sparkSession, _feature_lists, "features array<int>, weights array<float>"
+            docs.sparkSession, _feature_lists, "features array<int>, values array<float>"
         )
         inputs = docs.select("doc_id", text_of().alias("text"), _metadata(docs, metadata))
         with Scratch() as scratch:
-            chosen = inputs.join(F.broadcast(scratch.store(sample)), "doc_id")
+            agreed = scratch.store(agreed)
             examples = scratch.store(
-                chosen.select("draw", "quality", describe("text", "metadata").alias("example"))
-                .groupBy("draw", "quality")
+                having_keys(inputs, agreed.select("doc_id"))
+                .select("doc_id", describe("text", "metadata").alias("example"))
+                .groupBy("doc_id")
                 .agg(F.min("example").alias("example"))
-                .select("draw", "quality", "example.*")
+                .join(agreed, "doc_id")
+                .select(F.xxhash64("doc_id").alias("draw"), "label", "example.*")
             )
-            sizes = sorted(examples.select("draw", F.size("features")).collect())
-            fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_entries, "right")
-            if fitting < len(sizes):
-                examples = examples.filter(F.col("draw") < sizes[fitting].draw)
-            table = examples.toArrow().sort_by("draw")
-        rows = SparseRows(
-            bounds_of(pc.list_value_length(table["features"]).to_numpy()),
-            *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "weights")),
-        )
-        machine = FactorizationMachine.fit(rows, table["quality"].to_numpy(), _FEATURES, training)
-        return cls(machine, tuple(metadata))
+            return cls(FactorizationMachine.fit(examples, _FEATURES, training), tuple(metadata))
 
     def score(
         self, docs: DataFrame, threshold: float = 0.3, keep: Sequence[str] = ("doc_id",)
@@ -133,7 +119,7 @@ def _metadata(docs: DataFrame, names: Sequence[str]) -> Column:
 def _feature_lists(texts: pa.Array, metadata: pa.Array) -> pa.Array:
     rows = _features(texts, metadata)
     return as_struct(
-        features=as_lists(rows.bounds, rows.features), weights=as_lists(rows.bounds, rows.values)
+        features=as_lists(rows.bounds, rows.features), values=as_lists(rows.bounds, rows.values)
     )
 
 

@@ -57,12 +57,11 @@ def test_odd_rows_and_labels(cluttered):
     assert [predicted[n] for n in [*range(40), 50, 51]] == [0, 1] * 20 + [1, 0]
 
 
-@pytest.mark.parametrize("bound", [{"max_rows": 5}, {"max_entries": 5 * 23 + 22}])
-def test_the_training_sample_is_bounded(table, bound):
+def test_every_shard_of_the_labelled_rows_shapes_the_model(table):
     docs = table("doc_id long, text string", *((n, f"word{n}") for n in range(50)))
     labels = table(LABELS, *((n, n % 2) for n in range(100)))
-    model = QualityClassifier.fit(docs, labels, training=BRIEFLY, **bound)
-    assert np.count_nonzero(model.machine.weights[: 1 << 16]) == 5
+    model = QualityClassifier.fit(docs, labels, training=Training(shard_entries=300))
+    assert_same_rows(model.score(docs, 0.5).drop("score"), [(n, n % 2) for n in range(50)])
 
 
 def test_empty_tables(documents, table):
@@ -82,8 +81,12 @@ def test_linear_time_scores_equal_the_sum_over_all_pairs():
     assert found == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
-def test_interactions_learn_what_no_linear_model_can():
-    rows = SparseRows(np.arange(0, 9, 2), np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8))
-    exclusive_or = np.array([0, 1, 1, 0])
-    machine = FactorizationMachine.fit(rows, exclusive_or, features=4)
+def test_mixed_interactions_learn_what_no_linear_model_can(table):
+    pairs, exclusive_or = [[0, 2], [0, 3], [1, 2], [1, 3]], [0, 1, 1, 0]
+    examples = table(
+        "draw long, label int, features array<int>, values array<float>",
+        *((n, exclusive_or[n % 4], pairs[n % 4], [1.0, 1.0]) for n in range(36)),
+    )
+    machine = FactorizationMachine.fit(examples, 4, Training(shard_entries=24))
+    rows = SparseRows(np.arange(0, 9, 2), np.ravel(pairs), np.ones(8))
     assert machine.probabilities(rows) == pytest.approx(exclusive_or, abs=0.1)
