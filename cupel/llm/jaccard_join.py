@@ -187,7 +187,8 @@ class _Bounds:
 
 
 def _row_hash(docs: DataFrame) -> Column:
-    return fingerprint(docs.columns).alias("row_hash")
+    """As text, because a stored struct comes back with another type, which costs a shuffle."""
+    return fingerprint(docs.columns).cast("string").alias("row_hash")
 
 
 def _link(docs: DataFrame, shingler: _Shingler, bounds: _Bounds) -> tuple[DataFrame, DataFrame]:
