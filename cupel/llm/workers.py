@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import io
+import posixpath
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from cupel.sources.scratch import scratch_folder
 
 # The array code needs some tens of bytes per byte of text, so this bounds a worker's memory.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -47,7 +51,10 @@ def text_function(
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         parts = (function(*(column[part] for column in columns)) for part in slices(columns[0]))
-        return pa.concat_arrays(list(parts))
+        result = pa.concat_arrays(list(parts))
+        # Workers are reused, and Arrow would keep the peak memory of each task for the next.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(over_slices, returns).asNondeterministic()
 
@@ -63,17 +70,20 @@ def as_lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make Cupel importable in Python workers that do not have it installed."""
-    _ship_once(spark.sparkContext)
-
+    """Make Cupel importable in Python workers that do not have it installed.
 
-@cache
-def _ship_once(context: SparkContext) -> None:
-    spark, package = SparkSession.active(), Path(__file__).parents[1]
-    archive = io.BytesIO()
+    Unless the session has a limit of its own, the batches sent to them are also kept small.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    if spark.sparkContext in _SHIPPED_TO:
+        return
+    package, archive = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in package.rglob("*.py"):
             zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = files.qualified(spark, f"{scratch_folder(spark)}/cupel-sources.zip")
+    folder = files.qualified(spark, scratch_folder(spark))
+    path = f"{folder}/{posixpath.basename(folder)}.zip"
     files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED_TO.add(spark.sparkContext)
