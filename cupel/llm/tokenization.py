@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -13,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cupel.llm.words import NOT_BLANK, as_binary, bytes_of
+from cupel.llm.words import NOT_BLANK, as_binary, bytes_of, span_hashes
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # A worker forgets its encoded words when they take more memory than this.
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 40 << 20
 
-_ENTRY_OVERHEAD_BYTES = 130
+_CHUNKS_PER_CALL = 2_000
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 _LETTERS = np.array([code < 128 and chr(code).isalpha() for code in range(256)])
@@ -53,8 +54,7 @@ class Encoder:
             and not splitter["add_prefix_space"]
         )
         self._added_tokens = [token["content"] for token in added]
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _Cache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -83,15 +83,47 @@ class Encoder:
         return tokenizer
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in chunks if chunk not in self._cache]
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
-        self._cache.update(zip(new, ids))
-        self._cached_bytes += _ENTRY_OVERHEAD_BYTES * len(new) + sum(map(len, new + ids))
-        return pa.array(list(map(self._cache.get, chunks)), pa.large_binary())
+        if self._cache.size > CACHE_BYTES:
+            self._cache = _Cache()
+        return self._cache.values_of(distinct, self._encoded)
+
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        ids = []
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pa.array(ids, pa.binary())
+
+
+class _Cache:
+    """Binary values by text, in arrays that take a third of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        # An entry that no lookup passes spares the search a case for running off the end.
+        self._hashes, self._slots = np.uint64([2**64 - 1]), np.int32([0])
+        self._keys, self._values = pa.array([""]), pa.array([b""])
+
+    @property
+    def size(self) -> int:
+        return sum(part.nbytes for part in (self._hashes, self._slots, self._keys, self._values))
+
+    def values_of(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The values of distinct keys. Those not known yet are computed and remembered."""
+        data, bounds = bytes_of(keys)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        slots = self._slots[places]
+        is_new = pc.not_equal(self._keys.take(slots), keys).to_numpy(zero_copy_only=False)
+        new = order[is_new[order]]
+        slots[new] = len(self._keys) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, compute(keys.take(new))])
+        self._keys = pa.concat_arrays([self._keys, keys.take(new)])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._slots = np.insert(self._slots, places[new], slots[new])
+        return self._values.take(slots)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
