@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cupel.llm.cutting_stock import plan_patterns
 from cupel.llm.tokenization import Encoder
 from cupel.llm.workers import text_function, text_of
+from cupel.operators.ordered import OrderedGroups, running_sum
 from cupel.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -95,10 +96,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
         demand[width] = count
 
-    earlier = F.sum("count").over(Window.partitionBy("width").orderBy("lane")) - F.col("count")
+    in_turn = OrderedGroups.sliced(lanes, ["width"], ["lane"]).measure(reached=running_sum("count"))
     in_lane = F.row_number().over(Window.partitionBy("width", "lane").orderBy("draw", "piece_no"))
-    ranked = keys.join(lanes.withColumn("earlier", earlier), ["width", "lane"])
-    ranked = ranked.withColumn("rank", F.col("earlier") + in_lane - 1)
+    ranked = keys.join(in_turn.rows, ["width", "lane"])
+    ranked = ranked.withColumn("rank", F.col("reached") - in_lane)
 
     slots = F.broadcast(_slots(pieces.sparkSession, plan_patterns(demand)))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("width"), "rank")
