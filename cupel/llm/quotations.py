@@ -62,12 +62,14 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = 12) -> DataFra
         replies = scratch.store(_replies(numbers, quoted))
         moved = lookup(replies, _tree_positions(replies, scratch), _NUMBERED, match_nulls=True)
         position = F.coalesce("position", F.col("number") - 1).alias("position")
-        places = scratch.keep(moved.select(*_MESSAGE, position, "reply_to", "link"))
+        key = F.to_json(F.struct(*_MESSAGE)).alias("message")
+        places = scratch.keep(moved.select(key, position, "reply_to", "link"))
     unquoted = F.regexp_replace("text", f"(?md)({_CODE_BLOCK})|{_ATTRIBUTION}|{_QUOTED_LINE}", "$1")
     trimmed = F.btrim(unquoted, F.lit(" \t\r\n"))
-    stripped = messages.withColumn("text", F.when(_has_quotes(), trimmed).otherwise(F.col("text")))
-    placed = _same_keys(stripped.distinct(), places, _MESSAGE)
-    return placed.select("conv_id", "position", "turn", "role", "reply_to", "link", "text")
+    own_words = F.when(_has_quotes(), trimmed).otherwise(F.col("text")).alias("text")
+    # With one key for both, dropping repeats and joining share a single shuffle of the texts.
+    placed = messages.select("*", key).dropDuplicates(["message"]).join(places, "message")
+    return placed.select("conv_id", "position", "turn", "role", "reply_to", "link", own_words)
 
 
 def format_conversations(threaded: DataFrame, part_messages: int = 64) -> DataFrame:
