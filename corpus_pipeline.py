@@ -8,12 +8,15 @@ processed whole.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.decontamination import mark_contamination
 from cupel.llm.jaccard_join import drop_near_duplicates
-from cupel.llm.packing import pack_pieces
+from cupel.llm.packing import assemble_sequences, pack_pieces
 from cupel.llm.pii import find_personal_data
 from cupel.llm.recipe import (
     DOCUMENT_COLUMNS,
@@ -22,6 +25,7 @@ from cupel.llm.recipe import (
     fit_quality,
     read_table,
 )
+from cupel.session import build_session
 from cupel.sources.scratch import Scratch
 
 
@@ -67,8 +71,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its token ``ids``.
 
-    Every row is packed, a null text as an empty one. ``assemble_sequences`` of
-    :mod:`cupel.llm.packing` joins the pieces into padded sequences.
+    Every row is packed, a null text as an empty one. ``assemble_sequences`` joins the pieces
+    into padded sequences.
     """
     return pack_pieces(checksummed_pieces(docs)).select(*PLACEMENT_COLUMNS, "ids")
 
@@ -93,3 +97,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = scratch.advance(stage(spark, docs, sf_dir))
         return scratch.keep(docs)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder of the documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that pads them")
+    options = parser.parse_args(arguments)
+    pieces = run(SparkSession.getActiveSession() or build_session(), options.data)
+    assemble_sequences(pieces, options.pad_id).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
