@@ -43,6 +43,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_shop,
     assert {row.doc_id for row in packed.collect()} == redacted.keys()
 
 
+def test_the_command_writes_full_sequences(spark, small_shop, tmp_path):
+    corpus_pipeline.main([small_shop, f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert all(len(row.ids) == 4 * 2048 or row.n_tokens.bit_count() == 1 for row in sequences)
+    assert sum(row.n_tokens for row in sequences) > 0.97 * 2048 * len(sequences)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_odd_rows_and_empty_tables(spark, small_shop, cluttered, name):
     rows = [(*row, None, None, None) for row in ODD_DOCUMENTS]
