@@ -14,7 +14,8 @@ from cupel.sources.scratch import materialize
 from cupel.sources.tables import AbsentTableError
 from cupel.sources.warehouse import TableGroup
 
-RUN_NAME = "run_name"
+# The partition column of tables that are appended to.
+RUN_NAME = "cupel_run"
 
 
 class CatalogLayer(TableGroup):
