@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -57,6 +59,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.sql("SELECT 1 LIMIT 0").select(), schema)
 
 
+def small_table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table of rows that the application holds, handed over without any Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns and types; absent columns are null."""
     present = {field.name: field.dataType for field in rows.schema}

@@ -15,13 +15,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cupel.functions.times import time_literal
-from cupel.operators.unions import empty_table, union_all
+from cupel.functions.times import as_utc
+from cupel.operators.unions import small_table, union_all
 from cupel.plans.marts import MARTS, Mart
 from cupel.quality.checks import run_bronze_checks, run_silver_checks
 from cupel.quality.settings import TableRules
-from cupel.quality.verdicts import METRICS_SCHEMA, Checked, all_rejects
+from cupel.quality.verdicts import REASON, Checked, all_rejects
 from cupel.session import cached, estimated_bytes, run_together
 from cupel.sources.landing import LandingZone
 from cupel.sources.scratch import Scratch
@@ -38,6 +39,10 @@ DELETED_IDS = "{table}_deleted_ids"
 # A layer with more input than this checks, caches and releases one table after the other.
 MAX_BYTES_TOGETHER = 1 << 30
 
+_METRICS = """
+    run_at timestamp_ntz, source_table string, check_name string, layer string,
+    rows_in bigint, rows_rejected bigint, rows_out bigint, passed boolean"""
+
 
 @dataclass(frozen=True)
 class LayerRun:
@@ -56,11 +61,25 @@ class LayerRun:
 
     def metrics(self) -> DataFrame:
         """Per table and check: the rows seen, rejected and passed on. Nothing is checked again."""
-        counts = [empty_table(self.layer.spark, METRICS_SCHEMA)]
+        counts, rows = self._verdict_counts() if self.checked else {}, []
+        for table in self.checked:
+            name = table.source_table
+            seen = sum(count for (source, _), count in counts.items() if source == name)
+            for rule in table.rules:
+                rejected = counts.get((name, rule.reason), 0)
+                figures = seen, rejected, seen - rejected, rejected == 0
+                rows.append((as_utc(self.run_at), name, rule.name, rule.layer, *figures))
+                seen -= rejected
+        return small_table(self.layer.spark, _METRICS, rows)
+
+    def _verdict_counts(self) -> dict[tuple[str, str | None], int]:
+        """The stored rows by table and reason, which is ``None`` for the good ones."""
+        verdicts = [self.layer.quarantine.read_batch(self.name).select("source_table", REASON)]
         for table in self.checked:
             good = self.layer.table(table.source_table).read_batch(self.name)
-            counts.append(table.stored_metrics(good, self.layer.quarantine.read_batch(self.name)))
-        return union_all(counts).select(time_literal(self.run_at).alias("run_at"), "*")
+            verdicts.append(good.select(F.lit(table.source_table).alias("source_table")))
+        counted = union_all(verdicts).groupBy("source_table", REASON).count()
+        return {(table, reason): count for table, reason, count in counted.collect()}
 
 
 def build_bronze(

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Cached tables live for two writes, which does not repay the time of encoding their columns.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Otherwise an all-null column that Arrow wrote without a type is read as integers.
     "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import closing
+from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -42,10 +43,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to the folder, that match a wildcard pattern."""
     file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    statuses = file_system.globStatus(location)
+    if (statuses := file_system.globStatus(location)) is None:
+        return []
     found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     # Fetching the paths as one text takes one call into the JVM instead of several per path.
-    paths = _java(spark, "scala.Predef").genericWrapArray(found).mkString("\0") if found else ""
+    paths = _java(spark, "scala.Predef").genericWrapArray(found).mkString("\0")
     return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\0") if path)
 
 
@@ -98,5 +100,6 @@ def _hadoop_settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
+@lru_cache
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)

@@ -11,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.operators.joins import lookup
-from cupel.operators.unions import empty_table, union_all, union_widening
+from cupel.operators.unions import empty_table, small_table, union_all, union_widening
 from cupel.session import run_together
 from cupel.sources import files
 from cupel.sources.landing import ARRIVAL_NO, COMPACTED_PREFIX, FILE, Landed, LandingZone
@@ -100,8 +99,7 @@ def _delivery(
         contents = landing.contents(table)
         # The rows of a retired file are taken too, from the compacted file that holds them now.
         is_read = dict.fromkeys(contents.retired, False) | dict.fromkeys(contents.sizes, True)
-        columns = pa.array(is_read, pa.string()), pa.array(is_read.values(), pa.bool_())
-        present = landing.spark.createDataFrame(pa.table(columns, names=["path", "is_read"]))
+        present = small_table(landing.spark, "path string, is_read boolean", is_read.items())
         taken.append(name, present.join(earlier, "path", "anti").hint("rebalance"))
     paths = [row.path for row in taken.read_batch(name).filter("is_read").collect()]
     if not paths:
