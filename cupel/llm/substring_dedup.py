@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cupel.llm.recurrence import Pieces, recurring
 from cupel.llm.words import Words, as_binary, bounds_of, covered, mix, numbered, sequence_hashes
 from cupel.llm.workers import as_lists, as_struct, text_function, text_of
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys, lookup
 from cupel.sources.scratch import Scratch
 
 # The hash of the text tells rows apart that share an id or have none.
@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, period: int = 21
         found = recurring(docs, cover.anchors, places, words * len(cover.residues) // period)
         anchors = scratch.store(per_document(found))
 
-        anchored = lookup(docs, anchors, _KEY, "inner", match_nulls=True)
+        affected = having_keys(docs, anchors.select("doc_id"))
+        anchored = lookup(affected, anchors, _KEY, "inner", match_nulls=True)
         windows = (anchors.agg(F.sum(F.size("starts"))).first()[0] or 0) * period
         expected = windows // len(cover.residues)
         found = recurring(anchored, cover.extended, places, expected, precise=True)
