@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.words import bounds_of, numbered
 from cupel.llm.workers import ship_library
+from cupel.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,8 @@ class FactorizationMachine:
 
         schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
         improved = dealt.groupBy("shard").applyInArrow(improve, schema)
-        seen, *means = improved.groupBy("feature").avg(*names).toArrow().columns
+        with Scratch() as scratch:
+            seen, *means = scratch.store(improved.groupBy("feature").avg(*names)).toArrow().columns
         parameters = np.zeros((len(names), len(self.weights)))
         parameters[:, seen.to_numpy()] = [mean.to_numpy() for mean in means]
         return FactorizationMachine(self.bias, parameters[0], parameters[1:])
