@@ -75,8 +75,29 @@ def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
         stored = stored.filter(reduce(operator.or_, near, key.isNull() & F.lit(has_null)))
         if rows <= MAX_BROADCAST_IDS:
             return lookup(stored, F.broadcast(keys), keys.columns, "semi", match_nulls=has_null)
+    thinned = mark_possible(stored, keys, "_possible").filter("_possible").drop("_possible")
     # Spark would move a semi join below the filter's join, and so shuffle the table first.
-    return lookup(_thinned(stored, keys), keys.distinct(), keys.columns, "inner", match_nulls=True)
+    return lookup(thinned, keys.distinct(), keys.columns, "inner", match_nulls=True)
+
+
+def mark_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, unshuffled, with ``flag`` false only where their key is surely not in ``keys``.
+
+    Null equals null, and rows with equal keys get equal flags. The test is a Bloom filter with
+    three bits of one word per key, so at most ``FILTER_WORDS`` rows are broadcast.
+    """
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(*map(named, keys.columns)).union(keys).schema
+    hashed = F.xxhash64(*(named(field.name).cast(field.dataType) for field in common))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    tested = rows.select("*", word).join(words, "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.withColumn(flag, passes).drop("_word", "_bits")
 
 
 def tiled_join(
@@ -120,20 +141,5 @@ def _id_ranges(ids: DataFrame) -> tuple[list[tuple[int, int]], int, bool]:
     return list(zip(ends[::2], ends[1::2])), sum(n for *_, n in found), len(blocks) < len(found)
 
 
-def _thinned(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that pass a Bloom filter of the keys, with three bits of one word per key."""
-    # Equal values hash alike only if they have the same type.
-    common = stored.select(*map(named, keys.columns)).union(keys).schema
-    hashed = F.xxhash64(*(named(field.name).cast(field.dataType) for field in common))
-    word = F.pmod(hashed, F.lit(FILTER_WORDS)).alias("_word")
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
-    one = F.lit(1).cast("long")
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
-    tested = stored.select("*", word).join(words, "_word")
-    return tested.filter(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
-
-
 def _of_itself(function: str, column: str) -> str:
     return f"{function}({quoted(column)}, {quoted(column)})"

@@ -63,6 +63,12 @@ def test_stored_rows_are_found_by_the_delivered_keys(table, monkeypatch, kind, b
     assert joins.having_keys(stored, keys()).isEmpty()
 
 
+def test_the_key_filter_keeps_every_row_and_misses_no_key(table):
+    rows = table("key long", None, *range(500), *range(500))
+    marked = joins.mark_possible(rows, table("key int", None, 7, 7, 900), "possible")
+    assert_same_rows(marked, [(key, key in (None, 7)) for (key,) in rows.collect()])
+
+
 def test_a_tiled_join_equals_a_plain_one(table, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 3)
     sizes = {1: (10, 7), 2: (1, 4), 3: (2, 2)}
