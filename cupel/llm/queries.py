@@ -17,7 +17,7 @@ from cupel.llm.jaccard_join import near_duplicate_documents
 from cupel.llm.packing import pack_pieces
 from cupel.llm.pii import find_personal_data
 from cupel.llm.pii_patterns import PATTERN_KINDS
-from cupel.llm.quotations import format_conversations, thread_messages
+from cupel.llm.quotations import reply_ordered_conversations
 from cupel.llm.recipe import (
     COUNTING_VOCABULARY,
     PLACEMENT_COLUMNS,
@@ -94,7 +94,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, in reply order and without quotes."""
-    chats = format_conversations(thread_messages(read_table(spark, data_dir, "conversations")))
+    chats = reply_ordered_conversations(read_table(spark, data_dir, "conversations"))
     counts = {
         "n_messages": F.size("messages").cast("long"),
         "messages": F.to_json("messages"),

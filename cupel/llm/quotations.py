@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import lookup
+from cupel.operators.joins import having_keys, lookup, mark_possible
 from cupel.operators.ordered import OrderedGroups, previous, running_sum
 from cupel.sources.scratch import Scratch
 
@@ -51,45 +51,102 @@ def thread_messages(messages: DataFrame, min_passage_chars: int = 12) -> DataFra
     comes first, null ``conv_id`` values form one conversation, a null role is passed on and a null
     text is empty. Long texts count whole, and an empty table gives an empty result.
     """
+    messages = _identified(messages)
+    key = F.to_json(F.struct(*_MESSAGE)).alias("message")
+    places = _places(messages, min_passage_chars).select(key, "position", "reply_to", "link")
+    # With one key for both, dropping repeats and joining share a single shuffle of the texts.
+    distinct = _unquoted(messages).select("*", key).dropDuplicates(["message"])
+    placed = distinct.join(places, "message")
+    return placed.select("conv_id", "position", "turn", "role", "reply_to", "link", "text")
+
+
+def format_conversations(threaded: DataFrame, part_messages: int = 64) -> DataFrame:
+    """Write the result of :func:`thread_messages` out as ChatML, in reply order.
+
+    One row per ``conv_id`` and ``part``; a conversation goes on in a new part after every
+    ``part_messages``, so none is lost and no row grows without bound. ``messages`` lists the
+    ``turn``, ``role``, ``reply_to`` and ``link`` of the part's messages, and ``text`` holds them. A
+    null role is written as ``unknown``.
+    """
+    message = F.struct("position", "turn", "role", "reply_to", "link", "text")
+    parts = threaded.groupBy("conv_id", _part(part_messages))
+    return _written_out(parts.agg(F.collect_list(message).alias("messages")))
+
+
+def reply_ordered_conversations(
+    messages: DataFrame, min_passage_chars: int = 12, part_messages: int = 64
+) -> DataFrame:
+    """The result of :func:`thread_messages` and :func:`format_conversations`, odd rows included.
+
+    This shuffles about half as much as calling the two. A text of a conversation with a single
+    part goes straight to that part and meets its place there; only the texts of longer
+    conversations have to look up their part first.
+    """
+    messages = _identified(messages)
+    places = _places(messages, min_passage_chars).select("*", _part(part_messages))
+    continued = places.filter(F.col("position") == part_messages).select("conv_id")
+    texts = mark_possible(_unquoted(messages), continued, "continued")
+    routed = _same_keys(texts.filter("continued"), places.select(*_MESSAGE, "part"), _MESSAGE)
+    routed = routed.unionByName(texts.filter("NOT continued").withColumn("part", F.lit(0)))
+
+    said = routed.select("conv_id", "part", F.expr("struct(turn, digest, role, text) AS said"))
+    place = F.expr("struct(turn, digest, position, reply_to, link) AS place")
+    both = said.unionByName(places.select("conv_id", "part", place), allowMissingColumns=True)
+    # Both lists hold each distinct message once, and so line up when they are sorted.
+    paired = F.zip_with(
+        F.sort_array(F.collect_set("said")),
+        F.sort_array(F.collect_list("place")),
+        lambda own, at: F.struct(at.position, own.turn, own.role, at.reply_to, at.link, own.text),
+    )
+    return _written_out(both.groupBy("conv_id", "part").agg(paired.alias("messages")))
+
+
+def _identified(messages: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     digest = F.xxhash64(F.col("role").isNull(), "role", text).alias("digest")
-    messages = messages.select("conv_id", "turn", digest, "role", text.alias("text"))
+    return messages.select("conv_id", "turn", digest, "role", text.alias("text"))
+
+
+def _places(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Each distinct message's ``position``, ``reply_to`` and ``link``, without its text."""
     in_turn = OrderedGroups.sliced(messages.select(*_MESSAGE).distinct(), ["conv_id"], _MESSAGE[1:])
     with Scratch() as scratch:
         measures = {"number": running_sum(F.lit(1)), "before": previous(F.struct("turn"))}
         numbers = scratch.store(in_turn.measure(**measures).rows)
-        quoted = scratch.store(_quoted_messages(messages, numbers, min_passage_chars, scratch))
-        replies = scratch.store(_replies(numbers, quoted))
+        quoted = scratch.store(_quoted_messages(messages, numbers, min_chars, scratch))
+        replies = scratch.advance(_replies(numbers, quoted))
         moved = lookup(replies, _tree_positions(replies, scratch), _NUMBERED, match_nulls=True)
         position = F.coalesce("position", F.col("number") - 1).alias("position")
-        key = F.to_json(F.struct(*_MESSAGE)).alias("message")
-        places = scratch.keep(moved.select(key, position, "reply_to", "link"))
+        return scratch.keep(moved.select(*_MESSAGE, position, "reply_to", "link"))
+
+
+def _unquoted(messages: DataFrame) -> DataFrame:
     unquoted = F.regexp_replace("text", f"(?md)({_CODE_BLOCK})|{_ATTRIBUTION}|{_QUOTED_LINE}", "$1")
     trimmed = F.btrim(unquoted, F.lit(" \t\r\n"))
-    own_words = F.when(_has_quotes(), trimmed).otherwise(F.col("text")).alias("text")
-    # With one key for both, dropping repeats and joining share a single shuffle of the texts.
-    placed = messages.select("*", key).dropDuplicates(["message"]).join(places, "message")
-    return placed.select("conv_id", "position", "turn", "role", "reply_to", "link", own_words)
+    return messages.withColumn("text", F.when(_has_quotes(), trimmed).otherwise(F.col("text")))
 
 
-def format_conversations(threaded: DataFrame, part_messages: int = 64) -> DataFrame:
-    """Write the result of :func:`thread_messages` out as ChatML, in reply order.
+def _part(part_messages: int) -> Column:
+    if part_messages < 1:
+        raise ValueError("a part must hold at least one message")
+    return F.expr(f"position div {part_messages}").alias("part")
 
-    One row per ``conv_id`` and ``part``; a conversation goes on in a new part after every
-    ``part_messages``, so none is lost and no row grows without bound. ``messages`` lists the
-    ``turn``, ``role``, ``reply_to`` and ``link`` of the part's messages, and ``text`` holds them. A
-    null role is written as ``unknown``.
-    """
-    role = F.coalesce("role", F.lit("unknown"))
-    written = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), "text", F.lit("<|im_end|>\n"))
-    about = F.struct("turn", "role", "reply_to", "link")
-    message = F.struct("position", about.alias("about"), written.alias("written"))
-    parts = threaded.groupBy("conv_id", F.expr(f"position div {part_messages}").alias("part"))
-    return parts.agg(F.sort_array(F.collect_list(message)).alias("ordered")).select(
+
+def _written_out(parts: DataFrame) -> DataFrame:
+    """ChatML for each part's ``messages``, a list of structs that begin with their position."""
+
+    def about(message: Column) -> Column:
+        return message.dropFields("position", "text")
+
+    def written(message: Column) -> Column:
+        opening = F.concat(F.lit("<|im_start|>"), F.coalesce(message.role, F.lit("unknown")))
+        return F.concat(opening, F.lit("\n"), message.text, F.lit("<|im_end|>\n"))
+
+    return parts.withColumn("messages", F.sort_array("messages")).select(
         "conv_id",
         "part",
-        F.col("ordered.about").alias("messages"),
-        F.array_join("ordered.written", "").alias("text"),
+        F.transform("messages", about).alias("messages"),
+        F.array_join(F.transform("messages", written), "").alias("text"),
     )
 
 
@@ -122,7 +179,7 @@ def _quoted_messages(
     quoting = messages.filter(_has_quotes())
     quotes = scratch.store(_passages(quoting, F.col("depth") > 0, min_chars).distinct())
     conversations = scratch.store(quotes.select("conv_id").distinct())
-    relevant = lookup(messages, conversations, "conv_id", "semi", match_nulls=True)
+    relevant = having_keys(messages, conversations)
     originals = (
         _passages(relevant, F.col("depth") == 0, min_chars)
         .groupBy("conv_id", "passage")

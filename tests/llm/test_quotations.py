@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import textwrap
 
+import pytest
+
 from cupel.llm import queries
-from cupel.llm.quotations import format_conversations, thread_messages
+from cupel.llm.quotations import format_conversations, reply_ordered_conversations, thread_messages
+from cupel.operators import joins
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.made_up import prose
 
@@ -90,6 +93,22 @@ def test_odd_rows(cluttered):
     )
 
 
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS])
+def test_one_step_writes_the_same_parts_as_two(cluttered, monkeypatch, filter_words):
+    # A filter of one word takes many short conversations for long ones.
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    rows = [(None, None, None, None), (None, None, "user", ""), (1, 0, "assistant", "tie")]
+    for conv_id in [None, *range(60)]:
+        own = [f"{prose(9, (conv_id, turn))}." for turn in range(1 + (conv_id or 6) % 8)]
+        quoted = ["", *(f"> {own[turn // 2]}\n" for turn in range(len(own)))]
+        rows += [(conv_id, turn, "user", quoted[turn] + text) for turn, text in enumerate(own)]
+    messages = cluttered(MESSAGES, *rows, *rows[::3], (70, 0, "user", prose(100_000, 0)))
+    expected = format_conversations(thread_messages(messages), part_messages=3).collect()
+    found = reply_ordered_conversations(messages, part_messages=3).collect()
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert sum(len(part.messages) for part in found) == len(rows) + 1
+
+
 def test_conversations_without_quotes_keep_their_order(spark, medium_shop, sample_rows):
     expected = {}
     columns = "conv_id", "turn", "role", "text"
@@ -102,3 +121,4 @@ def test_conversations_without_quotes_keep_their_order(spark, medium_shop, sampl
 
 def test_an_empty_table_gives_an_empty_result(cluttered):
     assert format_conversations(thread_messages(cluttered(MESSAGES))).collect() == []
+    assert reply_ordered_conversations(cluttered(MESSAGES)).collect() == []
