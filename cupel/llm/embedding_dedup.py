@@ -1,8 +1,9 @@
 """Grouping near-duplicate embeddings: sign hashing, exact cosines and connected components.
 
 Each of several tables hashes a vector by the sides of random hyperplanes that it lies on
-(Charikar, 2002). Vectors that share a bucket are compared by one matrix product, which reports a
-count and at most one edge per vector, so pairs never become rows.
+(Charikar, 2002). Only these signs, its *sketch*, travel to every table. The vector follows to the
+few buckets in which it first meets a similar sketch, and is compared there by one matrix product.
+That reports a count and at most one edge per vector, so pairs never become rows.
 
 A crowded bucket is cut into tiles of bounded size. Its usual cause, a huge group of near copies,
 needs no comparisons at all: vectors within half the threshold's angle of a common centre, a
@@ -12,6 +13,7 @@ needs no comparisons at all: vectors within half the threshold's angle of a comm
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import fingerprint
 from cupel.llm.clusters import component_ids
-from cupel.llm.words import mix
-from cupel.llm.workers import as_lists, ship_library
+from cupel.llm.words import as_binary, bytes_of, mix
+from cupel.llm.workers import as_lists, as_struct, ship_library
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.operators.skew import shuffle_tasks
@@ -34,13 +36,15 @@ from cupel.sources.scratch import Scratch
 # Signatures get as many bits as leave about this many unrelated vectors in a bucket.
 BUCKET_ROWS, MIN_BITS = 64, 8
 BLOCK_ROWS = 256
-# The numbers in the vectors that one call compares, and the tables shuffled at one time.
-SHARD_VALUES, TABLES_PER_PASS = 4_000_000, 4
+# The signs or numbers that one call compares, and the tables shuffled at one time.
+SHARD_SIGNS, SHARD_VALUES, TABLES_PER_PASS = 32_000_000, 4_000_000, 8
+# The signs by which sketches are compared, and the share of the miss rate that this may cost.
+SCREEN_BITS, SCREEN_MISS_SHARE = 256, 0.001
 # Only the most crowded buckets get a ball. Tiles compare the vectors of the others exactly.
 MAX_BALLS = 512
 
 _ROUNDING_MARGIN = 1e-9
-_TILE = ["label_no", "bucket", "low", "high"]
+_TILE = ["table_no", "bucket", "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -70,7 +74,8 @@ def near_duplicate_vectors(
             .groupBy("content", "label", "embedding")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("space", F.xxhash64("label", F.size("embedding")))
+            .withColumn("length", F.size("embedding"))
+            .withColumn("space", F.xxhash64("label", "length"))
         )
         found = _find_links(distinct, threshold, miss_rate, seed, scratch)
         components = connected_components(found.select(F.col("node").alias("a"), "b"))
@@ -95,32 +100,62 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class SignTables:
-    """``count`` hash tables, each made of ``bits`` random hyperplanes through the origin."""
+    """``count`` hash tables, each made of ``bits`` random hyperplanes through the origin.
+
+    Two sketches are similar if at most ``max_flips`` of their first ``SCREEN_BITS`` signs differ.
+    """
 
     count: int
     bits: int
+    max_flips: int
     seed: int
 
     @classmethod
     def sized(cls, rows: int, threshold: float, miss_rate: float, seed: int) -> SignTables:
         """Tables for up to ``rows`` comparable vectors. The miss rate is the same at every size."""
         bits = max(MIN_BITS, (rows // BUCKET_ROWS).bit_length())
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), bits, seed)
+        flip, screened_out = math.acos(threshold) / math.pi, miss_rate * SCREEN_MISS_SHARE
+        count = math.ceil(math.log(miss_rate - screened_out) / math.log1p(-((1 - flip) ** bits)))
+        return cls(count, bits, _binomial_bound(SCREEN_BITS, flip, screened_out), seed)
+
+    @property
+    def signs(self) -> int:
+        """The length of a sketch, which begins with the signs of one table after the other."""
+        return max(SCREEN_BITS, self.count * self.bits)
 
-    def buckets(self, vectors: pa.Array, spaces: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table. No two tables or spaces share a bucket."""
+    def hashes(self, vectors: pa.Array, spaces: pa.Array) -> pa.Array:
+        """Each vector's ``sketch`` and ``buckets``. No two tables or spaces share a bucket."""
         lengths = pc.list_value_length(vectors).to_numpy()
-        signatures = np.zeros((len(vectors), self.count), np.uint64)
+        signs = np.zeros((len(vectors), self.signs), bool)
         for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).normal(size=(self.count, length, self.bits))
+            planes = np.random.default_rng(self.seed).normal(size=(self.signs, length))
             rows = np.flatnonzero(lengths == length)
             units = _unit_rows(vectors.take(rows))
-            for table in range(self.count):
-                signatures[rows, table] = (units @ planes[table] > 0) @ (1 << np.arange(self.bits))
+            for first in range(0, self.signs, SCREEN_BITS):
+                some = slice(first, first + SCREEN_BITS)
+                signs[rows, some] = units @ planes[some].T > 0
+        sketches, bounds = np.packbits(signs, axis=1), np.arange(len(vectors) + 1)
         tables = spaces.to_numpy().view(np.uint64)[:, None] + np.arange(self.count, dtype=np.uint64)
-        buckets = mix(mix(tables) + signatures).view(np.int64)
-        return as_lists(np.arange(len(vectors) + 1) * self.count, buckets.ravel())
+        buckets = mix(mix(tables) + self.signatures(sketches, self.count))
+        return as_struct(
+            sketch=as_binary(sketches.ravel(), bounds * sketches.shape[1]),
+            buckets=as_lists(bounds * self.count, buckets.view(np.int64).ravel()),
+        )
+
+    def signatures(self, sketches: np.ndarray, tables: int) -> np.ndarray:
+        """Per row of sketch bytes, its signs in each of the first ``tables`` as one number."""
+        signs = np.unpackbits(sketches, axis=1)[:, : tables * self.bits]
+        weights = 1 << np.arange(self.bits, dtype=np.uint64)
+        return np.einsum("rtb,b->rt", signs.reshape(len(sketches), tables, self.bits), weights)
+
+
+def _binomial_bound(trials: int, chance: float, tail: float) -> int:
+    """The least number of successes that is exceeded with a chance of at most ``tail``."""
+    for bound in range(trials, 0, -1):
+        tail -= math.comb(trials, bound) * chance**bound * (1 - chance) ** (trials - bound)
+        if tail < 0:
+            return bound
+    return 0
 
 
 def _is_comparable() -> Column:
@@ -132,48 +167,70 @@ def _find_links(
     distinct: DataFrame, threshold: float, miss_rate: float, seed: int, scratch: Scratch
 ) -> DataFrame:
     """Rows of a ``node``, a number of its ``links`` and a node ``b`` that it is connected with."""
-    spaces = distinct.groupBy("space").agg(F.count("*"), F.sum(F.size("embedding")))
-    spaces = spaces.toDF("space", "vectors", "numbers")
-    largest, values = spaces.agg(F.max("vectors"), F.sum("numbers")).first()
-    tables = SignTables.sized(largest or 0, threshold, miss_rate, seed)
-
-    @F.arrow_udf("array<long>")
-    def buckets_of(vectors: pa.Array, spaces: pa.Array) -> pa.Array:
-        return tables.buckets(vectors, spaces)
-
-    hashed = distinct.withColumn("buckets", buckets_of("embedding", "space"))
-    points = scratch.store(hashed.drop("content", "first_id"))
-    points = scratch.replace(points, points.withColumn("ball", _ball_number(points, threshold)))
-    crowded = scratch.store(_crowded_buckets(points))
-    tiled = crowded.agg(F.sum(F.col("numbers") * 2 * F.col("minor_blocks"))).first()[0] or 0
-    per_pass = TABLES_PER_PASS * ((values or 0) + tiled / tables.count)
-    tasks = shuffle_tasks(points.sparkSession)
-    shards = tasks * max(1, math.ceil(per_pass / SHARD_VALUES / tasks))
+    spaces = distinct.groupBy("space", "length").count()
+    sizes = spaces.agg(F.max("count"), F.sum("count"), F.max("length")).first()
+    largest, total, longest = (size or 0 for size in sizes)
+    tables = SignTables.sized(largest, threshold, miss_rate, seed)
+
+    @F.arrow_udf("sketch binary, buckets array<long>")
+    def hashes_of(vectors: pa.Array, spaces: pa.Array) -> pa.Array:
+        return tables.hashes(vectors, spaces)
 
-    def compare(tiles: pa.Table) -> pa.Table:
-        return _links_in_tiles(tiles, threshold)
+    def verify(tiles: pa.Table) -> pa.Table:
+        return _links_in_tiles(tiles, tables, threshold)
 
-    found = [scratch.store(_links_in_balls(points))]
+    hashed = distinct.withColumn("hashes", hashes_of("embedding", "space")).select("*", "hashes.*")
+    narrow = "node", "copies", "sketch", "buckets"
+    points = scratch.store(hashed.select(*narrow, F.lit(None).cast("int").alias("ball")))
+    if (ball := _ball_number(points, hashed, threshold)) is not None:
+        points = scratch.replace(points, hashed.select(*narrow, ball.alias("ball")))
+
+    suspects = _screened(points, total, tables, scratch)
+    exact = distinct.select("node", "label", "embedding", "length", "copies")
+    tiles = lookup(suspects, exact, "node", "inner")
+    shards = _dealt(tiles, suspects.count() * longest / SHARD_VALUES).groupBy("shard", "length")
+    links = shards.applyInArrow(verify, "node long, links long, b long")
+    return scratch.store(links.unionByName(_links_in_balls(points)))
+
+
+def _screened(points: DataFrame, vectors: int, tables: SignTables, scratch: Scratch) -> DataFrame:
+    """The rows of :func:`_tiles`, over all tables, that newly meet a similar sketch."""
+
+    def screen(tiles: pa.Table) -> pa.Table:
+        return _suspects_in_tiles(tiles, tables)
+
+    crowded = scratch.store(_crowded_buckets(points))
+    tiled = crowded.agg(F.sum(F.col("size") * 2 * F.col("minor_blocks"))).first()[0] or 0
+    signs = TABLES_PER_PASS * (vectors + tiled / tables.count) * tables.signs
+    found = []
     for first in range(0, tables.count, TABLES_PER_PASS):
         tiles = _tiles(points, crowded, range(first, first + TABLES_PER_PASS))
-        dealt = tiles.withColumn("shard", F.pmod(F.hash("bucket", "low", "high"), F.lit(shards)))
-        groups = dealt.repartitionById(tasks, F.col("shard")).groupBy("shard", "length")
-        found.append(scratch.store(groups.applyInArrow(compare, "node long, links long, b long")))
+        dealt = _dealt(tiles, signs / SHARD_SIGNS)
+        found.append(scratch.store(dealt.groupBy("shard").applyInArrow(screen, dealt.schema)))
     return reduce(DataFrame.unionByName, found)
 
 
-def _ball_number(points: DataFrame, threshold: float) -> Column:
-    """The first ball, if any, that a vector lies in. Their centres are crowded buckets' means.
+def _dealt(tiles: DataFrame, least_shards: float) -> DataFrame:
+    """The tiles spread evenly over the tasks, each whole in one ``shard``."""
+    tasks = shuffle_tasks(tiles.sparkSession)
+    shards = tasks * max(1, math.ceil(least_shards / tasks))
+    dealt = tiles.withColumn("shard", F.pmod(F.hash(*_TILE), F.lit(shards)))
+    return dealt.repartitionById(tasks, F.col("shard"))
+
 
-    At most ``MAX_BALLS`` centres are fetched and broadcast.
+def _ball_number(points: DataFrame, vectors: DataFrame, threshold: float) -> Column | None:
+    """The first ball, if any, that a row of ``vectors`` lies in; None without a crowded bucket.
+
+    Their centres are crowded buckets' means. At most ``MAX_BALLS`` are fetched and broadcast.
     """
-    members = points.select("space", "embedding", F.explode("buckets").alias("bucket"))
+    members = points.select(F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().filter(F.col("count") > BLOCK_ROWS)
     largest = [row.bucket for row in sizes.orderBy(F.desc("count"), "bucket").take(MAX_BALLS)]
     if not largest:
-        return F.lit(None).cast("int")
+        return None
     means = (
-        members.filter(F.col("bucket").isin(largest))
+        vectors.select("space", "embedding", F.explode("buckets").alias("bucket"))
+        .filter(F.col("bucket").isin(largest))
         .select("bucket", "space", F.posexplode("embedding"))
         .groupBy("bucket", "space", "pos")
         .agg(F.avg("col").alias("mean"))
@@ -181,8 +238,9 @@ def _ball_number(points: DataFrame, threshold: float) -> Column:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"])
         .collect()
     )
-    found = {bucket: (space, _unit_rows(pa.array([mean]))) for bucket, space, mean in means}
-    centres = points.sparkSession.sparkContext.broadcast([found[bucket] for bucket in largest])
+    means.sort(key=lambda row: largest.index(row.bucket))
+    units = [(space, _unit_rows(pa.array([mean]))) for _, space, mean in means]
+    centres = points.sparkSession.sparkContext.broadcast(units)
     radius = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
 
     @F.arrow_udf("int")
@@ -208,17 +266,14 @@ def _links_in_balls(points: DataFrame) -> DataFrame:
 
 def _crowded_buckets(points: DataFrame) -> DataFrame:
     """Each crowded bucket's ``major`` ball, and the number of blocks inside and outside of it."""
-    length = F.size("embedding").alias("length")
-    members = points.select("ball", length, F.explode("buckets").alias("bucket"))
-    parts = members.groupBy("bucket", "ball").agg(F.count("*").alias("size"), F.sum("length"))
+    members = points.select("ball", F.explode("buckets").alias("bucket"))
+    parts = members.groupBy("bucket", "ball").agg(F.count("*").alias("size"))
     ball = F.when(F.col("ball").isNotNull(), F.struct("size", "ball"))
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"), F.sum("sum(length)").alias("numbers"), F.max(ball).alias("top")
-    )
+    buckets = parts.groupBy("bucket").agg(F.sum("size").alias("size"), F.max(ball).alias("top"))
     major_rows = F.coalesce("top.size", F.lit(0))
     return buckets.filter(F.col("size") > BLOCK_ROWS).select(
         "bucket",
-        "numbers",
+        "size",
         F.col("top.ball").alias("major"),
         F.ceil(major_rows / BLOCK_ROWS).alias("major_blocks"),
         F.ceil((F.col("size") - major_rows) / BLOCK_ROWS).alias("minor_blocks"),
@@ -226,16 +281,14 @@ def _crowded_buckets(points: DataFrame) -> DataFrame:
 
 
 def _tiles(points: DataFrame, crowded: DataFrame, tables: range) -> DataFrame:
-    """Each vector once for every pair of blocks, ``low`` and ``high``, that it is compared in.
+    """Each sketch once for every pair of blocks, ``low`` and ``high``, that it is compared in.
 
     An ordinary bucket is a single block. The blocks of a major ball come last and do not meet
     each other.
     """
     members = points.select("*", F.posexplode("buckets").alias("table_no", "bucket"))
     members = members.filter(F.col("table_no").between(tables[0], tables[-1]))
-    earlier = F.slice("buckets", 1, F.col("table_no"))
-    members = lookup(members.withColumn("buckets", earlier), crowded, "bucket")
-    members = members.fillna({"minor_blocks": 1, "major_blocks": 0})
+    members = lookup(members, crowded, "bucket").fillna({"minor_blocks": 1, "major_blocks": 0})
     minor, major = F.col("minor_blocks"), F.col("major_blocks")
     in_major, salt = F.col("ball") == F.col("major"), F.xxhash64("node")
     blocks = {
@@ -245,41 +298,73 @@ def _tiles(points: DataFrame, crowded: DataFrame, tables: range) -> DataFrame:
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     met = members.withColumns(blocks).filter("partners > 0").withColumn("partner", partner)
     return met.select(
-        *("node", "label", "embedding", "copies", "bucket", "buckets", "block"),
+        *("node", "sketch", "table_no", "bucket", "block"),
         F.coalesce("ball", -1 - F.col("node")).alias("ball"),
-        F.size("embedding").alias("length"),
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
     )
 
 
-def _links_in_tiles(rows: pa.Table, threshold: float) -> pa.Table:
-    """Compare vectors of one length tile by tile.
+def _suspects_in_tiles(rows: pa.Table, tables: SignTables) -> pa.Table:
+    """The rows whose tile holds a similar sketch that they have not met before."""
+    rows = rows.sort_by([(name, "ascending") for name in _TILE])
+    words = _sketch_rows(rows)[:, : SCREEN_BITS // 8].copy().view(np.uint64).T.copy()
+
+    def similar(tile: slice) -> np.ndarray:
+        flips = np.bitwise_count(words[:, tile, None] ^ words[:, None, tile])
+        return flips.sum(axis=0, dtype=np.uint16) <= tables.max_flips
+
+    suspect = np.zeros(len(rows), bool)
+    for tile, pairs in _new_pairs(rows, _TILE, tables, similar):
+        suspect[tile] = pairs.any(axis=1)
+    return rows.filter(suspect)
+
+
+def _links_in_tiles(rows: pa.Table, tables: SignTables, threshold: float) -> pa.Table:
+    """Compare vectors of one length exactly, tile by tile and label by label."""
+    label_numbers = rows["label"].combine_chunks().dictionary_encode().indices
+    rows, keys = rows.append_column("label_no", label_numbers), ["label_no", *_TILE]
+    rows = rows.sort_by([(name, "ascending") for name in [*keys, "node"]])
+    units = _unit_rows(rows["embedding"])
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+
+    def similar(tile: slice) -> np.ndarray:
+        return units[tile] @ units[tile].T >= threshold
+
+    links, roots = np.zeros(len(rows), np.int64), nodes.copy()
+    for tile, linked in _new_pairs(rows, keys, tables, similar):
+        links[tile], roots[tile] = linked @ copies[tile], nodes[tile][_least_reachable(linked)]
+    return pa.table({"node": nodes, "links": links, "b": roots}).filter(links > 0)
+
+
+def _new_pairs(
+    rows: pa.Table, keys: list[str], tables: SignTables, similar: Callable[[slice], np.ndarray]
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The runs of equal ``keys`` that have similar rows, with a matrix of the pairs that count.
 
     A pair counts in the first table that puts it into one bucket, unless a ball accounts for it.
     """
-    label_numbers = rows["label"].combine_chunks().dictionary_encode().indices
-    rows = rows.append_column("label_no", label_numbers)
-    rows = rows.sort_by([(name, "ascending") for name in [*_TILE, "node"]])
-    keys = np.column_stack([rows[name].to_numpy() for name in _TILE])
-    cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-    units, earlier_buckets = _unit_rows(rows["embedding"]), rows["buckets"].to_numpy()
-    nodes, copies, balls, blocks, low, high = (
-        rows[name].to_numpy() for name in ("node", "copies", "ball", "block", "low", "high")
+    names = np.column_stack([rows[name].to_numpy() for name in keys])
+    cuts = np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1
+    sketches = _sketch_rows(rows)
+    table_numbers, balls, blocks, low, high = (
+        rows[name].to_numpy() for name in ("table_no", "ball", "block", "low", "high")
     )
-    links, roots = np.zeros(len(rows), np.int64), nodes.copy()
     for start, end in pairwise([0, *cuts.tolist(), len(rows)]):
         tile = slice(start, end)
-        linked = (units[tile] @ units[tile].T >= threshold) & _differ(balls[tile])
-        if not linked.any():
+        pairs = similar(tile) & _differ(balls[tile])
+        if not pairs.any():
             continue
         if low[start] != high[start]:
-            linked &= _differ(blocks[tile])
-        for buckets in np.stack(earlier_buckets[tile]).T:
-            linked &= _differ(buckets)
-        linked &= linked.T
-        links[tile], roots[tile] = linked @ copies[tile], nodes[tile][_least_reachable(linked)]
-    return pa.table({"node": nodes, "links": links, "b": roots}).filter(links > 0)
+            pairs &= _differ(blocks[tile])
+        for signatures in tables.signatures(sketches[tile], table_numbers[start]).T:
+            pairs &= _differ(signatures)
+        yield tile, pairs & pairs.T
+
+
+def _sketch_rows(rows: pa.Table) -> np.ndarray:
+    data, _ = bytes_of(rows["sketch"].combine_chunks())
+    return data.reshape(len(rows), -1)
 
 
 def _differ(values: np.ndarray) -> np.ndarray:

@@ -71,5 +71,25 @@ def test_larger_tables_get_more_bits_at_the_same_miss_rate():
         assert (1 - (1 - math.acos(0.93) / math.pi) ** tables.bits) ** tables.count <= 0.001
 
 
+def test_the_screen_keeps_pairs_at_the_threshold_and_rejects_unrelated_ones():
+    limit, chance = SignTables.sized(10**6, 0.93, 0.001, 0).max_flips, np.random.default_rng(2)
+    near, unrelated = (
+        chance.binomial(embedding_dedup.SCREEN_BITS, math.acos(cosine) / math.pi, 100_000)
+        for cosine in (0.93, 0.3)
+    )
+    assert (near > limit).sum() <= 1
+    assert (unrelated <= limit).sum() <= 1
+
+
+def test_sketches_longer_than_the_screen_equal_brute_force(cluttered, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MIN_BITS", 13)
+    monkeypatch.setattr(embedding_dedup, "TABLES_PER_PASS", 40)
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(60, 24)).repeat(4, axis=0) + chance.normal(0, 0.27, (240, 24))
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(cluttered(VECTORS, *rows), miss_rate=1e-7)
+    assert_same_rows(found, cosine_components(rows))
+
+
 def test_an_empty_table_gives_an_empty_result(cluttered):
     assert near_duplicate_vectors(cluttered(VECTORS)).collect() == []
