@@ -1,4 +1,9 @@
-"""Finding benchmark questions and answers in training text with one Aho-Corasick automaton."""
+"""Finding benchmark questions and answers in training text with one Aho-Corasick automaton.
+
+The automaton holds each normalised item once, cut into blocks so short that every window contains
+a whole one. Holding the overlapping windows themselves would take a state for every word of each,
+and limit one scan to a far smaller benchmark. The windows around a match are checked exactly.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +18,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.words import Words, bounds_of, covered, runs
+from cupel.llm.words import Words, bounds_of, covered, numbered, runs
 from cupel.llm.workers import as_struct, text_function, text_of
 from cupel.sources.scratch import Scratch
 
@@ -39,7 +45,7 @@ def mark_contamination(
     window: int = 13,
     hit_percent: int = 5,
     keep: Sequence[str] = ("doc_id",),
-    automaton_text_bytes: int = 1 << 20,
+    automaton_text_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Find every run of ``window`` words from a benchmark item in each document's ``text``.
 
@@ -59,8 +65,10 @@ def mark_contamination(
 
     The benchmark's size is measured before it is broadcast. Beyond ``automaton_text_bytes`` it is
     dealt to several automata, which scan the documents in turn, with the same result. A worker
-    needs about 250 bytes of memory for each of those bytes.
+    needs about 30 bytes of memory for each of those bytes.
     """
+    if window < 1:
+        raise ValueError("a window must hold at least one word")
     spark = docs.sparkSession
     texts = F.explode(F.array(*map(text_of, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts)
@@ -83,57 +91,105 @@ def mark_contamination(
 
 @dataclass(frozen=True)
 class _Matcher:
-    """An automaton over the windows of benchmark items, in which a word is two symbols."""
+    """An automaton over the blocks of benchmark items, in which a word is two symbols.
+
+    An item shorter than a window is one block. The automaton's values are lengths in words.
+    """
 
+    window: int
     vocabulary: pa.Array
     automaton: ahocorasick.Automaton
-    windows: list[tuple[int, set[str]]]
-    """By the automaton's value for a window: its length in words and the items that hold it."""
+    windows: np.ndarray
+    """The windows of all items, as sorted :func:`_window_keys`."""
+    holders: np.ndarray
+    """For each of them, the place of its item in ``item_ids``."""
+    item_ids: list[str | None]
 
     @classmethod
     def of(cls, items: Sequence[tuple[str | None, str]], window: int) -> _Matcher:
         words = _normalised(pa.array([text for _, text in items], pa.string()))
         vocabulary = words.spellings().unique()
-        symbols, holders = _symbols(words, vocabulary), defaultdict(set)
-        for (item_id, _), (first, end) in zip(items, pairwise(words.firsts)):
-            length = min(window, end - first)
-            for start in range(first, end - length + 1) if length else ():
-                holders[symbols[2 * start : 2 * (start + length)]].add(item_id)
+        numbers = _word_numbers(words, vocabulary)
+        symbols = _symbols(numbers, vocabulary)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(holders):
-            automaton.add_word(pattern, number)
+        for first, end in pairwise(words.firsts.tolist()):
+            length = _block_words(window) if end - first >= window else end - first
+            for start in range(first, end - length + 1, length) if length else ():
+                automaton.add_word(symbols[2 * start : 2 * (start + length)], length)
         automaton.make_automaton()
-        windows = [(len(pattern) // 2, ids - {None}) for pattern, ids in holders.items()]
-        return cls(vocabulary, automaton, windows)
+
+        lengths = np.minimum(words.counts, window)
+        holders, offsets = numbered(np.where(lengths > 0, words.counts - lengths + 1, 0))
+        windows = _window_keys(numbers, words.firsts[holders] + offsets, lengths[holders], window)
+        holders = holders[windows.argsort()].astype(np.int32)
+        windows.sort()
+        return cls(window, vocabulary, automaton, windows, holders, [name for name, _ in items])
 
     def scan(self, words: Words) -> Iterator[tuple[int, np.ndarray, set[str]]]:
-        """For each text in which a window occurs: its row, flags for its hit words, its items."""
-        symbols = _symbols(words, self.vocabulary)
-        for row, (first, end) in enumerate(pairwise(words.firsts.tolist() if self.windows else ())):
+        """For each text in which a block occurs: its row, flags for its hit words, its items."""
+        if not len(self.windows):
+            return
+        numbers = _word_numbers(words, self.vocabulary)
+        symbols = _symbols(numbers, self.vocabulary)
+        for row, (first, end) in enumerate(pairwise(words.firsts.tolist())):
             if occurrences := list(self.automaton.iter(symbols[2 * first : 2 * end])):
-                last_symbols, numbers = zip(*occurrences)
-                ends = np.array(last_symbols) // 2 + 1
-                starts = ends - [self.windows[number][0] for number in numbers]
-                items = set().union(*(self.windows[number][1] for number in set(numbers)))
-                yield row, covered(starts, ends, end - first), items
+                last_symbols, lengths = np.array(occurrences).T
+                yield row, *self._confirmed(numbers[first:end], last_symbols // 2 + 1, lengths)
+
+    def _confirmed(
+        self, numbers: np.ndarray, ends: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, set[str]]:
+        """Hit flags and items for one text's blocks, which are short items or parts of windows."""
+        block, places = _block_words(self.window), max(0, len(numbers) - self.window + 1)
+        reach = (ends[lengths == block] - back for back in (self.window, block - 1))
+        around = np.flatnonzero(covered(*(bound.clip(0, places) for bound in reach), places))
+        starts = np.concatenate([ends - lengths, around])
+        lengths = np.concatenate([lengths, np.full(len(around), self.window)])
+
+        keys = _window_keys(numbers, starts, lengths, self.window)
+        first, end = (self.windows.searchsorted(keys, side) for side in ("left", "right"))
+        occurs = first < end
+        entries, one_of_each = np.unique(first[occurs], return_index=True)
+        groups, offsets = numbered(end[occurs][one_of_each] - entries)
+        holders = np.unique(self.holders[entries[groups] + offsets])
+        hit = covered(starts[occurs], (starts + lengths)[occurs], len(numbers))
+        return hit, {self.item_ids[holder] for holder in holders} - {None}
 
 
 def _normalised(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), _WORD_BYTES)
 
 
-def _symbols(words: Words, vocabulary: pa.Array) -> str:
-    """Each word's number in the vocabulary, or one for all unknown words, as two characters.
+def _block_words(window: int) -> int:
+    return (window + 1) // 2
+
+
+def _word_numbers(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's number in the vocabulary. All unknown words share the next one."""
+    return pc.index_in(words.spellings(), vocabulary).fill_null(len(vocabulary)).to_numpy()
+
+
+def _symbols(numbers: np.ndarray, vocabulary: pa.Array) -> str:
+    """Each word number as two characters.
 
     That needs a third of the states that spelling would, and leaves each few transitions. First
     and second characters come from separate ranges, so a match always ends with a whole word.
     """
-    numbers = pc.index_in(words.spellings(), vocabulary).fill_null(len(vocabulary)).to_numpy()
     base = math.isqrt(len(vocabulary)) + 1
     characters = np.column_stack([numbers // base, numbers % base + base]) + 1
     return characters.astype("<u4").tobytes().decode("utf-32-le")
 
 
+def _window_keys(
+    numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int
+) -> np.ndarray:
+    """Runs of at most ``window`` word numbers as bytes of one width, equal only for equal runs."""
+    padded = np.pad((numbers + 1).astype(np.uint32), (0, window))
+    keys = sliding_window_view(padded, window)[starts]
+    keys[np.arange(window) >= lengths[:, None]] = 0
+    return keys.ravel().view(f"S{keys.itemsize * window}")
+
+
 def _spans(words: Words, row: int, hit: np.ndarray) -> list[tuple[int, ...]]:
     """The runs of flagged words of one text, mapped back to the code points of the original."""
     first, origin = words.firsts[row], words.bounds[row]

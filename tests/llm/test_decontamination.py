@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from hashlib import sha256
 
 import pytest
@@ -48,6 +49,21 @@ def test_odd_rows_with_one_automaton_or_several(documents, cluttered, automaton_
     assert_same_rows(found.drop("spans"), contamination(docs, items))
 
 
+def test_excerpts_of_every_length_and_alignment_equal_brute_force(documents, table):
+    # With three different words, blocks often occur without any window around them.
+    chance = random.Random(0)
+    items = [(size, " ".join(chance.choices("abc", k=size))) for size in range(6, 36)]
+    excerpts = [
+        " ".join([*text.split()[start : start + size], *chance.choices("abc", k=start % 4)])
+        for _, text in items
+        for start in range(0, 24)
+        for size in (7, 12, 13, 14, 30)
+    ]
+    docs = list(enumerate(excerpts))
+    found = mark_contamination(documents(docs), table(ITEMS, *items))
+    assert_same_rows(found.drop("spans"), contamination(docs, items))
+
+
 def test_spans_point_into_the_original_text(documents, table):
     # A question and its answer, made up for the test.
     benchmark = table("item_id int, question string, answer string", (1, "où est-il", "at Home"))
