@@ -1,6 +1,6 @@
 """Which products are bought together. A basket is the set of products in one order.
 
-One order may hold a large part of the catalogue, so nothing here lists all pairs of a basket.
+One order may hold a large part of the catalogue, so nothing here lists all pairs of a huge one.
 Each product's largest basket is its *home*. What a product shares with others in its home follows
 from the home's size or from one lookup, and only its smaller baskets are ever expanded. A huge
 order is home to all its products and so costs no pairs at all.
@@ -8,18 +8,22 @@ order is home to all its products and so costs no pairs at all.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.analytics.basket_blocks import BasketBlocks
 from cupel.functions.money import ratio
 from cupel.operators.joins import TILE_ROWS, lookup, mark_found, tiled_join
 from cupel.operators.ordered import OrderedGroups, group_sum, running_sum
 from cupel.operators.unions import union_all
 from cupel.sources.scratch import materialize
 
+_PAIRS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -92,16 +96,17 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """Per product: ``neighbours``, the exact number of products it shares any basket with.
 
-        These are the others in its home, plus those it meets elsewhere that are not in its home.
+        Ordinary baskets list their pairs, each pair once. In large baskets a product meets the
+        others in its home, plus those it meets elsewhere that are not in its home.
         Products that lie in exactly the same large baskets are *twins*. What they meet in those
         is counted once for all of them, so overlapping huge orders cost no pairs of products.
         """
-        small = self.entries.filter(F.col("size") <= TILE_ROWS)
-        met = self._met_away_from_home(small).withColumn("members", F.lit(1))
+        met = self._met_in_ordinary_baskets().withColumn("members", F.lit(1))
         if self.largest > TILE_ROWS:
             met = self._with_large_baskets(met)
         elsewhere = met.groupBy("product_id").agg(F.sum("members").alias("elsewhere"))
-        neighbours = F.col("home.size") - 1 + F.zeroifnull("elsewhere")
+        in_large_home = F.when(F.col("home.size") > TILE_ROWS, F.col("home.size") - 1)
+        neighbours = F.zeroifnull(in_large_home) + F.zeroifnull("elsewhere")
         counted = self.products.join(elsewhere, "product_id", "left")
         return counted.select("product_id", neighbours.alias("neighbours"))
 
@@ -109,17 +114,40 @@ class Baskets:
         """Per product: ``partner_sum``, the ``value`` of the other products in all its baskets.
 
         This is a basket's total less the product's own part, so no pair is formed. Ordinary baskets
-        are summed by a window, in one shuffle, and large ones by a join that can be split.
+        are summed block by block, and large ones by a join that can be split.
         """
-        size, value = F.col("size"), F.col("value")
-        valued = lookup(self.entries.filter(size > 1), values, "product_id")
-        total = F.sum(value).over(Window.partitionBy("order_id"))
-        pooled = valued.filter(size <= TILE_ROWS).withColumn("total", total)
+        parts, value = self._blocks.partner_sums(values), F.col("value")
         if self.largest > TILE_ROWS:
-            large = valued.filter(size > TILE_ROWS)
+            large = lookup(self.entries.filter(F.col("size") > TILE_ROWS), values, "product_id")
             totals = large.groupBy("order_id").agg(F.sum(value).alias("total"))
-            pooled = pooled.unionByName(lookup(large, totals, "order_id"))
-        return pooled.groupBy("product_id").agg(F.sum(F.col("total") - value).alias("partner_sum"))
+            pooled = lookup(large, totals, "order_id")
+            parts = parts.union(pooled.select("product_id", F.col("total") - value))
+        return parts.groupBy("product_id").agg(F.sum(value).alias("partner_sum"))
+
+    @property
+    def _ordinary(self) -> DataFrame:
+        return self.entries.filter(F.col("size").between(2, TILE_ROWS))
+
+    @cached_property
+    def _blocks(self) -> BasketBlocks:
+        return BasketBlocks.of(self._ordinary)
+
+    def _met_in_ordinary_baskets(self) -> DataFrame:
+        """Each ``product_id`` and ``other`` that share an ordinary basket, in both directions."""
+        meetings = self._ordinary.agg(F.sum((F.col("size") - 1) / 2)).first()[0] or 0
+        cores = self.entries.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(meetings / _PAIRS_PER_TASK))
+        pairs = (
+            self._ordinary.repartition(tasks, "order_id")
+            .groupBy("order_id")
+            .agg(F.collect_list("product_id").alias("products"))
+            .select(F.explode("products").alias("low"), "products")
+            .select("low", F.explode("products").alias("high"))
+            .filter("low < high")
+            .distinct()
+        )
+        both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
+        return pairs.select(both_ways.alias("product_id", "other"))
 
     def _away_from_home(self, entries: DataFrame) -> DataFrame:
         homes = self.products.select("product_id", "home")
@@ -138,7 +166,7 @@ class Baskets:
         return lookup(pairs, residents, residents.columns, "anti").drop("home_id")
 
     def _with_large_baskets(self, met_in_small: DataFrame) -> DataFrame:
-        """Rows of a ``product_id`` and a number of ``members`` that it meets away from home."""
+        """Each ``product_id`` with numbers of ``members`` that it meets outside a large home."""
         large = self.entries.filter(F.col("size") > TILE_ROWS)
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1))
         signed = large.groupBy("product_id").agg(F.struct(*halves).alias("baskets"))

@@ -15,6 +15,7 @@ from cupel.analytics.baskets import Baskets
 from cupel.analytics.bundles import frequent_sets
 from cupel.analytics.queries import product_copurchase_rank
 from tests.comparing import assert_same_rows
+from tests.costs import measured
 
 ITEMS = "order_id long, product_id long"
 
@@ -103,3 +104,23 @@ def test_copurchase_scores_solve_their_equations(spark, request, shop):
 
 def test_no_orders_give_no_scores(spark, empty_shop):
     assert product_copurchase_rank(spark, empty_shop).isEmpty()
+
+
+def test_partner_sums_are_exact_across_blocks_and_pieces(table, small_tiles, monkeypatch):
+    monkeypatch.setattr("cupel.analytics.basket_blocks.MAX_BLOCK_ENTRIES", 20)
+    monkeypatch.setattr("cupel.analytics.basket_blocks._ENTRIES_PER_ROW", 8)
+    baskets, expected = random_baskets(3), Counter()
+    for basket in (basket for basket in baskets if len(basket) > 1):
+        expected.update({product: float(sum(basket) - product) for product in basket})
+    values = table("product_id long, value double", *((n, float(n)) for n in range(30)))
+    found = Baskets.of(table(ITEMS, *as_items(baskets))).partner_sums(values)
+    assert dict(found.collect()) == dict(expected)
+
+
+def test_a_pass_over_the_baskets_shuffles_far_fewer_rows_than_they_have(spark):
+    items = spark.range(40_000).selectExpr("id DIV 4 AS order_id", "id % 101 AS product_id")
+    baskets, values = Baskets.of(items), spark.range(101).selectExpr("id product_id", "1D value")
+    baskets.partner_sums(values).collect()
+    with measured(spark) as costs:
+        assert sum(row.partner_sum for row in baskets.partner_sums(values).collect()) == 120_000
+    assert 0 < costs.shuffled_rows < 4_000
