@@ -7,8 +7,10 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.functions.columns import named
+from cupel.operators.key_sets import without_keys
 from cupel.plans.layers import DELETED_IDS, Rules, build_gold, build_silver
 from cupel.plans.loads import Source
 from cupel.plans.marts import MARTS, Mart
@@ -43,12 +45,18 @@ def sync_deletes(
         records, deleted = stored.read(before=name), bronze.table(DELETED_IDS.format(table=table))
         known = records.select(named(id_column))
         known = known.union(deleted.read(known.schema, before=name))
-        deleted.replace(name, known.subtract(source[table].select(named(id_column)).distinct()))
+        deleted.replace(name, _lost_ids(known, source[table].select(named(id_column))))
         if not deleted.read().isEmpty():
-            remaining = records.join(deleted.read(), id_column, "anti")
-            stored.replace(name, remaining.select(*map(named, records.columns)))
+            stored.replace(name, without_keys(records, deleted.read()))
 
     run_together(warehouse.spark, (partial(sync, table) for table in rules if table in source))
     build_silver(bronze, warehouse.silver, rules, run_at, name)
     build_gold(warehouse.silver, warehouse.gold, run_at, marts, name)
     return inventory(warehouse, rules, marts)
+
+
+def _lost_ids(known: DataFrame, present: DataFrame) -> DataFrame:
+    """The distinct ids in ``known`` that ``present`` lacks, from one shuffle of each."""
+    ids = known.withColumn("_lost", F.lit(True)).union(present.withColumn("_lost", F.lit(False)))
+    judged = ids.groupBy(*map(named, known.columns)).agg(F.bool_and("_lost").alias("_lost"))
+    return judged.filter("_lost").drop("_lost")

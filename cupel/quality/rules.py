@@ -13,7 +13,8 @@ from cupel.functions.columns import any_of, is_missing, named, nan_as_null, requ
 from cupel.functions.text import is_email
 from cupel.functions.times import is_after
 from cupel.operators.first_rows import Columns, keep_first, mark_first
-from cupel.operators.joins import having_keys, lookup, mark_found
+from cupel.operators.joins import having_keys, lookup
+from cupel.operators.key_sets import mark_known, split_repeats
 from cupel.quality.settings import TableRules
 
 # The quarantine reasons by check. They are stored data that reports match on, so they must not
@@ -54,7 +55,8 @@ def key_rules(
 ) -> tuple[DataFrame, list[Rule]]:
     """The null-id and duplicate rules, and the rows with the mark that the second one reads.
 
-    A row without an id never takes first place for its key.
+    A row without an id never takes first place for its key. Of a large table, only the rows whose
+    key may be repeated are shuffled.
     """
     has_id = None
     if settings.id_column:
@@ -62,7 +64,14 @@ def key_rules(
         has_id = ~is_missing(rows, settings.id_column)
     if settings.keys:
         keys = key_values(rows, settings)
-        rows = mark_first(rows, keys, arrival, "_is_first", prefer=prefer, among=has_id)
+        alone, rivals = split_repeats(rows, keys) or (None, rows)
+        sized = rows if has_id is None else rows.filter(has_id)
+        rows = mark_first(
+            rivals, keys, arrival, "_is_first", prefer=prefer, among=has_id, sized_like=sized
+        )
+        if alone is not None:
+            is_first = F.lit(True) if has_id is None else has_id
+            rows = alone.withColumn("_is_first", is_first).unionByName(rows)
     return rows, marked_key_rules(rows, settings, F.col("_is_first"))
 
 
@@ -82,7 +91,7 @@ def content_rules(
     """The content rules that apply, in order, and the rows with the parent rule's mark."""
     rules = _value_rules(rows, settings, run_at)
     if (known := _parent_keys(rows, settings, parents)) is not None:
-        rows = mark_found(rows, known, "_has_parent")
+        rows = mark_known(rows, known, "_has_parent")
         subjects = settings.fk_column, settings.ref_column or settings.fk_column
         rules.append(Rule.of("parent", ~F.col("_has_parent"), *subjects))
     return rows, rules
@@ -102,7 +111,7 @@ def passing_content_rules(
     """Only the rows that pass :func:`content_rules`."""
     rows = rows.filter(~any_of(rule.broken for rule in _value_rules(rows, settings, run_at)))
     known = _parent_keys(rows, settings, parents)
-    return rows if known is None else lookup(rows, known, settings.fk_column, "semi")
+    return rows if known is None else lookup(rows, known.distinct(), settings.fk_column, "semi")
 
 
 def parents_of_delivery(
@@ -146,11 +155,11 @@ def _value_rules(rows: DataFrame, settings: TableRules, run_at: datetime) -> lis
 def _parent_keys(
     rows: DataFrame, settings: TableRules, parents: Mapping[str, DataFrame]
 ) -> DataFrame | None:
-    """The parent's distinct keys under the child's column name; ``None`` if the rule is off."""
+    """The parent's keys under the child's column name; ``None`` if the rule is off."""
     if not settings.fk_column or settings.ref_table not in parents:
         return None
     parent, column = parents[settings.ref_table], settings.ref_column or settings.fk_column
     require_columns(rows, [settings.fk_column])
     require_columns(parent, [column])
     present = parent.filter(~is_missing(parent, column))
-    return present.select(named(column).alias(settings.fk_column)).distinct()
+    return present.select(named(column).alias(settings.fk_column))

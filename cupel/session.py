@@ -65,6 +65,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a shuffle of the rows is worth avoiding by reading them again beside a broadcast.
+
+    That takes sources of a known size above the session's broadcast threshold, and rows that come
+    out the same each time. It is never so in a session that has broadcasts turned off.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if rows.isStreaming or (threshold := settings.autoBroadcastJoinThreshold()) < 0:
+        return False
+    plan = rows.select("*")._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return threshold < size < settings.defaultSizeInBytes() and plan.deterministic()
+
+
 @contextmanager
 def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
     """Keep a setting on until the last thread that asked for it has left its block."""
