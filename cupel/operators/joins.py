@@ -10,8 +10,8 @@ from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from cupel.functions.bits import bit_of, bitmap, is_integer_id, mark_set, word_of
 from cupel.functions.columns import named, quoted
 
 # A tile joins at most about a million pairs.
@@ -64,17 +64,19 @@ def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table whose key occurs in a delivery's ``keys``. Null equals null.
 
     The ranges that integer ids fall into are pushed into the scan, where Parquet's statistics skip
-    the files and pages between them. The ids are counted on the way and broadcast if they are
-    few. Otherwise a bit filter of bounded size thins the table out. Either way, what is shuffled
-    follows the size of the delivery and not that of the table.
+    the files and pages between them. The ids are broadcast as a bitmap, up to 64 in a row, if
+    that takes few rows. Otherwise a bit filter of bounded size thins the table out. Either way,
+    what is shuffled follows the size of the delivery and not that of the table.
     """
-    if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+    if is_integer_id(keys):
         key = named(keys.columns[0])
-        ranges, rows, has_null = _id_ranges(keys)
+        ranges, words, has_null = _id_ranges(keys)
         near = (key.between(low, high) for low, high in ranges)
         stored = stored.filter(reduce(operator.or_, near, key.isNull() & F.lit(has_null)))
-        if rows <= MAX_BROADCAST_IDS:
-            return lookup(stored, F.broadcast(keys), keys.columns, "semi", match_nulls=has_null)
+        if words <= MAX_BROADCAST_IDS and is_integer_id(stored.select(key)):
+            place = word_of(key), bit_of(key)
+            marked = mark_set(stored, bitmap(keys, *place), *place, "_delivered")
+            return marked.filter(F.col("_delivered") | key.isNull()).drop("_delivered")
     thinned = mark_possible(stored, keys, "_possible").filter("_possible").drop("_possible")
     # Spark would move a semi join below the filter's join, and so shuffle the table first.
     return lookup(thinned, keys.distinct(), keys.columns, "inner", match_nulls=True)
@@ -126,14 +128,16 @@ def tiled_join(
 
 
 def _id_ranges(ids: DataFrame) -> tuple[list[tuple[int, int]], int, bool]:
-    """At most ``MAX_ID_RANGES`` ranges that hold all ids, their number, and whether one is null.
+    """At most ``MAX_ID_RANGES`` ranges that hold all ids, their words, and whether one is null.
 
+    The words are those of their bitmap; a word of small ids may be counted more than once.
     Ids are grouped by their nine leading bits, so fewer than 30,000 rows are ever fetched.
     """
     value = quoted(ids.columns[0])
     shift = f"greatest(int(log2(abs(double({value})))) - 8, 0)"
     groups = ids.groupBy(F.expr(shift), F.expr(f"shiftright({value}, {shift})"))
-    found = [row[2:] for row in groups.agg(F.min(value), F.max(value), F.count("*")).collect()]
+    words = F.count_distinct(word_of(F.col(value)))
+    found = [row[2:] for row in groups.agg(F.min(value), F.max(value), words).collect()]
     blocks = sorted(block for block in found if block[0] is not None)
     gaps = [(before[1], after[0]) for before, after in pairwise(blocks)]
     widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 import cupel
 from cupel.operators import key_sets
+from cupel.operators.joins import having_keys
 from tests.comparing import assert_same_rows
 from tests.costs import measured
 
@@ -54,3 +55,16 @@ def test_duplicates_are_those_of_a_plain_shuffle(table, configure, keys):
     configure({BROADCAST_THRESHOLD: -1})
     assert set(found) == set(cupel.run_bronze_checks(rows, "id", keys, "t").verdicts.collect())
     assert len(found) == 18
+
+
+def test_a_deliverys_ids_are_broadcast_in_under_a_byte_each(spark):
+    stored, delivered = spark.range(0, 10**6, 1_000, 2), spark.range(0, 800_000, 1, 2)
+    with measured(spark) as costs:
+        assert having_keys(stored, delivered).count() == 800
+    assert 0 < costs.fetched_bytes < 800_000
+
+
+@pytest.mark.parametrize("delivered", [IDS[::2], IDS[1::2], [None], []])
+def test_delivered_ids_are_matched_exactly_over_the_whole_range(table, delivered):
+    found = having_keys(table("id long", *IDS * 2), table("id long", *delivered * 3))
+    assert_same_rows(found, [(value,) for value in delivered * 2])
