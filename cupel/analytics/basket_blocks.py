@@ -8,6 +8,7 @@ holds the product and gets one partial sum back; the entries travel as packed fo
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.sources.scratch import materialize
 
@@ -26,7 +28,7 @@ _ENTRIES_PER_ROW = 1 << 14
 
 @dataclass(frozen=True)
 class BasketBlocks:
-    """Stored baskets of bounded size, in blocks that each fit into one task."""
+    """Stored baskets in blocks. A task takes a whole block, so no basket is ever split."""
 
     packed: DataFrame
     """Per ``block`` and ``piece``: each entry's product by its rank in the block, in ``slots``, and
@@ -37,10 +39,14 @@ class BasketBlocks:
     """The number of blocks."""
 
     @classmethod
-    def of(cls, entries: DataFrame) -> BasketBlocks:
-        """Pack stored, distinct rows of ``order_id`` and ``product_id``."""
+    def of(cls, entries: DataFrame, block_entries: int | None = None) -> BasketBlocks:
+        """Pack stored, distinct rows of ``order_id`` and ``product_id``.
+
+        ``block_entries`` replaces ``MAX_BLOCK_ENTRIES``, for passes that need more room per entry.
+        """
         size, cores = entries.count(), entries.sparkSession.sparkContext.defaultParallelism
-        count = max(1, min(cores, size // MIN_BLOCK_ENTRIES), math.ceil(size / MAX_BLOCK_ENTRIES))
+        needed = math.ceil(size / (block_entries or MAX_BLOCK_ENTRIES))
+        count = max(1, min(cores, size // MIN_BLOCK_ENTRIES), needed)
         block = F.pmod(F.xxhash64("order_id"), F.lit(count)).cast("int").alias("block")
         placed = entries.select(block, "order_id", "product_id")
 
@@ -68,22 +74,37 @@ class BasketBlocks:
     def partner_sums(self, values: DataFrame) -> DataFrame:
         """Per product and block: the summed ``value`` of the other products in its baskets."""
 
-        def exchange(given: pa.Table, packed: pa.Table) -> pa.Table:
-            given, packed = given.sort_by("product_id"), packed.sort_by("piece")
+        def sums(given: pa.Table, baskets: np.ndarray, slots: np.ndarray) -> pa.Table:
+            own = given["value"].fill_null(0).to_numpy()[slots]
+            partners = np.bincount(slots, np.bincount(baskets, own)[baskets] - own)
+            return pa.table({"product_id": given["product_id"], "value": partners})
+
+        values = values.select("product_id", F.col("value").cast("double"))
+        return self.apply(values, sums, values.schema)
+
+    def apply(
+        self,
+        facts: DataFrame,
+        work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """The rows that ``work`` makes of every block. ``facts`` has one row per ``product_id``.
+
+        It is given the facts of the block's products and, for each entry, the rising number of its
+        basket and the position of its product among those facts.
+        """
+
+        def unpacked(given: pa.Table, packed: pa.Table) -> pa.Table:
+            packed = packed.sort_by("piece")
             slots = np.frombuffer(b"".join(packed["slots"].to_pylist()), "<i4")
             starts = np.frombuffer(b"".join(packed["starts"].to_pylist()), np.uint8)
-            baskets = np.unpackbits(starts, count=len(slots)).cumsum(dtype=np.int64)
-            own = given["value"].to_numpy()[slots]
-            sums = np.bincount(slots, np.bincount(baskets, own)[baskets] - own)
-            return pa.table({"product_id": given["product_id"], "value": sums})
-
-        sent = self.routes.join(values, "product_id", "left").select(
-            F.explode("blocks").alias("block"),
-            "product_id",
-            F.zeroifnull("value").cast("double").alias("value"),
-        )
+            baskets = np.unpackbits(starts, count=len(slots)).cumsum(dtype=np.int64) - 1
+            return work(given.sort_by("product_id"), baskets, slots)
+
+        routed = self.routes.join(facts, "product_id", "left")
+        sent = routed.withColumn("block", F.explode("blocks")).drop("blocks")
         given, packed = (
             rows.repartitionById(self.count, "block").groupBy("block")
             for rows in (sent, self.packed)
         )
-        return given.cogroup(packed).applyInArrow(exchange, sent.drop("block").schema.toNullable())
+        return given.cogroup(packed).applyInArrow(unpacked, schema.toNullable())

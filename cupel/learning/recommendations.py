@@ -8,9 +8,13 @@ are found exactly, and without ever pairing every customer with every product.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cupel.analytics.basket_blocks import BasketBlocks
 from cupel.operators.first_rows import top_rows
 from cupel.operators.joins import lookup, mark_found
 from cupel.operators.ordered import OrderedGroups, group_sum, running_sum
@@ -24,25 +28,28 @@ POPULARITY_WEIGHT = 10
 # The taste that stands for the whole catalogue. Real tastes are numbered from 1.
 _OVERALL = 0
 _PLACES_PER_PAGE = 16
+# So many places of every chart are broadcast. Few customers need more.
+_LEADING_PLACES = 1_024
+_PURCHASES_PER_BLOCK = 1_000_000
 
 
 class Recommender:
     """Learns from ``purchases``, which are rows of ``customer_id`` and ``product_id``.
 
-    Each of the ``passes`` joins a purchase with its buyer's tastes, of which there are at most
-    ``tastes``.
+    The purchases are packed once into blocks of whole customers. Each of the ``passes`` sends the
+    products' tastes to the blocks and gets their votes back.
     """
 
     def __init__(self, purchases: DataFrame, tastes: int = TASTES, passes: int = LEARNING_PASSES):
         self._bought = materialize(purchases.select("customer_id", "product_id").distinct())
         self._pairs = max(self._bought.count(), 1)
         buyers = materialize(self._bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+        histories = self._bought.dropna().withColumnRenamed("customer_id", "order_id")
+        blocks = BasketBlocks.of(histories, _PURCHASES_PER_BLOCK)
         with Scratch() as scratch:
             self._products = scratch.store(_seed_tastes(buyers, tastes))
             for _ in range(passes):
-                labelled = scratch.store(self._labelled())
-                self._products = scratch.replace(self._products, self._reassigned_tastes(labelled))
-                scratch.release(labelled)
+                self._products = scratch.replace(self._products, self._reassigned_tastes(blocks))
             scratch.keep(self._products)
         self._charts = materialize(_charts(self._products))
 
@@ -62,32 +69,16 @@ class Recommender:
         owned = self._bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
         return owned.withColumn("taste", F.lit(_OVERALL))
 
-    def _reassigned_tastes(self, labelled: DataFrame) -> DataFrame:
+    def _reassigned_tastes(self, blocks: BasketBlocks) -> DataFrame:
         """Give each product the taste that most exceeds chance in its buyers' other purchases.
 
         Every buyer has one vote, split over the tastes of what else they bought, so an account
-        that buys everything says little. A customer has at most one row per taste.
+        that buys everything says little.
         """
-        others = F.sum("owned").over(Window.partitionBy("customer_id")) - 1
-        ballots = _owned_per_taste(labelled).withColumn("others", others).dropna(subset="taste")
-        purchases = labelled.withColumnRenamed("taste", "own_taste")
-        besides = F.col("owned") - F.col("taste").eqNullSafe(F.col("own_taste")).cast("long")
-        votes = (
-            lookup(purchases, ballots, "customer_id", "inner")
-            .filter(besides > 0)
-            .groupBy("product_id", "taste")
-            .agg(F.sum(besides / F.col("others")).alias("votes"))
-        )
-        placed = self._products.dropna(subset="taste")
-        sizes = placed.groupBy("taste").agg(F.sum("buyers").alias("size"))
-        chance = F.col("size") / placed.agg(F.sum("buyers")).scalar()
-        expected = chance * F.sum("votes").over(Window.partitionBy("product_id"))
-        winners = (
-            lookup(votes, sizes, "taste")
-            .withColumn("excess", (F.col("votes") - expected) / F.sqrt(expected))
-            .groupBy("product_id")
-            .agg(F.max(F.struct(F.round("excess", 9), "taste"))["taste"].alias("winner"))
-        )
+        sizes = self._products.dropna(subset="taste").groupBy("taste").sum("buyers").collect()
+        placed = sum(size for _, size in sizes)
+        chances = {taste: size / placed for taste, size in sizes}
+        winners = _winners(_votes(blocks, self._products), chances, blocks.count)
         voted = self._products.join(winners, "product_id", "left")
         return voted.select("product_id", "buyers", F.coalesce("winner", "taste").alias("taste"))
 
@@ -96,14 +87,27 @@ class Recommender:
 
         A chart's first ``count + owned`` places hold at least ``count`` products that are new to
         the customer and that beat all below them, so nothing further down could be offered.
+        Nor could anything from another chart that scores less than the last of those places.
         """
         depth = F.col("owned") + count
         pages = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PLACES_PER_PAGE)))
         by_taste = F.when(F.col("taste") != _OVERALL, F.col("owned") / F.col("size")).otherwise(0.0)
         score = F.col("buyers") * (by_taste + POPULARITY_WEIGHT / self._pairs)
+
+        def charted(wanted: DataFrame, charts: DataFrame) -> DataFrame:
+            paged = lookup(wanted.withColumn("page", pages), charts, ["taste", "page"], "inner")
+            return paged.filter(F.col("place") <= depth)
+
+        leading = F.broadcast(self._charts.filter(F.col("place") <= _LEADING_PLACES))
+        last_places = lookup(interests.withColumn("place", depth), leading, ["taste", "place"])
+        floor = F.max(F.coalesce(score, F.lit(0.0))).over(Window.partitionBy("customer_id"))
+        bounded = last_places.select(*interests.columns, floor.alias("floor"))
+        near = charted(bounded.filter(depth <= _LEADING_PLACES), leading)
+        deep = charted(interests.filter(depth > _LEADING_PLACES), self._charts)
         candidates = (
-            lookup(interests.withColumn("page", pages), self._charts, ["taste", "page"], "inner")
-            .filter(F.col("place") <= depth)
+            near.filter(score >= F.col("floor"))
+            .drop("floor")
+            .unionByName(deep)
             .groupBy("customer_id", "product_id")
             .agg(F.max(score).alias("score"))
             .join(self._bought, ["customer_id", "product_id"], "anti")
@@ -121,6 +125,63 @@ def hit_rate(offers: DataFrame, later_purchases: DataFrame) -> float | None:
     return hits.agg(F.avg("hit")).first()[0]
 
 
+def _votes(blocks: BasketBlocks, products: DataFrame) -> DataFrame:
+    """Per block, ``taste`` and ``shard`` of the products: ``product_ids`` and their ``votes``."""
+    shards = blocks.count
+
+    def vote(given: pa.Table, buyers: np.ndarray, slots: np.ndarray) -> pa.Table:
+        sizes, own = np.bincount(buyers), given["taste"].fill_null(0).to_numpy()[slots]
+        others, shard = (sizes - 1).repeat(sizes), given["shard"].to_numpy()
+        by_shard, ids = np.argsort(shard, kind="stable"), given["product_id"].combine_chunks()
+        tables = []
+        for taste in range(1, max(own.max(), 1) + 1):
+            is_own = own == taste
+            besides = np.bincount(buyers[is_own], minlength=len(sizes)).repeat(sizes) - is_own
+            voting = np.flatnonzero(besides > 0)
+            votes = np.bincount(slots[voting], besides[voting] / others[voting], len(given))
+            voted = by_shard[votes[by_shard] > 0]
+            reached, starts = np.unique(shard[voted], return_index=True)
+            cuts = np.append(starts, len(voted)).astype(np.int32)
+            columns = {
+                "shard": reached,
+                "taste": np.full(len(reached), taste, np.int32),
+                "product_ids": pa.ListArray.from_arrays(cuts, ids.take(voted)),
+                "votes": pa.ListArray.from_arrays(cuts, votes[voted].astype(float)),
+            }
+            tables.append(pa.table(columns))
+        return pa.concat_tables(tables)
+
+    dealt = F.pmod(F.xxhash64("product_id"), F.lit(shards)).cast("int").alias("shard")
+    kind = products.schema["product_id"].dataType.simpleString()
+    schema = f"shard int, taste int, product_ids array<{kind}>, votes array<double>"
+    facts = products.select("product_id", "taste", dealt)
+    return blocks.apply(facts, vote, StructType.fromDDL(schema))
+
+
+def _winners(votes: DataFrame, chances: dict[int, float], shards: int) -> DataFrame:
+    """Per product with votes: the taste that most exceeds its chance; of equal ones the last."""
+
+    def elect(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("taste")
+        ids, weights = (rows[name].combine_chunks() for name in ("product_ids", "votes"))
+        products, weights = ids.flatten().dictionary_encode(), weights.flatten().to_numpy()
+        slots, offsets = products.indices.to_numpy(), ids.offsets.to_numpy()
+        totals = np.bincount(slots, weights)
+        best, winner = np.full(len(totals), -np.inf), np.zeros(len(totals), np.int32)
+        tastes, firsts = np.unique(rows["taste"].to_numpy(), return_index=True)
+        for taste, start, end in zip(tastes, offsets[firsts], offsets[[*firsts[1:], -1]]):
+            received = np.bincount(slots[start:end], weights[start:end], len(totals))
+            expected = chances[taste] * totals
+            excess = np.round((received - expected) / np.sqrt(expected), 9)
+            wins = (received > 0) & (excess >= best)
+            best[wins], winner[wins] = excess[wins], taste
+        return pa.table({"product_id": products.dictionary, "winner": winner})
+
+    kind = votes.schema["product_ids"].dataType.elementType.simpleString()
+    sharded = votes.repartitionById(shards, "shard").groupBy("shard")
+    return sharded.applyInArrow(elect, f"product_id {kind}, winner int")
+
+
 def _owned_per_taste(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("customer_id", "taste").agg(F.count("*").alias("owned"))
 
