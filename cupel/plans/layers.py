@@ -180,14 +180,14 @@ def store_checked(
     def store_good(table: Checked) -> None:
         layer.table(table.source_table).replace(name, table.good)
 
-    def store_rejects(rejects: Sequence[DataFrame]) -> None:
-        quarantine(name, all_rejects(layer.spark, rejects).hint("rebalance"))
+    def store_rejects() -> None:
+        rejects = all_rejects(layer.spark, [table.rejected for table in checked])
+        quarantine(name, rejects.hint("rebalance"))
 
     if sum(map(estimated_bytes, inputs)) <= MAX_BYTES_TOGETHER:
         with cached(*(table.marked for table in checked)):
             writes = [partial(store_good, table) for table in checked]
-            writes.append(lambda: store_rejects([table.rejected for table in checked]))
-            run_together(layer.spark, writes)
+            run_together(layer.spark, [*writes, store_rejects])
     else:
         with Scratch() as scratch:
             set_aside = []
@@ -195,7 +195,8 @@ def store_checked(
                 with cached(table.marked):
                     store_good(table)
                     set_aside.append(scratch.store(table.rejected))
-            store_rejects(set_aside)
+            # A scan packs small files together by itself, so these rejects need no shuffle.
+            quarantine(name, all_rejects(layer.spark, set_aside))
     log.info("%s run %s stored %s", layer.name, name, [table.source_table for table in checked])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 import cupel
 from cupel.operators import key_sets
 from cupel.operators.joins import having_keys
+from cupel.plans import layers
 from tests.comparing import assert_same_rows
 from tests.costs import measured
 
@@ -68,3 +69,12 @@ def test_a_deliverys_ids_are_broadcast_in_under_a_byte_each(spark):
 def test_delivered_ids_are_matched_exactly_over_the_whole_range(table, delivered):
     found = having_keys(table("id long", *IDS * 2), table("id long", *delivered * 3))
     assert_same_rows(found, [(value,) for value in delivered * 2])
+
+
+def test_rejects_that_were_set_aside_are_not_shuffled(spark, warehouse, wide, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_BYTES_TOGETHER", 0)
+    silver, checked = warehouse.silver, cupel.check_positive_values(wide, ["key"], "t")
+    with measured(spark) as costs:
+        layers.store_checked(silver, [checked], silver.quarantine.replace, "one", [wide])
+    assert costs.shuffled_rows == 0
+    assert_same_rows(silver.quarantine.read().select("arrival_no"), [(0,), (ROWS - 100,)])
