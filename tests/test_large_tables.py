@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -78,3 +81,12 @@ def test_rejects_that_were_set_aside_are_not_shuffled(spark, warehouse, wide, mo
         layers.store_checked(silver, [checked], silver.quarantine.replace, "one", [wide])
     assert costs.shuffled_rows == 0
     assert_same_rows(silver.quarantine.read().select("arrival_no"), [(0,), (ROWS - 100,)])
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_use_zstd_unless_a_codec_is_chosen(warehouse, table, configure, chosen, used):
+    configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    stored = warehouse.bronze.table("t")
+    stored.replace("one", table("id long", 1).coalesce(1))
+    (path,) = Path(stored.path).glob("*/*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == used
