@@ -12,6 +12,8 @@ import cupel
 from cupel.operators import key_sets
 from cupel.operators.joins import having_keys
 from cupel.plans import layers
+from cupel.plans.gate import publish_if_sound
+from cupel.shop import PERIOD_END
 from tests.comparing import assert_same_rows
 from tests.costs import measured
 
@@ -90,3 +92,11 @@ def test_tables_use_zstd_unless_a_codec_is_chosen(warehouse, table, configure, c
     stored.replace("one", table("id long", 1).coalesce(1))
     (path,) = Path(stored.path).glob("*/*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).compression == used
+
+
+def test_a_gated_run_leaves_its_rows_in_place(spark, warehouse, wide):
+    warehouse.landing.land("t", "one", wide)
+    rules = {"t": cupel.TableRules("key", positive_fields=["key"])}
+    with measured(spark) as costs:
+        assert publish_if_sound(warehouse.landing, warehouse, 0, PERIOD_END, rules) == ["t"]
+    assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
