@@ -100,3 +100,13 @@ def test_a_gated_run_leaves_its_rows_in_place(spark, warehouse, wide):
     with measured(spark) as costs:
         assert publish_if_sound(warehouse.landing, warehouse, 0, PERIOD_END, rules) == ["t"]
     assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
+
+
+def test_an_upsert_fetches_less_than_its_ids(spark, warehouse):
+    current = warehouse.bronze.keyed_table("t", ["id"])
+    current.replace("one", spark.range(0, 10, 1, 1).selectExpr("id", "1 AS version"))
+    delivery = spark.range(0, 400_000, 1, 2).selectExpr("id", "2 AS version")
+    with measured(spark) as costs:
+        current.upsert("two", delivery, ["version"])
+    assert current.changes("two").count() == 400_010
+    assert 0 < costs.fetched_bytes < 2 * 400_000
