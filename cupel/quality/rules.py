@@ -13,8 +13,8 @@ from cupel.functions.columns import any_of, is_missing, named, nan_as_null, requ
 from cupel.functions.text import is_email
 from cupel.functions.times import is_after
 from cupel.operators.first_rows import Columns, keep_first, mark_first
-from cupel.operators.joins import having_keys, lookup
-from cupel.operators.key_sets import mark_known, split_repeats
+from cupel.operators.joins import having_keys
+from cupel.operators.key_sets import mark_known, only_known, split_repeats
 from cupel.quality.settings import TableRules
 
 # The quarantine reasons by check. They are stored data that reports match on, so they must not
@@ -98,11 +98,16 @@ def content_rules(
 
 
 def passing_key_rules(rows: DataFrame, settings: TableRules, arrival: Sequence[str]) -> DataFrame:
-    """Only the rows that pass :func:`key_rules`. One shuffle, since no reject is tracked."""
+    """Only the rows that pass :func:`key_rules`, which is cheaper as no reject is tracked."""
     if settings.id_column:
         require_columns(rows, [settings.id_column])
         rows = rows.filter(~is_missing(rows, settings.id_column))
-    return keep_first(rows, key_values(rows, settings), arrival) if settings.keys else rows
+    if not settings.keys:
+        return rows
+    keys = key_values(rows, settings)
+    alone, rivals = split_repeats(rows, keys) or (None, rows)
+    firsts = keep_first(rivals, keys, arrival)
+    return firsts if alone is None else alone.unionByName(firsts)
 
 
 def passing_content_rules(
@@ -111,7 +116,7 @@ def passing_content_rules(
     """Only the rows that pass :func:`content_rules`."""
     rows = rows.filter(~any_of(rule.broken for rule in _value_rules(rows, settings, run_at)))
     known = _parent_keys(rows, settings, parents)
-    return rows if known is None else lookup(rows, known.distinct(), settings.fk_column, "semi")
+    return rows if known is None else only_known(rows, known)
 
 
 def parents_of_delivery(

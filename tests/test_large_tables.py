@@ -12,7 +12,9 @@ import cupel
 from cupel.operators import key_sets
 from cupel.operators.joins import having_keys
 from cupel.plans import layers
+from cupel.plans.cascade import build_strict_silver
 from cupel.plans.gate import publish_if_sound
+from cupel.quality.rules import passing_key_rules
 from cupel.shop import PERIOD_END
 from tests.comparing import assert_same_rows
 from tests.costs import measured
@@ -110,3 +112,14 @@ def test_an_upsert_fetches_less_than_its_ids(spark, warehouse):
         current.upsert("two", delivery, ["version"])
     assert current.changes("two").count() == 400_010
     assert 0 < costs.fetched_bytes < 2 * 400_000
+
+
+def test_strict_silver_is_built_without_moving_its_rows(spark, warehouse, wide):
+    links, parents = {"p": {}, "t": {"p": "key"}}, spark.range(5, ROWS).toDF("key")
+    with measured(spark) as costs:
+        firsts = passing_key_rules(wide, cupel.TableRules("key"), ["arrival_no"])
+        build_strict_silver({"p": parents, "t": firsts}, warehouse.silver, PERIOD_END, links)
+    assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
+    kept = warehouse.silver.read("t").select("arrival_no")
+    assert sorted(row.arrival_no for row in kept.collect()) == list(range(5, ROWS - 100))
+    assert warehouse.silver.quarantine.read().count() == 5
