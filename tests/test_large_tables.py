@@ -123,3 +123,12 @@ def test_strict_silver_is_built_without_moving_its_rows(spark, warehouse, wide):
     kept = warehouse.silver.read("t").select("arrival_no")
     assert sorted(row.arrival_no for row in kept.collect()) == list(range(5, ROWS - 100))
     assert warehouse.silver.quarantine.read().count() == 5
+
+
+def test_silver_quarantines_orphans_without_moving_the_other_rows(spark, warehouse, wide):
+    layers.replace_tables(warehouse.bronze, {"t": wide, "p": wide.filter("key >= 5")}, "one")
+    rules = {"t": cupel.TableRules("key", fk_column="key", ref_table="p")}
+    with measured(spark) as costs:
+        layers.build_silver(warehouse.bronze, warehouse.silver, rules, PERIOD_END)
+    assert warehouse.silver.quarantine.read().count() == 10
+    assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
