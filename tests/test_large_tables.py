@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 import cupel
+from cupel.incremental.bronze import merge_into_bronze
 from cupel.operators import key_sets
 from cupel.operators.joins import having_keys
 from cupel.plans import layers
@@ -132,3 +133,13 @@ def test_silver_quarantines_orphans_without_moving_the_other_rows(spark, warehou
         layers.build_silver(warehouse.bronze, warehouse.silver, rules, PERIOD_END)
     assert warehouse.silver.quarantine.read().count() == 10
     assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
+
+
+def test_a_merge_fetches_less_than_its_ids(spark, warehouse):
+    bronze, rules = warehouse.bronze, cupel.TableRules("id")
+    delivery = spark.range(0, 400_000, 1, 2).selectExpr("id", "id AS arrival_no")
+    bronze.table("t").replace("one", delivery.filter("id < 10"))
+    with measured(spark) as costs:
+        added = merge_into_bronze(bronze, "t", rules, "two", delivery, PERIOD_END)
+    assert added.count() == 399_990
+    assert 0 < costs.fetched_bytes < 2 * 400_000
