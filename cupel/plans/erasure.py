@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of, named
-from cupel.operators.joins import mark_found
+from cupel.operators.key_sets import mark_known
 from cupel.session import run_together
 from cupel.sources import files
 from cupel.sources.compaction import compact
@@ -53,7 +53,7 @@ def erase_customers(
 
         def marked(rows: DataFrame) -> DataFrame:
             held = any_of(named(column).isNotNull() for column in columns if column in rows.columns)
-            return mark_found(rows, ids, "_erase").withColumn("_erase", F.col("_erase") & held)
+            return mark_known(rows, ids, "_erase").withColumn("_erase", F.col("_erase") & held)
 
         def erased(rows: DataFrame) -> DataFrame:
             blanked = {c: F.when(~F.col("_erase"), named(c)) for c in columns if c in rows.columns}

@@ -14,6 +14,7 @@ from cupel.operators import key_sets
 from cupel.operators.joins import having_keys
 from cupel.plans import layers
 from cupel.plans.cascade import build_strict_silver
+from cupel.plans.erasure import erase_customers
 from cupel.plans.gate import publish_if_sound
 from cupel.quality.rules import passing_key_rules
 from cupel.shop import PERIOD_END
@@ -143,3 +144,13 @@ def test_a_merge_fetches_less_than_its_ids(spark, warehouse):
         added = merge_into_bronze(bronze, "t", rules, "two", delivery, PERIOD_END)
     assert added.count() == 399_990
     assert 0 < costs.fetched_bytes < 2 * 400_000
+
+
+def test_customers_are_erased_without_moving_their_table(spark, warehouse, wide, table):
+    customers = warehouse.bronze.table("customers")
+    customers.replace("one", wide.toDF("arrival_no", "customer_id", "city"))
+    with measured(spark) as costs:
+        erase_customers(warehouse, table("customer_id long", 7, None), PERIOD_END)
+    erased = customers.read().filter("city IS NULL")
+    assert_same_rows(erased, [(7, 7, None), (ROWS - 93, 7, None)])
+    assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
