@@ -81,12 +81,12 @@ def is_large(rows: DataFrame) -> bool:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
-    """Keep a setting on until the last thread that asked for it has left its block."""
+def switched_on(spark: SparkSession, name: str, value: bool | int | str = True) -> Iterator[None]:
+    """Keep a setting on, or at ``value``, until the last thread that asked for it has left."""
     with _SETTING_LOCK:
         holders, earlier = _SWITCHED_ON.get((spark, name)) or (0, spark.conf.get(name, None))
         _SWITCHED_ON[spark, name] = holders + 1, earlier
-        spark.conf.set(name, True)
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from cupel.functions.times import period_start
 from cupel.operators.unions import conform, empty_table, union_all
+from cupel.session import switched_on
 from cupel.sources import files
 from cupel.sources.landing import COMPACTED_PREFIX, RETIRED_LIST, Landed, LandingZone
 from cupel.sources.listing import FileListing
@@ -22,6 +23,8 @@ MONTH = "landed_month"
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
 _UNDATED = "undated"
+# Unless a task may have several files open, Spark sorts all its rows by folder before writing.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class CompactionError(RuntimeError):
@@ -64,7 +67,8 @@ def compact(
     rows_per_file = file_bytes * sum(expected.values()) / sum(sizes[path] for path in old)
     file_counts = {month: math.ceil(rows / rows_per_file) for month, rows in expected.items()}
     target = f"{landing.folder(table)}/{COMPACTED_PREFIX}{uuid.uuid4().hex}"
-    _one_task_per_file(landed, file_counts).write.partitionBy(MONTH).parquet(target)
+    with switched_on(landing.spark, _OPEN_FILES, 2):
+        _one_task_per_file(landed, file_counts).write.partitionBy(MONTH).parquet(target)
 
     spark = landing.spark
     written = spark.read.schema(landed.rows.schema).parquet(files.literal_path(target))
@@ -103,12 +107,15 @@ def _rows_per_month(rows: DataFrame) -> dict[str, int]:
 
 
 def _one_task_per_file(landed: Landed, file_counts: dict[str, int]) -> DataFrame:
-    """Deal each month's rows evenly to its files, so a large month gets many tasks."""
+    """Deal each month's rows evenly to its files, so a large month gets many tasks.
+
+    Rows carry their place in the arrival order as columns, so they stream into their file and no
+    task has to hold them.
+    """
     *first_files, all_files = accumulate(file_counts.values(), initial=0)
 
     def of_month(values: list[int]) -> Column:
         return F.map_from_arrays(F.lit(list(file_counts)), F.lit(values))[F.col(MONTH)]
 
     share = F.pmod(F.hash(*landed.arrival), of_month(list(file_counts.values())))
-    dealt = landed.rows.repartitionById(all_files, of_month(first_files) + share)
-    return dealt.sortWithinPartitions(MONTH, *landed.arrival)
+    return landed.rows.repartitionById(all_files, of_month(first_files) + share)

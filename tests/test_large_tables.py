@@ -18,6 +18,7 @@ from cupel.plans.erasure import erase_customers
 from cupel.plans.gate import publish_if_sound
 from cupel.quality.rules import passing_key_rules
 from cupel.shop import PERIOD_END
+from cupel.sources.compaction import compact
 from tests.comparing import assert_same_rows
 from tests.costs import measured
 
@@ -154,3 +155,13 @@ def test_customers_are_erased_without_moving_their_table(spark, warehouse, wide,
     erased = customers.read().filter("city IS NULL")
     assert_same_rows(erased, [(7, 7, None), (ROWS - 93, 7, None)])
     assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
+
+
+def test_compaction_does_not_hold_a_files_rows_in_memory(spark, warehouse):
+    landing, size = warehouse.landing, 200_000
+    landing.land("t", "one", spark.range(size, numPartitions=1))
+    with measured(spark) as costs:
+        compact(landing, "t")
+    assert costs.task_memory < 20 * size
+    assert len(landing.data_files("t")) == len(landing.retired_files("t")) == 1
+    assert landing.scan_in_order("t").rows.filter("id = _row").count() == size
