@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cupel.functions.columns import any_of, named
+from cupel.session import estimated_bytes, switched_on
+from cupel.sources.scratch import materialize
+
+# Counting holds every different value of a task's input, in many times its compressed size.
+TASK_BYTES = 8 * 1024 * 1024
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,7 +40,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its nulls, different values and most frequent value's rows.
 
-    Text columns also get the number of blank values and the greatest length.
+    Text columns also get the number of blank values and the greatest length. A table of more than
+    ``TASK_BYTES`` is profiled at once, in tasks that are far smaller than Spark's usual ones.
     """
     is_text = [isinstance(rows.schema[name].dataType, StringType) for name in columns]
     every_column = rows.sparkSession.range(len(columns), numPartitions=1).select(
@@ -52,5 +58,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.zeroifnull(F.max(F.when(has_value, copies))).alias("top_count"),
         F.when(F.get(F.lit(is_text), "column_no"), blanks).alias("blank_count"),
         F.max(F.length("text")).alias("max_length"),
-    )
-    return profile.drop("column_no")
+    ).drop("column_no")
+    if estimated_bytes(rows) <= TASK_BYTES:
+        return profile
+    spark = rows.sparkSession
+    with (
+        switched_on(spark, "spark.sql.files.maxPartitionBytes", TASK_BYTES),
+        switched_on(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES),
+    ):
+        return materialize(profile)

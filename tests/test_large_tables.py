@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 import cupel
+from cupel.audits import profile
 from cupel.incremental.bronze import merge_into_bronze
 from cupel.operators import key_sets
 from cupel.operators.joins import having_keys
@@ -165,3 +166,24 @@ def test_compaction_does_not_hold_a_files_rows_in_memory(spark, warehouse):
     assert costs.task_memory < 20 * size
     assert len(landing.data_files("t")) == len(landing.retired_files("t")) == 1
     assert landing.scan_in_order("t").rows.filter("id = _row").count() == size
+
+
+def test_a_profiles_tasks_do_not_grow_with_the_table(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(profile, "TASK_BYTES", 100_000, raising=False)
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+            "spark.sql.files.minPartitionNum": 1,
+            "spark.sql.files.openCostInBytes": 1,
+            "spark.sql.shuffle.partitions": 32,
+        }
+    )
+
+    def task_memory(files: int) -> float:
+        spark.range(files * 20_000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        with measured(spark) as costs:
+            found = profile.profile_columns(spark.read.parquet(f"{tmp_path}/{files}"), ["id"])
+            assert [row.distinct_count for row in found.collect()] == [files * 20_000]
+        return costs.task_memory
+
+    assert 0 < task_memory(20) < 2 * task_memory(2)
