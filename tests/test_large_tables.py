@@ -17,7 +17,7 @@ from cupel.plans import layers
 from cupel.plans.cascade import build_strict_silver
 from cupel.plans.erasure import erase_customers
 from cupel.plans.gate import publish_if_sound
-from cupel.quality.rules import passing_key_rules
+from cupel.quality.rules import passing_content_rules, passing_key_rules
 from cupel.shop import PERIOD_END
 from cupel.sources.compaction import compact
 from tests.comparing import assert_same_rows
@@ -187,3 +187,12 @@ def test_a_profiles_tasks_do_not_grow_with_the_table(spark, configure, monkeypat
         return costs.task_memory
 
     assert 0 < task_memory(20) < 2 * task_memory(2)
+
+
+def test_derived_silver_rows_reach_a_report_unshuffled(spark, wide):
+    rules = cupel.TableRules("key", fk_column="key", ref_table="p")
+    with measured(spark) as costs:
+        bronze = passing_key_rules(wide, rules, ["arrival_no"])
+        silver = passing_content_rules(bronze, rules, {"p": wide.filter("key >= 5")}, PERIOD_END)
+        assert sorted(row.arrival_no for row in silver.collect()) == list(range(5, ROWS - 100))
+    assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
