@@ -52,13 +52,32 @@ def split_repeats(
 ) -> tuple[DataFrame, DataFrame] | None:
     """The rows that are surely alone with their key, and the rest. Null equals null.
 
-    Only one number per key is shuffled. The answer is ``None`` for a table too small to gain by it.
+    Only counts of keys are shuffled. The answer is ``None`` for a table too small to gain by it.
     """
     if not is_large(rows) or (code := _code(rows, keys)) is None:
         return None
+    if is_integer_id(rows.select([as_column(key) for key in keys])):
+        return _split(rows, code, _repeated_ids(rows, code))
     return _split(rows, code, rows.groupBy(code.alias("code")).count().filter("count > 1"))
 
 
+def _repeated_ids(rows: DataFrame, value: Column) -> DataFrame:
+    """As ``code``, every id that occurs more than once, and the neighbours of very frequent ones.
+
+    Sixteen consecutive ids share one row, with a hexadecimal digit to count each. If a digit runs
+    over, the digits no longer add up to the number of rows, and all sixteen ids are listed.
+    """
+    shift = value.bitwiseAND(15).cast("int") * 4
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), shift)
+    groups = rows.groupBy(value.bitwiseAND(-16).alias("first")).agg(
+        F.try_sum(one).alias("digits"), F.count("*").alias("size")
+    )
+    digits = [f"(shiftright(digits, {4 * place}) & 15)" for place in range(16)]
+    checked = groups.selectExpr("*", f"size <=> {' + '.join(digits)} AS exact")
+    counted = checked.selectExpr("*", f"posexplode(array({', '.join(digits)})) AS (place, copies)")
+    return counted.filter("copies > 1 OR NOT exact").selectExpr("first + place AS code")
+
+
 def _marked_in_place(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame | None:
     key = named(keys.columns[0])
     if not (is_integer_id(keys) and is_large(rows) and is_integer_id(rows.select(key))):

@@ -103,3 +103,16 @@ def _hadoop_settings(spark: SparkSession) -> JavaObject:
 @lru_cache
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
+
+
+def tight_packing(spark: SparkSession) -> dict[str, str]:
+    """Parquet writer options for zstd and version 2, unless the session has chosen otherwise.
+
+    Version 2 stores ids and times as differences from the row before, in as few bits as they need.
+    """
+    version = "parquet.writer.version"
+    inherited = spark._jsc.hadoopConfiguration().get(version, "v2")
+    return {
+        "compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd"),
+        version: spark.conf.get(version, inherited),
+    }

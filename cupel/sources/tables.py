@@ -46,9 +46,6 @@ MERGE_EVERY = 16
 # In folded and merged batches, the name of the run that first wrote each row.
 _RUN = "_run_name"
 
-# A run stores each row three times, so batches are packed tightly unless the session names a codec.
-_CODEC_SETTING, _DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
-
 # Schemas by fingerprint, so that reading a batch does not need a job to look at its files.
 _SCHEMAS: dict[str, StructType] = {}
 
@@ -217,8 +214,7 @@ class Table:
             raise ValueError(f"a run name takes A-Z, a-z, digits, '_', '.' and '-': {name!r}")
         if not any(earlier.name == name and self._is_finished(earlier) for earlier in attempts):
             writer = rows.write.option(files.MARK_SUCCESS, True).partitionBy(list(split_by))
-            codec = self.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC)
-            writer.option("compression", codec).parquet(self._folder(batch))
+            writer.options(**files.tight_packing(self.spark)).parquet(self._folder(batch))
             self._finished.add(batch)
             _SCHEMAS[layout] = rows.schema
 

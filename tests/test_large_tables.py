@@ -196,3 +196,31 @@ def test_derived_silver_rows_reach_a_report_unshuffled(spark, wide):
         silver = passing_content_rules(bronze, rules, {"p": wide.filter("key >= 5")}, PERIOD_END)
         assert sorted(row.arrival_no for row in silver.collect()) == list(range(5, ROWS - 100))
     assert 0 < costs.shuffled_bytes < ROWS * NOTE_BYTES / 4
+
+
+def test_repeated_ids_are_found_without_shuffling_a_row_per_id(spark, wide):
+    with measured(spark) as costs:
+        _, rivals = key_sets.split_repeats(wide, ["key"])
+    assert 0 < costs.shuffled_rows < ROWS / 10
+    assert sorted(row.key for row in rivals.collect()) == sorted([*range(100)] * 2)
+
+
+def test_an_id_is_found_repeated_with_any_number_of_copies(table):
+    copies = {64 * n + place: n for n in (2, 3, 8, 15, 16, 17, 257) for place in (0, 23, 47)}
+    copies |= {-(2**63): 16, -17: 2, -1: 17, 2**63 - 1: 9, None: 2}
+    ids = [value for value, count in copies.items() for _ in range(count)]
+    rows = table("id long", *ids, -18, 129, 1025).repartition(3)
+    alone, rivals = key_sets.split_repeats(rows, ["id"])
+    assert {-18, 129} <= {row.id for row in alone.collect()} <= {-18, 129, 1025}
+    assert alone.count() + rivals.count() == len(ids) + 3
+
+
+@pytest.mark.parametrize("chosen", [None, "v1"])
+def test_ids_are_stored_as_differences_unless_a_version_is_chosen(warehouse, configure, chosen):
+    configure({"parquet.writer.version": chosen} if chosen else {})
+    stored = warehouse.bronze.table("t")
+    stored.replace("one", warehouse.spark.range(ROWS, numPartitions=1))
+    (path,) = Path(stored.path).glob("*/*.parquet")
+    encodings = pq.read_metadata(path).row_group(0).column(0).encodings
+    assert ("DELTA_BINARY_PACKED" in encodings) == (chosen is None)
+    assert pq.read_table(path)["id"].to_pylist() == list(range(ROWS))
