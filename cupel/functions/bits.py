@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cupel.functions.columns import named
+
 
 def is_integer_id(keys: DataFrame) -> bool:
     """Whether the table has just one column, of whole numbers."""
@@ -33,3 +35,18 @@ def mark_set(rows: DataFrame, words: DataFrame, word: Column, bit: Column, flag:
     joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     is_set = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
     return joined.withColumn(flag, is_set).drop("_word", "_bits")
+
+
+def common_ids(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids of ``left`` that are in ``right`` too, once each. Null equals null.
+
+    Both tables have one column of the same name. Only their bitmaps are shuffled.
+    """
+    field = left.schema[0]
+    value = named(field.name)
+    word, bit = word_of(value).alias("word"), bit_of(F.zeroifnull(value))
+    sides = left.select(word, bit.alias("a")).unionByName(right.select(word, bit.alias("b")), True)
+    words = sides.groupBy("word").agg(F.expr("bit_or(a) & bit_or(b) AS bits")).filter("bits != 0")
+    places = words.selectExpr("*", "explode(sequence(0, 63)) AS place")
+    found = F.expr("shiftleft(word, 6) + place").cast(field.dataType)
+    return places.filter("bit_get(bits, place) = 1").select(found.alias(field.name))

@@ -36,8 +36,9 @@ def upsert_latest(
     """
     target = current.keyed_table(table, [id_column])
     identified, rejected = check_null_ids(delivery, id_column, table, run_at=run_at)
+    rows = annotate(identified) if annotate else identified
     writes = [
-        partial(target.upsert, name, annotate(identified) if annotate else identified, VERSION),
+        partial(target.upsert, name, rows, VERSION, keyed_like=identified),
         partial(current.quarantine.append, f"{name}.{table}", rejected),
     ]
     run_together(current.spark, writes)

@@ -11,7 +11,7 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.bits import bit_of, bitmap, is_integer_id, mark_set, word_of
+from cupel.functions.bits import bit_of, bitmap, common_ids, is_integer_id, mark_set, word_of
 from cupel.functions.columns import named, quoted
 
 # A tile joins at most about a million pairs.
@@ -20,6 +20,10 @@ TILE_ROWS = 1_000
 # for 20 million keys, and most of them beyond 100 million.
 MAX_BROADCAST_IDS, FILTER_WORDS = 1_000_000, 1 << 21
 MAX_ID_RANGES = 8
+# A bitmap of so few words is some tens of kilobytes, which costs less than measuring the table.
+FEW_WORDS = 1 << 11
+# Stored ids are shuffled to meet a delivery's if they take at most this many times its words.
+LIKE_SIZE = 8
 
 
 def lookup(
@@ -68,18 +72,34 @@ def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     that takes few rows. Otherwise a bit filter of bounded size thins the table out. Either way,
     what is shuffled follows the size of the delivery and not that of the table.
     """
-    if is_integer_id(keys):
-        key = named(keys.columns[0])
-        ranges, words, has_null = _id_ranges(keys)
-        near = (key.between(low, high) for low, high in ranges)
-        stored = stored.filter(reduce(operator.or_, near, key.isNull() & F.lit(has_null)))
-        if words <= MAX_BROADCAST_IDS and is_integer_id(stored.select(key)):
-            place = word_of(key), bit_of(key)
-            marked = mark_set(stored, bitmap(keys, *place), *place, "_delivered")
-            return marked.filter(F.col("_delivered") | key.isNull()).drop("_delivered")
-    thinned = mark_possible(stored, keys, "_possible").filter("_possible").drop("_possible")
-    # Spark would move a semi join below the filter's join, and so shuffle the table first.
-    return lookup(thinned, keys.distinct(), keys.columns, "inner", match_nulls=True)
+    near, words = _narrowed(stored, keys)
+    return _found_by_broadcast(near, keys, words)
+
+
+def redelivered_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like :func:`having_keys`, for a table whose keys are cheap to read again.
+
+    The integer ids of a large delivery first meet the stored ones on the executors, so new ids
+    never reach the driver. If they are too many for a bitmap, the rows are joined instead.
+    """
+    near, words = _narrowed(stored, keys)
+    near_keys = near.select(*map(named, keys.columns))
+    if not _of_like_size(near_keys, words):
+        return _found_by_broadcast(near, keys, words)
+    if words > MAX_BROADCAST_IDS:
+        return lookup(near, keys.distinct(), keys.columns, "inner", match_nulls=True)
+    return _found_by_broadcast(near, common_ids(near_keys, keys), words)
+
+
+def redelivered_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keys of :func:`redelivered_rows`, each at least once.
+
+    Nothing is broadcast for the integer ids of a delivery that is large, also beside the table.
+    """
+    near, words = _narrowed(stored.select(*map(named, keys.columns)), keys)
+    if _of_like_size(near, words):
+        return common_ids(near, keys)
+    return _found_by_broadcast(near, keys, words)
 
 
 def mark_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
@@ -127,6 +147,37 @@ def tiled_join(
     return joined.drop("_tile_row", "_tile_column")
 
 
+def _narrowed(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, int | None]:
+    """The rows in the ranges of the delivered ids, and those ids' words if a bitmap applies."""
+    if not is_integer_id(keys):
+        return stored, None
+    key = named(keys.columns[0])
+    ranges, words, has_null = _id_ranges(keys)
+    near = (key.between(low, high) for low, high in ranges)
+    stored = stored.filter(reduce(operator.or_, near, key.isNull() & F.lit(has_null)))
+    return stored, words if is_integer_id(stored.select(key)) else None
+
+
+def _of_like_size(stored_ids: DataFrame, words: int | None) -> bool:
+    """Whether a delivery has many words, and the stored ids do not have many more."""
+    if words is None or words <= FEW_WORDS:
+        return False
+    stored_words = F.approx_count_distinct(word_of(named(stored_ids.columns[0])))
+    return stored_ids.agg(stored_words).first()[0] <= LIKE_SIZE * words
+
+
+def _found_by_broadcast(stored: DataFrame, keys: DataFrame, words: int | None) -> DataFrame:
+    """The rows from :func:`_narrowed` that have one of the keys."""
+    if words is not None and words <= MAX_BROADCAST_IDS:
+        key = named(keys.columns[0])
+        place = word_of(key), bit_of(key)
+        marked = mark_set(stored, bitmap(keys, *place), *place, "_delivered")
+        return marked.filter(F.col("_delivered") | key.isNull()).drop("_delivered")
+    thinned = mark_possible(stored, keys, "_possible").filter("_possible").drop("_possible")
+    # Spark would move a semi join below the filter's join, and so shuffle the table first.
+    return lookup(thinned, keys.distinct(), keys.columns, "inner", match_nulls=True)
+
+
 def _id_ranges(ids: DataFrame) -> tuple[list[tuple[int, int]], int, bool]:
     """At most ``MAX_ID_RANGES`` ranges that hold all ids, their words, and whether one is null.
 

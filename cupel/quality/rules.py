@@ -13,7 +13,7 @@ from cupel.functions.columns import any_of, is_missing, named, nan_as_null, requ
 from cupel.functions.text import is_email
 from cupel.functions.times import is_after
 from cupel.operators.first_rows import Columns, keep_first, mark_first
-from cupel.operators.joins import having_keys
+from cupel.operators.joins import redelivered_keys
 from cupel.operators.key_sets import mark_known, only_known, split_repeats
 from cupel.quality.settings import TableRules
 
@@ -132,7 +132,7 @@ def parents_of_delivery(
     require_columns(rows, [settings.fk_column])
     require_columns(parent, [column])
     wanted = rows.select(named(settings.fk_column).alias(column))
-    return {settings.ref_table: having_keys(parent.select(named(column)), wanted)}
+    return {settings.ref_table: redelivered_keys(parent, wanted)}
 
 
 def key_values(rows: DataFrame, settings: TableRules) -> list[Column]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.columns import named, quoted
 from cupel.operators.first_rows import keep_last
-from cupel.operators.joins import having_keys
+from cupel.operators.joins import redelivered_rows
 from cupel.operators.unions import conform
 from cupel.sources.tables import Batch, Table
 
@@ -86,13 +86,23 @@ class KeyedTable(Table):
         clustered = self.read().repartitionByRange(*keys).sortWithinPartitions(*keys)
         self.replace(f"folded-{self.next_number()}", clustered)
 
-    def upsert(self, name: str, rows: DataFrame, version: Sequence[str]) -> None:
-        """Insert new keys, and replace stored rows by rows that are greater in ``version``."""
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        version: Sequence[str],
+        keyed_like: DataFrame | None = None,
+    ) -> None:
+        """Insert new keys, and replace stored rows by rows that are greater in ``version``.
+
+        ``keyed_like`` is a cheaper table with the same keys as ``rows``.
+        """
         newest = keep_last(rows, self.keys, version)
         if not self.exists(before=name):
             self.apply(name, signed(newest, 1))
             return
-        stored = self.read(before=name, only=rows.select(*map(named, self.keys)))
+        delivered = rows if keyed_like is None else keyed_like
+        stored = self.read(before=name, only=delivered.select(*map(named, self.keys)))
         rivals = signed(stored, -1).unionByName(signed(newest, 1), allowMissingColumns=True)
         # A key has at most two rows here. On equal versions the stored one stays.
         precedence = F.struct(*map(named, version), -F.col(SIGN))
@@ -112,7 +122,7 @@ class KeyedTable(Table):
 
     def _stored(self, before: str | None, only: DataFrame | None) -> DataFrame:
         rows = super().read(before=before)
-        return rows if only is None else having_keys(rows, only)
+        return rows if only is None else redelivered_rows(rows, only)
 
     def _view_text(self, batches: Sequence[Batch]) -> str:
         stored = super()._view_text(batches)

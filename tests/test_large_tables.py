@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 import cupel
 from cupel.audits import profile
 from cupel.incremental.bronze import merge_into_bronze
-from cupel.operators import key_sets
+from cupel.operators import joins, key_sets
 from cupel.operators.joins import having_keys
 from cupel.plans import layers
 from cupel.plans.cascade import build_strict_silver
 from cupel.plans.erasure import erase_customers
 from cupel.plans.gate import publish_if_sound
-from cupel.quality.rules import passing_content_rules, passing_key_rules
+from cupel.quality.rules import parents_of_delivery, passing_content_rules, passing_key_rules
 from cupel.shop import PERIOD_END
 from cupel.sources.compaction import compact
 from tests.comparing import assert_same_rows
@@ -224,3 +224,40 @@ def test_ids_are_stored_as_differences_unless_a_version_is_chosen(warehouse, con
     encodings = pq.read_metadata(path).row_group(0).column(0).encodings
     assert ("DELTA_BINARY_PACKED" in encodings) == (chosen is None)
     assert pq.read_table(path)["id"].to_pylist() == list(range(ROWS))
+
+
+@pytest.fixture
+def scattered(spark) -> DataFrame:
+    """A delivery of 100,000 ids that are too far apart to share the words of a bitmap."""
+    return spark.range(0, 100_000, 1, 2).selectExpr("xxhash64(id) AS id", "id AS arrival_no")
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, joins.MAX_BROADCAST_IDS])
+def test_an_upsert_keeps_new_ids_on_the_executors(warehouse, scattered, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_ids)
+    current = warehouse.bronze.keyed_table("t", ["id"])
+    current.replace("one", scattered.filter("arrival_no < 10").selectExpr("id", "-1L arrival_no"))
+    with measured(warehouse.spark) as costs:
+        current.upsert("two", scattered, ["arrival_no"])
+    assert current.changes("two").count() == 100_010
+    assert 0 < costs.fetched_bytes < 4 * 100_000
+
+
+def test_a_large_deliverys_parents_are_found_on_the_executors(spark, scattered):
+    rules = cupel.TableRules(fk_column="id", ref_table="p")
+    parent = scattered.filter("arrival_no >= 5")
+    with measured(spark) as costs:
+        parents = parents_of_delivery(scattered, rules, lambda _: parent)
+        assert parents["p"].count() == 99_995
+    assert 0 < costs.fetched_bytes < 4 * 100_000
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, joins.MAX_BROADCAST_IDS])
+@pytest.mark.parametrize("delivered", [IDS[::2], IDS[1::2]])
+def test_ids_that_meet_on_the_executors_match_exactly(table, monkeypatch, delivered, broadcast_ids):
+    monkeypatch.setattr(joins, "FEW_WORDS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_ids)
+    stored, keys = table("id long", *IDS * 2), table("id long", *delivered * 3, 2, 999)
+    expected = [(value,) for value in delivered]
+    assert_same_rows(joins.redelivered_keys(stored, keys), expected)
+    assert_same_rows(joins.redelivered_rows(stored, keys), expected * 2)
