@@ -24,6 +24,7 @@ from cupel.quality.checks import run_bronze_checks, run_silver_checks
 from cupel.quality.settings import TableRules
 from cupel.quality.verdicts import REASON, Checked, all_rejects
 from cupel.session import cached, estimated_bytes, run_together
+from cupel.sources.files import tight_packing
 from cupel.sources.landing import LandingZone
 from cupel.sources.scratch import Scratch
 from cupel.sources.tables import run_name
@@ -38,6 +39,8 @@ DELETED_IDS = "{table}_deleted_ids"
 
 # A layer with more input than this checks, caches and releases one table after the other.
 MAX_BYTES_TOGETHER = 1 << 30
+# A smaller layer writes one file of rejects for this much input.
+_BYTES_PER_REJECT_FILE = 16 << 20
 
 _METRICS = """
     run_at timestamp_ntz, source_table string, check_name string, layer string,
@@ -176,20 +179,21 @@ def store_checked(
     A table's verdicts are cached for its two writes. If the ``inputs`` are large, only one table
     is cached at a time, and its rejects wait in scratch space for those of the others.
     """
+    size = sum(map(estimated_bytes, inputs))
 
     def store_good(table: Checked) -> None:
         layer.table(table.source_table).replace(name, table.good)
 
     def store_rejects() -> None:
         rejects = all_rejects(layer.spark, [table.rejected for table in checked])
-        quarantine(name, rejects.hint("rebalance"))
+        quarantine(name, rejects.coalesce(size // _BYTES_PER_REJECT_FILE + 1))
 
-    if sum(map(estimated_bytes, inputs)) <= MAX_BYTES_TOGETHER:
+    if size <= MAX_BYTES_TOGETHER:
         with cached(*(table.marked for table in checked)):
             writes = [partial(store_good, table) for table in checked]
             run_together(layer.spark, [*writes, store_rejects])
     else:
-        with Scratch() as scratch:
+        with Scratch(tight_packing(layer.spark)) as scratch:
             set_aside = []
             for table in checked:
                 with cached(table.marked):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from functools import cache
 from typing import Self
 
@@ -35,9 +36,11 @@ class Scratch:
     """The intermediate tables of one calculation, which are removed when its ``with`` block ends.
 
     Whatever the calculation returns must therefore not read them; :meth:`keep` stores it for good.
+    ``options`` are those of the Parquet writer.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, options: Mapping[str, str] | None = None) -> None:
+        self._options = options or {}
         self._folders: dict[DataFrame, files.TemporaryFolder] = {}
 
     def __enter__(self) -> Self:
@@ -51,7 +54,7 @@ class Scratch:
         spark = rows.sparkSession
         folder = files.TemporaryFolder(spark, _shared_folder(spark))
         with switched_on(spark, _DROP_SHUFFLE_FILES):
-            stored = _written(rows, folder.path)
+            stored = _written(rows, folder.path, **self._options)
         self._folders[stored] = folder
         return stored
 
@@ -79,9 +82,9 @@ class Scratch:
             self._folders.pop(table).remove()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
 
 

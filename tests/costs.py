@@ -15,6 +15,7 @@ class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     fetched_bytes: int = 0
+    written_bytes: int = 0
     task_memory: float = 0
     """The mean over the tasks of the hungriest stage."""
 
@@ -30,6 +31,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         costs.shuffled_bytes += stage.shuffleWriteBytes()
         costs.shuffled_rows += stage.shuffleWriteRecords()
         costs.fetched_bytes += stage.resultSize()
+        costs.written_bytes += stage.outputBytes()
         per_task = stage.peakExecutionMemory() / max(stage.numTasks(), 1)
         costs.task_memory = max(costs.task_memory, per_task)
 

@@ -261,3 +261,15 @@ def test_ids_that_meet_on_the_executors_match_exactly(table, monkeypatch, delive
     expected = [(value,) for value in delivered]
     assert_same_rows(joins.redelivered_keys(stored, keys), expected)
     assert_same_rows(joins.redelivered_rows(stored, keys), expected * 2)
+
+
+@pytest.mark.parametrize(("together", "copies"), [(layers.MAX_BYTES_TOGETHER, 1), (0, 2)])
+def test_rejects_are_stored_packed_and_unshuffled(warehouse, wide, monkeypatch, together, copies):
+    monkeypatch.setattr(layers, "MAX_BYTES_TOGETHER", together)
+    silver, rows = warehouse.silver, wide.withColumn("key", -wide.key)
+    checked = cupel.check_positive_values(rows, ["key"], "t")
+    with measured(warehouse.spark) as costs:
+        layers.store_checked(silver, [checked], silver.quarantine.replace, "one", [rows])
+    assert silver.quarantine.read().count() == ROWS
+    assert costs.shuffled_rows == 0
+    assert 0 < costs.written_bytes < 0.6 * copies * ROWS * NOTE_BYTES
