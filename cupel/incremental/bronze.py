@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, StructField
 from cupel.functions.columns import is_missing, named
 from cupel.functions.times import as_utc
 from cupel.operators.first_rows import keep_first, mark_first
-from cupel.operators.joins import having_keys, lookup
+from cupel.operators.joins import lookup, redelivered_keys
 from cupel.operators.unions import union_all
 from cupel.quality.rules import key_values, marked_key_rules
 from cupel.quality.settings import TableRules
@@ -113,7 +113,7 @@ def _known_keys(target: Table, rules: TableRules, name: str, delivery: DataFrame
 
     if not target.exists(before=name):
         return keys(delivery).limit(0)
-    return having_keys(keys(target.read(before=name)), keys(delivery))
+    return redelivered_keys(keys(target.read(before=name)), keys(delivery))
 
 
 def _hashable(field: StructField) -> Column:

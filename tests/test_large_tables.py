@@ -273,3 +273,13 @@ def test_rejects_are_stored_packed_and_unshuffled(warehouse, wide, monkeypatch,
     assert silver.quarantine.read().count() == ROWS
     assert costs.shuffled_rows == 0
     assert 0 < costs.written_bytes < 0.6 * copies * ROWS * NOTE_BYTES
+
+
+def test_a_merge_keeps_scattered_ids_on_the_executors(spark, warehouse, scattered):
+    bronze, rules = warehouse.bronze, cupel.TableRules("id")
+    bronze.table("t").replace("one", scattered.filter("arrival_no < 60000"))
+    with measured(spark) as costs:
+        added = merge_into_bronze(bronze, "t", rules, "two", scattered, PERIOD_END)
+    assert sorted(row.arrival_no for row in added.collect()) == list(range(60_000, 100_000))
+    assert bronze.quarantine.read().count() == 60_000
+    assert 0 < costs.fetched_bytes < 5 * 100_000
