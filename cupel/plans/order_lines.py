@@ -9,23 +9,27 @@ from pyspark.sql import DataFrame
 
 from cupel.functions.times import period_start, utc_day
 from cupel.operators.joins import lookup
+from cupel.session import source_bytes
 from cupel.sources.monthly import MonthlyTable
 from cupel.sources.tables import run_name
 from cupel.sources.warehouse import Layer
 
 Silver = Callable[[str], DataFrame]
 
+# Lines from no more input than this are cheap to shuffle by month, which spares them tiny files.
+MAX_GATHERED_BYTES = 64 << 20
+
 
 def order_lines(silver: Silver) -> DataFrame:
     """Every order item with its order, customer, product and category, where they exist.
 
     Orders and products are completed first, so the items, by far the largest table, go through
-    two joins rather than four.
+    two joins rather than four. The month is derived last, so that no shuffle carries it.
     """
     orders = silver("orders")
     month = period_start(utc_day(orders, "order_date"), "month").alias("order_month")
     orders = lookup(
-        orders.select("order_id", "order_date", "status", "customer_id", month),
+        orders.select("order_id", "order_date", "status", "customer_id"),
         silver("customers").select("customer_id", "country"),
         "customer_id",
     )
@@ -37,7 +41,9 @@ def order_lines(silver: Silver) -> DataFrame:
     items = silver("order_items").select(
         "order_item_id", "order_id", "product_id", "quantity", "line_total"
     )
-    return lookup(lookup(items, orders, "order_id"), products, "product_id")
+    lines = lookup(lookup(items, orders, "order_id"), products, "product_id")
+    place = lines.columns.index("country")
+    return lines.select(*lines.columns[:place], month, *lines.columns[place:])
 
 
 def order_line_table(gold: Layer) -> MonthlyTable:
@@ -46,9 +52,12 @@ def order_line_table(gold: Layer) -> MonthlyTable:
 
 
 def rebuild_order_lines(silver: Silver, gold: Layer, run_at: datetime) -> DataFrame:
-    """Replace the whole table and return its rows."""
+    """Replace the whole table and return its rows.
+
+    A large table is written by the tasks of its last join, so its widest rows are never shuffled.
+    """
     lines, table = order_lines(silver), order_line_table(gold)
-    table.replace(run_name(run_at), lines)
+    table.replace(run_name(run_at), lines, gather=source_bytes(lines) <= MAX_GATHERED_BYTES)
     return table.read(lines.schema)
 
 

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The estimated size of all the scans that the rows are made from."""
+    return _scanned_bytes(rows.select("*")._jdf.queryExecution().optimizedPlan())
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether a shuffle of the rows is worth avoiding by reading them again beside a broadcast.
 
@@ -75,9 +81,7 @@ def is_large(rows: DataFrame) -> bool:
     if rows.isStreaming or (threshold := settings.autoBroadcastJoinThreshold()) < 0:
         return False
     plan = rows.select("*")._jdf.queryExecution().optimizedPlan()
-    sources = plan.collectLeaves()
-    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    return threshold < size < settings.defaultSizeInBytes() and plan.deterministic()
+    return threshold < _scanned_bytes(plan) < settings.defaultSizeInBytes() and plan.deterministic()
 
 
 @contextmanager
@@ -115,3 +119,8 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     finally:
         for frame in reversed(frames):
             frame.unpersist()
+
+
+def _scanned_bytes(plan: JavaObject) -> int:
+    sources = plan.collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

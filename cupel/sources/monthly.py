@@ -31,9 +31,13 @@ class MonthlyTable(Table):
         super().__init__(spark, path, view)
         self.month_column = month_column
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Rebuild every month. Large months are spread over many tasks, small ones share one."""
-        self._write(name, BASE, rows.hint("rebalance", self.month_column), [self.month_column])
+    def replace(self, name: str, rows: DataFrame, *, gather: bool = True) -> None:
+        """Rebuild every month. Large months are spread over many tasks, small ones share one.
+
+        With ``gather`` off the rows are not shuffled, and each task writes a file per month it has.
+        """
+        placed = rows.hint("rebalance", self.month_column) if gather else rows
+        self._write(name, BASE, placed, [self.month_column])
         # A split write without rows leaves no file, and so no schema for the next reader.
         if not files.find(self.spark, self._folder(self.batches(name)[0]), "*=*"):
             self._write(f"{name}.empty", BASE, rows.limit(0))

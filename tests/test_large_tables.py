@@ -13,12 +13,12 @@ from cupel.audits import profile
 from cupel.incremental.bronze import merge_into_bronze
 from cupel.operators import joins, key_sets
 from cupel.operators.joins import having_keys
-from cupel.plans import layers
+from cupel.plans import layers, order_lines
 from cupel.plans.cascade import build_strict_silver
 from cupel.plans.erasure import erase_customers
 from cupel.plans.gate import publish_if_sound
 from cupel.quality.rules import parents_of_delivery, passing_content_rules, passing_key_rules
-from cupel.shop import PERIOD_END
+from cupel.shop import MID_YEAR, PERIOD_END, TABLES, Shop
 from cupel.sources.compaction import compact
 from tests.comparing import assert_same_rows
 from tests.costs import measured
@@ -283,3 +283,18 @@ def test_a_merge_keeps_scattered_ids_on_the_executors(spark, warehouse, scattere
     assert sorted(row.arrival_no for row in added.collect()) == list(range(60_000, 100_000))
     assert bronze.quarantine.read().count() == 60_000
     assert 0 < costs.fetched_bytes < 5 * 100_000
+
+
+def test_finished_order_lines_are_stored_without_a_shuffle(warehouse, awkward_shop, monkeypatch):
+    spark, silver, gold = warehouse.spark, warehouse.silver, warehouse.gold
+    shop = Shop(spark, awkward_shop)
+    layers.replace_tables(silver, {name: shop.silver(name) for name in TABLES}, "one")
+    with measured(spark) as gathering:
+        expected = order_lines.rebuild_order_lines(silver.read, gold, MID_YEAR).collect()
+    monkeypatch.setattr(order_lines, "MAX_GATHERED_BYTES", 0, raising=False)
+    with measured(spark) as costs:
+        lines = order_lines.rebuild_order_lines(silver.read, gold, PERIOD_END)
+    assert expected and costs.shuffled_rows == gathering.shuffled_rows - len(expected)
+    assert_same_rows(lines, [tuple(row) for row in expected])
+    folders = {Path(path).parent for path in lines.inputFiles()}
+    assert len(folders) == len({row.order_month for row in expected}) > 1
